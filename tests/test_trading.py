@@ -21,3 +21,35 @@ def test_trade_pnl_matches_sql(spark, sf_dir):
     exp = duck(sf_dir).execute(reference_sql("trade_pnl")).fetchall()
     assert got.columns == T.TRADE_PNL_COLUMNS
     assert_same_rows(got, exp, rel=1e-6)
+
+
+def test_incremental_refresh_equals_rebuild(spark, odd_dir):
+    from stratum.plans import trading_runs as R
+    got = R.pnl_by_desk_incremental_job(spark, odd_dir)
+    full = T.pnl_by_desk_job(spark, odd_dir)
+    assert_same_rows(got, [tuple(r) for r in full.collect()], rel=1e-9)
+
+
+def test_source_tests_and_checks(spark, odd_dir):
+    from stratum.plans import trading_runs as R
+    con = duck(odd_dir)
+    rows = {(r.source_table, r.column_name, r.test): r.failures for r in R.trade_source_tests_job(spark, odd_dir).collect()}
+    assert len(rows) == 10
+    assert rows[("trade_book", "trade_id", "unique")] == con.execute(
+        "select count(*) from (select trade_id from trade_book where trade_id is not null group by 1 having count(*) > 1)").fetchone()[0]
+    assert rows[("stock_quotes", "ticker", "not_null")] == con.execute(
+        "select count(*) from stock_quotes where ticker is null").fetchone()[0]
+    reach = {r.ticker: r for r in R.ticker_trader_reach_approx_job(spark, odd_dir).collect()}
+    exact = con.execute("select ticker, count(*), count(distinct trader_name) from trade_book where ticker is not null group by 1").fetchall()
+    assert len(reach) == len(exact)
+    for ticker, n, d in exact:
+        assert reach[ticker].n_trades == n
+        assert abs(reach[ticker].approx_traders - d) <= 0.05 * d
+
+
+def test_full_refresh_is_repeatable(spark, sf_dir):
+    from stratum.plans import trading_runs as R
+    first = R.trading_pnl_refresh_job(spark, sf_dir)
+    exp = T.pnl_vs_target_job(spark, sf_dir)
+    assert first.columns == T.TARGET_MART_COLUMNS
+    assert_same_rows(first, [tuple(r) for r in exp.collect()], rel=1e-9)
