@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 _RANGE = "__range_id"
 
 
@@ -31,10 +33,16 @@ def global_row_number(df: DataFrame, order: Sequence[str | Column], alias: str =
     Rows are range-partitioned on the sort keys (balanced by sampling, so a skewed
     leading key still splits on the later keys).  Rows that tie on every key may be
     numbered in either order, exactly as with the plain window.
+
+    The range assignment is sampled, so two evaluations could draw different range
+    bounds; the ranged rows are therefore written once with a reliable checkpoint (in
+    the shared checkpoint folder), and both the counts and the numbering read them.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     sort_cols = _sort_columns(order)
     n_ranges = int(ranges or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_ranges, *sort_cols).withColumn(_RANGE, F.spark_partition_id())
+    ranged = (df.repartitionByRange(n_ranges, *sort_cols).withColumn(_RANGE, F.spark_partition_id())
+              .checkpoint(eager=True))
     counts = ranged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("__n"))
     # One row per range: the offset is the number of rows in all earlier ranges.
     offsets = counts.select(
