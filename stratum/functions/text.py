@@ -13,6 +13,7 @@ worker, no explode and no shuffle, and always reads the whole text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -52,24 +53,40 @@ _WORD = r"[a-z]+"
 
 
 def tokens(text: str | Column) -> Column:
-    """Lower-case word tokens of the whole text."""
+    """Lower-case word tokens (maximal runs of ``a``-``z``) of the whole text."""
     return F.regexp_extract_all(F.lower(col_of(text)), F.lit(_WORD), 0)
 
 
+def matched_terms(text: str | Column, vocabulary: Sequence[str]) -> Column:
+    """The tokens of the text that belong to ``vocabulary``, in order, repeats kept.
+
+    One regex pass with the vocabulary as an alternation anchored at token boundaries, so
+    only the (short) list of matches is materialized.
+    """
+    words = sorted(set(vocabulary), key=lambda w: (-len(w), w))
+    pattern = r"(?<![a-z])(" + "|".join(re.escape(w) for w in words) + r")(?![a-z])"
+    return F.regexp_extract_all(F.lower(col_of(text)), F.lit(pattern), 1)
+
+
 def _lexicon_map(weights: Mapping[str, float]) -> Column:
     return F.create_map(*[x for k, v in weights.items() for x in (F.lit(k), F.lit(float(v)))])
 
 
-def _weights(toks: Column, lexicon: Mapping[str, float]) -> Column:
-    m = _lexicon_map(lexicon)
-    return F.transform(toks, lambda t: F.coalesce(F.try_element_at(m, t), F.lit(0.0)))
+def _weight_sum(matches: Column, weights: Mapping[str, float], sign: int = 0) -> Column:
+    m = _lexicon_map(weights)
+    if sign > 0:
+        pick = lambda w: F.greatest(w, F.lit(0.0))
+    elif sign < 0:
+        pick = lambda w: -F.least(w, F.lit(0.0))
+    else:
+        pick = lambda w: w
+    return F.aggregate(matches, F.lit(0.0), lambda acc, t: acc + pick(F.coalesce(F.try_element_at(m, t), F.lit(0.0))))
 
 
 def sentiment_score(text: str | Column, lexicon: Mapping[str, float] = SENTIMENT_LEXICON) -> Column:
     """(positive - negative) / (positive + negative) over matched words; 0 when nothing matches, NULL for NULL text."""
-    w = _weights(tokens(text), lexicon)
-    pos = F.aggregate(w, F.lit(0.0), lambda acc, x: acc + F.greatest(x, F.lit(0.0)))
-    neg = F.aggregate(w, F.lit(0.0), lambda acc, x: acc - F.least(x, F.lit(0.0)))
+    matches = matched_terms(text, list(lexicon))
+    pos, neg = _weight_sum(matches, lexicon, 1), _weight_sum(matches, lexicon, -1)
     score = F.when(pos + neg > 0, (pos - neg) / (pos + neg)).otherwise(F.lit(0.0))
     return F.when(col_of(text).isNotNull(), score)
 
@@ -81,38 +98,31 @@ def answer_candidates(text: str | Column, question: str = SIGNAL_QUESTION,
     A clause scores by the share of its words that are cue words or words of the
     question; ties are broken by the clause text.
     """
-    vocabulary = F.array(*[F.lit(w) for w in sorted(set(cues) | set(_question_words(question)))])
+    vocab_words = sorted(set(cues) | set(_question_words(question)))
+    vocabulary = F.array(*[F.lit(w) for w in vocab_words])
     clauses = F.array_distinct(F.filter(F.transform(F.split(col_of(text), r"[;,.!?]"),
                                                     lambda c: F.regexp_replace(c, r"^\s+|\s+$", "")),
                                         lambda c: c != F.lit("")))
 
-    def score(c: Column) -> Column:
+    def keyed(c: Column) -> Column:
         words = tokens(c)
-        hits = F.size(F.array_intersect(words, vocabulary))
-        return F.struct(c.alias("answer"), (hits / F.greatest(F.size(words), F.lit(1))).cast("double").alias("score"))
-
-    def order(left: Column, right: Column) -> Column:
-        return (F.when(left["score"] > right["score"], -1).when(left["score"] < right["score"], 1)
-                .when(left["answer"] < right["answer"], -1).when(left["answer"] > right["answer"], 1)
-                .otherwise(0))
+        score = (F.size(F.array_intersect(words, vocabulary)) / F.greatest(F.size(words), F.lit(1))).cast("double")
+        return F.struct((-score).alias("neg_score"), c.alias("answer"))
 
-    return F.array_sort(F.transform(clauses, score), order)
+    ordered = F.array_sort(F.transform(clauses, keyed))
+    return F.transform(ordered, lambda k: F.struct(k["answer"].alias("answer"), (-k["neg_score"]).alias("score")))
 
 
 def _question_words(question: str) -> list[str]:
-    import re
     stop = {"what", "the", "a", "an", "of", "to", "did", "does", "is", "was"}
     return [w for w in re.findall(_WORD, question.lower()) if w not in stop]
 
 
 def classify(text: str | Column, label_terms: Mapping[str, Mapping[str, float]] = DRIVER_TERMS) -> Column:
     """The label whose terms weigh most in the text (ties by label name); NULL when no term matches."""
-    toks = tokens(text)
-    labels = sorted(label_terms)
-    scored = F.array(*[F.struct(F.lit(label).alias("label"),
-                                F.aggregate(_weights(toks, label_terms[label]), F.lit(0.0),
-                                            lambda acc, x: acc + x).alias("score"))
-                       for label in labels])
-    best = F.array_sort(scored, lambda l, r: F.when(l["score"] > r["score"], -1).when(l["score"] < r["score"], 1)
-                        .when(l["label"] < r["label"], -1).when(l["label"] > r["label"], 1).otherwise(0))[0]
-    return F.when(best["score"] > 0, best["label"])
+    matches = matched_terms(text, [t for terms in label_terms.values() for t in terms])
+    scored = F.array(*[F.struct((-_weight_sum(matches, label_terms[label])).alias("neg_score"),
+                                F.lit(label).alias("label"))
+                       for label in sorted(label_terms)])
+    best = F.array_min(scored)
+    return F.when(best["neg_score"] < 0, best["label"])

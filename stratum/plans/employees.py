@@ -29,7 +29,6 @@ from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, S
 from ..functions.documents import extract_path, parse_lenient
 from ..functions.scalar import as_timestamp, integer_from_text, is_integer_text, row_hash
 from ..operators.changes import upsert
-from ..operators.quality import check_contract
 from ..operators.windows import latest_per_key
 from ..session import read_table, work_dir
 
@@ -88,18 +87,22 @@ def contract_rules() -> dict[str, Column]:
     }
 
 
-def contract_violations(payloads: DataFrame) -> DataFrame:
+def checked(payloads: DataFrame) -> DataFrame:
+    """Shredded payloads with the list of rules each breaks (the parse runs once per payload)."""
+    flags = F.array(*[F.when(F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in contract_rules().items()])
+    return shred(payloads).withColumn("broken", F.filter(flags, lambda x: x.isNotNull())).drop("doc")
+
+
+def contract_violations(payloads: DataFrame, shredded: DataFrame | None = None) -> DataFrame:
     """One row per (payload, broken rule)."""
-    return check_contract(shred(payloads), contract_rules(), ["payload_number", "insert_dts"])
+    s = shredded if shredded is not None else checked(payloads)
+    return s.select("payload_number", "insert_dts", F.explode("broken").alias("rule"))
 
 
-def valid_versions(payloads: DataFrame) -> DataFrame:
+def valid_versions(payloads: DataFrame, shredded: DataFrame | None = None) -> DataFrame:
     """Payloads that break no rule, typed as history rows with their hash (one row per payload)."""
-    s = shred(payloads)
-    broken = F.lit(False)
-    for cond in contract_rules().values():
-        broken = broken | F.coalesce(cond, F.lit(True))
-    ok = s.where(~broken)
+    s = shredded if shredded is not None else checked(payloads)
+    ok = s.where(F.size("broken") == 0)
     return ok.select(
         integer_from_text("emp_id").alias("empid"), "name", integer_from_text("age").alias("age"), "gender",
         "location", F.to_date("date_text").alias("date"), F.col("last_modified").alias("record_timestamp"),
@@ -190,8 +193,10 @@ class EmployeeLoad:
                 self._record(run_id, "Empty", start, low, low)
                 return None
             out = f"{self.root}/runs/{run_id}"
-            contract_violations(payloads).write.mode("overwrite").parquet(f"{out}/quarantine")
-            versions = valid_versions(payloads)
+            checked(payloads).write.mode("overwrite").parquet(f"{out}/checked")
+            shredded = self.spark.read.parquet(f"{out}/checked")
+            contract_violations(payloads, shredded).write.mode("overwrite").parquet(f"{out}/quarantine")
+            versions = valid_versions(payloads, shredded)
             if watermark:
                 versions = versions.where(F.col("record_timestamp") > as_timestamp(low))
             stamp = as_timestamp(as_of)

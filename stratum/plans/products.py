@@ -115,6 +115,10 @@ def _feed(spark, tables_dir):
     return read_table(spark, tables_dir, "product_feed")
 
 
+def product_scd1_replay_job(spark, tables_dir):
+    return scd1_replay(_feed(spark, tables_dir))
+
+
 def product_scd2_replay_job(spark, tables_dir):
     return scd2_replay(_feed(spark, tables_dir))
 

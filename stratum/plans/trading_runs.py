@@ -4,7 +4,8 @@ The full build writes every model to its own folder, each reading the stored out
 the one before, in dependency order; a rerun replaces the folders instead of appending.
 
 The incremental refresh rebuilds only the (desk, ticker) groups that late or amended
-trades can touch.  A changed trade alters every later cumulative value of its desk and
+trades can touch.  The derived key sets are joined without a broadcast hint: adaptive
+execution measures them at run time and broadcasts them only when they are small.  A changed trade alters every later cumulative value of its desk and
 ticker, so the unit of rebuild is the whole (desk, ticker) history, not a day.
 """
 
@@ -81,7 +82,7 @@ def affected_desk_tickers(all_trades: DataFrame, changed: DataFrame) -> DataFram
     row carrying either pair id.  So the affected groups are those of all rows whose id
     is the id of a changed row or of a trade in a changed row's (ticker, trader).
     """
-    groups = small_side(changed.select("ticker", "trader_name").distinct())
+    groups = changed.select("ticker", "trader_name").distinct()
     ids = (changed.select("trade_id")
            .unionByName(all_trades.join(groups, ["ticker", "trader_name"], "left_semi").select("trade_id"))
            .distinct())
@@ -95,7 +96,6 @@ def rebuild_desk_groups(trades: DataFrame, stock_prices: DataFrame, fx_rates: Da
     Legs are limited to the groups; pairs are built only from the (ticker, trader) groups
     that contain one of those legs' ids, which is every pair that can attach to them.
     """
-    keys = small_side(keys)
     leg_trades = trades.join(keys, ["desk", "ticker"], "left_semi")
     leg_ids = leg_trades.select("trade_id").distinct()
     pair_groups = trades.join(leg_ids, "trade_id", "left_semi").select("ticker", "trader_name").distinct()
@@ -113,9 +113,10 @@ def refresh_desk_mart(stored_mart: DataFrame, trade_book: DataFrame, stock_price
     keep their stored rows.
     """
     trades = T.stage_trades(trade_book)
-    keys = affected_desk_tickers(trades, T.stage_trades(changed_rows))
+    # The key set is small and read three times; store it once (reliable checkpoint).
+    keys = affected_desk_tickers(trades, T.stage_trades(changed_rows)).checkpoint(eager=True)
     rebuilt = rebuild_desk_groups(trades, stock_prices, fx_rates, keys)
-    kept = stored_mart.join(small_side(keys), ["desk", "ticker"], "left_anti")
+    kept = stored_mart.join(keys, ["desk", "ticker"], "left_anti")
     return kept.unionByName(rebuilt).select(*T.DESK_MART_COLUMNS), keys
 
 
@@ -125,10 +126,9 @@ def refresh_target_mart(stored_target: DataFrame, old_mart: DataFrame, new_mart:
 
     Shares depend on every desk of a date, so the unit of rebuild is the whole date.
     """
-    keys = small_side(keys)
     dates = (old_mart.join(keys, ["desk", "ticker"], "left_semi").select("trade_date")
              .unionByName(new_mart.join(keys, ["desk", "ticker"], "left_semi").select("trade_date")).distinct())
-    dates = small_side(dates)
+    dates = dates.checkpoint(eager=True)
     rebuilt = T.pnl_vs_target(new_mart.join(dates, "trade_date", "left_semi"), weights)
     kept = stored_target.join(dates, "trade_date", "left_anti")
     return kept.unionByName(rebuilt).select(*T.TARGET_MART_COLUMNS)

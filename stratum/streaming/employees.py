@@ -28,8 +28,11 @@ class EmployeePayloadStream:
         self.target_schema = E.target_rows(spark.createDataFrame([], self.history_schema)).schema
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        versions = E.history_rows(E.valid_versions(batch))
-        (E.contract_violations(batch).write.mode("overwrite")
+        checked_path = f"{self.root}/checked/epoch={epoch:012d}"
+        E.checked(batch).write.mode("overwrite").parquet(checked_path)
+        shredded = self.spark.read.parquet(checked_path)
+        versions = E.history_rows(E.valid_versions(batch, shredded))
+        (E.contract_violations(batch, shredded).write.mode("overwrite")
          .parquet(f"{self.root}/quarantine/epoch={epoch:012d}"))
         previous = self.history.read(self.history.latest(before=epoch), schema=self.history_schema)
         self.history.write(E.history_rows(previous.unionByName(versions)), epoch)
