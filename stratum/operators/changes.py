@@ -125,3 +125,21 @@ def scd2_merge(dimension: DataFrame, changes: DataFrame, keys: Sequence[str], at
             .otherwise(F.array(row(kept))))
     merged = joined.select(F.inline(rows))
     return closed.select(*merged.columns).unionByName(merged)
+
+
+def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str], assignments: dict[str, Column],
+                where: Column | None = None) -> DataFrame:
+    """``UPDATE target SET ... FROM source WHERE keys match [AND where]``, as the next state of the target.
+
+    ``assignments`` and ``where`` refer to the aliases ``t`` (target) and ``s`` (source).
+    The source must hold at most one row per key, as a deterministic ``UPDATE ... FROM``
+    requires.  Unmatched rows keep their values.
+    """
+    t = target.alias("t")
+    s = source.alias("s")
+    joined = t.join(s, [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys], "left")
+    matched = F.col(f"s.{keys[0]}").isNotNull()
+    if where is not None:
+        matched = matched & F.coalesce(where, F.lit(False))
+    return joined.select(*[F.when(matched, assignments[c]).otherwise(F.col(f"t.{c}")).alias(c)
+                           if c in assignments else F.col(f"t.{c}") for c in target.columns])

@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from ..functions.documents import extract_path, extract_quoted_key
 from ..functions.scalar import as_timestamp, decimal_from_text, split_fields, year_quarter
 from ..operators.masking import apply_masks, mask_constant, mask_partial
 from ..operators.relational import union_all
 from ..session import read_table, work_dir
+from ..sources.files import load_csv, load_json_documents
 from ..sources.tables import overwrite_table, publish_view, truncate_reload
 
 DEFAULT_AS_OF = datetime(2025, 1, 6, 12, 0, 0)
@@ -48,6 +50,53 @@ GLOBAL_COLUMNS = ["order_id", "customer_name", "mobile_brand", "mobile_model", "
                   "payment_provider", "contact_number", "delivery_address", "country", "insert_dts"]
 
 
+# Column order of the India CSV feed (read by position; the header line is skipped).
+INDIA_CSV_COLUMNS = ["order_id", "customer_name", "mobile_model", "quantity", "price_per_unit", "total_price",
+                     "promotion_code", "order_amount", "gst", "order_date", "payment_status", "shipping_status",
+                     "payment_method", "payment_provider", "mobile", "delivery_address"]
+# Field names of the USA Parquet and France JSON feeds, in the order of ORDER_FIELDS.
+SPACED_FIELDS = ["Order ID", "Customer Name", "Mobile Model", "Quantity", "Price per Unit", "Total Price",
+                 "Promotion Code", "Order Amount", "Tax", "Order Date", "Payment Status", "Shipping Status",
+                 "Payment Method", "Payment Provider", "Phone", "Delivery Address"]
+INDIA_CSV_SCHEMA = StructType([StructField(c, StringType()) for c in INDIA_CSV_COLUMNS])
+
+
+def _landed(df: DataFrame, feed: str, as_of: datetime) -> DataFrame:
+    return df.select(F.lit(feed).alias("feed"), *ORDER_FIELDS, as_timestamp(as_of).alias("load_ts"))
+
+
+def sales_raw_csv(spark: SparkSession, path: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """India feed: CSV read by position as text; ``gst`` is the tax and ``mobile`` the contact number."""
+    raw = load_csv(spark, path, INDIA_CSV_SCHEMA)
+    renamed = raw.withColumnsRenamed({"gst": "tax", "mobile": "contact_number"})
+    return _landed(renamed, "IN", as_of)
+
+
+def sales_raw_parquet(spark: SparkSession, path: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """USA feed: Parquet with spaced field names, every field cast to text."""
+    raw = spark.read.parquet(path)
+    typed = raw.select(*[F.col(f"`{src}`").cast("string").alias(dst) for src, dst in zip(SPACED_FIELDS, ORDER_FIELDS)])
+    return _landed(typed, "US", as_of)
+
+
+def sales_raw_json(spark: SparkSession, path: str, as_of: datetime = DEFAULT_AS_OF, multi_line: bool = False) -> DataFrame:
+    """France feed: JSON arrays of order objects with spaced keys, flattened to one text row per order."""
+    docs = load_json_documents(spark, path, "doc", multi_line=multi_line)
+    orders = docs.select(F.explode(extract_path("doc", "$", "array<variant>")).alias("o"))
+    return _landed(orders.select(*[extract_quoted_key("o", src).alias(dst)
+                                   for src, dst in zip(SPACED_FIELDS, ORDER_FIELDS)]), "FR", as_of)
+
+
+def land_files(spark: SparkSession, india_csv: str, usa_parquet: str, france_json: str, landing_dir: str,
+               as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Raw layer from files: truncate and reload one landing table per feed; returns their union."""
+    feeds = {"IN": sales_raw_csv(spark, india_csv, as_of), "US": sales_raw_parquet(spark, usa_parquet, as_of),
+             "FR": sales_raw_json(spark, france_json, as_of)}
+    for feed, df in feeds.items():
+        truncate_reload(df, f"{landing_dir}/{feed}", LANDING_SCHEMA)
+    return union_all(*[spark.read.parquet(f"{landing_dir}/{feed}") for feed in FEED_COUNTRIES])
+
+
 def land_feed(orders: DataFrame, feed: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """One feed's orders as text, stamped with the load time."""
     return (orders.where(F.col("feed") == feed)

@@ -27,13 +27,15 @@ def load_seed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(header=True, inferSchema=True, escape='"').csv(path)
 
 
-def load_json_documents(spark: SparkSession, path: str, column: str = "doc") -> DataFrame:
-    """Load every JSON file as one document in a single variant column.
+def load_json_documents(spark: SparkSession, path: str, column: str = "doc", multi_line: bool = True) -> DataFrame:
+    """Load JSON documents into a single variant column.
 
-    An outer array stays whole, so array-of-record files keep their shape until a
-    flatten step.  A multi-line file cannot be split, so parallelism comes from files.
+    With ``multi_line`` every file is one document (a multi-line file cannot be split,
+    so parallelism comes from the number of files); otherwise every line is one
+    document and files split.  An outer array stays whole, so array-of-record documents
+    keep their shape until a flatten step.
     """
-    return spark.read.options(multiLine=True, singleVariantColumn=column).json(path)
+    return spark.read.options(multiLine=multi_line, singleVariantColumn=column).json(path)
 
 
 def load_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
