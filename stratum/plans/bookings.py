@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.relational import rows_at_max
 from ..operators.windows import moving_average
-from ..session import read_table, work_dir
+from ..session import read_table, stored, work_dir
 from ..sources.tables import overwrite_table, publish_view
 
 TREND_ROWS = 30
@@ -86,7 +86,7 @@ def hotel_daily_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bookings_combined_job(spark, tables_dir):
-    return bookings_combined(read_table(spark, tables_dir, "hotel_bookings"))
+    return stored(spark, bookings_combined(read_table(spark, tables_dir, "hotel_bookings")), "hotel", "combined_bookings")
 
 
 def booking_customers_job(spark, tables_dir):
@@ -94,7 +94,7 @@ def booking_customers_job(spark, tables_dir):
 
 
 def bookings_enriched_job(spark, tables_dir):
-    return _enriched(spark, tables_dir)
+    return stored(spark, _enriched(spark, tables_dir), "hotel", "prepped_data")
 
 
 def bookings_per_hotel_day_job(spark, tables_dir):
@@ -102,7 +102,7 @@ def bookings_per_hotel_day_job(spark, tables_dir):
 
 
 def booking_cost_trend_job(spark, tables_dir):
-    return booking_cost_trend(_enriched(spark, tables_dir))
+    return stored(spark, booking_cost_trend(_enriched(spark, tables_dir)), "hotel", "thirty_day_avg_cost")
 
 
 def costliest_hotel_job(spark, tables_dir):

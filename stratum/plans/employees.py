@@ -24,7 +24,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType)
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampNTZType
 
 from ..functions.documents import extract_path, parse_lenient
 from ..functions.scalar import as_timestamp, integer_from_text, is_integer_text, row_hash

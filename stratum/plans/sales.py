@@ -25,7 +25,7 @@ from ..functions.documents import extract_path, extract_quoted_key
 from ..functions.scalar import as_timestamp, decimal_from_text, split_fields, year_quarter
 from ..operators.masking import apply_masks, mask_constant, mask_partial
 from ..operators.relational import union_all
-from ..session import read_table, work_dir
+from ..session import read_table, stored, work_dir
 from ..sources.files import load_csv, load_json_documents
 from ..sources.tables import overwrite_table, publish_view, truncate_reload
 
@@ -221,19 +221,19 @@ def sales_conform_job(spark, tables_dir):
 
 
 def sales_global_job(spark, tables_dir):
-    return _global(spark, tables_dir)
+    return stored(spark, _global(spark, tables_dir), "sales", "global_sales")
 
 
 def sales_delivered_job(spark, tables_dir):
-    return sales_delivered(_global(spark, tables_dir))
+    return stored(spark, sales_delivered(_global(spark, tables_dir)), "sales", "delivered")
 
 
 def sales_by_brand_job(spark, tables_dir):
-    return sales_by_brand(_global(spark, tables_dir))
+    return stored(spark, sales_by_brand(_global(spark, tables_dir)), "sales", "sales_by_brand")
 
 
 def sales_by_country_quarter_job(spark, tables_dir):
-    return sales_by_country_quarter(_global(spark, tables_dir))
+    return stored(spark, sales_by_country_quarter(_global(spark, tables_dir)), "sales", "sales_by_country_quarter")
 
 
 def masked_order_contacts_job(spark, tables_dir, role: str = "ANALYST"):

@@ -29,8 +29,7 @@ from pyspark.sql import functions as F
 
 from ..operators.relational import join_any_key, small_side, union_all
 from ..operators.windows import running_total
-from ..session import read_table, work_dir
-from ..sources.tables import overwrite_table
+from ..session import read_table, stored
 
 EQUITY_DESK = "Equity Desk"
 FX_DESK = "FX Desk"
@@ -331,19 +330,19 @@ def desk_mart_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_trades_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_trades(read_table(spark, tables_dir, "trade_book"))
+    return stored(spark, stage_trades(read_table(spark, tables_dir, "trade_book")), "trading", "stg_trades")
 
 
 def stage_stock_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_stock_prices(read_table(spark, tables_dir, "stock_quotes"))
+    return stored(spark, stage_stock_prices(read_table(spark, tables_dir, "stock_quotes")), "trading", "stg_stock_prices")
 
 
 def stage_fx_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_fx_rates(read_table(spark, tables_dir, "fx_quotes"))
+    return stored(spark, stage_fx_rates(read_table(spark, tables_dir, "fx_quotes")), "trading", "stg_fx_rates")
 
 
 def stage_weights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_weights(read_table(spark, tables_dir, "desk_targets"))
+    return stored(spark, stage_weights(read_table(spark, tables_dir, "desk_targets")), "trading", "stg_weights")
 
 
 def match_equity_trades_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,25 +361,25 @@ def execution_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def equity_trade_pnl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     trades, prices, _ = _inputs(spark, tables_dir)
-    return equity_trade_pnl(trades, prices)
+    return stored(spark, equity_trade_pnl(trades, prices), "trading", "equity_trade_pnl")
 
 
 def fx_trade_pnl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     trades, _, rates = _inputs(spark, tables_dir)
-    return fx_trade_pnl(trades, rates)
+    return stored(spark, fx_trade_pnl(trades, rates), "trading", "fx_trade_pnl")
 
 
 def trade_pnl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trade_pnl_from_tables(spark, tables_dir)
+    return stored(spark, trade_pnl_from_tables(spark, tables_dir), "trading", "trade_pnl")
 
 
 def pnl_by_desk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return desk_mart_from_tables(spark, tables_dir)
+    return stored(spark, desk_mart_from_tables(spark, tables_dir), "trading", "pnl_by_desk")
 
 
 def pnl_vs_target_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     weights = stage_weights(read_table(spark, tables_dir, "desk_targets"))
-    return pnl_vs_target(desk_mart_from_tables(spark, tables_dir), weights)
+    return stored(spark, pnl_vs_target(desk_mart_from_tables(spark, tables_dir), weights), "trading", "pnl_vs_target")
 
 
 def pnl_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:

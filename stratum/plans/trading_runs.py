@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ..functions.scalar import as_timestamp
 from ..operators.quality import check_not_null, check_unique, source_checks
-from ..operators.relational import small_side
 from ..session import read_table, work_dir
 from ..sources.tables import overwrite_table
 from . import trading as T

@@ -72,3 +72,10 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one named Parquet table of a tables folder."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def stored(spark: SparkSession, df, job: str, table: str):
+    """Write ``df`` as table ``table`` of a fresh folder for ``job`` and return the stored table."""
+    path = f"{work_dir(spark, job)}/{table}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
