@@ -57,36 +57,44 @@ def tokens(text: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(col_of(text)), F.lit(_WORD), 0)
 
 
+def _term_pattern(vocabulary: Sequence[str]) -> str:
+    words = sorted(set(vocabulary), key=lambda w: (-len(w), w))
+    return r"(?<![a-z])(" + "|".join(re.escape(w) for w in words) + r")(?![a-z])"
+
+
 def matched_terms(text: str | Column, vocabulary: Sequence[str]) -> Column:
     """The tokens of the text that belong to ``vocabulary``, in order, repeats kept.
 
     One regex pass with the vocabulary as an alternation anchored at token boundaries, so
     only the (short) list of matches is materialized.
     """
-    words = sorted(set(vocabulary), key=lambda w: (-len(w), w))
-    pattern = r"(?<![a-z])(" + "|".join(re.escape(w) for w in words) + r")(?![a-z])"
-    return F.regexp_extract_all(F.lower(col_of(text)), F.lit(pattern), 1)
+    return F.regexp_extract_all(F.lower(col_of(text)), F.lit(_term_pattern(vocabulary)), 1)
+
 
+def count_terms(text: str | Column, vocabulary: Sequence[str]) -> Column:
+    """Number of the text's tokens that belong to ``vocabulary`` (one regex pass, nothing materialized)."""
+    return F.regexp_count(F.lower(col_of(text)), F.lit(_term_pattern(vocabulary)))
 
-def _lexicon_map(weights: Mapping[str, float]) -> Column:
-    return F.create_map(*[x for k, v in weights.items() for x in (F.lit(k), F.lit(float(v)))])
 
+def weighted_count(text: str | Column, weights: Mapping[str, float]) -> Column:
+    """Sum of the weights of the text's tokens that are weighted terms (repeats count).
 
-def _weight_sum(matches: Column, weights: Mapping[str, float], sign: int = 0) -> Column:
-    m = _lexicon_map(weights)
-    if sign > 0:
-        pick = lambda w: F.greatest(w, F.lit(0.0))
-    elif sign < 0:
-        pick = lambda w: -F.least(w, F.lit(0.0))
-    else:
-        pick = lambda w: w
-    return F.aggregate(matches, F.lit(0.0), lambda acc, t: acc + pick(F.coalesce(F.try_element_at(m, t), F.lit(0.0))))
+    Terms are grouped by weight, and each group is counted with one regex pass; no
+    per-token lambda is evaluated.
+    """
+    by_weight: dict[float, list[str]] = {}
+    for term, w in weights.items():
+        by_weight.setdefault(float(w), []).append(term)
+    total = F.lit(0.0)
+    for w, terms in sorted(by_weight.items()):
+        total = total + F.lit(w) * F.coalesce(count_terms(text, terms), F.lit(0))
+    return total
 
 
 def sentiment_score(text: str | Column, lexicon: Mapping[str, float] = SENTIMENT_LEXICON) -> Column:
     """(positive - negative) / (positive + negative) over matched words; 0 when nothing matches, NULL for NULL text."""
-    matches = matched_terms(text, list(lexicon))
-    pos, neg = _weight_sum(matches, lexicon, 1), _weight_sum(matches, lexicon, -1)
+    pos = weighted_count(text, {t: w for t, w in lexicon.items() if w > 0})
+    neg = -weighted_count(text, {t: w for t, w in lexicon.items() if w < 0})
     score = F.when(pos + neg > 0, (pos - neg) / (pos + neg)).otherwise(F.lit(0.0))
     return F.when(col_of(text).isNotNull(), score)
 
@@ -120,8 +128,7 @@ def _question_words(question: str) -> list[str]:
 
 def classify(text: str | Column, label_terms: Mapping[str, Mapping[str, float]] = DRIVER_TERMS) -> Column:
     """The label whose terms weigh most in the text (ties by label name); NULL when no term matches."""
-    matches = matched_terms(text, [t for terms in label_terms.values() for t in terms])
-    scored = F.array(*[F.struct((-_weight_sum(matches, label_terms[label])).alias("neg_score"),
+    scored = F.array(*[F.struct((-weighted_count(text, label_terms[label])).alias("neg_score"),
                                 F.lit(label).alias("label"))
                        for label in sorted(label_terms)])
     best = F.array_min(scored)
