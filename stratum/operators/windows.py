@@ -31,27 +31,32 @@ def global_row_number(df: DataFrame, order: Sequence[str | Column], alias: str =
     """``ROW_NUMBER() OVER (ORDER BY order)`` over the whole input, computed in parallel.
 
     Rows are range-partitioned on the sort keys (balanced by sampling, so a skewed
-    leading key still splits on the later keys).  Rows that tie on every key may be
-    numbered in either order, exactly as with the plain window.
-
-    The range assignment is sampled, so two evaluations could draw different range
-    bounds; the ranged rows are therefore written once with a reliable checkpoint (in
-    the shared checkpoint folder), and both the counts and the numbering read them.
+    leading key still splits on the later keys) and sorted inside each range.  Each
+    row's position inside its range comes from ``monotonically_increasing_id`` (the
+    record number sits in its lower 33 bits), and the offset of a range is the number of
+    rows in all earlier ranges, from a small table of one row per range.  Rows that tie
+    on every key may be numbered in either order, exactly as with the plain window.
+
+    The range bounds are sampled and the positions depend on row order, so the ranged
+    rows are written once with a reliable checkpoint (in the shared checkpoint folder)
+    and both the counts and the numbering read them; no further shuffle of the rows is
+    needed.
     """
     ensure_checkpoint_dir(df.sparkSession)
     sort_cols = _sort_columns(order)
     n_ranges = int(ranges or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n_ranges, *sort_cols).withColumn(_RANGE, F.spark_partition_id())
+    ranged = (df.repartitionByRange(n_ranges, *sort_cols).sortWithinPartitions(*sort_cols)
+              .withColumn(_RANGE, F.spark_partition_id())
+              .withColumn("__local", F.monotonically_increasing_id()
+                          - F.shiftleft(F.col(_RANGE).cast("bigint"), 33) + F.lit(1))
               .checkpoint(eager=True))
-    counts = ranged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("__n"))
+    counts = ranged.groupBy(_RANGE).agg(F.max("__local").alias("__n"))
     # One row per range: the offset is the number of rows in all earlier ranges.
     offsets = counts.select(
         _RANGE,
         (F.sum("__n").over(Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
     ).fillna(0, subset=["__offset"])
-    local = Window.partitionBy(_RANGE).orderBy(*sort_cols)
-    numbered = ranged.withColumn("__local", F.row_number().over(local))
-    return (numbered.join(F.broadcast(offsets), _RANGE)
+    return (ranged.join(F.broadcast(offsets), _RANGE)
             .withColumn(alias, F.col("__offset") + F.col("__local"))
             .drop(_RANGE, "__offset", "__local"))
 
