@@ -326,7 +326,10 @@ def trade_pnl_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def desk_mart_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pnl_by_desk(trade_pnl_from_tables(spark, tables_dir))
+    """The desk mart straight from the tables, without shuffling the (pair, leg) rows."""
+    from .desk_mart import pnl_by_desk_direct
+    trades, prices, rates = _inputs(spark, tables_dir)
+    return pnl_by_desk_direct(trades, prices, rates)
 
 
 def stage_trades_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from ..operators.quality import check_not_null, check_unique, source_checks
 from ..session import read_table, work_dir
 from ..sources.tables import overwrite_table
 from . import trading as T
+from .desk_mart import pnl_by_desk_direct
 
 # Declared source checks of the trading inputs.
 SOURCE_NOT_NULL = {
@@ -99,9 +100,7 @@ def rebuild_desk_groups(trades: DataFrame, stock_prices: DataFrame, fx_rates: Da
     leg_ids = leg_trades.select("trade_id").distinct()
     pair_groups = trades.join(leg_ids, "trade_id", "left_semi").select("ticker", "trader_name").distinct()
     pair_trades = trades.join(pair_groups, ["ticker", "trader_name"], "left_semi")
-    equity = T._attach_pairs(T.execution_quality(leg_trades, stock_prices), T.match_equity_trades(pair_trades))
-    fx = T._attach_pairs(T.fx_execution_quality(leg_trades, fx_rates), T.match_fx_trades(pair_trades, fx_rates))
-    return T.pnl_by_desk(T.trade_pnl(equity, fx))
+    return pnl_by_desk_direct(pair_trades, stock_prices, fx_rates, leg_trades=leg_trades)
 
 
 def refresh_desk_mart(stored_mart: DataFrame, trade_book: DataFrame, stock_prices: DataFrame,

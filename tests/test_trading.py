@@ -53,3 +53,40 @@ def test_full_refresh_is_repeatable(spark, sf_dir):
     exp = T.pnl_vs_target_job(spark, sf_dir)
     assert first.columns == T.TARGET_MART_COLUMNS
     assert_same_rows(first, [tuple(r) for r in exp.collect()], rel=1e-9)
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_direct_desk_mart_equals_row_based(spark, request, which):
+    from stratum.plans.desk_mart import pnl_by_desk_direct
+    tables = request.getfixturevalue(which)
+    trades, prices, rates = T._inputs(spark, tables)
+    got = pnl_by_desk_direct(trades, prices, rates)
+    exp = T.pnl_by_desk(T.trade_pnl(T.equity_trade_pnl(trades, prices), T.fx_trade_pnl(trades, rates)))
+    assert got.schema == exp.schema
+    assert_same_rows(got, [tuple(r) for r in exp.collect()], rel=1e-9)
+
+
+def test_direct_desk_mart_edge_cases(spark):
+    from datetime import date
+    from stratum.plans.desk_mart import pnl_by_desk_direct
+    schema = ("trade_id long, trade_date date, trader_name string, desk string, ticker string, quantity long, "
+              "price double, trade_type string, notes string")
+    d1, d2 = date(2024, 3, 1), date(2024, 3, 4)
+    rows = [(1, d1, "Eden", "Equity Desk", "AAA", 10, 10.0, "BUY", None),
+            (1, d1, "Eden", "Equity Desk", "BBB", 20, 11.0, "BUY", None),     # id reused on another ticker
+            (2, d2, "Eden", "Equity Desk", "AAA", None, 12.0, "SELL", None),  # NULL quantity
+            (3, d2, "Eden", "Equity Desk", "AAA", 5, 9.0, "BUY", None),
+            (3, d2, "Eden", "Equity Desk", "AAA", 5, 9.5, "SELL", None),      # same id bought and sold
+            (4, d2, "Eden", "Equity Desk", "AAA", 5, None, "SELL", None),     # NULL price
+            (5, d2, "Fern", "FX Desk", "EUR/USD", 1000, 1.10, "BUY", None),
+            (6, d2, "Fern", "FX Desk", "EUR/USD", 1000, 1.12, "SELL", None)]
+    trades = spark.createDataFrame(rows, schema)
+    q = "run_date date, ticker string, open double, high double, low double, close double, volume long"
+    prices = T.stage_stock_prices(spark.createDataFrame(
+        [(d1, "AAA", 10.0, 0.0, 0.0, 11.0, 1), (d2, "AAA", 11.0, 0.0, 0.0, 12.0, 1), (d2, "AAA", 11.0, 0.0, 0.0, 12.5, 1),
+         (d1, "BBB", 10.0, 0.0, 0.0, 11.0, 1)], q))
+    rates = T.stage_fx_rates(spark.createDataFrame([(d2, "EUR/USD", 1.1, 0.0, 0.0, 1.12)],
+                                                   "run_date date, currency_pair_name string, open double, high double, low double, close double"))
+    got = pnl_by_desk_direct(trades, prices, rates)
+    exp = T.pnl_by_desk(T.trade_pnl(T.equity_trade_pnl(trades, prices), T.fx_trade_pnl(trades, rates)))
+    assert_same_rows(got, [tuple(r) for r in exp.collect()], rel=1e-9)
