@@ -181,3 +181,51 @@ def pnl_by_desk_incremental_job(spark: SparkSession, tables_dir: str,
     target = refresh_target_mart(spark.read.parquet(f"{out}/pnl_vs_target/v=0"), stored, new_mart, keys, weights)
     overwrite_table(target, f"{out}/pnl_vs_target/v=1")
     return new_mart
+
+
+# ---------------------------------------------------------------- trade book quality reports
+
+KNOWN_DESKS = (T.EQUITY_DESK, T.FX_DESK)
+
+
+def unquoted_trades(trade_book: DataFrame, stock_prices: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Desk trades that drop out of the P&L models because no quote exists for their instrument and date."""
+    trades = T.stage_trades(trade_book).where(F.col("desk").isin(*KNOWN_DESKS))
+    quotes = (stock_prices.select(F.lit(T.EQUITY_DESK).alias("q_desk"), F.col("ticker").alias("q_ticker"),
+                                  F.col("run_date").alias("q_date"))
+              .unionByName(fx_rates.select(F.lit(T.FX_DESK).alias("q_desk"),
+                                           F.col("currency_pair_name").alias("q_ticker"),
+                                           F.col("run_date").alias("q_date"))))
+    cond = ((F.col("desk") == F.col("q_desk")) & (F.col("ticker") == F.col("q_ticker"))
+            & (F.col("trade_date") == F.col("q_date")))
+    return trades.join(quotes, cond, "left_anti").select("trade_id", "trade_date", "desk", "ticker", "trader_name")
+
+
+def desk_name_variants(trade_book: DataFrame) -> DataFrame:
+    """Desk spellings that miss the exact desk names the models select on, with the desk they resemble."""
+    folded = F.lower(F.trim(F.col("desk")))
+    resembles = F.coalesce(*[F.when(folded == d.lower(), F.lit(d)) for d in KNOWN_DESKS])
+    return (trade_book.where(~F.col("desk").isin(*KNOWN_DESKS))
+            .groupBy("desk").agg(F.count(F.lit(1)).alias("n_trades"))
+            .withColumn("resembles", resembles))
+
+
+def late_bookings(trade_book: DataFrame, days: int = 1) -> DataFrame:
+    """Trades booked more than ``days`` calendar days after their trade date, with the delay."""
+    delay = F.datediff(F.to_date("booked_at"), F.col("trade_date"))
+    return (trade_book.withColumn("days_late", delay).where(F.col("days_late") > days)
+            .select("trade_id", "trade_date", "booked_at", "desk", "ticker", "days_late"))
+
+
+def unquoted_trades_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unquoted_trades(read_table(spark, tables_dir, "trade_book"),
+                           T.stage_stock_prices(read_table(spark, tables_dir, "stock_quotes")),
+                           T.stage_fx_rates(read_table(spark, tables_dir, "fx_quotes")))
+
+
+def desk_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return desk_name_variants(read_table(spark, tables_dir, "trade_book"))
+
+
+def late_bookings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_bookings(read_table(spark, tables_dir, "trade_book"))

@@ -90,3 +90,10 @@ def test_direct_desk_mart_edge_cases(spark):
     got = pnl_by_desk_direct(trades, prices, rates)
     exp = T.pnl_by_desk(T.trade_pnl(T.equity_trade_pnl(trades, prices), T.fx_trade_pnl(trades, rates)))
     assert_same_rows(got, [tuple(r) for r in exp.collect()], rel=1e-9)
+
+
+@pytest.mark.parametrize("name", ["unquoted_trades", "desk_name_variants", "late_bookings"])
+def test_trade_book_reports_match_sql(spark, odd_dir, name):
+    from stratum.plans import trading_runs as R
+    got = getattr(R, f"{name}_job")(spark, odd_dir)
+    assert_same_rows(got, duck(odd_dir).execute(reference_sql(name)).fetchall())
