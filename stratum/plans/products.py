@@ -34,9 +34,14 @@ SCD2_COLUMNS = [KEY, *ATTRIBUTES, "is_active", "start_date", "end_date", "last_u
 
 
 def tie_order() -> list[Column]:
-    """Newest first; remaining ties by the greatest (category, price, stock, rating), NULL lowest."""
+    """Newest first; remaining ties by the greatest (category, price, stock, rating), NULL lowest.
+
+    Rows still tied are ordered by name, supplier and operation as well, so that the
+    choice -- and with it every rerun and replay -- is deterministic.
+    """
     return [F.col("changed_at").desc(), F.col("category").desc_nulls_last(), F.col("price").desc_nulls_last(),
-            F.col("stockquantity").desc_nulls_last(), F.col("rating").desc_nulls_last()]
+            F.col("stockquantity").desc_nulls_last(), F.col("rating").desc_nulls_last(),
+            F.col("productname").desc_nulls_last(), F.col("supplier").desc_nulls_last(), F.col("op").desc_nulls_last()]
 
 
 def batch_changes(feed: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ def _tie_key(r):
     # Newest first; ties by greatest (category, price, stock, rating) with NULL lowest.
     def v(x):
         return (x is not None, x if x is not None else 0)
-    return (r["changed_at"], v(r["category"]), v(r["price"]), v(r["stockquantity"]), v(r["rating"]))
+    return (r["changed_at"], v(r["category"]), v(r["price"]), v(r["stockquantity"]), v(r["rating"]),
+            v(r["productname"]), v(r["supplier"]), v(r["op"]))
 
 
 def _batches(rows):
