@@ -20,7 +20,7 @@ run that fails between writes leaves nothing that a rerun would read.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -254,3 +254,12 @@ def employee_contract_violations_job(spark, tables_dir):
     out = f"{work_dir(spark, 'employee_contract')}/violations"
     contract_violations(_payloads(spark, tables_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def recent_load_runs_job(spark, tables_dir, n: int = 5):
+    """Run the load twice (the second run finds nothing newer) and report the latest ledger rows."""
+    load = EmployeeLoad(spark, work_dir(spark, "employee_load_runs"))
+    payloads = _payloads(spark, tables_dir)
+    load.run(payloads, DEFAULT_AS_OF)
+    load.run(payloads, DEFAULT_AS_OF + timedelta(days=1))
+    return recent_runs(load.ledger(), PROCESS, n)

@@ -144,3 +144,11 @@ def test_late_payloads(spark, odd_dir):
         if r["insert_dts"] > low and lm is not None and lm <= low:
             exp.append((r["payload_number"], r["insert_dts"], _int((doc.get("data") or {}).get("empId")), lm))
     assert_same_rows(E.late_payloads_job(spark, odd_dir), exp)
+
+
+def test_recent_runs_report(spark, odd_dir):
+    rows = E.recent_load_runs_job(spark, odd_dir).collect()
+    assert len(rows) == 4
+    assert sorted(r.status for r in rows) == ["Running", "Running", "Success", "Success"]
+    times = [r.insert_dts for r in rows]
+    assert times == sorted(times, reverse=True)
