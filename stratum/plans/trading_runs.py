@@ -229,3 +229,49 @@ def desk_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_bookings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_bookings(read_table(spark, tables_dir, "trade_book"))
+
+
+def trader_positions(trade_book: DataFrame) -> DataFrame:
+    """Per desk, trader and instrument: bought and sold quantity, net position and gross notional."""
+    trades = T.stage_trades(trade_book).where(F.col("desk").isin(*KNOWN_DESKS))
+    buy, sell = F.col("trade_type") == "BUY", F.col("trade_type") == "SELL"
+    notional = F.abs(F.col("quantity") * F.col("price"))
+    return (trades.groupBy("desk", "trader_name", "ticker")
+            .agg(F.coalesce(F.sum(F.when(buy, F.col("quantity"))), F.lit(0).cast("bigint")).alias("bought"),
+                 F.coalesce(F.sum(F.when(sell, F.col("quantity"))), F.lit(0).cast("bigint")).alias("sold"),
+                 F.sum(F.when(buy | sell, notional)).alias("gross_notional"),
+                 F.count(F.lit(1)).alias("n_trades"))
+            .withColumn("net_position", F.col("bought") - F.col("sold")))
+
+
+def restated_quotes(stock_quotes: DataFrame) -> DataFrame:
+    """(ticker, day) delivered more than once with different closing prices."""
+    return (stock_quotes.groupBy("ticker", "run_date")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("close").alias("n_closes"),
+                 F.min("close").alias("min_close"), F.max("close").alias("max_close"))
+            .where(F.col("n_closes") > 1))
+
+
+def quote_gaps(stock_quotes: DataFrame) -> DataFrame:
+    """Business days (Monday to Friday) between a ticker's first and last quote that have no quote.
+
+    Each ticker's calendar is generated from its own date range (bounded by the length of
+    the range, not by the number of rows) and anti-joined with the quotes.
+    """
+    spans = stock_quotes.groupBy("ticker").agg(F.min("run_date").alias("first"), F.max("run_date").alias("last"))
+    days = spans.select("ticker", F.explode(F.sequence("first", "last")).alias("run_date"))
+    business = days.where(~F.dayofweek("run_date").isin(1, 7))
+    quoted = stock_quotes.select("ticker", "run_date").distinct()
+    return business.join(quoted, ["ticker", "run_date"], "left_anti")
+
+
+def trader_positions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trader_positions(read_table(spark, tables_dir, "trade_book"))
+
+
+def restated_quotes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return restated_quotes(read_table(spark, tables_dir, "stock_quotes"))
+
+
+def quote_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quote_gaps(read_table(spark, tables_dir, "stock_quotes"))

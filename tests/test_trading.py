@@ -92,7 +92,8 @@ def test_direct_desk_mart_edge_cases(spark):
     assert_same_rows(got, [tuple(r) for r in exp.collect()], rel=1e-9)
 
 
-@pytest.mark.parametrize("name", ["unquoted_trades", "desk_name_variants", "late_bookings"])
+@pytest.mark.parametrize("name", ["unquoted_trades", "desk_name_variants", "late_bookings", "trader_positions",
+                                  "restated_quotes", "quote_gaps"])
 def test_trade_book_reports_match_sql(spark, odd_dir, name):
     from stratum.plans import trading_runs as R
     got = getattr(R, f"{name}_job")(spark, odd_dir)
