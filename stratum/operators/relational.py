@@ -110,3 +110,18 @@ def filter_by_scalar(df: DataFrame, column: str, scalar: DataFrame, default, op:
     c = F.col(column)
     cond = {">": c > bound, ">=": c >= bound, "<": c < bound, "<=": c <= bound, "=": c == bound}[op]
     return df.where(cond)
+
+
+def add_audit_columns(df: DataFrame, source: str, process: str, run_id: str, as_of) -> DataFrame:
+    """Stamp rows with their source system, process id and name, and insert and update times."""
+    stamp = F.lit(as_of).cast("timestamp_ntz")
+    return df.withColumns({"source_system": F.lit(source), "process_id": F.lit(run_id),
+                           "process_name": F.lit(process), "insert_dts": stamp, "update_dts": stamp})
+
+
+def extract_since(df: DataFrame, ts_col: str, low, high=None) -> DataFrame:
+    """Rows strictly after the low watermark (and at or before ``high`` when given)."""
+    cond = F.col(ts_col) > F.lit(low).cast("timestamp_ntz")
+    if high is not None:
+        cond = cond & (F.col(ts_col) <= F.lit(high).cast("timestamp_ntz"))
+    return df.where(cond)

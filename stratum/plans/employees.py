@@ -29,6 +29,7 @@ from pyspark.sql.types import DecimalType, StringType, StructField, StructType,
 from ..functions.documents import extract_path, parse_lenient
 from ..functions.scalar import as_timestamp, integer_from_text, is_integer_text, row_hash
 from ..operators.changes import upsert
+from ..operators.relational import add_audit_columns, extract_since
 from ..operators.windows import latest_per_key
 from ..session import read_table, work_dir
 
@@ -198,8 +199,7 @@ class EmployeeLoad:
             contract_violations(payloads, shredded).write.mode("overwrite").parquet(f"{out}/quarantine")
             versions = valid_versions(payloads, shredded)
             if watermark:
-                versions = versions.where(F.col("record_timestamp") > as_timestamp(low))
-            stamp = as_timestamp(as_of)
+                versions = extract_since(versions, "record_timestamp", low)
             previous = self.history()
             new_history = history_rows(versions)
             if previous is not None:
@@ -207,9 +207,8 @@ class EmployeeLoad:
             new_history.write.mode("overwrite").parquet(f"{out}/history")
             if fail_after_history:
                 raise RuntimeError("load stopped between the history and target writes")
-            audited = (target_rows(self.spark.read.parquet(f"{out}/history"))
-                       .withColumns({"source_system": F.lit(SOURCE_SYSTEM), "process_id": F.lit(run_id),
-                                     "process_name": F.lit(self.process), "insert_dts": stamp, "update_dts": stamp}))
+            audited = add_audit_columns(target_rows(self.spark.read.parquet(f"{out}/history")), SOURCE_SYSTEM,
+                                        self.process, run_id, as_of)
             prior = self.target()
             if prior is not None:
                 merged = upsert(prior.select(*audited.columns), audited, ["employee_id"])
@@ -224,6 +223,16 @@ class EmployeeLoad:
             raise
 
 
+def load_windows(ledger: DataFrame, processes: DataFrame, as_of: datetime) -> DataFrame:
+    """The next load window per process: low = high watermark of its last successful run
+    (1900-01-01 if none), high = ``as_of``, status ``Running``."""
+    ok = ledger.where(F.col("status") == "Success").groupBy("process_name").agg(
+        F.max("high_watermark_datetime").alias("__low"))
+    return (processes.select("process_name").distinct().join(ok, "process_name", "left")
+            .select("process_name", F.coalesce("__low", as_timestamp(DEFAULT_LOW)).alias("low_watermark_datetime"),
+                    as_timestamp(as_of).alias("high_watermark_datetime"), F.lit("Running").alias("status")))
+
+
 def recent_runs(ledger: DataFrame, process: str = PROCESS, n: int = 5) -> DataFrame:
     """The latest ledger rows of a process."""
     return ledger.where(F.col("process_name") == process).orderBy(F.col("insert_dts").desc()).limit(n)

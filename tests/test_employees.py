@@ -152,3 +152,34 @@ def test_recent_runs_report(spark, odd_dir):
     assert sorted(r.status for r in rows) == ["Running", "Running", "Success", "Success"]
     times = [r.insert_dts for r in rows]
     assert times == sorted(times, reverse=True)
+
+
+def _payload(emp, name, age, location, modified, status="insert"):
+    # Made-up HR payload for the test, with the trailing comma the landed documents carry.
+    return ('{"data": {"empId": "%s", "name": "%s", "age": "%s", "gender": "Female", "location": "%s", '
+            '"date": "2023-01-02"}, "metadata": {"status": "%s", "lastModified": "%sT10:00:00.000000Z",\n}}'
+            % (emp, name, age, location, status, modified))
+
+
+def test_two_batches_with_watermark(spark):
+    from decimal import Decimal
+    batch1 = [(_payload(100 + i, f"Person {i}", 30 + i, "Dallas" if i == 2 else "Austin", "2023-06-16"),
+               Decimal(i), datetime(2023, 6, 16, 12)) for i in range(1, 6)]
+    batch2 = [(_payload(102, "Person 2", 32, "Texas", "2023-07-23"), Decimal(6), datetime(2023, 7, 23, 12)),
+              (_payload(107, "Person 7", 37, "Austin", "2023-07-23", "update"), Decimal(7), datetime(2023, 7, 23, 12))]
+    first = spark.createDataFrame(batch1, E.PAYLOAD_SCHEMA)
+    both = spark.createDataFrame(batch1 + batch2, E.PAYLOAD_SCHEMA)
+    load = E.EmployeeLoad(spark, work_dir(spark, "employee_batches"))
+    t1 = load.run(first, as_of=datetime(2023, 7, 1))
+    first_insert = {r.employee_id: r.insert_dts for r in t1.collect()}
+    t2 = load.run(both, as_of=datetime(2023, 8, 1))
+    assert load.history().count() == 7 and t2.count() == 6
+    rows = {r.employee_id: r for r in t2.collect()}
+    assert rows[102].employee_location == "Texas" and rows[102].insert_dts == first_insert[102]
+    assert rows[107].record_status == "update"
+    # With a first run after the second batch's source time, that batch arrives late and is skipped.
+    late = E.EmployeeLoad(spark, work_dir(spark, "employee_late"))
+    late.run(first, as_of=datetime(2023, 8, 1))
+    assert late.run(both, as_of=datetime(2023, 9, 1)).count() == 5
+    windows = E.load_windows(load.ledger(), load.ledger(), datetime(2023, 9, 1)).first()
+    assert windows.low_watermark_datetime == datetime(2023, 8, 1)

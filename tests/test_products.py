@@ -123,3 +123,23 @@ def test_snapshots_diff_restore(spark, odd_dir):
     current = snap(10 ** 9)
     assert restored.where("not restored").count() == len(current)
     assert {r.productid for r in restored.where("restored").collect()} == set(before) - set(current)
+
+
+def test_full_load_then_four_changes(spark):
+    from datetime import datetime
+    schema = ("productid string, productname string, category string, price double, stockquantity double, "
+              "supplier string, rating double, op string, batch_id long, changed_at timestamp_ntz")
+    load = [(f"P{i:03d}", f"Item {i}", "Tools", 100.0 + i, 300.0 + i, "Acme", 3.0, "I", 0, datetime(2024, 1, 1))
+            for i in range(1, 101)]
+    t = datetime(2024, 1, 8)
+    changes = [("P001", "Item 1", "Tools", 500.13, 301.0, "Acme", 3.0, "U", 1, t),   # price: new version
+               ("P050", "Item 50", "Tools", 150.0, 250.0, "Acme", 3.0, "U", 1, t),   # stock only: ignored by type 2
+               ("P075", "Item 75", "Tools", 175.0, 375.0, "Acme", 4.3, "U", 1, t),   # rating only: ignored by type 2
+               ("P100", "Item 100", "Tools", 250.35, 400.0, "Acme", 3.0, "U", 1, t)]  # price: new version
+    feed = spark.createDataFrame(load + changes, schema)
+    scd1 = P.scd1_replay(feed)
+    assert scd1.count() == 100 and scd1.where("last_updated_at = timestamp_ntz'2024-01-08'").count() == 4
+    scd2 = P.scd2_replay(feed)
+    assert scd2.count() == 102 and scd2.where("is_active").count() == 100
+    closed = {r.productid: r.end_date for r in scd2.where("not is_active").collect()}
+    assert closed == {"P001": t, "P100": t}
