@@ -1,0 +1 @@
+"""Readers for landing folders and files (``files``) and writers for stored tables (``tables``)."""
