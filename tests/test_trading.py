@@ -98,3 +98,21 @@ def test_trade_book_reports_match_sql(spark, odd_dir, name):
     from stratum.plans import trading_runs as R
     got = getattr(R, f"{name}_job")(spark, odd_dir)
     assert_same_rows(got, duck(odd_dir).execute(reference_sql(name)).fetchall())
+
+
+def test_model_runs_replace_their_tables(spark, odd_dir):
+    from stratum.plans import bookings as B
+    from stratum.plans import trading_runs as R
+    from stratum.session import read_table, work_dir
+    out = work_dir(spark, "trading_rerun")
+    inputs = [read_table(spark, odd_dir, t) for t in ("trade_book", "stock_quotes", "fx_quotes", "desk_targets")]
+    paths = R.build_trading_models(spark, *inputs, out_dir=out)
+    counts = {name: spark.read.parquet(p).count() for name, p in paths.items()}
+    R.build_trading_models(spark, *inputs, out_dir=out)
+    assert {name: spark.read.parquet(p).count() for name, p in paths.items()} == counts
+    hotel_out = work_dir(spark, "hotel_rerun")
+    bookings, guests = read_table(spark, odd_dir, "hotel_bookings"), read_table(spark, odd_dir, "hotel_guests")
+    hp = B.hotel_daily_refresh(spark, bookings, guests, hotel_out)
+    first = {n: spark.read.parquet(p).count() for n, p in hp.items()}
+    B.hotel_daily_refresh(spark, bookings, guests, hotel_out)
+    assert {n: spark.read.parquet(p).count() for n, p in hp.items()} == first
