@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators.relational import rows_at_max
 from ..operators.windows import moving_average
 from ..session import read_table, stored, work_dir
-from ..sources.tables import overwrite_table, publish_view
+from ..sources.tables import overwrite_table, publish_view, read_stored
 
 TREND_ROWS = 30
 
@@ -64,11 +64,11 @@ def hotel_daily_refresh(spark: SparkSession, bookings: DataFrame, guests: DataFr
                                            "thirty_day_avg_cost", "costliest_hotel"]}
     overwrite_table(bookings_combined(bookings), paths["combined_bookings"])
     customers = publish_view(booking_customers(guests), "customer")
-    overwrite_table(bookings_enriched(customers, spark.read.parquet(paths["combined_bookings"])), paths["prepped_data"])
-    enriched = spark.read.parquet(paths["prepped_data"])
+    overwrite_table(bookings_enriched(customers, read_stored(spark, paths["combined_bookings"])), paths["prepped_data"])
+    enriched = read_stored(spark, paths["prepped_data"])
     overwrite_table(bookings_per_hotel_day(enriched), paths["hotel_count_by_day"])
     overwrite_table(booking_cost_trend(enriched), paths["thirty_day_avg_cost"])
-    overwrite_table(costliest_hotel(spark.read.parquet(paths["thirty_day_avg_cost"])), paths["costliest_hotel"])
+    overwrite_table(costliest_hotel(read_stored(spark, paths["thirty_day_avg_cost"])), paths["costliest_hotel"])
     return paths
 
 
@@ -82,7 +82,7 @@ def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hotel_daily_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = hotel_daily_refresh(spark, read_table(spark, tables_dir, "hotel_bookings"),
                                 read_table(spark, tables_dir, "hotel_guests"), work_dir(spark, "hotel_daily"))
-    return spark.read.parquet(paths["hotel_count_by_day"])
+    return read_stored(spark, paths["hotel_count_by_day"])
 
 
 def bookings_combined_job(spark, tables_dir):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.documents import extract_path, is_object, parse_strict
 from ..operators.windows import latest_per_key
 from ..session import read_table, work_dir
-from ..sources.tables import overwrite_table
+from ..sources.tables import overwrite_table, read_stored
 
 PURCHASES = "purchases"
 COMPANY_SALES = "company_sales"
@@ -163,7 +163,7 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def json_document_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = f"{work_dir(spark, 'document_quarantine')}/quarantine"
     overwrite_table(quarantine(_documents(spark, tables_dir)), out)
-    return spark.read.parquet(out)
+    return read_stored(spark, out)
 
 
 def purchases_flatten_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,13 +172,13 @@ def purchases_flatten_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _documents(spark, tables_dir)
     overwrite_table(quarantine(docs), f"{base}/quarantine")
     overwrite_table(purchases_flatten(docs), f"{base}/purchases")
-    return spark.read.parquet(f"{base}/purchases")
+    return read_stored(spark, f"{base}/purchases")
 
 
 def company_sales_flatten_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = f"{work_dir(spark, 'company_sales')}/company_sales"
     overwrite_table(company_sales_flatten(_documents(spark, tables_dir)), out)
-    return spark.read.parquet(out)
+    return read_stored(spark, out)
 
 
 def _purchases(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -157,7 +157,7 @@ class EmployeeLoad:
         now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
         row = [(run_id, start, self.process, now if status != "Running" else None, low, high, status, reason, now)]
         (self.spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.root}/ledger/run={run_id}-{status.lower()}"))
+         .write.mode("errorifexists").parquet(f"{self.root}/ledger/run={run_id}-{status.lower()}-{uuid.uuid4().hex}"))
 
     def last_success(self) -> DataFrame:
         """The newest successful run of the process (at most one row)."""
@@ -182,10 +182,13 @@ class EmployeeLoad:
         return self.spark.read.parquet(f"{self.root}/runs/{run}/target") if run else None
 
     # one run ------------------------------------------------------------
-    def run(self, payloads: DataFrame, as_of: datetime = DEFAULT_AS_OF, run_id: str | None = None,
-            watermark: bool = True, fail_after_history: bool = False) -> DataFrame | None:
-        """Run one incremental load; returns the target table (None if the source was empty)."""
-        run_id = run_id or uuid.uuid4().hex
+    def run(self, payloads: DataFrame, as_of: datetime = DEFAULT_AS_OF, watermark: bool = True,
+            fail_after_history: bool = False) -> DataFrame | None:
+        """Run one incremental load; returns the target table (None if the source was empty).
+
+        Every run, a rerun included, writes under a new run folder of its own.
+        """
+        run_id = uuid.uuid4().hex
         low = self.low_watermark() if watermark else DEFAULT_LOW
         start = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
         self._record(run_id, "Running", start, low, as_of)
@@ -194,9 +197,9 @@ class EmployeeLoad:
                 self._record(run_id, "Empty", start, low, low)
                 return None
             out = f"{self.root}/runs/{run_id}"
-            checked(payloads).write.mode("overwrite").parquet(f"{out}/checked")
+            checked(payloads).write.mode("errorifexists").parquet(f"{out}/checked")
             shredded = self.spark.read.parquet(f"{out}/checked")
-            contract_violations(payloads, shredded).write.mode("overwrite").parquet(f"{out}/quarantine")
+            contract_violations(payloads, shredded).write.mode("errorifexists").parquet(f"{out}/quarantine")
             versions = valid_versions(payloads, shredded)
             if watermark:
                 versions = extract_since(versions, "record_timestamp", low)
@@ -204,7 +207,7 @@ class EmployeeLoad:
             new_history = history_rows(versions)
             if previous is not None:
                 new_history = history_rows(previous.select(*new_history.columns).unionByName(new_history))
-            new_history.write.mode("overwrite").parquet(f"{out}/history")
+            new_history.write.mode("errorifexists").parquet(f"{out}/history")
             if fail_after_history:
                 raise RuntimeError("load stopped between the history and target writes")
             audited = add_audit_columns(target_rows(self.spark.read.parquet(f"{out}/history")), SOURCE_SYSTEM,
@@ -215,7 +218,7 @@ class EmployeeLoad:
                 first_insert = prior.select("employee_id", F.col("insert_dts").alias("__first"))
                 audited = (merged.join(first_insert, "employee_id", "left")
                            .withColumn("insert_dts", F.coalesce("__first", "insert_dts")).drop("__first"))
-            audited.write.mode("overwrite").parquet(f"{out}/target")
+            audited.write.mode("errorifexists").parquet(f"{out}/target")
             self._record(run_id, "Success", start, low, as_of)
             return self.spark.read.parquet(f"{out}/target")
         except Exception as exc:
@@ -261,7 +264,7 @@ def late_payloads_job(spark, tables_dir):
 
 def employee_contract_violations_job(spark, tables_dir):
     out = f"{work_dir(spark, 'employee_contract')}/violations"
-    contract_violations(_payloads(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    contract_violations(_payloads(spark, tables_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import answer_candidates, classify, sentiment_score
 from ..session import read_table, work_dir
-from ..sources.tables import overwrite_table
+from ..sources.tables import overwrite_table, read_stored
 from .trading import TRADE_COLUMNS, stage_trades
 
 
@@ -65,7 +65,7 @@ def _trades(spark, tables_dir):
 def trade_note_entities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{work_dir(spark, 'note_entities')}/int_extracted_entities"
     overwrite_table(trade_note_entities(_trades(spark, tables_dir)), path)
-    return spark.read.parquet(path)
+    return read_stored(spark, path)
 
 
 def trader_drivers_job(spark, tables_dir):

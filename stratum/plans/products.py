@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..operators.changes import diff_snapshots, restore_rows, snapshot
 from ..operators.windows import latest_per_key
 from ..session import read_table, work_dir
-from ..sources.tables import overwrite_table
+from ..sources.tables import overwrite_table, read_stored
 
 KEY = "productid"
 ATTRIBUTES = ["productname", "category", "price", "stockquantity", "supplier", "rating"]
@@ -139,4 +139,4 @@ def product_state_before_job(spark, tables_dir):
 def product_restore_deleted_job(spark, tables_dir):
     out = f"{work_dir(spark, 'product_restore')}/products_restored"
     overwrite_table(product_restore_deleted(_feed(spark, tables_dir)), out)
-    return spark.read.parquet(out)
+    return read_stored(spark, out)

@@ -27,7 +27,7 @@ from ..operators.masking import apply_masks, mask_constant, mask_partial
 from ..operators.relational import union_all
 from ..session import read_table, stored, work_dir
 from ..sources.files import load_csv, load_json_documents
-from ..sources.tables import overwrite_table, publish_view, truncate_reload
+from ..sources.tables import overwrite_table, publish_view, read_stored, truncate_reload
 
 DEFAULT_AS_OF = datetime(2025, 1, 6, 12, 0, 0)
 
@@ -94,7 +94,7 @@ def land_files(spark: SparkSession, india_csv: str, usa_parquet: str, france_jso
              "FR": sales_raw_json(spark, france_json, as_of)}
     for feed, df in feeds.items():
         truncate_reload(df, f"{landing_dir}/{feed}", LANDING_SCHEMA)
-    return union_all(*[spark.read.parquet(f"{landing_dir}/{feed}") for feed in FEED_COUNTRIES])
+    return union_all(*[read_stored(spark, f"{landing_dir}/{feed}") for feed in FEED_COUNTRIES])
 
 
 def land_feed(orders: DataFrame, feed: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -109,7 +109,7 @@ def sales_landing(spark: SparkSession, orders: DataFrame, landing_dir: str,
     """Truncate and reload one landing table per feed; returns the union of the landing tables."""
     for feed in FEED_COUNTRIES:
         truncate_reload(land_feed(orders, feed, as_of), f"{landing_dir}/{feed}", LANDING_SCHEMA)
-    return union_all(*[spark.read.parquet(f"{landing_dir}/{feed}") for feed in FEED_COUNTRIES])
+    return union_all(*[read_stored(spark, f"{landing_dir}/{feed}") for feed in FEED_COUNTRIES])
 
 
 def sales_conform(landed: DataFrame) -> DataFrame:
@@ -164,13 +164,13 @@ def raw_layer(spark: SparkSession, orders: DataFrame, out_dir: str, as_of: datet
 
 
 def transform_layer(spark: SparkSession, out_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    landed = union_all(*[spark.read.parquet(f"{out_dir}/landing/{feed}") for feed in FEED_COUNTRIES])
+    landed = union_all(*[read_stored(spark, f"{out_dir}/landing/{feed}") for feed in FEED_COUNTRIES])
     overwrite_table(sales_global(sales_conform(landed), as_of), f"{out_dir}/global_sales")
-    return spark.read.parquet(f"{out_dir}/global_sales")
+    return read_stored(spark, f"{out_dir}/global_sales")
 
 
 def final_layer(spark: SparkSession, out_dir: str) -> None:
-    stored = spark.read.parquet(f"{out_dir}/global_sales")
+    stored = read_stored(spark, f"{out_dir}/global_sales")
     overwrite_table(sales_delivered(stored), f"{out_dir}/delivered")
     overwrite_table(sales_by_brand(stored), f"{out_dir}/sales_by_brand")
     overwrite_table(sales_by_country_quarter(stored), f"{out_dir}/sales_by_country_quarter")
@@ -187,7 +187,7 @@ def masked_customers(spark: SparkSession, customers: DataFrame, out_dir: str, ro
     """Write a copy of the customer table, then bind the balance mask to the copy (source untouched)."""
     copy_path = f"{out_dir}/customer_copy"
     overwrite_table(customers, copy_path)
-    copy = spark.read.parquet(copy_path)
+    copy = read_stored(spark, copy_path)
     balance_type = copy.schema["c_acctbal"].dataType
     masked = apply_masks(copy, {"c_acctbal": mask_constant("c_acctbal", 0, balance_type, role)})
     return publish_view(masked, "customer_masked")
@@ -209,7 +209,7 @@ def land_feed_all(orders: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFra
 
 def global_sales_load_job(spark, tables_dir):
     paths = global_sales_load(spark, _orders(spark, tables_dir), work_dir(spark, "global_sales"))
-    return spark.read.parquet(paths["global_sales"])
+    return read_stored(spark, paths["global_sales"])
 
 
 def sales_landing_job(spark, tables_dir):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.scalar import as_timestamp
 from ..operators.quality import check_not_null, check_unique, source_checks
 from ..session import read_table, work_dir
-from ..sources.tables import overwrite_table
+from ..sources.tables import overwrite_table, read_stored
 from . import trading as T
 from .desk_mart import pnl_by_desk_direct
 
@@ -60,7 +60,7 @@ def build_trading_models(spark: SparkSession, trade_book: DataFrame, stock_quote
     paths = {name: f"{out_dir}/{name}" for name in [
         "source_checks", "stg_trades", "stg_stock_prices", "stg_fx_rates", "stg_weights",
         "equity_trade_pnl", "fx_trade_pnl", "trade_pnl", "pnl_by_desk", "pnl_vs_target"]}
-    read = spark.read.parquet
+    read = lambda path: read_stored(spark, path)
     overwrite_table(trade_source_tests(trade_book, stock_quotes, fx_quotes, desk_targets), paths["source_checks"])
     overwrite_table(T.stage_trades(trade_book), paths["stg_trades"])
     overwrite_table(T.stage_stock_prices(stock_quotes), paths["stg_stock_prices"])
@@ -157,7 +157,7 @@ def trading_pnl_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = build_trading_models(spark, *(read_table(spark, tables_dir, t)
                                           for t in ("trade_book", "stock_quotes", "fx_quotes", "desk_targets")),
                                  out_dir=out)
-    return spark.read.parquet(paths["pnl_vs_target"])
+    return read_stored(spark, paths["pnl_vs_target"])
 
 
 def pnl_by_desk_incremental_job(spark: SparkSession, tables_dir: str,
@@ -172,14 +172,14 @@ def pnl_by_desk_incremental_job(spark: SparkSession, tables_dir: str,
     late = book.where(~(F.col("booked_at") < as_timestamp(cutoff)))
     early_trades = T.stage_trades(early)
     initial = T.pnl_by_desk(T.trade_pnl(T.equity_trade_pnl(early_trades, prices), T.fx_trade_pnl(early_trades, rates)))
-    overwrite_table(initial, f"{out}/pnl_by_desk/v=0")
-    overwrite_table(T.pnl_vs_target(spark.read.parquet(f"{out}/pnl_by_desk/v=0"), weights), f"{out}/pnl_vs_target/v=0")
-    stored = spark.read.parquet(f"{out}/pnl_by_desk/v=0")
+    overwrite_table(initial, f"{out}/pnl_by_desk")
+    stored = read_stored(spark, f"{out}/pnl_by_desk")
+    overwrite_table(T.pnl_vs_target(stored, weights), f"{out}/pnl_vs_target")
+    stored_target = read_stored(spark, f"{out}/pnl_vs_target")
     refreshed, keys = refresh_desk_mart(stored, book, prices, rates, late)
-    overwrite_table(refreshed, f"{out}/pnl_by_desk/v=1")
-    new_mart = spark.read.parquet(f"{out}/pnl_by_desk/v=1")
-    target = refresh_target_mart(spark.read.parquet(f"{out}/pnl_vs_target/v=0"), stored, new_mart, keys, weights)
-    overwrite_table(target, f"{out}/pnl_vs_target/v=1")
+    overwrite_table(refreshed, f"{out}/pnl_by_desk")
+    new_mart = read_stored(spark, f"{out}/pnl_by_desk")
+    overwrite_table(refresh_target_mart(stored_target, stored, new_mart, keys, weights), f"{out}/pnl_vs_target")
     return new_mart
 
 

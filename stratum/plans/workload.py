@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.scalar import as_timestamp, midnight, minus_months, seconds_between, to_datetime
 from ..operators.windows import global_row_number
 from ..session import read_table, work_dir
-from ..sources.tables import overwrite_table, write_clustered, write_for_lookup
+from ..sources.tables import overwrite_table, read_stored, write_clustered, write_for_lookup
 
 DEFAULT_AS_OF = datetime(2024, 3, 31, 23, 59, 59)
 DEFAULT_WAREHOUSE = "ANALYTICS_WH"
@@ -287,21 +287,21 @@ def shipment_range_summary_job(spark, tables_dir):
     """Store line items clustered by ship date, then summarize the range from the stored layout."""
     path = f"{work_dir(spark, 'lineitem_clustered')}/lineitem"
     write_clustered(read_table(spark, tables_dir, "lineitem"), path, ["l_shipdate"])
-    return shipment_range_summary(spark.read.parquet(path))
+    return shipment_range_summary(read_stored(spark, path))
 
 
 def daily_totals_from_summary_job(spark, tables_dir):
     """Write the pre-aggregated order summary, then answer from it."""
     path = f"{work_dir(spark, 'order_summary')}/daily_order_totals"
     overwrite_table(order_summary(read_table(spark, tables_dir, "orders")), path)
-    return daily_totals_from_summary(spark.read.parquet(path))
+    return daily_totals_from_summary(read_stored(spark, path))
 
 
 def quotes_clustered_write_job(spark, tables_dir):
     """Store stock quotes range-partitioned by date (disjoint date ranges per file), sorted by date and ticker."""
     path = f"{work_dir(spark, 'quotes_clustered')}/stock_quotes"
     write_clustered(read_table(spark, tables_dir, "stock_quotes"), path, ["run_date"], ["run_date", "ticker"])
-    return spark.read.parquet(path)
+    return read_stored(spark, path)
 
 
 def query_lookup_layout_job(spark, tables_dir, ids: list[str] | None = None):
@@ -309,7 +309,7 @@ def query_lookup_layout_job(spark, tables_dir, ids: list[str] | None = None):
     history = _history(spark, tables_dir)
     path = f"{work_dir(spark, 'query_lookup')}/query_history"
     write_for_lookup(history, path, "query_id")
-    stored = spark.read.parquet(path)
+    stored = read_stored(spark, path)
     if ids is None:
         bounds = stored.agg(F.min("query_id").alias("lo"), F.max("query_id").alias("hi")).first()
         ids = [v for v in (bounds.lo, bounds.hi) if v is not None]

@@ -77,5 +77,5 @@ def read_table(spark: SparkSession, tables_dir: str, name: str):
 def stored(spark: SparkSession, df, job: str, table: str):
     """Write ``df`` as table ``table`` of a fresh folder for ``job`` and return the stored table."""
     path = f"{work_dir(spark, job)}/{table}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -1,28 +1,41 @@
 """Writers for tables stored as Parquet folders.
 
-Parquet folders have no transactions, so every writer here either replaces a folder
-that nothing is reading, or appends files.  Jobs that must replace a table they also
-read write a new version folder and switch to it (see :class:`VersionedTable`).
+Nothing here deletes data.  A table that jobs *replace* is a folder of numbered versions:
+each write goes to a new attempt folder inside a new version and is marked committed only
+after the data is written; readers take the newest committed version.  A rerun therefore
+replaces the table's contents for every reader without appending duplicates, a write
+that fails half-way is never read, and a replayed write lands in a fresh attempt.
+Old versions stay in place for whoever maintains the storage.  Tables that only grow take
+plain appends.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_COMMITTED = "_COMMITTED"
+
 
 def conform_to(df: DataFrame, schema: StructType) -> DataFrame:
     """Select and cast columns to a target schema by name (the ``INSERT ... SELECT`` shape)."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df`` (``CREATE OR REPLACE TABLE AS``)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Replace the table at ``path`` with ``df`` (``CREATE OR REPLACE TABLE AS``); returns the new version's folder."""
+    return VersionedTable(df.sparkSession, path).write(df, partition_by=partition_by)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The current contents of a table written by :func:`overwrite_table` and the layout writers."""
+    table = VersionedTable(spark, path).read(schema=schema)
+    if table is None:
+        raise FileNotFoundError(f"no committed version of the table at {path}")
+    return table
 
 
 def append_rows(df: DataFrame, path: str, schema: StructType | None = None) -> None:
@@ -30,15 +43,15 @@ def append_rows(df: DataFrame, path: str, schema: StructType | None = None) -> N
     (conform_to(df, schema) if schema is not None else df).write.mode("append").parquet(path)
 
 
-def truncate_reload(df: DataFrame, path: str, schema: StructType) -> None:
+def truncate_reload(df: DataFrame, path: str, schema: StructType) -> str:
     """Empty a landing table and reload it, keeping its declared schema, so reruns add no duplicates."""
-    overwrite_table(conform_to(df, schema), path)
+    return overwrite_table(conform_to(df, schema), path)
 
 
 def copy_table(spark: SparkSession, source_path: str, target_path: str) -> DataFrame:
-    """Copy a table to a new location and return the copy (``CREATE TABLE AS SELECT *``)."""
+    """Copy a Parquet table to a new table and return the copy (``CREATE TABLE AS SELECT *``)."""
     overwrite_table(spark.read.parquet(source_path), target_path)
-    return spark.read.parquet(target_path)
+    return read_stored(spark, target_path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -48,7 +61,7 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_clustered(df: DataFrame, path: str, cluster_by: list[str], sort_by: list[str] | None = None,
-                    num_files: int | None = None) -> None:
+                    num_files: int | None = None) -> str:
     """Lay a table out so range filters on the leading cluster key skip most files.
 
     Rows are range-partitioned on ``cluster_by`` (each file then holds a disjoint key
@@ -56,37 +69,34 @@ def write_clustered(df: DataFrame, path: str, cluster_by: list[str], sort_by: li
     let readers skip row groups and files whose range misses the filter.
     """
     sort_cols = sort_by or cluster_by
-    parts = num_files or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    (df.repartitionByRange(int(parts), *cluster_by)
-       .sortWithinPartitions(*sort_cols)
-       .write.mode("overwrite").parquet(path))
+    parts = int(num_files or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = df.repartitionByRange(parts, *cluster_by).sortWithinPartitions(*sort_cols)
+    return VersionedTable(df.sparkSession, path).write(laid_out)
 
 
 def write_for_lookup(df: DataFrame, path: str, column: str, expected_distinct: int | None = None,
-                     fpp: float = 0.01, num_files: int | None = None) -> None:
+                     fpp: float = 0.01, num_files: int | None = None) -> str:
     """Lay a table out for point lookups on a high-cardinality column.
 
     Every file gets a Parquet bloom filter on ``column`` (a per-file membership test),
     and rows are range-partitioned and sorted on it so min/max statistics also prune.
     """
     parts = int(num_files or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    writer = (df.repartitionByRange(parts, column).sortWithinPartitions(column)
-                .write.mode("overwrite")
-                .option(f"parquet.bloom.filter.enabled#{column}", "true")
-                .option(f"parquet.bloom.filter.fpp#{column}", str(fpp)))
+    options = {f"parquet.bloom.filter.enabled#{column}": "true", f"parquet.bloom.filter.fpp#{column}": str(fpp)}
     if expected_distinct:
-        per_file = max(1, expected_distinct // parts)
-        writer = writer.option(f"parquet.bloom.filter.expected.ndv#{column}", str(per_file))
-    writer.parquet(path)
+        options[f"parquet.bloom.filter.expected.ndv#{column}"] = str(max(1, expected_distinct // parts))
+    laid_out = df.repartitionByRange(parts, column).sortWithinPartitions(column)
+    return VersionedTable(df.sparkSession, path).write(laid_out, options=options)
 
 
 class VersionedTable:
-    """A table stored as numbered version folders, with a marker for completed versions.
+    """A table stored as numbered versions, each written to its own attempt folder.
 
-    A writer produces version ``n`` in its own folder and marks it complete only after
-    the data is written; readers take the newest complete version.  Rewriting version
-    ``n`` after a crash replaces only that folder, so replays are idempotent and a
-    half-written version is never read.
+    ``write`` puts the data in ``v=<n>/<attempt>`` and then creates a ``_COMMITTED`` marker
+    there (Spark's readers skip files starting with ``_``).  A version is complete once one
+    of its attempts is committed; readers take the newest complete version.  Writing a
+    version again (a replayed micro-batch) adds a new attempt with the same rows, so the
+    result is the same whichever committed attempt is read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -97,35 +107,57 @@ class VersionedTable:
         hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._path_cls(self.root).getFileSystem(hadoop_conf)
 
-    def path(self, version: int) -> str:
+    def _version_dir(self, version: int) -> str:
         return f"{self.root}/v={version:012d}"
 
-    def _marker(self, version: int):
-        return self._path_cls(f"{self.path(version)}/_COMMITTED")
+    def _list(self, path: str) -> list[str]:
+        p = self._path_cls(path)
+        if not self._fs.exists(p):
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(p) if status.isDirectory())
+
+    def committed_attempt(self, version: int) -> str | None:
+        base = self._version_dir(version)
+        done = [a for a in self._list(base) if self._fs.exists(self._path_cls(f"{base}/{a}/{_COMMITTED}"))]
+        return f"{base}/{done[-1]}" if done else None
 
     def complete_versions(self) -> list[int]:
-        root = self._path_cls(self.root)
-        if not self._fs.exists(root):
-            return []
-        found = []
-        for status in self._fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and self._fs.exists(self._path_cls(f"{status.getPath().toString()}/_COMMITTED")):
-                found.append(int(name[2:]))
-        return sorted(found)
+        versions = [int(name[2:]) for name in self._list(self.root) if name.startswith("v=")]
+        return [v for v in sorted(versions) if self.committed_attempt(v) is not None]
 
     def latest(self, before: int | None = None) -> int | None:
         versions = [v for v in self.complete_versions() if before is None or v < before]
         return versions[-1] if versions else None
 
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(version))
-        self._fs.create(self._marker(version), True).close()
+    def write(self, df: DataFrame, version: int | None = None, partition_by: list[str] | None = None,
+              options: dict[str, str] | None = None) -> str:
+        """Write ``df`` as ``version`` (default: the next one); returns the attempt folder."""
+        if version is None:
+            versions = [int(n[2:]) for n in self._list(self.root) if n.startswith("v=")]
+            version = (max(versions) + 1) if versions else 0
+        path = f"{self._version_dir(version)}/{uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        for key, value in (options or {}).items():
+            writer = writer.option(key, value)
+        writer.parquet(path)
+        self._fs.create(self._path_cls(f"{path}/{_COMMITTED}"), False).close()
+        return path
+
+    def path(self, version: int | None = None) -> str | None:
+        chosen = self.latest() if version is None else version
+        return None if chosen is None else self.committed_attempt(chosen)
 
     def read(self, version: int | None = None, schema: StructType | str | None = None) -> DataFrame | None:
-        chosen = self.latest() if version is None else version
-        if chosen is None:
-            if schema is None:
-                return None
+        path = self.path(version)
+        if path is None:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(path)
+
+    def read_upto(self, version: int, schema: StructType | str) -> DataFrame:
+        """All complete versions up to ``version`` together (for tables that grow one version per batch)."""
+        paths = [self.committed_attempt(v) for v in self.complete_versions() if v <= version]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.path(chosen))
+        return self.spark.read.schema(schema).parquet(*paths)

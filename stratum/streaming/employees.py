@@ -7,6 +7,7 @@ payload number, insert time), which gives the same table as a load over all payl
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +29,13 @@ class EmployeePayloadStream:
         self.target_schema = E.target_rows(spark.createDataFrame([], self.history_schema)).schema
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        checked_path = f"{self.root}/checked/epoch={epoch:012d}"
-        E.checked(batch).write.mode("overwrite").parquet(checked_path)
+        attempt = uuid.uuid4().hex
+        checked_path = f"{self.root}/checked/epoch={epoch:012d}/{attempt}"
+        E.checked(batch).write.mode("errorifexists").parquet(checked_path)
         shredded = self.spark.read.parquet(checked_path)
         versions = E.history_rows(E.valid_versions(batch, shredded))
-        (E.contract_violations(batch, shredded).write.mode("overwrite")
-         .parquet(f"{self.root}/quarantine/epoch={epoch:012d}"))
+        (E.contract_violations(batch, shredded).write.mode("errorifexists")
+         .parquet(f"{self.root}/quarantine/epoch={epoch:012d}/{attempt}"))
         previous = self.history.read(self.history.latest(before=epoch), schema=self.history_schema)
         self.history.write(E.history_rows(previous.unionByName(versions)), epoch)
         prior = self.target.read(self.target.latest(before=epoch), schema=self.target_schema)
@@ -43,8 +45,8 @@ class EmployeePayloadStream:
         self.target.write(upsert(prior, newest.select(*prior.columns), ["employee_id"], newer), epoch)
         now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
         ledger = [(str(epoch), now, self.process, now, None, None, "Success", None, now)]
-        (self.spark.createDataFrame(ledger, E.LEDGER_SCHEMA).coalesce(1).write.mode("overwrite")
-         .parquet(f"{self.root}/ledger/epoch={epoch:012d}"))
+        (self.spark.createDataFrame(ledger, E.LEDGER_SCHEMA).coalesce(1).write.mode("errorifexists")
+         .parquet(f"{self.root}/ledger/epoch={epoch:012d}-{attempt}"))
 
     def run(self, source_dir: str, glob: str | None = None, max_files_per_trigger: int | None = None,
             until_caught_up: bool = True):

@@ -26,6 +26,7 @@ class PnlMartStream:
                  weights: DataFrame):
         self.spark, self.root = spark, root.rstrip("/")
         self.prices, self.rates, self.weights = stock_prices, fx_rates, weights
+        self.trades = VersionedTable(spark, f"{self.root}/trades")
         self.desk = VersionedTable(spark, f"{self.root}/pnl_by_desk")
         self.target = VersionedTable(spark, f"{self.root}/pnl_vs_target")
         empty = spark.createDataFrame([], TRADE_BOOK_SCHEMA)
@@ -33,16 +34,12 @@ class PnlMartStream:
                                                      T.fx_trade_pnl(T.stage_trades(empty), fx_rates))).schema
         self.target_schema = T.pnl_vs_target(spark.createDataFrame([], self.desk_schema), weights).schema
 
-    def _trades_path(self, epoch: int) -> str:
-        return f"{self.root}/trades/epoch={epoch:012d}"
-
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        batch.select(*TRADE_BOOK_SCHEMA.names).write.mode("overwrite").parquet(self._trades_path(epoch))
-        stored = (self.spark.read.option("basePath", f"{self.root}/trades").parquet(f"{self.root}/trades")
-                  .where(F.col("epoch") <= epoch).drop("epoch"))
+        self.trades.write(batch.select(*TRADE_BOOK_SCHEMA.names), epoch)
+        stored = self.trades.read_upto(epoch, TRADE_BOOK_SCHEMA)
         before = self.desk.latest(before=epoch)
         old_desk = self.desk.read(before, schema=self.desk_schema)
-        new_batch = self.spark.read.parquet(self._trades_path(epoch))
+        new_batch = self.trades.read(epoch)
         refreshed, keys = refresh_desk_mart(old_desk, stored, self.prices, self.rates, new_batch)
         keys = keys.checkpoint(eager=True)
         self.desk.write(refreshed, epoch)

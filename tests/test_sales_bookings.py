@@ -30,15 +30,16 @@ def test_moving_average_blocks_equal_plain_window(spark, odd_dir):
 
 def test_global_sales_job_is_rerunnable(spark, odd_dir):
     from stratum.session import work_dir
+    from stratum.sources.tables import read_stored
     out = work_dir(spark, "sales_test")
     orders = S._orders(spark, odd_dir)
     S.global_sales_load(spark, orders, out)
-    first = spark.read.parquet(f"{out}/global_sales").count()
+    first = read_stored(spark, f"{out}/global_sales").count()
     S.global_sales_load(spark, orders, out)
-    assert spark.read.parquet(f"{out}/global_sales").count() == first
+    assert read_stored(spark, f"{out}/global_sales").count() == first
     landed = S.sales_landing(spark, orders, f"{out}/landing")
     assert landed.count() == orders.count()
-    rows = spark.read.parquet(f"{out}/global_sales")
+    rows = read_stored(spark, f"{out}/global_sales")
     assert rows.count() == rows.distinct().count()
 
 

@@ -12,7 +12,8 @@ from stratum.functions.documents import extract_quoted_key
 from stratum.operators.relational import union_distinct, union_relations
 from stratum.plans import workload as W
 from stratum.sources.files import list_files, load_csv, load_json_documents, load_parquet_documents, load_seed
-from stratum.sources.tables import VersionedTable, append_rows, copy_table, truncate_reload, write_for_lookup
+from stratum.sources.tables import (VersionedTable, append_rows, copy_table, overwrite_table, read_stored,
+                                   truncate_reload, write_for_lookup)
 
 
 def _dir():
@@ -61,14 +62,19 @@ def test_append_truncate_copy_and_versions(spark):
     assert stored.count() == 4 and dict(stored.dtypes)["id"] == "bigint"
     truncate_reload(src, f"{d}/landing", schema)
     truncate_reload(src, f"{d}/landing", schema)
-    assert spark.read.parquet(f"{d}/landing").count() == 2
-    assert copy_table(spark, f"{d}/landing", f"{d}/copy").count() == 2
+    assert read_stored(spark, f"{d}/landing").count() == 2
+    overwrite_table(src.limit(1), f"{d}/landing")
+    assert read_stored(spark, f"{d}/landing").count() == 1
+    append_rows(src, f"{d}/plain", schema)
+    assert copy_table(spark, f"{d}/plain", f"{d}/copy").count() == 2
     table = VersionedTable(spark, f"{d}/versions")
     table.write(src, 0)
-    src.limit(1).write.mode("overwrite").parquet(table.path(1))  # written but never marked complete
+    src.limit(1).write.parquet(f"{d}/versions/v=000000000001/unfinished")  # written but never marked committed
     assert table.latest() == 0 and table.read().count() == 2
     table.write(src.limit(1), 1)
-    assert table.latest() == 1 and table.latest(before=1) == 0
+    table.write(src.limit(1), 1)  # a replayed write of the same version adds an attempt, not rows
+    assert table.latest() == 1 and table.latest(before=1) == 0 and table.read().count() == 1
+    assert table.read_upto(1, schema).count() == 3
 
 
 def test_lookup_layout_has_bloom_filters(spark):
@@ -86,7 +92,7 @@ def test_lookup_layout_has_bloom_filters(spark):
         assert column.getPath().toDotString() == "k" and column.getBloomFilterOffset() > 0
     finally:
         reader.close()
-    assert spark.read.parquet(f"{d}/lookup").where(F.col("k") == "id-00042").first().v == 42
+    assert read_stored(spark, f"{d}/lookup").where(F.col("k") == "id-00042").first().v == 42
 
 
 def test_unions_and_empty_global_aggregate(spark):

@@ -107,12 +107,13 @@ def test_model_runs_replace_their_tables(spark, odd_dir):
     out = work_dir(spark, "trading_rerun")
     inputs = [read_table(spark, odd_dir, t) for t in ("trade_book", "stock_quotes", "fx_quotes", "desk_targets")]
     paths = R.build_trading_models(spark, *inputs, out_dir=out)
-    counts = {name: spark.read.parquet(p).count() for name, p in paths.items()}
+    from stratum.sources.tables import read_stored
+    counts = {name: read_stored(spark, p).count() for name, p in paths.items()}
     R.build_trading_models(spark, *inputs, out_dir=out)
-    assert {name: spark.read.parquet(p).count() for name, p in paths.items()} == counts
+    assert {name: read_stored(spark, p).count() for name, p in paths.items()} == counts
     hotel_out = work_dir(spark, "hotel_rerun")
     bookings, guests = read_table(spark, odd_dir, "hotel_bookings"), read_table(spark, odd_dir, "hotel_guests")
     hp = B.hotel_daily_refresh(spark, bookings, guests, hotel_out)
-    first = {n: spark.read.parquet(p).count() for n, p in hp.items()}
+    first = {n: read_stored(spark, p).count() for n, p in hp.items()}
     B.hotel_daily_refresh(spark, bookings, guests, hotel_out)
-    assert {n: spark.read.parquet(p).count() for n, p in hp.items()} == first
+    assert {n: read_stored(spark, p).count() for n, p in hp.items()} == first
