@@ -125,3 +125,16 @@ def extract_since(df: DataFrame, ts_col: str, low, high=None) -> DataFrame:
     if high is not None:
         cond = cond & (F.col(ts_col) <= F.lit(high).cast("timestamp_ntz"))
     return df.where(cond)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows round-robin when the input has fewer partitions than the session's parallelism.
+
+    For CPU-heavy per-row work (text scoring, JSON parsing) over inputs with few splits;
+    inputs that already have enough partitions are returned unchanged, so a large scan
+    pays no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.documents import extract_path, is_object, parse_strict
+from ..operators.relational import spread
 from ..operators.windows import latest_per_key
 from ..session import read_table, work_dir
 from ..sources.tables import overwrite_table, read_stored
@@ -157,7 +158,7 @@ def weakest_markets_for_product(flat: DataFrame, product: str = "smartphone", k:
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "json_documents")
+    return spread(read_table(spark, tables_dir, "json_documents"))
 
 
 def json_document_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:

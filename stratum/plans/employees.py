@@ -29,7 +29,7 @@ from pyspark.sql.types import DecimalType, StringType, StructField, StructType,
 from ..functions.documents import extract_path, parse_lenient
 from ..functions.scalar import as_timestamp, integer_from_text, is_integer_text, row_hash
 from ..operators.changes import upsert
-from ..operators.relational import add_audit_columns, extract_since
+from ..operators.relational import add_audit_columns, extract_since, spread
 from ..operators.windows import latest_per_key
 from ..session import read_table, work_dir
 
@@ -244,7 +244,7 @@ def recent_runs(ledger: DataFrame, process: str = PROCESS, n: int = 5) -> DataFr
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def _payloads(spark, tables_dir):
-    return read_table(spark, tables_dir, "employee_payloads")
+    return spread(read_table(spark, tables_dir, "employee_payloads"))
 
 
 def employee_incremental_load_job(spark, tables_dir, as_of: datetime = DEFAULT_AS_OF):

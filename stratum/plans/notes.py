@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import answer_candidates, classify, sentiment_score
+from ..operators.relational import spread
 from ..session import read_table, work_dir
 from ..sources.tables import overwrite_table, read_stored
 from .trading import TRADE_COLUMNS, stage_trades
@@ -59,7 +60,7 @@ def trader_drivers(entities: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def _trades(spark, tables_dir):
-    return stage_trades(read_table(spark, tables_dir, "trade_book"))
+    return spread(stage_trades(read_table(spark, tables_dir, "trade_book")).where(F.col("notes").isNotNull()))
 
 
 def trade_note_entities_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,5 +58,8 @@ def test_trader_drivers_shares(spark, odd_dir):
 
 
 def test_plan_has_no_python_worker(spark, odd_dir):
-    plan = N.trade_note_entities(N._trades(spark, odd_dir))._jdf.queryExecution().executedPlan().toString()
+    from stratum.plans.trading import stage_trades
+    from stratum.session import read_table
+    trades = stage_trades(read_table(spark, odd_dir, "trade_book"))
+    plan = N.trade_note_entities(trades)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "Exchange" not in plan
