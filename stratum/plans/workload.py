@@ -314,3 +314,25 @@ def query_lookup_layout_job(spark, tables_dir, ids: list[str] | None = None):
         bounds = stored.agg(F.min("query_id").alias("lo"), F.max("query_id").alias("hi")).first()
         ids = [v for v in (bounds.lo, bounds.hi) if v is not None]
     return point_lookup(stored, "query_id", ids).select(*history.columns)
+
+
+def warehouse_load_by_hour(load: DataFrame) -> DataFrame:
+    """Per warehouse and hour of day: mean running and queued load over the hours with load, and their count."""
+    return (load.groupBy("warehouse_name", F.hour("start_time").alias("hour_of_day"))
+            .agg(F.avg("avg_running").alias("mean_running"), F.avg("avg_queued_load").alias("mean_queued"),
+                 F.count(F.lit(1)).alias("n_hours")))
+
+
+def error_rate_by_warehouse(history: DataFrame) -> DataFrame:
+    """Per warehouse (NULL is a group): queries, failed queries and the failed share."""
+    return (history.groupBy("warehouse_name")
+            .agg(F.count(F.lit(1)).alias("n_queries"), F.count("error_code").alias("n_errors"))
+            .withColumn("error_share", F.col("n_errors") / F.col("n_queries")))
+
+
+def warehouse_load_by_hour_job(spark, tables_dir):
+    return warehouse_load_by_hour(read_table(spark, tables_dir, "warehouse_load"))
+
+
+def error_rate_by_warehouse_job(spark, tables_dir):
+    return error_rate_by_warehouse(_history(spark, tables_dir))

@@ -165,3 +165,12 @@ def test_affected_groups_cover_amended_ids(spark):
                                     TRADE_SCHEMA)
     keys = R.affected_desk_tickers(trades.unionByName(changed), changed).collect()
     assert [(r.desk, r.ticker) for r in keys] == [("Equity Desk", "IBM")]
+
+
+def test_spread_only_when_partitions_are_few(spark):
+    from stratum.operators.relational import spread
+    few = spark.range(0, 100).coalesce(1)
+    many = spark.range(0, 100).repartition(spark.sparkContext.defaultParallelism)
+    assert spread(few).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread(many) is many
+    assert sorted(r.id for r in spread(few).collect()) == list(range(100))

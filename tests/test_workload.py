@@ -14,7 +14,8 @@ ORDERED = {"longest_queries", "repeated_queries", "spilling_queries", "accelerat
                                   "query_daily_trend", "queued_load", "spilling_queries",
                                   "acceleration_candidates", "acceleration_by_warehouse", "cache_hit_ratio",
                                   "last_delete_statement", "shipment_range_summary",
-                                  "daily_totals_from_summary", "quotes_clustered_write"])
+                                  "daily_totals_from_summary", "quotes_clustered_write",
+                                  "warehouse_load_by_hour", "error_rate_by_warehouse"])
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
 def test_matches_sql(spark, request, which, name):
     tables = request.getfixturevalue(which)
