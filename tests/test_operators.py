@@ -174,3 +174,16 @@ def test_spread_only_when_partitions_are_few(spark):
     assert spread(few).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spread(many) is many
     assert sorted(r.id for r in spread(few).collect()) == list(range(100))
+
+
+def test_date_helpers(spark):
+    from stratum.functions.scalar import minus_months, seconds_between, year_quarter
+    df = spark.createDataFrame([(datetime(2024, 1, 1, 0, 0, 0, 900000), datetime(2024, 1, 1, 0, 0, 1, 100000))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    # 0.2 s apart but across a second boundary: one boundary crossed.
+    assert df.select(seconds_between("a", "b").alias("s")).first().s == 1
+    assert minus_months(datetime(2024, 3, 31, 23, 59, 59), 1) == datetime(2024, 2, 29, 23, 59, 59)
+    assert minus_months(datetime(2024, 1, 15, 8), 1) == datetime(2023, 12, 15, 8)
+    y, q = year_quarter(F.lit(date(2024, 8, 21)))
+    row = spark.range(1).select(y.alias("y"), q.alias("q")).first()
+    assert (row.y, row.q) == (2024, "Q3")
