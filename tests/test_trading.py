@@ -117,3 +117,11 @@ def test_model_runs_replace_their_tables(spark, odd_dir):
     first = {n: read_stored(spark, p).count() for n, p in hp.items()}
     B.hotel_daily_refresh(spark, bookings, guests, hotel_out)
     assert {n: read_stored(spark, p).count() for n, p in hp.items()} == first
+
+
+def test_preview_is_a_sub_multiset(spark, odd_dir):
+    from collections import Counter
+    preview = [tuple(r) for r in T.trade_pnl_preview_job(spark, odd_dir).collect()]
+    full = Counter(tuple(r) for r in T.trade_pnl_from_tables(spark, odd_dir).collect())
+    assert len(preview) == min(10, sum(full.values()))
+    assert not (Counter(preview) - full)
