@@ -4,8 +4,8 @@ A repeated string of ``length`` bytes is found through an anchor inside it: the
 of a few bytes among its first ``SPREAD`` positions.  Equal strings have equal anchors, so
 only suffixes that begin at anchors are kept, about one in a hundred.  They are dealt to
 tasks by ranges of their leading bytes, with splitters that Spark samples, sorted there key
-by key, and compared with their neighbours; runs that reach a task's first or last row are
-compared once more across the borders.
+by key, and compared with their neighbours; the first and last
+of each task are compared once more across the borders.
 
 All strings that share an anchor are judged together: if the bytes they cover as a whole
 occur again, every one of them is repeated; if not even the bytes common to them do, none
@@ -185,10 +185,12 @@ def _compare_neighbours(batches):
     kinds = np.bincount(cores, weights=new_region)[cores]
     whole = in_region > 1
     undecided = (in_core > 1) & (~whole | (new_region & (kinds > 1)))
-    border = (cores == 0) | (cores == cores[-1])
+    # Equal suffixes stand together, so only the first and last of them can go on in another task.
+    border = new_region & ((regions == 0) | (regions == regions[-1]))
     kept = np.flatnonzero((in_core > 1) | border)
     out = table.take(pa.array(order[kept]))
-    for name, values in (("whole", whole), ("undecided", undecided), ("leader", new_region), ("border", border)):
+    for name, values in (("whole", whole), ("undecided", undecided), ("border", border),
+                         ("copies", in_region), ("mates", in_core), ("kinds", kinds.astype(np.int64))):
         out = out.append_column(name, pa.array(values[kept]))
     yield from out.to_batches(max_chunksize=100_000)
 
@@ -199,14 +201,15 @@ def _judge(spark: SparkSession, suffixes: DataFrame, task_rows: int) -> DataFram
     tasks = max(spark.sparkContext.defaultParallelism, -(-suffixes.count() // task_rows))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in suffixes.schema)
     ranged = suffixes.repartitionByRange(tasks, *_KEY, "_text", "first")
-    judged = stored(spark, ranged.mapInArrow(_compare_neighbours, f"{schema}, whole boolean, undecided boolean, leader boolean, border boolean"),
-                    "repeats", "judged")
+    judged = stored(spark, ranged.mapInArrow(_compare_neighbours, f"{schema}, whole boolean, undecided boolean, border boolean, "
+                                                                  "copies long, mates long, kinds long"), "repeats", "judged")
+    # Two rows of each task at most, each standing for its copies there.
     border = judged.where("border").drop("whole", "undecided")
-    in_region = border.groupBy(*_KEY).agg(F.count("*").alias("_same"))
-    in_core = in_region.groupBy("lead", "core").agg(F.sum("_same").alias("_all"), F.count("*").alias("_kinds"))
+    in_region = border.groupBy(*_KEY).agg(F.sum("copies").alias("_same"), F.sum("mates").alias("_mates"), F.max("kinds").alias("_most"))
+    in_core = in_region.groupBy("lead", "core").agg(F.sum("_mates").alias("_all"), F.greatest(F.max("_most"), F.count("*")).alias("_kinds"))
     border = border.join(in_region, [*_KEY]).join(in_core, ["lead", "core"]).withColumns({
         "whole": F.col("_same") > 1,
-        "undecided": (F.col("_all") > 1) & ((F.col("_same") == 1) | (F.col("leader") & (F.col("_kinds") > 1)))})
+        "undecided": (F.col("_all") > 1) & ((F.col("_same") == 1) | (F.col("_kinds") > 1))})
     columns = ["doc_id", "_text", "anchor", "first", "last", "whole", "undecided"]
     return judged.where("not border").select(*columns).union(border.select(*columns))
 
