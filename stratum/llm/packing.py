@@ -73,7 +73,7 @@ def _pack_task(size: str, capacity: int, level: int, rows: int, megabytes: int):
 
 def pack(spark: SparkSession, items: DataFrame, size: str, capacity: int, slack: int = 16,
          block_rows: int = 200_000, block_megabytes: int = 64, task_bins: int = 200_000) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to items whose ``size`` lies between 0 and ``capacity``.
+    """Add ``sequence_id`` and ``offset`` to items whose ``size`` lies between 1 and ``capacity``.
 
     A sequence with at most ``slack`` free places is done; the others go up the tree, at most
     ``task_bins`` to a task.  Every row is placed, repeated ones too; an empty input gives an

@@ -8,10 +8,11 @@ import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-# Letters and digits of Latin-1, as the split pattern of the tokenizer sees them.
+# Letters, white space and digits of Latin-1, as the split pattern of the tokenizer sees them.
 _LETTER = "a-zA-Z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff"
+_SPACE = "\t-\r \x85\xa0"
 _DIGIT = "0-9\xb2\xb3\xb9\xbc-\xbe"
-_SPLIT = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_DIGIT}]|[^\s{_LETTER}{_DIGIT}]+")
+_SPLIT = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_DIGIT}]|[^{_SPACE}{_LETTER}{_DIGIT}]+")
 _PROBE = "The Café's 42nd \xbd-price SALE, isn't it?! (we'll see) na\xefve--"
 
 
@@ -41,7 +42,7 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(file)
         self._model = self._tokenizer.model
         level = ByteLevel(add_prefix_space=False, use_regex=False)
-        self._bytes = {code: level.pre_tokenize_str(chr(code))[0][0] for code in range(33, 256)}
+        self._bytes = {code: level.pre_tokenize_str(chr(code))[0][0] for code in range(256)}
         self._pieces = _Words(self._piece, room)
         self._fast = self._latin(_PROBE) == self._whole(_PROBE)
         self._runs = _Words(self._run, room)
