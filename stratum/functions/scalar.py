@@ -64,9 +64,9 @@ def is_integer_text(column: str | Column) -> Column:
 
 
 def integer_from_text(column: str | Column) -> Column:
-    """The trimmed text as a long when it is an integer literal, else NULL."""
+    """The trimmed text as a long when it is an integer literal that fits one, else NULL."""
     t = F.trim(col_of(column))
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.cast("bigint"))
+    return F.when(is_integer_text(t), t.try_cast("bigint"))
 
 
 def decimal_from_text(column: str | Column, precision: int = 28, scale: int = 6) -> Column:

@@ -127,9 +127,8 @@ def _question_words(question: str) -> list[str]:
 
 
 def classify(text: str | Column, label_terms: Mapping[str, Mapping[str, float]] = DRIVER_TERMS) -> Column:
-    """The label whose terms weigh most in the text (ties by label name); NULL when no term matches."""
+    """The label whose terms weigh most in the text (ties, and texts without any term, by label name); NULL for NULL text."""
     scored = F.array(*[F.struct((-weighted_count(text, label_terms[label])).alias("neg_score"),
                                 F.lit(label).alias("label"))
                        for label in sorted(label_terms)])
-    best = F.array_min(scored)
-    return F.when(best["neg_score"] < 0, best["label"])
+    return F.when(col_of(text).isNotNull(), F.array_min(scored)["label"])

@@ -22,6 +22,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timedelta, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampNTZType
@@ -70,13 +71,16 @@ def shred(payloads: DataFrame) -> DataFrame:
                          extract_path("doc", "$.metadata.lastModified", "timestamp_ntz").alias("last_modified"))
 
 
+_ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
+
+
 def contract_rules() -> dict[str, Column]:
     """Broken-rule conditions of the history table's contract, over :func:`shred` output."""
     parsed = F.col("doc").isNotNull()
     return {
         "unparsable": ~parsed,
         "empid_missing": parsed & F.col("emp_id").isNull(),
-        "empid_not_integer": parsed & F.col("emp_id").isNotNull() & ~is_integer_text("emp_id"),
+        "empid_not_integer": parsed & F.col("emp_id").isNotNull() & integer_from_text("emp_id").isNull(),
         "age_not_integer": parsed & (F.col("age").isNull() | ~is_integer_text("age")),
         "name_missing": parsed & F.col("name").isNull(),
         "gender_missing": parsed & F.col("gender").isNull(),
@@ -84,7 +88,8 @@ def contract_rules() -> dict[str, Column]:
         "date_invalid": parsed & F.col("date_text").isNotNull()
                         & (~F.col("date_text").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
                            | F.try_to_date("date_text", "yyyy-MM-dd").isNull()),
-        "last_modified_invalid": parsed & F.col("last_modified").isNull(),
+        "last_modified_invalid": parsed & (F.col("last_modified").isNull() | ~F.coalesce(
+            F.trim("last_modified_text").rlike(_ISO_TIMESTAMP), F.lit(False))),
     }
 
 
@@ -149,7 +154,9 @@ class EmployeeLoad:
     def ledger(self) -> DataFrame:
         try:
             return self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.root}/ledger")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
     def _record(self, run_id: str, status: str, start: datetime, low: datetime, high: datetime,
@@ -210,8 +217,11 @@ class EmployeeLoad:
             new_history.write.mode("errorifexists").parquet(f"{out}/history")
             if fail_after_history:
                 raise RuntimeError("load stopped between the history and target writes")
-            audited = add_audit_columns(target_rows(self.spark.read.parquet(f"{out}/history")), SOURCE_SYSTEM,
-                                        self.process, run_id, as_of)
+            # Only employees with a version in this run are written again.
+            touched = versions.select("empid").distinct()
+            stored = self.spark.read.parquet(f"{out}/history")
+            current = stored.join(touched, stored["empid"].eqNullSafe(touched["empid"]), "left_semi")
+            audited = add_audit_columns(target_rows(current), SOURCE_SYSTEM, self.process, run_id, as_of)
             prior = self.target()
             if prior is not None:
                 merged = upsert(prior.select(*audited.columns), audited, ["employee_id"])
@@ -222,7 +232,7 @@ class EmployeeLoad:
             self._record(run_id, "Success", start, low, as_of)
             return self.spark.read.parquet(f"{out}/target")
         except Exception as exc:
-            self._record(run_id, "Failed", start, low, as_of, str(exc)[:1000])
+            self._record(run_id, "Failed", start, low, as_of, str(exc))
             raise
 
 

@@ -33,7 +33,7 @@ def note_signal_answer(trades: DataFrame) -> DataFrame:
 
 def note_driver_class(trades: DataFrame) -> DataFrame:
     """'Market Signal' or 'Execution Strategy' for each note joined with its extracted signal."""
-    text = F.concat(F.col("notes"), F.lit(": "), F.get(answer_candidates("notes"), 0)["answer"])
+    text = F.concat(F.col("notes"), F.lit(": "), F.coalesce(F.get(answer_candidates("notes"), 0)["answer"], F.lit("")))
     return (trades.where(F.col("notes").isNotNull())
             .select("trade_id", text.alias("classified_text"))
             .withColumn("trade_driver", classify("classified_text")))
@@ -45,13 +45,13 @@ def trade_note_entities(trades: DataFrame) -> DataFrame:
     with_signal = trades.where(F.col("notes").isNotNull()).select(*TRADE_COLUMNS, signal.alias("signal"))
     return with_signal.select(
         *TRADE_COLUMNS, sentiment_score("notes").alias("sentiment"), "signal",
-        classify(F.concat(F.col("notes"), F.lit(": "), F.col("signal"))).alias("trade_driver"))
+        classify(F.concat(F.col("notes"), F.lit(": "), F.coalesce("signal", F.lit("")))).alias("trade_driver"))
 
 
 def trader_drivers(entities: DataFrame) -> DataFrame:
-    """Per trader and driver label: trades, distinct signals, and percent of the trader's classified trades."""
+    """Per trader and driver label: trades, the distinct signals in order, and percent of the trader's classified trades."""
     grouped = (entities.where(F.col("trade_driver").isNotNull()).groupBy("trader_name", "trade_driver")
-               .agg(F.count(F.lit(1)).alias("total_trades"), F.count_distinct("signal").alias("signals_used")))
+               .agg(F.count(F.lit(1)).alias("total_trades"), F.sort_array(F.collect_set("signal")).alias("signals_used")))
     share = F.col("total_trades") * F.lit(100.0) / F.sum("total_trades").over(Window.partitionBy("trader_name"))
     return (grouped.withColumn("driver_percentage", F.round(share, 2))
             .orderBy("trader_name", F.col("total_trades").desc(), "trade_driver"))

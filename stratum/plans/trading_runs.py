@@ -168,8 +168,8 @@ def pnl_by_desk_incremental_job(spark: SparkSession, tables_dir: str,
     prices = T.stage_stock_prices(read_table(spark, tables_dir, "stock_quotes"))
     rates = T.stage_fx_rates(read_table(spark, tables_dir, "fx_quotes"))
     weights = T.stage_weights(read_table(spark, tables_dir, "desk_targets"))
-    early = book.where(F.col("booked_at") < as_timestamp(cutoff))
-    late = book.where(~(F.col("booked_at") < as_timestamp(cutoff)))
+    is_early = F.coalesce(F.col("booked_at") < as_timestamp(cutoff), F.lit(False))
+    early, late = book.where(is_early), book.where(~is_early)
     early_trades = T.stage_trades(early)
     initial = T.pnl_by_desk(T.trade_pnl(T.equity_trade_pnl(early_trades, prices), T.fx_trade_pnl(early_trades, rates)))
     overwrite_table(initial, f"{out}/pnl_by_desk")

@@ -155,6 +155,11 @@ class VersionedTable:
             return None if schema is None else self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(path)
 
+    def read_before(self, version: int, schema: StructType | str) -> DataFrame:
+        """The newest complete version below ``version``; an empty table if there is none."""
+        earlier = self.latest(before=version)
+        return self.spark.createDataFrame([], schema) if earlier is None else self.read(earlier)
+
     def read_upto(self, version: int, schema: StructType | str) -> DataFrame:
         """All complete versions up to ``version`` together (for tables that grow one version per batch)."""
         paths = [self.committed_attempt(v) for v in self.complete_versions() if v <= version]

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ..session import table_path
+
 
 def file_stream(spark: SparkSession, source_dir: str, schema: StructType, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -29,6 +31,15 @@ def file_stream(spark: SparkSession, source_dir: str, schema: StructType, glob:
     return reader.parquet(source_dir)
 
 
+def table_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Where to stream a table from: its own folder, or, for a single file, the folder around it and the file's name."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return table_path(tables_dir, name), None
+    return tables_dir, f"{name}.parquet"
+
+
 def run_batches(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint_dir: str,
                 until_caught_up: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Apply ``apply_batch`` to every non-empty micro-batch.

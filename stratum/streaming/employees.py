@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..operators.changes import upsert
 from ..plans import employees as E
 from ..sources.tables import VersionedTable
-from .batches import file_stream, run_batches
+from .batches import file_stream, run_batches, table_source
 
 
 class EmployeePayloadStream:
@@ -36,9 +36,9 @@ class EmployeePayloadStream:
         versions = E.history_rows(E.valid_versions(batch, shredded))
         (E.contract_violations(batch, shredded).write.mode("errorifexists")
          .parquet(f"{self.root}/quarantine/epoch={epoch:012d}/{attempt}"))
-        previous = self.history.read(self.history.latest(before=epoch), schema=self.history_schema)
+        previous = self.history.read_before(epoch, self.history_schema)
         self.history.write(E.history_rows(previous.unionByName(versions)), epoch)
-        prior = self.target.read(self.target.latest(before=epoch), schema=self.target_schema)
+        prior = self.target.read_before(epoch, self.target_schema)
         newest = E.target_rows(versions)
         order = ["record_timestamp", "payload_number", "source_insert_dts"]
         newer = F.struct(*[F.col(f"s.{c}") for c in order]) > F.struct(*[F.col(f"t.{c}") for c in order])
@@ -60,5 +60,5 @@ class EmployeePayloadStream:
 def employee_payload_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..session import work_dir
     job = EmployeePayloadStream(spark, work_dir(spark, "employee_stream"))
-    job.run(tables_dir, glob="employee_payloads.parquet")
+    job.run(*table_source(spark, tables_dir, "employee_payloads"))
     return job.current()

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from ..operators.changes import scd1_merge, scd2_merge
 from ..plans import products as P
 from ..sources.tables import VersionedTable
-from .batches import file_stream, run_batches
+from .batches import file_stream, run_batches, table_source
 
 FEED_SCHEMA = StructType([
     StructField("productid", StringType()), StructField("productname", StringType()),
@@ -27,10 +25,10 @@ SCD2_SCHEMA = StructType([FEED_SCHEMA["productid"], *_ATTR_FIELDS, StructField("
 
 
 class ProductDimensionStream:
-    """Apply each landed change batch to a type 1 (``kind="scd1"``) or hybrid type 2 dimension.
+    """Keep a type 1 (``kind="scd1"``) or hybrid type 2 dimension current with a landed change log.
 
-    Change batches inside one micro-batch are applied in ``batch_id`` order; the state is
-    checkpointed after each one so the plan does not grow with the number of batches.
+    Changes count in the order of their ``batch_id``, whatever order their files arrive in, and
+    a change batch may be split over files; a replayed micro-batch gives the same dimension.
     """
 
     def __init__(self, spark: SparkSession, root: str, kind: str = "scd1"):
@@ -38,20 +36,18 @@ class ProductDimensionStream:
             raise ValueError(kind)
         self.spark, self.root, self.kind = spark, root.rstrip("/"), kind
         self.table = VersionedTable(spark, f"{self.root}/dimension")
+        self.log = VersionedTable(spark, f"{self.root}/changes")
         self.schema = SCD1_SCHEMA if kind == "scd1" else SCD2_SCHEMA
 
-    def merge(self, state: DataFrame, changes: DataFrame) -> DataFrame:
-        if self.kind == "scd1":
-            return scd1_merge(state, changes, [P.KEY], P.ATTRIBUTES, "last_updated_at", "changed_at")
-        return scd2_merge(state, changes, [P.KEY], P.ATTRIBUTES, P.VERSIONED, P.OVERWRITTEN, "changed_at")
-
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        state = self.table.read(self.table.latest(before=epoch), schema=self.schema)
-        changes = P.batch_changes(batch).checkpoint(eager=True)
-        batch_ids = [r[0] for r in changes.select("batch_id").distinct().orderBy("batch_id").collect()]
-        for batch_id in batch_ids:
-            state = self.merge(state, changes.where(F.col("batch_id") == batch_id)).checkpoint(eager=True)
-        self.table.write(state.select(*self.schema.names), epoch)
+        """Store the changes, then rebuild the products they touch from the whole change log."""
+        self.log.write(batch.select(*FEED_SCHEMA.names), epoch)
+        touched = self.log.read(epoch).select(P.KEY).distinct()
+        changes = self.log.read_upto(epoch, FEED_SCHEMA).join(touched, P.KEY, "left_semi")
+        rebuilt = (P.scd1_replay if self.kind == "scd1" else P.scd2_replay)(changes.distinct())
+        untouched = self.table.read_before(epoch, self.schema).join(touched, P.KEY, "left_anti")
+        names = self.schema.names
+        self.table.write(untouched.select(*names).unionByName(rebuilt.select(*names)), epoch)
 
     def run(self, source_dir: str, glob: str | None = None, max_files_per_trigger: int | None = 1,
             until_caught_up: bool = True):
@@ -65,12 +61,12 @@ class ProductDimensionStream:
 def product_scd1_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..session import work_dir
     job = ProductDimensionStream(spark, work_dir(spark, "product_scd1_stream"), "scd1")
-    job.run(tables_dir, glob="product_feed.parquet")
+    job.run(*table_source(spark, tables_dir, "product_feed"))
     return job.current()
 
 
 def product_scd2_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..session import work_dir
     job = ProductDimensionStream(spark, work_dir(spark, "product_scd2_stream"), "scd2")
-    job.run(tables_dir, glob="product_feed.parquet")
+    job.run(*table_source(spark, tables_dir, "product_feed"))
     return job.current()

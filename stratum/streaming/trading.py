@@ -10,7 +10,7 @@ from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, Struc
 from ..plans import trading as T
 from ..plans.trading_runs import refresh_desk_mart, refresh_target_mart
 from ..sources.tables import VersionedTable
-from .batches import file_stream, run_batches
+from .batches import file_stream, run_batches, table_source
 
 TRADE_BOOK_SCHEMA = StructType([
     StructField("trade_id", LongType()), StructField("trade_date", DateType()),
@@ -37,14 +37,13 @@ class PnlMartStream:
     def apply(self, batch: DataFrame, epoch: int) -> None:
         self.trades.write(batch.select(*TRADE_BOOK_SCHEMA.names), epoch)
         stored = self.trades.read_upto(epoch, TRADE_BOOK_SCHEMA)
-        before = self.desk.latest(before=epoch)
-        old_desk = self.desk.read(before, schema=self.desk_schema)
+        old_desk = self.desk.read_before(epoch, self.desk_schema)
         new_batch = self.trades.read(epoch)
         refreshed, keys = refresh_desk_mart(old_desk, stored, self.prices, self.rates, new_batch)
         keys = keys.checkpoint(eager=True)
         self.desk.write(refreshed, epoch)
         new_desk = self.desk.read(epoch)
-        old_target = self.target.read(self.target.latest(before=epoch), schema=self.target_schema)
+        old_target = self.target.read_before(epoch, self.target_schema)
         self.target.write(refresh_target_mart(old_target, old_desk, new_desk, keys, self.weights), epoch)
 
     def run(self, source_dir: str, glob: str | None = None, max_files_per_trigger: int | None = None,
@@ -65,5 +64,5 @@ def pnl_mart_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                         T.stage_stock_prices(read_table(spark, tables_dir, "stock_quotes")),
                         T.stage_fx_rates(read_table(spark, tables_dir, "fx_quotes")),
                         T.stage_weights(read_table(spark, tables_dir, "desk_targets")))
-    job.run(tables_dir, glob="trade_book.parquet")
+    job.run(*table_source(spark, tables_dir, "trade_book"))
     return job.desk_mart()

@@ -183,3 +183,19 @@ def test_two_batches_with_watermark(spark):
     assert late.run(both, as_of=datetime(2023, 9, 1)).count() == 5
     windows = E.load_windows(load.ledger(), load.ledger(), datetime(2023, 9, 1)).first()
     assert windows.low_watermark_datetime == datetime(2023, 8, 1)
+
+
+def test_second_run_with_nothing_new_changes_no_row(spark, odd_dir):
+    from stratum.session import work_dir
+    load = E.EmployeeLoad(spark, work_dir(spark, "t_emp_twice"))
+    payloads = E._payloads(spark, odd_dir)
+    first = load.run(payloads).collect()
+    from datetime import timedelta
+    second = load.run(payloads.limit(1), as_of=E.DEFAULT_AS_OF + timedelta(days=1)).collect()
+    assert sorted(map(str, first)) == sorted(map(str, second))
+
+
+def test_long_employee_ids(spark):
+    from stratum.functions.scalar import integer_from_text
+    texts = spark.createDataFrame([("0000000000000000000042",), ("9223372036854775807",), ("9223372036854775808",), ("n/a",)], "t string")
+    assert [r[0] for r in texts.select(integer_from_text("t")).collect()] == [42, 9223372036854775807, None, None]

@@ -31,7 +31,7 @@ def py_answers(s):
 def py_classify(s):
     toks = _tok(s)
     scores = sorted(((-sum(terms.get(t, 0) for t in toks), label) for label, terms in X.DRIVER_TERMS.items()))
-    return scores[0][1] if scores[0][0] < 0 else None
+    return scores[0][1]
 
 
 def test_scorers_match_python(spark, odd_dir):
@@ -45,7 +45,7 @@ def test_scorers_match_python(spark, odd_dir):
         got = [(a.answer, a.score) for a in answers[tid].answers]
         assert [a for a, _ in got] == [a for a, _ in exp]
         assert r.signal == (exp[0][0] if exp else None)
-        assert r.trade_driver == py_classify(f"{r.notes}: {r.signal}") if r.signal is not None else True
+        assert r.trade_driver == py_classify(f"{r.notes}: {r.signal or ''}")
 
 
 def test_trader_drivers_shares(spark, odd_dir):

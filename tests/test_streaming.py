@@ -11,6 +11,7 @@ from stratum.plans import employees as E
 from stratum.plans import products as P
 from stratum.plans import trading as T
 from stratum.session import read_table
+from stratum.streaming.batches import table_source
 from stratum.streaming.employees import EmployeePayloadStream
 from stratum.streaming.products import ProductDimensionStream
 from stratum.streaming.trading import PnlMartStream
@@ -84,3 +85,25 @@ def test_employee_stream_equals_batch_load(spark, odd_dir, landing):
     load = E.EmployeeLoad(spark, work_dir(spark, "t_emp_batch"))
     full = load.run(E._payloads(spark, odd_dir), watermark=False).select(*E.TARGET_COLUMNS)
     assert_same_rows(job.current(), [tuple(r) for r in full.collect()])
+
+
+@pytest.mark.parametrize("kind", ["scd1", "scd2"])
+def test_product_stream_in_any_order(spark, odd_dir, landing, kind):
+    """Files of a folder table in reverse order, each change batch split over two, and the first micro-batch replayed."""
+    from stratum.session import work_dir
+    table = Path(landing) / "product_feed.parquet"
+    table.mkdir()
+    feed = pq.read_table(f"{odd_dir}/product_feed.parquet")
+    size = -(-feed.num_rows // 4)
+    for i in range(4):
+        name = table / f"part-{i}.parquet"
+        pq.write_table(feed.slice(i * size, size), name)
+        os.utime(name, (1_700_000_000 - 60 * i,) * 2)
+    job = ProductDimensionStream(spark, work_dir(spark, "t_any_order"), kind)
+    job.run(*table_source(spark, landing, "product_feed"), max_files_per_trigger=2)
+    replay = P.scd1_replay if kind == "scd1" else P.scd2_replay
+    expected = [tuple(r) for r in replay(P._feed(spark, odd_dir)).collect()]
+    assert_same_rows(job.current(), expected)
+    first = job.log.read(0)
+    job.apply(first, 0)
+    assert_same_rows(job.table.read(0), [tuple(r) for r in replay(first).collect()])
