@@ -36,18 +36,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 400 bytes or more that occurs more than once; characters cut in half go, too."""
-    cut = remove_repeats(spark, docs, carry=tuple(c for c in docs.columns if c not in ("doc_id", "text")))
-
-    @F.pandas_udf("string")
-    def decoded(kept):
-        return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"))
-
-    changed = F.size("removed") > 0
-    cut = cut.withColumn("text", F.when(changed, decoded("kept")).otherwise(F.col("kept").cast("string")))
+    cut = remove_repeats(spark, docs, carry=tuple(c for c in docs.columns if c not in ("doc_id", "text")), as_text=True)
     columns = {c: F.col("carried")[c] for c in docs.columns if c not in ("doc_id", "text")}
-    columns |= {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    columns |= {"doc_id": F.col("doc_id"), "text": F.col("kept")}
     if "n_chars" in columns:
-        columns["n_chars"] = F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(columns["n_chars"])
+        columns["n_chars"] = F.when(F.size("removed") > 0, F.length("kept").cast(docs.schema["n_chars"].dataType)).otherwise(columns["n_chars"])
     return cut.select(*[columns[c].alias(c) for c in docs.columns])
 
 

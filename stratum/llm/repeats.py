@@ -27,7 +27,7 @@ from stratum.session import read_table, stored
 
 SPREAD, GRAM = 200, 24
 WIDTHS = (SPREAD, 16, 1)  # offsets from an anchor that are judged together, level by level
-_CHUNK = 1 << 20
+_CHUNK = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _KEY = ("lead", "core", "region")
 
@@ -214,7 +214,7 @@ def _judge(spark: SparkSession, suffixes: DataFrame, task_rows: int) -> DataFram
     return judged.where("not border").select(*columns).union(border.select(*columns))
 
 
-def _cut(length: int):
+def _cut(length: int, as_text: bool):
     """Remove the covered bytes of each text."""
 
     def run(batches):
@@ -235,23 +235,25 @@ def _cut(length: int):
                     rows.append((b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), len(text),
                                  [{"start": a, "length": b - a} for a, b in merged]))
                 kept, size, spans = zip(*rows)
+                kept = pa.array([k.decode("utf-8", "ignore") for k in kept]) if as_text else pa.array(kept, pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(kept, pa.binary()), pa.array(size, pa.int64()),
+                    [batch.column(0), kept, pa.array(size, pa.int64()),
                      pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))), *batch.columns[3:]],
                     ["doc_id", "kept", "n_bytes", "removed", *(["carried"] if batch.num_columns > 3 else [])])
 
     return run
 
 
-def remove_repeats(spark: SparkSession, documents: DataFrame, length: int = 400, task_rows: int = 500_000,
-                   carry: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(spark: SparkSession, documents: DataFrame, length: int = 400, task_rows: int = 250_000,
+                   carry: tuple[str, ...] = (), as_text: bool = False) -> DataFrame:
     """Texts without the bytes that any repeated string of ``length`` bytes covers.
 
     Returns ``doc_id``, ``kept`` (bytes), ``n_bytes`` and ``removed`` (start and length of each
     run, in order).  All copies go, the first one too; overlapping copies inside one text
     count; matches never cross texts.  Null texts are empty; every row is returned, and
     repeated rows are copies of each other.  Columns named in ``carry`` come back in the
-    struct ``carried``; others are not read.
+    struct ``carried``; others are not read.  With ``as_text`` the kept part is text, without
+    characters that were cut in half.
     """
     if length < SPREAD + GRAM:
         raise ValueError(f"length must be at least {SPREAD + GRAM} bytes")
@@ -279,7 +281,7 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, length: int = 400,
         whole["doc_id"], "text", "spans", *(["carried"] if carry else []))
     more = f", carried {cut.schema['carried'].dataType.simpleString()}" if carry else ""
     return cut.mapInArrow(
-        _cut(length), f"doc_id {key}, kept binary, n_bytes long, removed array<struct<start: bigint, length: bigint>>{more}")
+        _cut(length, as_text), f"doc_id {key}, kept {'string' if as_text else 'binary'}, n_bytes long, removed array<struct<start: bigint, length: bigint>>{more}")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

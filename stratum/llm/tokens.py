@@ -38,7 +38,7 @@ class WordTokenizer:
     of a tokenizer that turns out to split differently, take the whole tokenizer.
     """
 
-    def __init__(self, file: str, room: int = 400_000):
+    def __init__(self, file: str, room: int = 250_000):
         self._tokenizer = Tokenizer.from_file(file)
         self._model = self._tokenizer.model
         level = ByteLevel(add_prefix_space=False, use_regex=False)
