@@ -12,21 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
-def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it is proven to have at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned unchanged
-    and joins by shuffle (adaptive execution may still broadcast it if its runtime size
-    is under the broadcast threshold).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Concatenate by column name, keeping duplicates."""

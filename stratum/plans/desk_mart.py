@@ -1,29 +1,29 @@
-"""The daily desk mart computed without shuffling the (pair, leg) rows.
+"""The daily desk mart computed without building the (pair, leg) rows.
 
 The mart sums over the trade P&L rows, one row per (pair, leg) where a leg is a quoted
 trade row carrying one of the pair's ids.  Those rows grow with buys times sells per
-ticker and trader.  This formulation gives the same mart while moving only linear-size
-data and partial aggregates:
-
-1. legs are aggregated per (trade id, desk, ticker): row count, sums and non-NULL counts
-   of quantity and of the four percentages, and the three label counts;
-2. each trade row gets the list of its id's leg groups (one entry per desk and ticker,
-   so the list is bounded by the desk-and-ticker dimension, not by the data);
-3. buys and sells are paired as in the trade P&L model, and each pair's leg groups (the
-   buy's, plus the sell's when the ids differ) are expanded in place and aggregated by
-   (desk, ticker, sell date) -- map-side first, so only partial aggregates are shuffled.
-
-A pair's P&L counts once per leg row, as in the row-based mart, so it is weighted by the
-leg group's row count.
+ticker and trader.  Sums over them follow from far fewer rows:
+
+1. legs are aggregated per (trade id, desk, ticker) and attached to the trades, which are stored;
+2. buys and sells are summed per trader, ticker and day, and the buys then over all days so
+   far, so one row per sell date stands for all pairs of that date;
+3. the P&L of those pairs is (sum of sell prices) x (sum of quantities) - (number of sells) x
+   (sum of quantity x buy price), with prices taken against the ticker's mean so that no large
+   numbers cancel; every other sum is the sum of one side times the row count of the other.
+
+This needs ids that name one trade.  Buys whose id occurs again are paired with their sells
+row by row, because a pair of equal ids has its legs once and a buy counts once per mart row.
+A pair's P&L counts once per leg row, so it is weighted by the leg group's row count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.relational import small_side
+from ..operators.relational import union_all
 from ..operators.windows import running_total
+from ..session import stored
 from . import trading as T
 
 _PCTS = [("vs_open_performance_pct", "avg_vs_open_performance_pct"),
@@ -32,80 +32,126 @@ _PCTS = [("vs_open_performance_pct", "avg_vs_open_performance_pct"),
          ("relative_performance_pct", "avg_relative_performance_pct")]
 _LABELS = [(T.BEST_PRICE, "best_price_trades"), (T.WORST_PRICE, "worst_price_trades"),
            (T.MIDDLE_PRICE, "middle_price_trades")]
+_SUMS = ["q_sum", "q_cnt", *[f"{c}_{kind}" for kind in ("sum", "cnt") for c, _ in _PCTS], *[name for _, name in _LABELS]]
+_DAY = ["desk", "trader_name", "ticker", "trade_date"]
+_GROUP = ["desk", "leg_ticker", "trade_date"]
 
 
 def leg_groups(legs: DataFrame) -> DataFrame:
-    """Per trade id: the array of its legs' aggregates, one entry per (desk, ticker)."""
+    """Per trade id and desk: the array of its legs' aggregates, one entry per ticker."""
     per_group = legs.groupBy("trade_id", "desk", "ticker").agg(
         F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q_sum"), F.count("quantity").alias("q_cnt"),
         *[F.sum(c).alias(f"{c}_sum") for c, _ in _PCTS], *[F.count(c).alias(f"{c}_cnt") for c, _ in _PCTS],
         *[F.count_if(F.col("price_performance") == label).alias(name) for label, name in _LABELS])
-    fields = [c for c in per_group.columns if c != "trade_id"]
-    return per_group.groupBy("trade_id").agg(F.collect_list(F.struct(*fields)).alias("legs"))
-
-
-def _with_legs(side: DataFrame, id_col: str, groups: DataFrame, alias: str) -> DataFrame:
-    g = groups.select(F.col("trade_id").alias(f"__{alias}_id"), F.col("legs").alias(alias))
-    return side.join(g, F.col(id_col) == F.col(f"__{alias}_id"), "left").drop(f"__{alias}_id")
-
-
-def _pairs_with_legs(trades: DataFrame, desk: str, same_day: bool, groups: DataFrame) -> DataFrame:
-    t = trades.where(F.col("desk") == desk)
-    b = t.where(F.col("trade_type") == "BUY").select(
-        F.col("trade_id").alias("buy_trade_id"), F.col("trade_date").alias("buy_date"), "trader_name", "ticker",
-        "quantity", F.col("price").alias("buy_price"))
-    s = t.where(F.col("trade_type") == "SELL").select(
-        F.col("trade_id").alias("sell_trade_id"), F.col("trade_date").alias("sell_date"),
-        F.col("trader_name").alias("s_trader"), F.col("ticker").alias("s_ticker"), F.col("price").alias("sell_price"))
-    b = _with_legs(b, "buy_trade_id", groups, "buy_legs")
-    s = _with_legs(s, "sell_trade_id", groups, "sell_legs")
-    date_cond = (F.col("buy_date") == F.col("sell_date")) if same_day else (F.col("buy_date") <= F.col("sell_date"))
-    cond = (F.col("ticker") == F.col("s_ticker")) & (F.col("trader_name") == F.col("s_trader")) & date_cond
-    return (b.join(s, cond, "inner")
-            .withColumn("pnl", (F.col("sell_price") - F.col("buy_price")) * F.col("quantity")))
-
-
-def _expand(pairs: DataFrame, pnl_usd: Column) -> DataFrame:
-    empty = F.array().cast(pairs.schema["buy_legs"].dataType)
-    buy_legs = F.coalesce(F.col("buy_legs"), empty)
-    sell_legs = F.when(F.col("sell_trade_id") != F.col("buy_trade_id"), F.coalesce(F.col("sell_legs"), empty)) \
-        .otherwise(empty)
-    return pairs.select("buy_trade_id", "sell_date", pnl_usd.alias("pnl_usd"),
-                        F.explode(F.concat(buy_legs, sell_legs)).alias("g"))
+    return per_group.groupBy("trade_id", "desk").agg(F.collect_list(F.struct("ticker", "n", *_SUMS)).alias("legs"))
+
+
+def _desk_trades(trades: DataFrame, groups: DataFrame) -> DataFrame:
+    """The desks' trades with their legs, whether their id names only them, and their price against the ticker's mean."""
+    ids = trades.groupBy("trade_id").agg(F.count(F.lit(1)).alias("id_rows"))
+    own = trades.where(F.col("desk").isin(T.EQUITY_DESK, T.FX_DESK) & F.col("ticker").isNotNull()
+                       & F.col("trader_name").isNotNull() & F.col("trade_date").isNotNull()
+                       ).select("trade_id", "trade_type", *_DAY, "quantity", "price")
+    means = own.groupBy("ticker").agg(F.avg(F.nanvl("price", F.lit(None).cast("double"))).alias("mean_price"))
+    own_legs = F.col("legs").isNull() | ((F.size("legs") == 1) & (F.get("legs", F.lit(0))["ticker"] == F.col("ticker")))
+    return (own.join(ids, "trade_id", "left").join(groups, ["trade_id", "desk"], "left").join(means, "ticker")
+            .withColumns({"price": F.col("price") - F.col("mean_price"), "one_trade": (F.col("id_rows") == 1) & own_legs})
+            .drop("id_rows", "mean_price"))
+
+
+def _day_rates(fx_rates: DataFrame) -> DataFrame:
+    """Per currency pair and day: rates on file, those with a value, and their sum; a pair of trades counts once for each."""
+    return fx_rates.groupBy(F.lit(T.FX_DESK).alias("desk"), F.col("currency_pair_name").alias("ticker"),
+                            F.col("run_date").alias("trade_date")).agg(
+        F.count(F.lit(1)).alias("rate_rows"), F.count("close_rate").alias("rates"), _total("close_rate", "rate"))
+
+
+def _converted(sales: DataFrame, day_rates: DataFrame) -> DataFrame:
+    """Equity rows as they are, currency rows with the rates of their day; those without any go."""
+    one = {"rate_rows": F.lit(1), "rates": F.lit(1), "rate": F.lit(1.0)}
+    return (sales.join(day_rates, ["desk", "ticker", "trade_date"], "left")
+            .withColumns({name: F.when(F.col("desk") == T.EQUITY_DESK, value).otherwise(F.col(name)) for name, value in one.items()})
+            .where(F.col("rate_rows").isNotNull()))
+
+
+def _total(value: Column | str, name: str) -> Column:
+    return F.coalesce(F.sum(value), F.lit(0)).alias(name)
+
+
+def _from_daily_sums(own: DataFrame, day_rates: DataFrame) -> DataFrame:
+    """Mart sums over all pairs whose buy has an id of its own, per leg group and sell date."""
+    leg = F.get("legs", F.lit(0))
+    quantity = F.when(F.col("price").isNotNull(), F.col("quantity").cast("double"))
+    cost = quantity * F.col("price")
+    bought = own.where((F.col("trade_type") == "BUY") & F.col("one_trade")).groupBy(*_DAY).agg(
+        F.count(F.lit(1)).alias("buys"), F.count(quantity).alias("priced"), _total(quantity, "quantity"), _total(cost, "cost"),
+        F.count("legs").alias("leg_buys"), _total(F.when(quantity.isNotNull(), leg["n"]), "leg_priced"),
+        _total(quantity * leg["n"], "leg_quantity"), _total(cost * leg["n"], "leg_cost"), *[_total(leg[c], c) for c in _SUMS])
+    sums = [c for c in bought.columns if c not in _DAY]
+    sells = own.where(F.col("trade_type") == "SELL")
+    sold = sells.groupBy(*_DAY).agg(F.count(F.lit(1)).alias("sells"), F.count("price").alias("sell_priced"), _total("price", "sell_price"))
+    # Equity buys pair with all later sells, currency buys with those of their day.
+    so_far = Window.partitionBy("desk", "trader_name", "ticker").orderBy("trade_date")
+    days = (bought.join(sold, _DAY, "full")
+            .withColumns({c: F.when(F.col("desk") == T.FX_DESK, F.col(c)).otherwise(F.sum(c).over(so_far)) for c in sums})
+            .where((F.col("sells") > 0) & (F.col("buys") > 0)))
+    days = _converted(days, day_rates)
+    c = F.col
+    buy_legs = days.where(c("leg_buys") > 0).select(
+        *_DAY, c("ticker").alias("leg_ticker"), c("leg_buys").alias("total_trades"),
+        ((c("sell_price") * c("leg_quantity") - c("sell_priced") * c("leg_cost")) * c("rate")).alias("pnl_sum"),
+        (c("sell_priced") * c("leg_priced") * c("rates")).alias("pnl_cnt"),
+        *[(c(name) * c("sells") * c("rate_rows")).alias(name) for name in _SUMS])
+    legs = sells.select(*_DAY, "price", F.explode("legs").alias("g")).groupBy(
+        *_DAY, c("g.ticker").alias("leg_ticker")).agg(
+        _total(F.when(c("price").isNotNull(), c("g.n")), "legs_priced"), _total(c("price") * c("g.n"), "legs_price"),
+        *[_total(f"g.{name}", f"sell_{name}") for name in _SUMS])
+    sell_legs = days.join(legs, _DAY).select(
+        *_DAY, "leg_ticker", c("buys").alias("total_trades"),
+        ((c("legs_price") * c("quantity") - c("legs_priced") * c("cost")) * c("rate")).alias("pnl_sum"),
+        (c("legs_priced") * c("priced") * c("rates")).alias("pnl_cnt"),
+        *[(c(f"sell_{name}") * c("buys") * c("rate_rows")).alias(name) for name in _SUMS])
+    # A quoted sell brings all buys of its trader and ticker into the mart row, those with legs among them.
+    return buy_legs.unionByName(sell_legs).groupBy("trader_name", "ticker", *_GROUP).agg(
+        F.max("total_trades").alias("total_trades"), *[F.sum(name).alias(name) for name in ("pnl_sum", "pnl_cnt", *_SUMS)]
+    ).drop("trader_name", "ticker")
+
+
+def _from_pairs(own: DataFrame, day_rates: DataFrame) -> DataFrame:
+    """Mart sums over the pairs whose buy shares its id with another trade, per leg group and sell date."""
+    buys = own.where((F.col("trade_type") == "BUY") & ~F.col("one_trade")).select(
+        "desk", "trader_name", "ticker", F.col("trade_date").alias("buy_date"), F.col("trade_id").alias("buy_id"), "quantity",
+        F.col("price").alias("buy_price"), F.col("legs").alias("buy_legs"))
+    sells = own.where(F.col("trade_type") == "SELL").select(*_DAY, "trade_id", "price", "legs")
+    in_time = F.when(F.col("desk") == T.FX_DESK, F.col("buy_date") == F.col("trade_date")).otherwise(F.col("buy_date") <= F.col("trade_date"))
+    pairs = _converted(buys.join(sells, ["desk", "trader_name", "ticker"]).where(in_time), day_rates)
+    pnl = (F.col("price") - F.col("buy_price")) * F.col("quantity")
+    none = F.array().cast(own.schema["legs"].dataType)
+    legs = F.concat(F.coalesce("buy_legs", none),
+                    F.when(F.col("trade_id") != F.col("buy_id"), F.coalesce("legs", none)).otherwise(none))
+    rows = pairs.select("desk", "buy_id", "trade_date", pnl.alias("pnl"), "rate_rows", "rates", "rate", F.explode(legs).alias("g"))
+    return rows.groupBy("desk", F.col("g.ticker").alias("leg_ticker"), "trade_date").agg(
+        F.count_distinct("buy_id").alias("total_trades"), _total(F.col("pnl") * F.col("rate") * F.col("g.n"), "pnl_sum"),
+        _total(F.when(F.col("pnl").isNotNull(), F.col("rates") * F.col("g.n")), "pnl_cnt"),
+        *[_total(F.col(f"g.{name}") * F.col("rate_rows"), name) for name in _SUMS])
 
 
 def pnl_by_desk_direct(trades: DataFrame, stock_prices: DataFrame, fx_rates: DataFrame,
                        leg_trades: DataFrame | None = None) -> DataFrame:
     """The desk mart over all pairs of ``trades``, with legs drawn from ``leg_trades`` (default: the same trades)."""
     leg_source = trades if leg_trades is None else leg_trades
-    equity_groups = leg_groups(T.execution_quality(leg_source, stock_prices))
-    fx_groups = leg_groups(T.fx_execution_quality(leg_source, fx_rates))
-    equity = _expand(_pairs_with_legs(trades, T.EQUITY_DESK, False, equity_groups), F.col("pnl"))
-    rates = small_side(fx_rates.select(F.col("currency_pair_name").alias("r_pair"), F.col("run_date").alias("r_date"),
-                                       "close_rate"))
-    fx_pairs = _pairs_with_legs(trades, T.FX_DESK, True, fx_groups).join(
-        rates, (F.col("ticker") == F.col("r_pair")) & (F.col("sell_date") == F.col("r_date")))
-    fx = _expand(fx_pairs, F.col("pnl") * F.col("close_rate"))
-    rows = equity.unionByName(fx)
-    g = lambda c: F.col(f"g.{c}")
-    has_pnl = F.col("pnl_usd").isNotNull()
-    pnl_weighted = F.when(has_pnl, F.col("pnl_usd") * g("n"))
-    daily = (rows.groupBy(g("desk").alias("desk"), g("ticker").alias("ticker"), F.col("sell_date").alias("trade_date"),
-                          T.region_of(g("ticker")).alias("region"))
-             .agg(F.count_distinct("buy_trade_id").alias("total_trades"),
-                  F.sum(g("q_sum")).alias("__q_sum"), F.sum(g("q_cnt")).alias("__q_cnt"),
-                  F.sum(pnl_weighted).alias("__pnl_sum"), F.sum(F.when(has_pnl, g("n")).otherwise(0)).alias("__pnl_cnt"),
-                  *[F.sum(g(f"{c}_sum")).alias(f"__{c}_sum") for c, _ in _PCTS],
-                  *[F.sum(g(f"{c}_cnt")).alias(f"__{c}_cnt") for c, _ in _PCTS],
-                  *[F.sum(g(name)).alias(name) for _, name in _LABELS]))
+    legs = union_all(*[leg_groups(quality) for quality in (T.execution_quality(leg_source, stock_prices),
+                                                           T.fx_execution_quality(leg_source, fx_rates))])
+    own, day_rates = stored(trades.sparkSession, _desk_trades(trades, legs), "desk_mart", "trades"), _day_rates(fx_rates)
+    parts = [_from_daily_sums(own, day_rates), _from_pairs(own, day_rates)]
+    daily = union_all(*parts).groupBy(*_GROUP).agg(*[F.sum(c).alias(c) for c in ("total_trades", "pnl_sum", "pnl_cnt", *_SUMS)])
     mean = lambda total, count: F.when(F.col(count) > 0, F.col(total) / F.col(count))
     out = daily.select(
-        "desk", "ticker", "trade_date", "region", "total_trades",
-        F.when(F.col("__q_cnt") > 0, F.col("__q_sum")).alias("total_quantity"),
-        F.when(F.col("__pnl_cnt") > 0, F.col("__pnl_sum")).alias("total_pnl_usd"),
-        mean("__q_sum", "__q_cnt").alias("avg_trade_size"),
-        mean("__pnl_sum", "__pnl_cnt").alias("avg_pnl_usd"),
-        *[mean(f"__{c}_sum", f"__{c}_cnt").alias(name) for c, name in _PCTS],
-        *[F.coalesce(F.col(name).cast("bigint"), F.lit(0).cast("bigint")).alias(name) for _, name in _LABELS])
+        "desk", F.col("leg_ticker").alias("ticker"), "trade_date",
+        T.region_of(F.col("leg_ticker")).alias("region"), "total_trades",
+        F.when(F.col("q_cnt") > 0, F.col("q_sum")).alias("total_quantity"),
+        F.when(F.col("pnl_cnt") > 0, F.col("pnl_sum")).alias("total_pnl_usd"),
+        mean("q_sum", "q_cnt").alias("avg_trade_size"), mean("pnl_sum", "pnl_cnt").alias("avg_pnl_usd"),
+        *[mean(f"{c}_sum", f"{c}_cnt").alias(name) for c, name in _PCTS], *[name for _, name in _LABELS])
     return running_total(out, ["desk", "ticker"], "trade_date", "total_pnl_usd",
                          "cumulative_pnl_usd").select(*T.DESK_MART_COLUMNS)

@@ -27,7 +27,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.relational import join_any_key, small_side, union_all
+from ..operators.relational import join_any_key, union_all
 from ..operators.windows import running_total
 from ..session import read_table, stored
 
@@ -259,8 +259,7 @@ def pnl_vs_target(desk_mart: DataFrame, weights: DataFrame) -> DataFrame:
                     F.sum("middle_price_trades").alias("total_middle_price_trades")))
     with_total = grouped.withColumn("total_portfolio_value_usd",
                                     F.sum("portfolio_value_usd").over(Window.partitionBy("trade_date")))
-    targets = small_side(weights.select(F.col("desk").alias("w_desk"), F.col("region").alias("w_region"),
-                                        "target_allocation"))
+    targets = weights.select(F.col("desk").alias("w_desk"), F.col("region").alias("w_region"), "target_allocation")
     joined = with_total.join(targets, (F.col("desk") == F.col("w_desk")) & (F.col("region") == F.col("w_region")))
     actual = F.try_divide(F.col("portfolio_value_usd"), F.col("total_portfolio_value_usd"))
     return (joined.withColumn("actual_allocation", actual)

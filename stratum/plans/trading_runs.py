@@ -171,7 +171,7 @@ def pnl_by_desk_incremental_job(spark: SparkSession, tables_dir: str,
     is_early = F.coalesce(F.col("booked_at") < as_timestamp(cutoff), F.lit(False))
     early, late = book.where(is_early), book.where(~is_early)
     early_trades = T.stage_trades(early)
-    initial = T.pnl_by_desk(T.trade_pnl(T.equity_trade_pnl(early_trades, prices), T.fx_trade_pnl(early_trades, rates)))
+    initial = pnl_by_desk_direct(early_trades, prices, rates)
     overwrite_table(initial, f"{out}/pnl_by_desk")
     stored = read_stored(spark, f"{out}/pnl_by_desk")
     overwrite_table(T.pnl_vs_target(stored, weights), f"{out}/pnl_vs_target")
