@@ -53,9 +53,9 @@ def booking_cost_trend(enriched: DataFrame, n: int = TREND_ROWS, block_rows: int
         "booking_date", "hotel", "booking_reference", "cost", "thirty_day_avg_cost", "diff_btw_actual_avg")
 
 
-def costliest_hotel(trend: DataFrame) -> DataFrame:
+def costliest_hotel(bookings: DataFrame) -> DataFrame:
     """The hotel of every booking tied for the highest cost."""
-    return rows_at_max(trend, "cost").select("booking_reference", "hotel", "cost")
+    return rows_at_max(bookings, "cost").select("booking_reference", "hotel", "cost")
 
 
 def hotel_daily_refresh(spark: SparkSession, bookings: DataFrame, guests: DataFrame, out_dir: str) -> dict[str, str]:
@@ -106,4 +106,4 @@ def booking_cost_trend_job(spark, tables_dir):
 
 
 def costliest_hotel_job(spark, tables_dir):
-    return costliest_hotel(booking_cost_trend(_enriched(spark, tables_dir)))
+    return costliest_hotel(_enriched(spark, tables_dir))

@@ -148,10 +148,10 @@ def pnl_by_desk_direct(trades: DataFrame, stock_prices: DataFrame, fx_rates: Dat
     mean = lambda total, count: F.when(F.col(count) > 0, F.col(total) / F.col(count))
     out = daily.select(
         "desk", F.col("leg_ticker").alias("ticker"), "trade_date",
-        T.region_of(F.col("leg_ticker")).alias("region"), "total_trades",
+        T.region_of(F.col("leg_ticker")).alias("region"), F.coalesce("total_trades", F.lit(0)).alias("total_trades"),
         F.when(F.col("q_cnt") > 0, F.col("q_sum")).alias("total_quantity"),
         F.when(F.col("pnl_cnt") > 0, F.col("pnl_sum")).alias("total_pnl_usd"),
         mean("q_sum", "q_cnt").alias("avg_trade_size"), mean("pnl_sum", "pnl_cnt").alias("avg_pnl_usd"),
-        *[mean(f"{c}_sum", f"{c}_cnt").alias(name) for c, name in _PCTS], *[name for _, name in _LABELS])
+        *[mean(f"{c}_sum", f"{c}_cnt").alias(name) for c, name in _PCTS], *[F.coalesce(name, F.lit(0)).alias(name) for _, name in _LABELS])
     return running_total(out, ["desk", "ticker"], "trade_date", "total_pnl_usd",
                          "cumulative_pnl_usd").select(*T.DESK_MART_COLUMNS)

@@ -32,7 +32,7 @@ from ..functions.scalar import as_timestamp, integer_from_text, is_integer_text,
 from ..operators.changes import upsert
 from ..operators.relational import add_audit_columns, extract_since, spread
 from ..operators.windows import latest_per_key
-from ..session import read_table, work_dir
+from ..session import read_table, stored, work_dir
 
 PROCESS = "EMPLOYEE_SRC_TO_TGT"
 SOURCE_SYSTEM = "HR_PAYLOADS"
@@ -237,13 +237,24 @@ class EmployeeLoad:
 
 
 def load_windows(ledger: DataFrame, processes: DataFrame, as_of: datetime) -> DataFrame:
-    """The next load window per process: low = high watermark of its last successful run
-    (1900-01-01 if none), high = ``as_of``, status ``Running``."""
-    ok = ledger.where(F.col("status") == "Success").groupBy("process_name").agg(
-        F.max("high_watermark_datetime").alias("__low"))
-    return (processes.select("process_name").distinct().join(ok, "process_name", "left")
-            .select("process_name", F.coalesce("__low", as_timestamp(DEFAULT_LOW)).alias("low_watermark_datetime"),
-                    as_timestamp(as_of).alias("high_watermark_datetime"), F.lit("Running").alias("status")))
+    """The next run of each process: from the high watermark of the successful run that ended last
+    (1900-01-01 if none did) up to ``as_of``, with the status ``Running``."""
+    end = F.when(F.col("status") == "Success", F.struct("process_end_datetime", "high_watermark_datetime"))
+    runs = ledger.select("process_name", end.alias("run"))
+    last = (runs.union(processes.select("process_name", F.lit(None).cast(runs.schema["run"].dataType)))
+            .groupBy("process_name").agg(F.max("run").alias("run")))
+    return last.select("process_name", F.coalesce("run.high_watermark_datetime", as_timestamp(DEFAULT_LOW)).alias("low_watermark_datetime"),
+                       as_timestamp(as_of).alias("high_watermark_datetime"), as_timestamp(as_of).alias("process_start_datetime"),
+                       F.lit("Running").alias("status"))
+
+
+def open_load_windows(spark: SparkSession, ledger_path: str, as_of: datetime) -> DataFrame:
+    """Open the next run of every process of a stored ledger, append the runs to it and return them."""
+    ledger = spark.read.parquet(ledger_path)
+    opened = stored(spark, load_windows(ledger, ledger, as_of), "load_windows", "opened")
+    rows = ledger.limit(0).unionByName(opened, allowMissingColumns=True).select(*ledger.columns)
+    rows.write.mode("append").parquet(ledger_path)
+    return opened
 
 
 def recent_runs(ledger: DataFrame, process: str = PROCESS, n: int = 5) -> DataFrame:

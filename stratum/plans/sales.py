@@ -37,6 +37,8 @@ ORDER_FIELDS = ["order_id", "customer_name", "mobile_model", "quantity", "price_
 
 # Country feed code -> country name of the global table.
 FEED_COUNTRIES = {"IN": "INDIA", "US": "USA", "FR": "FRANCE"}
+# One landing table per feed; orders of any other feed, or of none, land in the last one.
+LANDING_TABLES = [*FEED_COUNTRIES, "other"]
 
 LANDING_SCHEMA = StructType([StructField("feed", StringType())]
                             + [StructField(f, StringType()) for f in ORDER_FIELDS]
@@ -98,22 +100,21 @@ def land_files(spark: SparkSession, india_csv: str, usa_parquet: str, france_jso
 
 
 def land_feed(orders: DataFrame, feed: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """One feed's orders as text, stamped with the load time."""
-    return (orders.where(F.col("feed") == feed)
-            .select(F.col("feed"), *[F.col(f).cast("string") for f in ORDER_FIELDS],
-                    as_timestamp(as_of).alias("load_ts")))
+    """The orders of one landing table as text, stamped with the load time."""
+    known = F.coalesce(F.col("feed").isin(*FEED_COUNTRIES), F.lit(False))
+    return land_feed_all(orders.where(F.col("feed") == feed if feed in FEED_COUNTRIES else ~known), as_of)
 
 
 def sales_landing(spark: SparkSession, orders: DataFrame, landing_dir: str,
                   as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Truncate and reload one landing table per feed; returns the union of the landing tables."""
-    for feed in FEED_COUNTRIES:
+    for feed in LANDING_TABLES:
         truncate_reload(land_feed(orders, feed, as_of), f"{landing_dir}/{feed}", LANDING_SCHEMA)
-    return union_all(*[read_stored(spark, f"{landing_dir}/{feed}") for feed in FEED_COUNTRIES])
+    return union_all(*[read_stored(spark, f"{landing_dir}/{feed}") for feed in LANDING_TABLES])
 
 
 def sales_conform(landed: DataFrame) -> DataFrame:
-    """One column layout for all feeds, tagged with the country; feed and load time dropped."""
+    """One column layout for all feeds, tagged with the country (NULL for an unknown feed); feed and load time dropped."""
     mapping = F.create_map(*[F.lit(x) for kv in FEED_COUNTRIES.items() for x in kv])
     return landed.select(*ORDER_FIELDS, F.try_element_at(mapping, F.col("feed")).alias("country"))
 
@@ -164,7 +165,7 @@ def raw_layer(spark: SparkSession, orders: DataFrame, out_dir: str, as_of: datet
 
 
 def transform_layer(spark: SparkSession, out_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    landed = union_all(*[read_stored(spark, f"{out_dir}/landing/{feed}") for feed in FEED_COUNTRIES])
+    landed = union_all(*[read_stored(spark, f"{out_dir}/landing/{feed}") for feed in LANDING_TABLES])
     overwrite_table(sales_global(sales_conform(landed), as_of), f"{out_dir}/global_sales")
     return read_stored(spark, f"{out_dir}/global_sales")
 
@@ -204,7 +205,8 @@ def _global(spark, tables_dir):
 
 
 def land_feed_all(orders: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return union_all(*[land_feed(orders, feed, as_of) for feed in FEED_COUNTRIES])
+    """All orders as text, stamped with the load time."""
+    return orders.select("feed", *[F.col(f).cast("string") for f in ORDER_FIELDS], as_timestamp(as_of).alias("load_ts"))
 
 
 def global_sales_load_job(spark, tables_dir):

@@ -160,9 +160,8 @@ def trading_pnl_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stored(spark, paths["pnl_vs_target"])
 
 
-def pnl_by_desk_incremental_job(spark: SparkSession, tables_dir: str,
-                                cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Build the marts from trades booked before ``cutoff``, store them, then refresh with the rest."""
+def refreshed_marts(spark: SparkSession, tables_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
+    """Build the desk and allocation marts from trades booked before ``cutoff``, store them, then refresh both with the rest."""
     out = work_dir(spark, "pnl_incremental")
     book = read_table(spark, tables_dir, "trade_book")
     prices = T.stage_stock_prices(read_table(spark, tables_dir, "stock_quotes"))
@@ -180,7 +179,15 @@ def pnl_by_desk_incremental_job(spark: SparkSession, tables_dir: str,
     overwrite_table(refreshed, f"{out}/pnl_by_desk")
     new_mart = read_stored(spark, f"{out}/pnl_by_desk")
     overwrite_table(refresh_target_mart(stored_target, stored, new_mart, keys, weights), f"{out}/pnl_vs_target")
-    return new_mart
+    return new_mart, read_stored(spark, f"{out}/pnl_vs_target")
+
+
+def pnl_by_desk_incremental_job(spark: SparkSession, tables_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    return refreshed_marts(spark, tables_dir, cutoff)[0]
+
+
+def pnl_vs_target_incremental_job(spark: SparkSession, tables_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    return refreshed_marts(spark, tables_dir, cutoff)[1]
 
 
 # ---------------------------------------------------------------- trade book quality reports

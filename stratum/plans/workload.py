@@ -176,36 +176,21 @@ def last_statement(history: DataFrame, prefix: str = "delete") -> DataFrame:
             .select("query_id", "query_text", "start_time"))
 
 
-def query_time_quantiles(history: DataFrame, accuracy: int = 10_000, exact_limit: int = 10_000) -> DataFrame:
-    """Approximate median, 95th and 99th percentile of successful query time per warehouse.
-
-    Each result is a value of the group at a rank close to ``q * n``.  Groups with more
-    than ``exact_limit`` rows use ``percentile_approx``, which merges bounded-size
-    summaries map-side (a warehouse holding a large share of the history costs no more
-    shuffle than any other); its rank error is at most ``n / accuracy`` plus one rank.
-    Smaller groups, where one rank is a large fraction, take the exact nearest rank
-    with a window over at most ``exact_limit`` rows per group.
+def query_time_quantiles(history: DataFrame) -> DataFrame:
+    """Median, 95th and 99th percentile of successful query time per warehouse, each the value at the nearest rank.
+
+    Rows are first counted per distinct time, map-side, so the running count that finds the
+    ranks sees each time of a warehouse once, however many queries took that long.
     """
-    quantiles = [("p50_ms", 0.5), ("p95_ms", 0.95), ("p99_ms", 0.99)]
-    rows = (history.where((F.col("total_elapsed_time") > 0) & F.col("error_code").isNull())
-            .select("warehouse_name", "total_elapsed_time"))
-    sizes = rows.groupBy("warehouse_name").agg(F.count(F.lit(1)).alias("n_queries"))
-    wh = "warehouse_name"
-
-    def with_sizes(cond):
-        chosen = sizes.where(cond).withColumnRenamed(wh, "__wh")
-        return rows.join(chosen, rows[wh].eqNullSafe(chosen["__wh"])).drop("__wh")
-
-    small = with_sizes(F.col("n_queries") <= exact_limit)
-    ranked = small.withColumn("__r", F.row_number().over(Window.partitionBy(wh).orderBy("total_elapsed_time")))
-    target = lambda q: F.greatest(F.lit(1), F.round(F.col("n_queries") * F.lit(q)).cast("bigint"))
-    exact = ranked.groupBy(wh, "n_queries").agg(
-        *[F.max(F.when(F.col("__r") == target(q), F.col("total_elapsed_time"))).alias(name) for name, q in quantiles])
-    big = with_sizes(F.col("n_queries") > exact_limit)
-    approx = (big.groupBy(wh, "n_queries")
-              .agg(F.percentile_approx("total_elapsed_time", [q for _, q in quantiles], accuracy).alias("__q"))
-              .select(wh, "n_queries", *[F.col("__q")[i].alias(name) for i, (name, _) in enumerate(quantiles)]))
-    return exact.unionByName(approx)
+    name, time = "warehouse_name", "total_elapsed_time"
+    counts = (history.where((F.col(time) > 0) & F.col("error_code").isNull())
+              .groupBy(name, time).agg(F.count(F.lit(1)).alias("n")))
+    group = Window.partitionBy(name)
+    ranked = counts.withColumns({"last_rank": F.sum("n").over(group.orderBy(time)), "n_queries": F.sum("n").over(group)})
+    rank = lambda q: F.greatest(F.lit(1), F.round(F.col("n_queries") * F.lit(q)))
+    return ranked.groupBy(name, "n_queries").agg(*[
+        F.min(F.when(F.col("last_rank") >= rank(q), F.col(time))).alias(alias)
+        for alias, q in (("p50_ms", 0.5), ("p95_ms", 0.95), ("p99_ms", 0.99))])
 
 
 def shipment_range_summary(lineitem: DataFrame, anchor: date = date(2001, 11, 1), days: int = 90) -> DataFrame:

@@ -16,24 +16,14 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(app_name: str = "stratum", cores: int | str = "*", shuffle_partitions: int = 8,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """A local session with the settings the library assumes (UTC, adaptive execution)."""
-    builder = (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.driver.memory", "8g")
-    )
-    for key, value in (extra or {}).items():
-        builder = builder.config(key, value)
-    spark = builder.getOrCreate()
-    spark.sparkContext.setLogLevel("ERROR")
+def build_session(app_name: str = "stratum", settings: dict[str, str] | None = None) -> SparkSession:
+    """A session with the settings the library assumes (UTC, adaptive execution).
+
+    Master, memory and partition counts are the caller's, through ``settings`` or spark-submit.
+    """
+    assumed = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.skewJoin.enabled": "true",
+               "spark.sql.session.timeZone": "UTC"}
+    spark = SparkSession.builder.appName(app_name).config(map=assumed | (settings or {})).getOrCreate()
     ensure_checkpoint_dir(spark)
     return spark
 

@@ -15,10 +15,11 @@ def load_csv(spark: SparkSession, path: str, schema: StructType | str, header: b
     """Bulk-load CSV by column position, skipping a header line.
 
     Fields may be quoted and contain commas; a doubled quote inside a quoted field is a
-    literal quote.  Malformed lines stop the load.
+    literal quote.  A field without any text is NULL, a quoted one is empty text.  Malformed
+    lines stop the load.
     """
     return (spark.read.schema(schema)
-            .options(header=header, quote='"', escape='"', mode="FAILFAST", multiLine=True)
+            .options(header=header, quote='"', escape='"', mode="FAILFAST", multiLine=True, nullValue="\0")
             .csv(path))
 
 

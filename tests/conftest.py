@@ -17,7 +17,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("stratum-tests", cores="*", shuffle_partitions=8)
+    session = build_session("stratum-tests", {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g", "spark.ui.enabled": "false"})
     yield session
     session.stop()
 

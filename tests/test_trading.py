@@ -23,6 +23,12 @@ def test_trade_pnl_matches_sql(spark, sf_dir):
     assert_same_rows(got, exp, rel=1e-6)
 
 
+def test_incremental_allocation_equals_rebuild(spark, odd_dir):
+    from stratum.plans import trading_runs as R
+    got = R.pnl_vs_target_incremental_job(spark, odd_dir)
+    assert_same_rows(got, [tuple(r) for r in T.pnl_vs_target_job(spark, odd_dir).collect()], rel=1e-9)
+
+
 def test_incremental_refresh_equals_rebuild(spark, odd_dir):
     from stratum.plans import trading_runs as R
     got = R.pnl_by_desk_incremental_job(spark, odd_dir)

@@ -57,10 +57,10 @@ def test_clustered_quotes_hold_disjoint_dates(spark, odd_dir):
         assert a.hi < b.lo
 
 
-def test_quantiles_large_groups_use_sketch(spark):
+def test_quantiles_of_a_large_group(spark):
     from pyspark.sql import functions as F
     df = spark.range(0, 20000).select(F.lit("WH").alias("warehouse_name"), (F.col("id") + 1).alias("total_elapsed_time"),
                                       F.lit(None).cast("string").alias("error_code"))
-    r = W.query_time_quantiles(df, exact_limit=1000).collect()[0]
+    r = W.query_time_quantiles(df).collect()[0]
     assert r.n_queries == 20000
-    assert abs(r.p50_ms / 20000 - 0.5) <= 0.01 and abs(r.p99_ms / 20000 - 0.99) <= 0.01
+    assert (r.p50_ms, r.p95_ms, r.p99_ms) == (10000, 19000, 19800)
