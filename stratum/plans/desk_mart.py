@@ -18,12 +18,12 @@ A pair's P&L counts once per leg row, so it is weighted by the leg group's row c
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.relational import union_all
 from ..operators.windows import running_total
-from ..session import stored
+from ..session import read_table, stored
 from . import trading as T
 
 _PCTS = [("vs_open_performance_pct", "avg_vs_open_performance_pct"),
@@ -155,3 +155,30 @@ def pnl_by_desk_direct(trades: DataFrame, stock_prices: DataFrame, fx_rates: Dat
         *[mean(f"{c}_sum", f"{c}_cnt").alias(name) for c, name in _PCTS], *[F.coalesce(name, F.lit(0)).alias(name) for _, name in _LABELS])
     return running_total(out, ["desk", "ticker"], "trade_date", "total_pnl_usd",
                          "cumulative_pnl_usd").select(*T.DESK_MART_COLUMNS)
+
+
+def trader_pnl(trades: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """P&L per desk and trader over all matched pairs, each counted once, from the same daily sums."""
+    own = trades.where(F.col("desk").isin(T.EQUITY_DESK, T.FX_DESK))
+    means = own.groupBy("ticker").agg(F.avg(F.nanvl("price", F.lit(None).cast("double"))).alias("mean_price"))
+    own = own.join(means, "ticker").withColumn("price", F.col("price") - F.col("mean_price"))
+    buy, sell = F.col("trade_type") == "BUY", F.col("trade_type") == "SELL"
+    quantity = F.when(buy & F.col("price").isNotNull(), F.col("quantity").cast("double"))
+    daily = own.groupBy(*_DAY).agg(
+        F.count_if(buy).alias("buys"), F.count(quantity).alias("priced"), _total(quantity, "quantity"),
+        _total(quantity * F.col("price"), "cost"), F.count_if(sell).alias("sells"),
+        F.count(F.when(sell, F.col("price"))).alias("sell_priced"), _total(F.when(sell, F.col("price")), "sell_price"))
+    so_far = Window.partitionBy("desk", "trader_name", "ticker").orderBy("trade_date")
+    days = daily.withColumns({name: F.when(F.col("desk") == T.FX_DESK, F.col(name)).otherwise(F.sum(name).over(so_far))
+                              for name in ("buys", "priced", "quantity", "cost")})
+    days = _converted(days.where((F.col("sells") > 0) & (F.col("buys") > 0)), _day_rates(fx_rates))
+    c = F.col
+    pnl = (c("sell_price") * c("quantity") - c("sell_priced") * c("cost")) * c("rate")
+    return days.groupBy("desk", "trader_name").agg(
+        F.sum(c("buys") * c("sells") * c("rate_rows")).alias("matched_pairs"),
+        F.when(F.sum(c("sell_priced") * c("priced") * c("rates")) > 0, F.sum(pnl)).alias("total_pnl_usd"))
+
+
+def trader_pnl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trader_pnl(T.stage_trades(read_table(spark, tables_dir, "trade_book")),
+                      T.stage_fx_rates(read_table(spark, tables_dir, "fx_quotes")))

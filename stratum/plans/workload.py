@@ -193,6 +193,33 @@ def query_time_quantiles(history: DataFrame) -> DataFrame:
         for alias, q in (("p50_ms", 0.5), ("p95_ms", 0.95), ("p99_ms", 0.99))])
 
 
+def query_concurrency(history: DataFrame, limit: int = 4) -> DataFrame:
+    """For how long each number of queries ran at the same time on a warehouse, and when first.
+
+    Starts and ends are summed per moment and counted up within each day.  What still runs at
+    a day's start, and when the next moment after its last one comes, is known from one row
+    per day, so a busy warehouse spreads over many tasks and no query is cut at midnight.
+    """
+    name = "warehouse_name"
+    queries = history.where(F.col("total_elapsed_time") > 0)
+    length = F.make_dt_interval(secs=(F.col("total_elapsed_time") / 1000).cast("decimal(18,6)"))
+    moments = (queries.select(name, F.inline(F.array(
+        F.struct(F.col("start_time").alias("at"), F.lit(1).alias("change")),
+        F.struct((F.col("start_time") + length).alias("at"), F.lit(-1).alias("change")))))
+        .groupBy(name, "at").agg(F.sum("change").alias("change")).withColumn("day", F.to_date("at")))
+    by_day = Window.partitionBy(name).orderBy("day")
+    days = (moments.groupBy(name, "day").agg(F.sum("change").alias("change"), F.min("at").alias("first"))
+            .select(F.col(name).alias("d_name"), F.col("day").alias("d_day"),
+                    (F.sum("change").over(by_day) - F.col("change")).alias("carried"), F.lead("first").over(by_day).alias("next_first")))
+    in_day = Window.partitionBy(name, "day").orderBy("at")
+    steps = (moments.withColumns({"so_far": F.sum("change").over(in_day), "next": F.lead("at").over(in_day)})
+             .join(days, F.col(name).eqNullSafe(F.col("d_name")) & (F.col("day") == F.col("d_day")))
+             .select(name, "at", (F.col("carried") + F.col("so_far")).alias("running"), F.coalesce("next", "next_first").alias("until")))
+    return (steps.where(F.col("running") > 0).groupBy(name, "running")
+            .agg((F.sum(F.timestamp_diff("MICROSECOND", "at", "until")) / 1e6).alias("seconds"), F.min("at").alias("first_at"))
+            .withColumn("over_limit", F.col("running") > limit))
+
+
 def shipment_range_summary(lineitem: DataFrame, anchor: date = date(2001, 11, 1), days: int = 90) -> DataFrame:
     """Sum and mean of quantity and price, and a row count, for ship dates on or after ``anchor - days``."""
     since = midnight(anchor - timedelta(days=days))
@@ -321,3 +348,7 @@ def warehouse_load_by_hour_job(spark, tables_dir):
 
 def error_rate_by_warehouse_job(spark, tables_dir):
     return error_rate_by_warehouse(_history(spark, tables_dir))
+
+
+def query_concurrency_job(spark, tables_dir):
+    return query_concurrency(_history(spark, tables_dir))
