@@ -119,10 +119,5 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     inputs that already have enough partitions are returned unchanged, so a large scan
     pays no extra shuffle.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) leave the partitioning to Spark.
-        return df
-    return df.repartition(target) if current < target else df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -14,8 +14,8 @@ Semantics kept on purpose (the models are reproduced as the desk defines them):
   FX pairs without a rate that day are dropped.
 
 Scale notes: the pair join is an equi-join on (ticker, trader) with the date inequality
-as a residual condition, so its output is the semantic pair count and nothing more; hot
-(ticker, trader) groups are split by adaptive skew handling.  The leg attachment is one
+as a residual condition, so its output is the semantic pair count and nothing more; a
+(ticker, trader) group with many buys is split, so its pairs are built by many tasks.  The leg attachment is one
 equi-join on trade id (the ``OR`` of two ids is rewritten as an explode).  Quotes and
 rates join by shuffle unless adaptive execution finds them small at run time.
 """
@@ -96,7 +96,18 @@ def stage_weights(desk_targets: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- matching
 
-def _pairs(trades: DataFrame, desk: str, same_day: bool) -> DataFrame:
+def _split_large_groups(buys: DataFrame, sells: DataFrame, group_buys: int) -> tuple[DataFrame, DataFrame]:
+    """Deal the buys of each (ticker, trader) over parts of about ``group_buys``; sells go to every part of their group."""
+    large = (buys.groupBy(F.col("ticker").alias("l_ticker"), F.col("trader_name").alias("l_trader"))
+             .agg(F.ceil(F.count(F.lit(1)) / group_buys).cast("int").alias("parts")).where(F.col("parts") > 1))
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = buys.join(large, (F.col("ticker") == F.col("l_ticker")) & (F.col("trader_name") == F.col("l_trader")), "left")
+    copied = sells.join(large, (F.col("s_ticker") == F.col("l_ticker")) & (F.col("s_trader") == F.col("l_trader")), "left")
+    return (dealt.withColumn("part", F.pmod(F.hash("buy_trade_id"), parts)).drop("l_ticker", "l_trader", "parts"),
+            copied.withColumn("s_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("l_ticker", "l_trader", "parts"))
+
+
+def _pairs(trades: DataFrame, desk: str, same_day: bool, group_buys: int | None = None) -> DataFrame:
     t = trades.where(F.col("desk") == desk)
     b = t.where(F.col("trade_type") == "BUY").select(
         F.col("trade_id").alias("buy_trade_id"), F.col("trade_date").alias("buy_date"),
@@ -107,13 +118,16 @@ def _pairs(trades: DataFrame, desk: str, same_day: bool) -> DataFrame:
         F.col("price").alias("sell_price"), F.col("notes").alias("sell_notes"))
     date_cond = (F.col("buy_date") == F.col("sell_date")) if same_day else (F.col("buy_date") <= F.col("sell_date"))
     cond = (F.col("ticker") == F.col("s_ticker")) & (F.col("trader_name") == F.col("s_trader")) & date_cond
+    if group_buys:
+        b, s = _split_large_groups(b, s, group_buys)
+        cond = cond & (F.col("part") == F.col("s_part"))
     return (b.join(s, cond, "inner")
             .withColumn("pnl", (F.col("sell_price") - F.col("buy_price")) * F.col("quantity")))
 
 
-def match_equity_trades(trades: DataFrame) -> DataFrame:
+def match_equity_trades(trades: DataFrame, group_buys: int = 50_000) -> DataFrame:
     """Every equity buy paired with every sell of the same ticker and trader on or after its date."""
-    return (_pairs(trades, EQUITY_DESK, same_day=False)
+    return (_pairs(trades, EQUITY_DESK, same_day=False, group_buys=group_buys)
             .withColumn("pnl_usd", F.col("pnl"))
             .select("buy_trade_id", "buy_date", "trader_name", "desk", "ticker", "quantity", "buy_price",
                     "sell_trade_id", "sell_date", "sell_price", "sell_notes", "pnl", "pnl_usd"))

@@ -296,9 +296,9 @@ def query_time_quantiles_approx_job(spark, tables_dir):
 
 
 def shipment_range_summary_job(spark, tables_dir):
-    """Store line items clustered by ship date, then summarize the range from the stored layout."""
+    """Store line items clustered by ship date and order, then summarize the range from the stored layout."""
     path = f"{work_dir(spark, 'lineitem_clustered')}/lineitem"
-    write_clustered(read_table(spark, tables_dir, "lineitem"), path, ["l_shipdate"])
+    write_clustered(read_table(spark, tables_dir, "lineitem"), path, ["l_shipdate", "l_orderkey"])
     return shipment_range_summary(read_stored(spark, path))
 
 

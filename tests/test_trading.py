@@ -16,6 +16,13 @@ def test_pnl_by_desk_matches_sql(spark, request, which):
     assert_same_rows(got, exp, rel=1e-6)
 
 
+def test_split_groups_give_the_same_pairs(spark, odd_dir):
+    from stratum.session import read_table
+    trades = T.stage_trades(read_table(spark, odd_dir, "trade_book"))
+    exp = duck(odd_dir).execute(reference_sql("match_equity_trades")).fetchall()
+    assert_same_rows(T.match_equity_trades(trades, group_buys=3), exp, rel=1e-9)
+
+
 def test_trade_pnl_matches_sql(spark, sf_dir):
     got = T.trade_pnl_job(spark, sf_dir)
     exp = duck(sf_dir).execute(reference_sql("trade_pnl")).fetchall()
