@@ -179,19 +179,20 @@ def fingerprint_links(marks: DataFrame, radius: int, dense: int = 10_000) -> Dat
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``fp`` and ``component_id``: the smallest id reachable over links of at most ``radius`` differing bits.
+    """``doc_id``, ``text_hash``, ``fp``, ``root`` and ``component_id``: the smallest id reachable over links of at most ``radius`` differing bits.
 
-    Texts without words (null ones, too) share the fingerprint 0, which links like any other.
-    Every row is returned, repeated ones too; a null id never names a component unless it is
-    alone in it; other columns are not read.
+    Ids can be null or stand for several texts, so only ``root``, a fingerprint of the
+    component, tells components apart.  Texts without words (null ones, too) share the
+    fingerprint 0, which links like any other.  Every row is returned, repeated ones too; a
+    null id never names a component unless it is alone in it; other columns are not read.
     """
     marks = stored(spark, document_fingerprints(documents, shingle), "simhash", "marks")
     distinct = stored(spark, marks.groupBy("fp").agg(F.min("doc_id").alias("first")), "simhash", "distinct")
     roots = connected_components(spark, fingerprint_links(distinct, radius))
     rooted = distinct.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return marks.join(rooted.join(named, "root").select("fp", "component_id"), "fp").select(
-        "doc_id", "text_hash", "fp", "component_id")
+    return marks.join(rooted.join(named, "root").select("fp", "root", "component_id"), "fp").select(
+        "doc_id", "text_hash", "fp", "root", "component_id")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
