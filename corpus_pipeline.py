@@ -29,9 +29,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     """Keep the document with the smallest id of each group of near-duplicates; of repeated rows, one."""
     groups = near_duplicates(spark, docs)
     kept = groups.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select("kept.*")
-    hashed = docs.withColumn("_text", F.xxhash64("text"))
-    same = hashed["doc_id"].eqNullSafe(kept["doc_id"]) & (hashed["_text"] == kept["text_hash"])
-    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    same = docs["doc_id"].eqNullSafe(kept["doc_id"]) & (F.xxhash64(docs["text"]) == kept["text_hash"])
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,3 +18,9 @@ def test_unlike_documents_stay_whatever_their_ids(spark):
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
     assert sorted(r.text for r in kept) == sorted(texts)
     assert [r.doc_id for r in kept if r.text == texts[5]] == [8]
+
+
+def test_near_duplicates_leave_other_columns_alone(spark):
+    docs = spark.createDataFrame([(1, prose(60), "a"), (2, prose(60), None)], "doc_id long, text string, _text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(kept.collect()) == sorted(docs.collect())
