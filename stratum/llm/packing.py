@@ -1,6 +1,7 @@
 """Best-fit packing of tokenized documents into sequences of a fixed length.
 
-Packing is hierarchical.  Each task packs its own pieces best-fit, longest first, and is done
+Packing is hierarchical.  Items are first dealt evenly over the tasks, so that each sees long and
+short ones in whatever order they are stored.  Each task packs its own pieces best-fit, longest first, and is done
 with every sequence that is full or nearly so.  The underfull ones become items themselves:
 they are dealt to fewer tasks, packed into each other, and so on up the tree, until one task
 has seen all that is left or a round no longer helps.  Only (sequence, fill) pairs travel up
@@ -81,7 +82,8 @@ def pack(spark: SparkSession, items: DataFrame, size: str, capacity: int, slack:
     """
     added = "_bin long, _at long, _fill long"
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema)
-    placed = stored(spark, items.mapInArrow(_pack_task(size, capacity, 0, block_rows, block_megabytes), f"{schema}, {added}"),
+    dealt = items.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    placed = stored(spark, dealt.mapInArrow(_pack_task(size, capacity, 0, block_rows, block_megabytes), f"{schema}, {added}"),
                     "packing", "pieces")
     moves, level, folder = [], 0, work_dir(spark, "packing")
     loose = placed.where((F.col("_at") == 0) & (F.col("_fill") < capacity - slack)).select("_bin", "_fill").distinct()

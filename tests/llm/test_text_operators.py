@@ -127,6 +127,11 @@ def test_best_fit_fills_gaps():
     assert len(set(bins.tolist())) == 3 and offsets.max() < 10
 
 
+def test_packing_mixes_items_stored_by_size(spark):
+    sizes = spark.range(0, 4000, 1, 4).select(F.when(F.col("id") < 2000, 70).otherwise(30).cast("long").alias("size"))
+    assert packing.pack(spark, sizes, "size", 100).select("sequence_id").distinct().count() <= 2040
+
+
 def test_fingerprint_is_majority_of_shingle_hashes():
     for text in TEXTS:
         w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(ASCII_LOWER))
