@@ -2,16 +2,17 @@
 
 Each bit of a fingerprint is the majority over the hashes of a text's word shingles.  Two
 fingerprints within ``radius`` bits agree in at least two of ``radius + 2`` blocks of bits,
-so distinct fingerprints are compared only with those that share two blocks; buckets that
-are still large are split the same way by the bits that are left.  Inside a bucket the bits
-are stored as vertical planes: one word of a plane holds the same bit of 64 fingerprints,
-carry-save counters add up 64 distances at once, and a block is abandoned when all of its
-distances exceed the radius.  A bucket yields a spanning forest of its links, never all
+so distinct fingerprints are compared only with those that share two blocks; fingerprints in
+buckets that are still large are dealt again by more and smaller blocks, until none is.
+Inside a bucket the bits are stored as vertical planes: one word of a plane holds the same
+bit of 64 fingerprints, carry-save counters add up 64 distances at once, and a block is
+abandoned when all of its distances exceed the radius.  A bucket yields a spanning forest of its links, never all
 pairs, and connected components join the forests.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -20,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.llm.bounded import broadcast_if_few
 from stratum.llm.components import connected_components
 from stratum.session import read_table, stored
 
@@ -156,26 +158,37 @@ def _bucket_links(radius: int, block: int = 512):
     return run
 
 
-def _shared_blocks(mark, blocks: int, radius: int):
-    """Keys of which fingerprints within ``radius`` bits share at least one: all choices of ``blocks - radius`` blocks."""
+def _in_buckets(marks: DataFrame, blocks: int, radius: int) -> DataFrame:
+    """``bucket`` and ``fp``; fingerprints within ``radius`` bits share a bucket, as they agree in all but some ``radius`` blocks."""
     cuts = [64 * i // blocks for i in range(blocks + 1)]
-    part = [F.shiftrightunsigned(mark, cuts[i]).bitwiseAND(F.lit((1 << (cuts[i + 1] - cuts[i])) - 1)) for i in range(blocks)]
-    return F.array(*[F.xxhash64(F.lit(n), *[part[i] for i in chosen])
-                     for n, chosen in enumerate(combinations(range(blocks), blocks - radius))])
+    part = [(1 << cuts[i + 1]) - (1 << cuts[i]) for i in range(blocks)]
+    # As signed numbers: all bits but those of the blocks left out.
+    masks = F.array(*[F.lit(-1 - sum(left) if sum(left) < 1 << 63 else (1 << 64) - 1 - sum(left)) for left in combinations(part, radius)])
+    return marks.select("fp", F.explode(masks).alias("mask")).select(
+        F.xxhash64(F.lit(blocks), "mask", F.col("fp").bitwiseAND(F.col("mask"))).alias("bucket"), "fp")
 
 
 def fingerprint_links(marks: DataFrame, radius: int, dense: int = 10_000) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct fingerprints ``fp`` within ``radius`` bits of each other.
 
-    Buckets of more than ``dense`` fingerprints are split by more and smaller blocks, two more
-    of which must agree, so that no link is lost.
+    Fingerprints in buckets of more than ``dense`` are dealt again by more and smaller blocks, of
+    which all but ``radius`` must agree, until no bucket is larger; so no link is lost.
     """
-    keyed = marks.select("fp", F.explode(_shared_blocks(F.col("fp"), radius + 2, radius)).alias("bucket"))
-    crowded = keyed.groupBy("bucket").count().where(F.col("count") > dense).select("bucket", F.lit(True).alias("crowded"))
-    parts = F.when(F.col("crowded"), _shared_blocks(F.col("fp"), radius + 4, radius)).otherwise(F.array(F.lit(0).cast("long")))
-    keyed = (keyed.join(crowded, "bucket", "left").select("fp", "bucket", F.explode(parts).alias("part"))
-             .select(F.xxhash64("bucket", "part").alias("bucket"), "fp"))
-    return keyed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_bucket_links(radius), "a long, b long")
+    spark, blocks, done = marks.sparkSession, radius + 2, []
+    while True:
+        keyed = _in_buckets(marks, blocks, radius)
+        if blocks == 64:  # such a bucket differs in single bits
+            done.append(keyed)
+            break
+        crowded = stored(spark, keyed.groupBy("bucket").count().where(F.col("count") > dense).select("bucket"), "simhash", "crowded")
+        if crowded.isEmpty():
+            done.append(keyed)
+            break
+        crowded = broadcast_if_few(crowded)
+        done.append(keyed.join(crowded, "bucket", "left_anti").select("bucket", "fp"))
+        marks = stored(spark, keyed.join(crowded, "bucket", "left_semi").select("fp").distinct(), "simhash", "crowd")
+        blocks = min(64, blocks + blocks // 2)
+    return reduce(DataFrame.union, done).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_bucket_links(radius), "a long, b long")
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -162,6 +163,18 @@ def test_links_connect_all_near_fingerprints(spark, dense):
     assert all((one[a] == one[b]) == (labels[a] == labels[b]) for a, b in RNG.integers(0, len(marks), (500, 2)))
 
 
+def test_no_bucket_of_fingerprints_stays_large(spark, monkeypatch):
+    def sizes(radius):
+        def run(batches):
+            counts = Counter(bucket for batch in batches for bucket in batch.column(0).to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.int64()), pa.array(counts.values(), pa.int64())], ["a", "b"])
+        return run
+
+    monkeypatch.setattr(simhash, "_bucket_links", sizes)
+    alike = spark.range(1 << 11).select(F.col("id").alias("fp"))
+    assert simhash.fingerprint_links(alike, 2, 200).agg(F.max("b")).first()[0] <= 200
+
+
 def test_near_duplicates_name_smallest_id(spark, documents, empty):
     found = {r.doc_id: r.component_id for r in simhash.near_duplicates(spark, documents).collect()}
     assert found[0] == found[1] == found[2] == 0 and found[6] == found[7] == 6 and len(found) == len(TEXTS)
