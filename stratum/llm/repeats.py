@@ -214,7 +214,16 @@ def _judge(spark: SparkSession, suffixes: DataFrame, task_rows: int) -> DataFram
     return judged.where("not border").select(*columns).union(border.select(*columns))
 
 
-def _cut(length: int, as_text: bool):
+def merged_spans(spans: pa.Scalar, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the stretches that strings of ``length`` units at these starts cover together, in order."""
+    first, last = (spans.values.field(i).to_numpy() for i in range(2))
+    order = np.argsort(first, kind="stable")
+    first, end = first[order], np.maximum.accumulate(last[order] + length)
+    new = np.r_[True, first[1:] > end[:-1]]
+    return first[new], end[np.r_[new[1:], True]]
+
+
+def _cut(length: int):
     """Remove the covered bytes of each text."""
 
     def run(batches):
@@ -224,42 +233,28 @@ def _cut(length: int, as_text: bool):
                 rows = []
                 for text, spans in zip(batch.column(1).to_pylist(), batch.column(2)):
                     text = text or b""
-                    merged = []
-                    if spans.is_valid:
-                        first, last = (spans.values.field(i).to_numpy() for i in range(2))
-                        order = np.argsort(first, kind="stable")
-                        first, end = first[order], np.maximum.accumulate(last[order] + length)
-                        new = np.r_[True, first[1:] > end[:-1]]
-                        merged = list(zip(first[new].tolist(), end[np.r_[new[1:], True]].tolist()))
+                    merged = list(zip(*(x.tolist() for x in merged_spans(spans, length)))) if spans.is_valid else []
                     edges = [0, *(edge for span in merged for edge in span), len(text)]
                     rows.append((b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), len(text),
                                  [{"start": a, "length": b - a} for a, b in merged]))
                 kept, size, spans = zip(*rows)
-                kept = pa.array([k.decode("utf-8", "ignore") for k in kept]) if as_text else pa.array(kept, pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), kept, pa.array(size, pa.int64()),
-                     pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))), *batch.columns[3:]],
-                    ["doc_id", "kept", "n_bytes", "removed", *(["carried"] if batch.num_columns > 3 else [])])
+                    [batch.column(0), pa.array(kept, pa.binary()), pa.array(size, pa.int64()),
+                     pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])))],
+                    ["doc_id", "kept", "n_bytes", "removed"])
 
     return run
 
 
-def remove_repeats(spark: SparkSession, documents: DataFrame, length: int = 400, task_rows: int = 250_000,
-                   carry: tuple[str, ...] = (), as_text: bool = False) -> DataFrame:
-    """Texts without the bytes that any repeated string of ``length`` bytes covers.
+def repeated_strings(spark: SparkSession, texts: DataFrame, length: int, task_rows: int = 250_000) -> DataFrame:
+    """Where strings of ``length`` bytes that occur more than once start: ``doc_id``, ``_text`` and ``spans`` (first and last start).
 
-    Returns ``doc_id``, ``kept`` (bytes), ``n_bytes`` and ``removed`` (start and length of each
-    run, in order).  All copies go, the first one too; overlapping copies inside one text
-    count; matches never cross texts.  Null texts are empty; every row is returned, and
-    repeated rows are copies of each other.  Columns named in ``carry`` come back in the
-    struct ``carried``; others are not read.  With ``as_text`` the kept part is text, without
-    characters that were cut in half.
+    ``texts`` has ``doc_id``, ``_text`` (any hash that tells texts of one id apart) and ``text``
+    (bytes).  Only texts with repeated strings are returned; spans are in no order.
     """
     if length < SPREAD + GRAM:
         raise ValueError(f"length must be at least {SPREAD + GRAM} bytes")
-    texts = documents.select("doc_id", F.xxhash64("text").alias("_text"), F.col("text").cast("binary").alias("text"))
-    carried = [F.struct(*carry).alias("carried")] if carry else []
-    key = documents.schema["doc_id"].dataType.simpleString()
+    key = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {key}, _text long, anchor int, first int, last int, lead long, core long, region long"
     found, source, suffixes = [], texts, texts.where(F.length("text") >= length).mapInArrow(_suffix_rows(WIDTHS[0], length), schema)
     for width in [*WIDTHS[1:], None]:
@@ -274,14 +269,24 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, length: int = 400,
                         "repeats", "texts")
         joined = source.join(ranges, source["doc_id"].eqNullSafe(ranges["doc_id"]) & (source["_text"] == ranges["_text"]))
         suffixes = joined.select(source["doc_id"], source["_text"], "text", "ranges").mapInArrow(_suffix_rows(width, length), schema)
-    spans = found[0].union(found[1]).union(found[2]).groupBy("doc_id", "_text").agg(
+    return found[0].union(found[1]).union(found[2]).groupBy("doc_id", "_text").agg(
         F.collect_set(F.struct("first", "last")).alias("spans"))
-    whole = documents.select("doc_id", F.xxhash64("text").alias("_text"), F.col("text").cast("binary").alias("text"), *carried)
+
+
+def remove_repeats(spark: SparkSession, documents: DataFrame, length: int = 400, task_rows: int = 250_000) -> DataFrame:
+    """Texts without the bytes that any repeated string of ``length`` bytes covers.
+
+    Returns ``doc_id``, ``kept`` (bytes), ``n_bytes`` and ``removed`` (start and length of each
+    run, in order).  All copies go, the first one too; overlapping copies inside one text
+    count; matches never cross texts.  Null texts are empty; every row is returned, and
+    repeated rows are copies of each other.  Other columns are not read.
+    """
+    whole = documents.select("doc_id", F.xxhash64("text").alias("_text"), F.col("text").cast("binary").alias("text"))
+    spans = repeated_strings(spark, whole, length, task_rows)
     cut = whole.join(spans, whole["doc_id"].eqNullSafe(spans["doc_id"]) & (whole["_text"] == spans["_text"]), "left").select(
-        whole["doc_id"], "text", "spans", *(["carried"] if carry else []))
-    more = f", carried {cut.schema['carried'].dataType.simpleString()}" if carry else ""
-    return cut.mapInArrow(
-        _cut(length, as_text), f"doc_id {key}, kept {'string' if as_text else 'binary'}, n_bytes long, removed array<struct<start: bigint, length: bigint>>{more}")
+        whole["doc_id"], "text", "spans")
+    key = documents.schema["doc_id"].dataType.simpleString()
+    return cut.mapInArrow(_cut(length), f"doc_id {key}, kept binary, n_bytes long, removed array<struct<start: bigint, length: bigint>>")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

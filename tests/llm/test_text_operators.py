@@ -88,7 +88,7 @@ def test_repeats_equal_brute_force(spark, documents, empty):
     length = 400
     texts = [(t or "").encode() for t in TEXTS]
     seen = Counter(t[i:i + length] for t in texts for i in range(len(t) - length + 1))
-    found = {r.doc_id: r for r in repeats.remove_repeats(spark, documents, length, task_rows=5, carry=("lang",)).collect()}
+    found = {r.doc_id: r for r in repeats.remove_repeats(spark, documents, length, task_rows=5).collect()}
     for i, text in enumerate(texts):
         gone = np.zeros(len(text), bool)
         for at in range(len(text) - length + 1):
