@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from stratum.llm.bounded import broadcast_if_few
 from stratum.llm.decontamination import find_contamination
 from stratum.llm.packing import pack, tokenized_pieces, tokenizer_path
+from stratum.llm.passages import cut_shared_passages
 from stratum.llm.quality import fit_quality, graded, label_grades
-from stratum.llm.repeats import remove_repeats
 from stratum.llm.simhash import near_duplicates
 from stratum.session import read_table, stored
 
@@ -34,13 +34,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 400 bytes or more that occurs more than once; characters cut in half go, too."""
-    cut = remove_repeats(spark, docs, carry=tuple(c for c in docs.columns if c not in ("doc_id", "text")), as_text=True)
-    columns = {c: F.col("carried")[c] for c in docs.columns if c not in ("doc_id", "text")}
-    columns |= {"doc_id": F.col("doc_id"), "text": F.col("kept")}
-    if "n_chars" in columns:
-        columns["n_chars"] = F.when(F.size("removed") > 0, F.length("kept").cast(docs.schema["n_chars"].dataType)).otherwise(columns["n_chars"])
-    return cut.select(*[columns[c].alias(c) for c in docs.columns])
+    """Cut every passage of more than 50 words that occurs more than once."""
+    cut = cut_shared_passages(spark, docs, words=51)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.when(F.col("cut"), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    return cut.select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
