@@ -33,6 +33,7 @@ from ..operators.changes import upsert
 from ..operators.relational import add_audit_columns, extract_since, spread
 from ..operators.windows import latest_per_key
 from ..session import read_table, stored, work_dir
+from ..sources.tables import BucketedTable
 
 PROCESS = "EMPLOYEE_SRC_TO_TGT"
 SOURCE_SYSTEM = "HR_PAYLOADS"
@@ -145,10 +146,19 @@ def late_payloads(payloads: DataFrame, low: datetime = DEFAULT_LATE_LOW) -> Data
 
 
 class EmployeeLoad:
-    """The employee load's state folder: ledger, quarantine, history and target per run."""
+    """The employee load's state folder: ledger, quarantine, and the history and target tables.
+
+    Both tables are split by employee, and a run writes only the parts whose employees it
+    brings.  They count as loaded from the moment that the target's new version is complete;
+    what a stopped run wrote before is never read.
+    """
 
     def __init__(self, spark: SparkSession, root: str, process: str = PROCESS):
         self.spark, self.root, self.process = spark, root.rstrip("/"), process
+        history = history_rows(valid_versions(spark.createDataFrame([], PAYLOAD_SCHEMA)))
+        self._history = BucketedTable(spark, f"{self.root}/history", ["empid"], history.schema)
+        target = add_audit_columns(target_rows(history), SOURCE_SYSTEM, process, "", DEFAULT_AS_OF)
+        self._target = BucketedTable(spark, f"{self.root}/target", ["employee_id"], target.schema)
 
     # ledger -------------------------------------------------------------
     def ledger(self) -> DataFrame:
@@ -176,24 +186,19 @@ class EmployeeLoad:
         row = self.last_success().select("high_watermark_datetime").first()
         return row[0] if row is not None else DEFAULT_LOW
 
-    def _last_success_run(self) -> str | None:
-        row = self.last_success().select("session_id").first()
-        return row[0] if row is not None else None
-
     def history(self) -> DataFrame | None:
-        run = self._last_success_run()
-        return self.spark.read.parquet(f"{self.root}/runs/{run}/history") if run else None
+        version = self._target.versions.latest()
+        return None if version is None else self._history.read(version)
 
     def target(self) -> DataFrame | None:
-        run = self._last_success_run()
-        return self.spark.read.parquet(f"{self.root}/runs/{run}/target") if run else None
+        return None if self._target.versions.latest() is None else self._target.read()
 
     # one run ------------------------------------------------------------
     def run(self, payloads: DataFrame, as_of: datetime = DEFAULT_AS_OF, watermark: bool = True,
             fail_after_history: bool = False) -> DataFrame | None:
         """Run one incremental load; returns the target table (None if the source was empty).
 
-        Every run, a rerun included, writes under a new run folder of its own.
+        Every run, a rerun included, writes a new version of the tables it changes.
         """
         run_id = uuid.uuid4().hex
         low = self.low_watermark() if watermark else DEFAULT_LOW
@@ -210,27 +215,26 @@ class EmployeeLoad:
             versions = valid_versions(payloads, shredded)
             if watermark:
                 versions = extract_since(versions, "record_timestamp", low)
-            previous = self.history()
-            new_history = history_rows(versions)
-            if previous is not None:
-                new_history = history_rows(previous.select(*new_history.columns).unionByName(new_history))
-            new_history.write.mode("errorifexists").parquet(f"{out}/history")
+            done, begun = self._target.versions.latest(), self._history.versions.latest()
+            base, version = -1 if done is None else done, 0 if begun is None else begun + 1
+            touched = self._history.touched(versions)
+            history = history_rows(self._history.read(base, touched).unionByName(versions))
+            self._history.write(history, touched, version, base)
             if fail_after_history:
                 raise RuntimeError("load stopped between the history and target writes")
-            # Only employees with a version in this run are written again.
-            touched = versions.select("empid").distinct()
-            stored = self.spark.read.parquet(f"{out}/history")
-            current = stored.join(touched, stored["empid"].eqNullSafe(touched["empid"]), "left_semi")
+            # Other employees of the same parts keep their rows, audit columns included.
+            loaded = versions.select("empid").distinct()
+            history = self._history.read(version, touched)
+            current = history.join(loaded, history["empid"].eqNullSafe(loaded["empid"]), "left_semi")
             audited = add_audit_columns(target_rows(current), SOURCE_SYSTEM, self.process, run_id, as_of)
-            prior = self.target()
-            if prior is not None:
-                merged = upsert(prior.select(*audited.columns), audited, ["employee_id"])
-                first_insert = prior.select("employee_id", F.col("insert_dts").alias("__first"))
-                audited = (merged.join(first_insert, "employee_id", "left")
-                           .withColumn("insert_dts", F.coalesce("__first", "insert_dts")).drop("__first"))
-            audited.write.mode("errorifexists").parquet(f"{out}/target")
+            prior = self._target.read(base, touched)
+            merged = upsert(prior.select(*audited.columns), audited, ["employee_id"])
+            first_insert = prior.select("employee_id", F.col("insert_dts").alias("__first"))
+            merged = (merged.join(first_insert, "employee_id", "left")
+                      .withColumn("insert_dts", F.coalesce("__first", "insert_dts")).drop("__first"))
+            self._target.write(merged, touched, version, base)
             self._record(run_id, "Success", start, low, as_of)
-            return self.spark.read.parquet(f"{out}/target")
+            return self._target.read(version)
         except Exception as exc:
             self._record(run_id, "Failed", start, low, as_of, str(exc))
             raise

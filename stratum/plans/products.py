@@ -7,8 +7,9 @@ newest row of a product counts.
 Two ways to reach the same dimension:
 
 * batch by batch, with :func:`stratum.operators.changes.scd1_merge` and
-  :func:`~stratum.operators.changes.scd2_merge` (used by the streaming job);
-* in one pass over the whole log (:func:`scd1_replay`, :func:`scd2_replay`): after a
+  :func:`~stratum.operators.changes.scd2_merge`;
+* in one pass over the whole log, or over that of some products, as the streaming job does
+  (:func:`scd1_replay`, :func:`scd2_replay`): after a
   key's change ``k`` the active price always equals that change's price, so a new
   version opens exactly when a change's price differs from the previous change's.  The
   replay is then a window per product over its changes, with no loop over batches.

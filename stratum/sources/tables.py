@@ -11,9 +11,11 @@ plain appends.
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -130,8 +132,11 @@ class VersionedTable:
         return versions[-1] if versions else None
 
     def write(self, df: DataFrame, version: int | None = None, partition_by: list[str] | None = None,
-              options: dict[str, str] | None = None) -> str:
-        """Write ``df`` as ``version`` (default: the next one); returns the attempt folder."""
+              options: dict[str, str] | None = None, describe: Callable[[str], str] = lambda path: "") -> str:
+        """Write ``df`` as ``version`` (default: the next one); returns the attempt folder.
+
+        The marker that commits it holds what ``describe`` says about the written folder.
+        """
         if version is None:
             versions = [int(n[2:]) for n in self._list(self.root) if n.startswith("v=")]
             version = (max(versions) + 1) if versions else 0
@@ -142,9 +147,20 @@ class VersionedTable:
         for key, value in (options or {}).items():
             writer = writer.option(key, value)
         writer.parquet(path)
-        self._fs.create(self._path_cls(f"{path}/{_COMMITTED}"), False).close()
+        note = describe(path).encode()
+        marker = self._fs.create(self._path_cls(f"{path}/{_COMMITTED}"), False)
+        marker.write(note)
+        marker.close()
         return path
 
+    def description(self, version: int) -> str:
+        """What the marker of a committed version says."""
+        stream = self._fs.open(self._path_cls(f"{self.committed_attempt(version)}/{_COMMITTED}"))
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
     def path(self, version: int | None = None) -> str | None:
         chosen = self.latest() if version is None else version
         return None if chosen is None else self.committed_attempt(chosen)
@@ -166,3 +182,52 @@ class VersionedTable:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+
+class BucketedTable:
+    """A table split by a hash of its key, of which a write replaces only the buckets it touches.
+
+    Every version names the folder of each of its buckets; those that a write leaves alone stay
+    where an earlier version put them.  So a small batch writes little, however large the
+    table, and each version can still be read whole.  Writing a version again (a replayed
+    micro-batch) starts from the same earlier version.  The number of buckets is fixed by the
+    first write.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: StructType, buckets: int = 64):
+        self.spark, self.keys, self.schema = spark, keys, schema
+        self.versions = VersionedTable(spark, root)
+        first = self.versions.latest()
+        self.buckets = buckets if first is None else json.loads(self.versions.description(first))["buckets"]
+
+    def bucket_of(self, keys: list[str] | None = None) -> Column:
+        """The bucket of a row whose key is in the columns ``keys`` (default: the table's own)."""
+        return F.pmod(F.xxhash64(*(keys or self.keys)), F.lit(self.buckets)).cast("int")
+
+    def touched(self, rows: DataFrame, keys: list[str] | None = None) -> list[int]:
+        """Buckets that hold the keys of ``rows``."""
+        return sorted(r[0] for r in rows.select(self.bucket_of(keys).alias("bucket")).distinct().collect())
+
+    def parts(self, version: int | None = None) -> dict[int, str]:
+        """The folder of every bucket with rows, in the newest version or the newest up to ``version``."""
+        found = self.versions.latest(before=None if version is None else version + 1)
+        return {} if found is None else {int(b): path for b, path in json.loads(self.versions.description(found))["parts"].items()}
+
+    def read(self, version: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The table, or only some of its buckets, in its newest version or as of ``version``."""
+        parts = self.parts(version)
+        paths = [parts[b] for b in (parts if buckets is None else buckets) if b in parts]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def write(self, rows: DataFrame, touched: Iterable[int], version: int | None = None, base: int | None = None) -> None:
+        """Replace the ``touched`` buckets by ``rows``, on top of version ``base`` (default: the one before ``version``)."""
+        if version is None:
+            version = (self.versions.latest() or 0) + 1
+        kept = {b: path for b, path in self.parts(version - 1 if base is None else base).items() if b not in set(touched)}
+
+        def describe(path: str) -> str:
+            written = {name.partition("=")[2]: f"{path}/{name}" for name in self.versions._list(path) if name.startswith("_bucket=")}
+            return json.dumps({"buckets": self.buckets, "parts": {**{str(b): p for b, p in kept.items()}, **written}})
+
+        split = conform_to(rows, self.schema).withColumn("_bucket", self.bucket_of())
+        self.versions.write(split.hint("rebalance", "_bucket"), version, partition_by=["_bucket"], describe=describe)

@@ -1,8 +1,9 @@
 """Run the employee load continuously as payloads land.
 
 The stream position, not a source-time watermark, decides what is new, so payloads that
-arrive late are still applied.  The target is upserted newest-wins by (source time,
-payload number, insert time), which gives the same table as a load over all payloads.
+arrive late are still applied.  History and target are split by employee, and a batch
+rewrites only the parts of its employees.  The newest version of an employee counts, by
+(source time, payload number, insert time), as in a load over all payloads.
 """
 
 from __future__ import annotations
@@ -11,22 +12,18 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..operators.changes import upsert
 from ..plans import employees as E
-from ..sources.tables import VersionedTable
+from ..sources.tables import BucketedTable
 from .batches import file_stream, run_batches, table_source
 
 
 class EmployeePayloadStream:
     def __init__(self, spark: SparkSession, root: str, process: str = E.PROCESS):
         self.spark, self.root, self.process = spark, root.rstrip("/"), process
-        self.history = VersionedTable(spark, f"{self.root}/history")
-        self.target = VersionedTable(spark, f"{self.root}/target")
-        empty = spark.createDataFrame([], E.PAYLOAD_SCHEMA)
-        self.history_schema = E.history_rows(E.valid_versions(empty)).schema
-        self.target_schema = E.target_rows(spark.createDataFrame([], self.history_schema)).schema
+        history = E.history_rows(E.valid_versions(spark.createDataFrame([], E.PAYLOAD_SCHEMA)))
+        self.history = BucketedTable(spark, f"{self.root}/history", ["empid"], history.schema)
+        self.target = BucketedTable(spark, f"{self.root}/target", ["employee_id"], E.target_rows(history).schema)
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         attempt = uuid.uuid4().hex
@@ -36,13 +33,9 @@ class EmployeePayloadStream:
         versions = E.history_rows(E.valid_versions(batch, shredded))
         (E.contract_violations(batch, shredded).write.mode("errorifexists")
          .parquet(f"{self.root}/quarantine/epoch={epoch:012d}/{attempt}"))
-        previous = self.history.read_before(epoch, self.history_schema)
-        self.history.write(E.history_rows(previous.unionByName(versions)), epoch)
-        prior = self.target.read_before(epoch, self.target_schema)
-        newest = E.target_rows(versions)
-        order = ["record_timestamp", "payload_number", "source_insert_dts"]
-        newer = F.struct(*[F.col(f"s.{c}") for c in order]) > F.struct(*[F.col(f"t.{c}") for c in order])
-        self.target.write(upsert(prior, newest.select(*prior.columns), ["employee_id"], newer), epoch)
+        touched = self.history.touched(versions)
+        self.history.write(E.history_rows(self.history.read(epoch - 1, touched).unionByName(versions)), touched, epoch)
+        self.target.write(E.target_rows(self.history.read(epoch, touched)), touched, epoch)
         now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
         ledger = [(str(epoch), now, self.process, now, None, None, "Success", None, now)]
         (self.spark.createDataFrame(ledger, E.LEDGER_SCHEMA).coalesce(1).write.mode("errorifexists")
@@ -54,7 +47,7 @@ class EmployeePayloadStream:
         return run_batches(stream, self.apply, f"{self.root}/_checkpoint", until_caught_up)
 
     def current(self) -> DataFrame:
-        return self.target.read(schema=self.target_schema).select(*E.TARGET_COLUMNS)
+        return self.target.read().select(*E.TARGET_COLUMNS)
 
 
 def employee_payload_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:

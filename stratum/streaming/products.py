@@ -7,7 +7,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, St
                                TimestampNTZType)
 
 from ..plans import products as P
-from ..sources.tables import VersionedTable
+from ..sources.tables import BucketedTable
 from .batches import file_stream, run_batches, table_source
 
 FEED_SCHEMA = StructType([
@@ -35,19 +35,17 @@ class ProductDimensionStream:
         if kind not in ("scd1", "scd2"):
             raise ValueError(kind)
         self.spark, self.root, self.kind = spark, root.rstrip("/"), kind
-        self.table = VersionedTable(spark, f"{self.root}/dimension")
-        self.log = VersionedTable(spark, f"{self.root}/changes")
         self.schema = SCD1_SCHEMA if kind == "scd1" else SCD2_SCHEMA
+        self.table = BucketedTable(spark, f"{self.root}/dimension", [P.KEY], self.schema)
+        self.log = BucketedTable(spark, f"{self.root}/changes", [P.KEY], FEED_SCHEMA)
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        """Store the changes, then rebuild the products they touch from the whole change log."""
-        self.log.write(batch.select(*FEED_SCHEMA.names), epoch)
-        touched = self.log.read(epoch).select(P.KEY).distinct()
-        changes = self.log.read_upto(epoch, FEED_SCHEMA).join(touched, P.KEY, "left_semi")
-        rebuilt = (P.scd1_replay if self.kind == "scd1" else P.scd2_replay)(changes.distinct())
-        untouched = self.table.read_before(epoch, self.schema).join(touched, P.KEY, "left_anti")
-        names = self.schema.names
-        self.table.write(untouched.select(*names).unionByName(rebuilt.select(*names)), epoch)
+        """Add the changes to the log, and rebuild the products in the buckets they touch from it."""
+        touched = self.log.touched(batch)
+        earlier = self.log.read(epoch - 1, touched)
+        self.log.write(earlier.unionByName(batch.select(*FEED_SCHEMA.names)), touched, epoch)
+        replay = P.scd1_replay if self.kind == "scd1" else P.scd2_replay
+        self.table.write(replay(self.log.read(epoch, touched).distinct()), touched, epoch)
 
     def run(self, source_dir: str, glob: str | None = None, max_files_per_trigger: int | None = 1,
             until_caught_up: bool = True):
@@ -55,7 +53,7 @@ class ProductDimensionStream:
         return run_batches(stream, self.apply, f"{self.root}/_checkpoint", until_caught_up)
 
     def current(self) -> DataFrame:
-        return self.table.read(schema=self.schema)
+        return self.table.read()
 
 
 def product_scd1_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,3 +105,51 @@ def test_unions_and_empty_global_aggregate(spark):
     out = W.shipment_range_summary(items.withColumn("l_shipdate", F.col("l_shipdate").cast("timestamp_ntz")))
     row = out.collect()
     assert len(row) == 1 and row[0].count_order == 0 and row[0].sum_qty is None
+
+
+def test_bucketed_table_rewrites_only_touched_buckets(spark, tmp_path):
+    from stratum.sources.tables import BucketedTable
+    schema = spark.createDataFrame([], "id long, value string").schema
+    table = BucketedTable(spark, str(tmp_path / "t"), ["id"], schema, buckets=8)
+    assert table.read().count() == 0
+    rows = spark.range(100).selectExpr("id", "'old' value").union(spark.createDataFrame([(None, "old")], schema))
+    table.write(rows, table.touched(rows), 0)
+    before = table.parts(0)
+    assert len(before) == 8 and table.read().count() == 101
+
+    one = spark.createDataFrame([(7, "new")], schema)
+    touched = table.touched(one)
+    def replace(version):
+        others = table.read(version - 1, touched).where("id is null or id != 7")
+        table.write(others.union(one), touched, version)
+    replace(1)
+    after = table.parts(1)
+    assert [b for b in before if after[b] != before[b]] == touched and len(touched) == 1
+    expected = {(i, "new" if i == 7 else "old") for i in [*range(100), None]}
+    assert {tuple(r) for r in table.read().collect()} == expected
+    replace(1)  # a replayed batch changes nothing
+    assert {tuple(r) for r in table.read().collect()} == expected and table.read().count() == 101
+
+    table.write(spark.createDataFrame([], schema), touched, 2)  # a bucket can become empty
+    reopened = BucketedTable(spark, str(tmp_path / "t"), ["id"], schema, buckets=64)
+    assert reopened.buckets == 8 and set(reopened.parts()) == set(before) - set(touched)
+    assert reopened.read(1).count() == 101 and reopened.read(buckets=touched).count() == 0
+
+
+def test_employee_load_writes_only_the_parts_it_brings(spark, tmp_path):
+    from datetime import datetime
+    from decimal import Decimal
+    from stratum.plans import employees as E
+    # Made-up HR payloads for the test.
+    def payloads(*people):
+        body = '{{"data": {{"empId": "{0}", "name": "N{0}", "age": "{1}", "gender": "F", "location": "Oslo", "date": "2024-01-01"}}, "metadata": {{"status": "A", "lastModified": "{2}"}}}}'
+        return spark.createDataFrame([(body.format(*p), Decimal(i), datetime(2024, 1, 2)) for i, p in enumerate(people)], E.PAYLOAD_SCHEMA)
+    load = E.EmployeeLoad(spark, str(tmp_path))
+    load.run(payloads(*((i, 30, "2024-01-01T00:00:00Z") for i in range(200))), datetime(2024, 2, 1))
+    before = load._target.parts()
+    load.run(payloads((5, 31, "2024-02-02T00:00:00Z")), datetime(2024, 3, 1))
+    after = load._target.parts()
+    assert sum(after[b] != before[b] for b in before) == 1
+    ages = {r.employee_id: (r.employee_age, r.insert_dts, r.update_dts) for r in load.target().collect()}
+    assert len(ages) == 200 and ages[5] == (31, datetime(2024, 2, 1), datetime(2024, 3, 1))
+    assert ages[6] == (30, datetime(2024, 2, 1), datetime(2024, 2, 1)) and load.history().count() == 201
