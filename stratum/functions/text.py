@@ -1,14 +1,7 @@
-"""Deterministic text scoring for short notes, built from Spark's own functions.
+"""Words of short notes, and clauses ranked as answers to a question.
 
-Three scorers with the output shapes of hosted language-model calls:
-
-* :func:`sentiment_score` -- a score in [-1, 1] from a signed lexicon;
-* :func:`answer_candidates` -- clauses of the text ranked as answers to a question;
-* :func:`classify` -- one label out of a supplied list, from weighted label terms.
-
-Each is a column expression over the text (regex tokenizing, lexicon maps and
-higher-order array functions), so it runs inside the scan's stage with no Python
-worker, no explode and no shuffle, and always reads the whole text.
+Both are column expressions, so they run inside the scan's stage without Python workers and
+always read the whole text.
 """
 
 from __future__ import annotations
@@ -21,114 +14,50 @@ from pyspark.sql import functions as F
 
 from .scalar import col_of
 
-# Signed sentiment lexicon for trading notes: +1 marks a favorable word, -1 an unfavorable one.
-SENTIMENT_LEXICON = {
-    "beat": 1, "breakout": 1, "bought": 1, "added": 1, "accumulating": 1, "momentum": 1, "support": 1,
-    "strong": 1, "stronger": 1, "gain": 1, "gains": 1, "upside": 1, "rally": 1, "reached": 1, "long": 1,
-    "growth": 1, "improved": 1, "outperform": 1, "upgrade": 1, "opportunity": 1,
-    "weaker": -1, "weak": -1, "miss": -1, "missed": -1, "loss": -1, "losses": -1, "downside": -1, "thin": -1,
-    "selloff": -1, "exited": -1, "trimmed": -1, "unwind": -1, "risk": -1, "cut": -1, "decline": -1,
-    "pressure": -1, "downgrade": -1, "stopped": -1, "short": -1, "concern": -1,
-}
-
-# The question asked of every note, and the words that mark a clause as naming a market signal.
+# The question asked of every note, and other words that mark a clause as naming a market signal.
 SIGNAL_QUESTION = "What market signal drove the trade?"
 SIGNAL_CUES = ["momentum", "breakout", "guidance", "earnings", "rate", "outlook", "model", "signal", "support",
                "range", "dividend", "macro", "product", "launch", "margins", "volume", "auction", "target",
                "pullback", "sector", "technical", "quarterly", "supply", "chain", "central", "bank", "news",
                "data", "trend", "price"]
-
-# Weighted terms of the two trade-driver labels.
-DRIVER_TERMS = {
-    "Market Signal": {"momentum": 2, "breakout": 2, "guidance": 2, "earnings": 2, "beat": 1, "rate": 1,
-                      "outlook": 2, "macro": 1, "signal": 2, "margins": 2, "product": 1, "launch": 1,
-                      "dividend": 1, "support": 1, "range": 1, "sector": 1, "news": 2, "trend": 1},
-    "Execution Strategy": {"client": 2, "order": 2, "worked": 2, "session": 1, "unwind": 2, "executed": 2,
-                           "auction": 1, "rebalanced": 2, "trimmed": 1, "exposure": 1, "accumulating": 2,
-                           "slowly": 1, "fund": 1, "rotation": 1, "closed": 1, "position": 1, "pullback": 1,
-                           "added": 1, "entered": 1, "initiated": 1},
-}
-
-_WORD = r"[a-z]+"
+_STOP = {"what", "the", "a", "an", "of", "to", "did", "does", "is", "was"}
+_SATURATION, _LENGTH = 1.2, 0.75  # the usual constants of BM25
 
 
 def tokens(text: str | Column) -> Column:
-    """Lower-case word tokens (maximal runs of ``a``-``z``) of the whole text."""
-    return F.regexp_extract_all(F.lower(col_of(text)), F.lit(_WORD), 0)
-
-
-def _term_pattern(vocabulary: Sequence[str]) -> str:
-    words = sorted(set(vocabulary), key=lambda w: (-len(w), w))
-    return r"(?<![a-z])(" + "|".join(re.escape(w) for w in words) + r")(?![a-z])"
-
-
-def matched_terms(text: str | Column, vocabulary: Sequence[str]) -> Column:
-    """The tokens of the text that belong to ``vocabulary``, in order, repeats kept.
-
-    One regex pass with the vocabulary as an alternation anchored at token boundaries, so
-    only the (short) list of matches is materialized.
-    """
-    return F.regexp_extract_all(F.lower(col_of(text)), F.lit(_term_pattern(vocabulary)), 1)
-
-
-def count_terms(text: str | Column, vocabulary: Sequence[str]) -> Column:
-    """Number of the text's tokens that belong to ``vocabulary`` (one regex pass, nothing materialized)."""
-    return F.regexp_count(F.lower(col_of(text)), F.lit(_term_pattern(vocabulary)))
+    """Lower-case words (maximal runs of letters) of the whole text."""
+    return F.regexp_extract_all(F.lower(col_of(text)), F.lit(r"\p{L}+"), 0)
 
 
-def weighted_count(text: str | Column, weights: Mapping[str, float]) -> Column:
-    """Sum of the weights of the text's tokens that are weighted terms (repeats count).
-
-    Terms are grouped by weight, and each group is counted with one regex pass; no
-    per-token lambda is evaluated.
-    """
-    by_weight: dict[float, list[str]] = {}
-    for term, w in weights.items():
-        by_weight.setdefault(float(w), []).append(term)
-    total = F.lit(0.0)
-    for w, terms in sorted(by_weight.items()):
-        total = total + F.lit(w) * F.coalesce(count_terms(text, terms), F.lit(0))
-    return total
+def query_words(question: str = SIGNAL_QUESTION, cues: Sequence[str] = SIGNAL_CUES) -> list[str]:
+    """The words looked for in an answer."""
+    return sorted({w for w in re.findall(r"[^\W\d_]+", question.lower()) if w not in _STOP} | set(cues))
 
 
-def sentiment_score(text: str | Column, lexicon: Mapping[str, float] = SENTIMENT_LEXICON) -> Column:
-    """(positive - negative) / (positive + negative) over matched words; 0 when nothing matches, NULL for NULL text."""
-    pos = weighted_count(text, {t: w for t, w in lexicon.items() if w > 0})
-    neg = -weighted_count(text, {t: w for t, w in lexicon.items() if w < 0})
-    score = F.when(pos + neg > 0, (pos - neg) / (pos + neg)).otherwise(F.lit(0.0))
-    return F.when(col_of(text).isNotNull(), score)
+def clauses(text: str | Column) -> Column:
+    """The distinct parts of a text between punctuation marks."""
+    parts = F.transform(F.split(col_of(text), r"[;,.!?]"), lambda c: F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.array_distinct(F.filter(parts, lambda c: c != F.lit("")))
 
 
-def answer_candidates(text: str | Column, question: str = SIGNAL_QUESTION,
-                      cues: Sequence[str] = SIGNAL_CUES) -> Column:
-    """Distinct clauses of the text as ``array<struct<answer, score>>``, best first.
+def answer_candidates(text: str | Column, rarity: Mapping[str, float], mean_length: float) -> Column:
+    """The clauses of a text as ``array<struct<answer, score>>``, best first.
 
-    A clause scores by the share of its words that are cue words or words of the
-    question; ties are broken by the clause text.
+    A clause scores by the rarity of the query words in it (BM25): ``rarity`` has their weights
+    and ``mean_length`` is the usual number of words in a clause.  Ties are broken by the text.
     """
-    vocab_words = sorted(set(cues) | set(_question_words(question)))
-    vocabulary = F.array(*[F.lit(w) for w in vocab_words])
-    clauses = F.array_distinct(F.filter(F.transform(F.split(col_of(text), r"[;,.!?]"),
-                                                    lambda c: F.regexp_replace(c, r"^\s+|\s+$", "")),
-                                        lambda c: c != F.lit("")))
-
-    def keyed(c: Column) -> Column:
-        words = tokens(c)
-        score = (F.size(F.array_intersect(words, vocabulary)) / F.greatest(F.size(words), F.lit(1))).cast("double")
-        return F.struct((-score).alias("neg_score"), c.alias("answer"))
-
-    ordered = F.array_sort(F.transform(clauses, keyed))
-    return F.transform(ordered, lambda k: F.struct(k["answer"].alias("answer"), (-k["neg_score"]).alias("score")))
+    weights = F.create_map(*[F.lit(x) for item in sorted(rarity.items()) for x in item]) if rarity else F.create_map().cast("map<string,double>")
 
+    def ranked(clause: Column) -> Column:
+        words = tokens(clause)
+        room = _SATURATION * (1 - _LENGTH + _LENGTH * F.size(words) / F.lit(max(mean_length, 1.0)))
 
-def _question_words(question: str) -> list[str]:
-    stop = {"what", "the", "a", "an", "of", "to", "did", "does", "is", "was"}
-    return [w for w in re.findall(_WORD, question.lower()) if w not in stop]
+        def add(total: Column, word: Column) -> Column:
+            uses = F.size(F.filter(words, lambda w: w == word))
+            return total + F.coalesce(F.try_element_at(weights, word), F.lit(0.0)) * uses * (_SATURATION + 1) / (uses + room)
 
+        score = F.aggregate(F.array_distinct(words), F.lit(0.0), add)
+        return F.struct((-score).alias("below"), clause.alias("answer"))
 
-def classify(text: str | Column, label_terms: Mapping[str, Mapping[str, float]] = DRIVER_TERMS) -> Column:
-    """The label whose terms weigh most in the text (ties, and texts without any term, by label name); NULL for NULL text."""
-    scored = F.array(*[F.struct((-weighted_count(text, label_terms[label])).alias("neg_score"),
-                                F.lit(label).alias("label"))
-                       for label in sorted(label_terms)])
-    return F.when(col_of(text).isNotNull(), F.array_min(scored)["label"])
+    ordered = F.array_sort(F.transform(clauses(text), ranked))
+    return F.transform(ordered, lambda k: F.struct(k["answer"].alias("answer"), (-k["below"]).alias("score")))

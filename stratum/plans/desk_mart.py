@@ -1,19 +1,21 @@
-"""The daily desk mart computed without building the (pair, leg) rows.
+"""The daily desk mart from daily sums that later trades are added to.
 
 The mart sums over the trade P&L rows, one row per (pair, leg) where a leg is a quoted
 trade row carrying one of the pair's ids.  Those rows grow with buys times sells per
-ticker and trader.  Sums over them follow from far fewer rows:
-
-1. legs are aggregated per (trade id, desk, ticker) and attached to the trades, which are stored;
-2. buys and sells are summed per trader, ticker and day, and the buys then over all days so
-   far, so one row per sell date stands for all pairs of that date;
-3. the P&L of those pairs is (sum of sell prices) x (sum of quantities) - (number of sells) x
-   (sum of quantity x buy price), with prices taken against the ticker's mean so that no large
-   numbers cancel; every other sum is the sum of one side times the row count of the other.
-
-This needs ids that name one trade.  Buys whose id occurs again are paired with their sells
-row by row, because a pair of equal ids has its legs once and a buy counts once per mart row.
-A pair's P&L counts once per leg row, so it is weighted by the leg group's row count.
+ticker and trader.  Their sums follow from far fewer rows:
+
+* legs are aggregated per trade id and desk and attached to the trades;
+* trades are summed per trader, ticker and day, once as they are and once weighted by each
+  ticker's legs.  The P&L of all pairs of a sell date is (sum of sell prices) x (sum of
+  quantities so far) - (number of sells) x (sum of quantity x buy price so far); every other
+  sum is that of one side times the row count of the other;
+* a pair of trades with one id has that id's legs once, not twice, so they are taken off again;
+* an id counts once per mart row, so it enters a trader's and ticker's sums on its first day.
+  The few ids that several traders or tickers share are kept apart and counted at the end.
+
+All of this depends on trades only through sums over trade ids.  So when trades arrive, late
+or not, only the trades that carry their ids are read, and the difference that they make is
+added to the stored sums (:class:`DeskMart`).
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from ..operators.relational import union_all
 from ..operators.windows import running_total
 from ..session import read_table, stored
+from ..sources.tables import BucketedTable, VersionedTable
 from . import trading as T
 
 _PCTS = [("vs_open_performance_pct", "avg_vs_open_performance_pct"),
@@ -33,8 +36,17 @@ _PCTS = [("vs_open_performance_pct", "avg_vs_open_performance_pct"),
 _LABELS = [(T.BEST_PRICE, "best_price_trades"), (T.WORST_PRICE, "worst_price_trades"),
            (T.MIDDLE_PRICE, "middle_price_trades")]
 _SUMS = ["q_sum", "q_cnt", *[f"{c}_{kind}" for kind in ("sum", "cnt") for c, _ in _PCTS], *[name for _, name in _LABELS]]
-_DAY = ["desk", "trader_name", "ticker", "trade_date"]
-_GROUP = ["desk", "leg_ticker", "trade_date"]
+_GROUP = ["desk", "trader_name", "ticker"]
+_DAY = [*_GROUP, "trade_date"]
+_BOUGHT = ["buys", "priced", "quantity", "cost"]
+_SOLD = ["sells", "sell_priced", "sell_price"]
+_SAME = ["same_pnl", "same_priced"]
+# Additive columns of the daily sums.  Rows without a leg ticker sum trades; the others sum them weighted by that ticker's legs.
+_ADDED = [*_BOUGHT, *_SOLD, "ids", *_SAME, *[f"{side}_{c}" for side in ("buy", "sell", "same") for c in _SUMS]]
+
+
+def _total(value: Column | str, name: str) -> Column:
+    return F.coalesce(F.sum(value), F.lit(0)).alias(name)
 
 
 def leg_groups(legs: DataFrame) -> DataFrame:
@@ -46,17 +58,82 @@ def leg_groups(legs: DataFrame) -> DataFrame:
     return per_group.groupBy("trade_id", "desk").agg(F.collect_list(F.struct("ticker", "n", *_SUMS)).alias("legs"))
 
 
-def _desk_trades(trades: DataFrame, groups: DataFrame) -> DataFrame:
-    """The desks' trades with their legs, whether their id names only them, and their price against the ticker's mean."""
-    ids = trades.groupBy("trade_id").agg(F.count(F.lit(1)).alias("id_rows"))
-    own = trades.where(F.col("desk").isin(T.EQUITY_DESK, T.FX_DESK) & F.col("ticker").isNotNull()
-                       & F.col("trader_name").isNotNull() & F.col("trade_date").isNotNull()
-                       ).select("trade_id", "trade_type", *_DAY, "quantity", "price")
-    means = own.groupBy("ticker").agg(F.avg(F.nanvl("price", F.lit(None).cast("double"))).alias("mean_price"))
-    own_legs = F.col("legs").isNull() | ((F.size("legs") == 1) & (F.get("legs", F.lit(0))["ticker"] == F.col("ticker")))
-    return (own.join(ids, "trade_id", "left").join(groups, ["trade_id", "desk"], "left").join(means, "ticker")
-            .withColumns({"price": F.col("price") - F.col("mean_price"), "one_trade": (F.col("id_rows") == 1) & own_legs})
-            .drop("id_rows", "mean_price"))
+def price_levels(stock_prices: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """A typical price per ticker.  Sums take prices against it, so that no large numbers cancel; any level is right."""
+    return union_all(stock_prices.select("ticker", F.col("close_price").alias("price")),
+                     fx_rates.select(F.col("currency_pair_name").alias("ticker"), F.col("close_rate").alias("price"))
+                     ).where(~F.isnan("price")).groupBy("ticker").agg(F.avg("price").alias("level"))
+
+
+def _matched_trades(trades: DataFrame) -> DataFrame:
+    """Buys and sells that can be part of a pair."""
+    return trades.where(F.col("desk").isin(T.EQUITY_DESK, T.FX_DESK) & F.col("trade_type").isin("BUY", "SELL")
+                        & F.col("ticker").isNotNull() & F.col("trader_name").isNotNull() & F.col("trade_date").isNotNull())
+
+
+def _side_sums() -> list[Column]:
+    buy, sell = F.col("trade_type") == "BUY", F.col("trade_type") == "SELL"
+    quantity = F.when(buy & F.col("price").isNotNull(), F.col("quantity").cast("double"))
+    return [F.count_if(buy).alias("buys"), F.count(quantity).alias("priced"), _total(quantity, "quantity"),
+            _total(quantity * F.col("price"), "cost"), F.count_if(sell).alias("sells"),
+            F.count(F.when(sell, F.col("price"))).alias("sell_priced"), _total(F.when(sell, F.col("price")), "sell_price")]
+
+
+def _against_level(trades: DataFrame, levels: DataFrame) -> DataFrame:
+    return trades.join(levels, "ticker", "left").withColumn("price", F.col("price") - F.coalesce("level", F.lit(0.0))).drop("level")
+
+
+def _id_days(trades: DataFrame, stock_prices: DataFrame, fx_rates: DataFrame, levels: DataFrame) -> DataFrame:
+    """Sums per trade id, trader, ticker and day, with the id's legs.
+
+    ``first`` marks the day on which an id's buys start to count, ``shared`` ids with buys of
+    several traders or tickers.  ``same_*`` are the sums over pairs of the id with itself.
+    """
+    legs = union_all(*[leg_groups(quality) for quality in (T.execution_quality(trades, stock_prices),
+                                                           T.fx_execution_quality(trades, fx_rates))])
+    own = _against_level(_matched_trades(trades), levels).groupBy("trade_id", *_DAY).agg(*_side_sums())
+    # Equity buys pair with all later sells, currency buys with those of their day.
+    same_id = Window.partitionBy("trade_id", "desk")
+    in_group = Window.partitionBy("trade_id", *_GROUP, F.when(F.col("desk") == T.FX_DESK, F.col("trade_date"))).orderBy("trade_date")
+    named, buyer = F.col("trade_id").isNotNull(), F.when(F.col("buys") > 0, F.struct("trader_name", "ticker"))
+    so_far = {c: F.sum(c).over(in_group) for c in _BOUGHT}
+    return own.join(legs, ["trade_id", "desk"], "left").withColumns({
+        "first": named & (F.col("buys") > 0) & (so_far["buys"] == F.col("buys")),
+        "shared": named & (F.min(buyer).over(same_id) != F.max(buyer).over(same_id)),
+        "same_pairs": F.when(named, F.col("sells") * so_far["buys"]).otherwise(0),
+        "same_pnl": F.when(named, F.col("sell_price") * so_far["quantity"] - F.col("sell_priced") * so_far["cost"]).otherwise(0.0),
+        "same_priced": F.when(named, F.col("sell_priced") * so_far["priced"]).otherwise(0)})
+
+
+def _daily_sums(id_days: DataFrame) -> DataFrame:
+    """Sums per trader, ticker, day and leg ticker."""
+    entry = id_days.schema["legs"].dataType.elementType
+    plain = F.array(F.struct(*[F.lit(1 if f.name == "n" else None).cast(f.dataType).alias(f.name) for f in entry]))
+    rows = id_days.withColumn("g", F.explode(F.concat(plain, F.coalesce("legs", F.array().cast(id_days.schema["legs"].dataType)))))
+    n, is_leg = F.col("g.n"), F.col("g.ticker").isNotNull()
+    counts = [_total(c, c) for c in ("buys", "sells")]
+    weighted = [_total(F.col(c) * n, c) for c in (*_BOUGHT[1:], *_SOLD[1:])]
+    same = [_total(F.when(is_leg, F.col(c) * n), c) for c in _SAME]
+    legs = [_total(F.col(rows_) * F.col(f"g.{c}"), f"{side}_{c}") for side, rows_ in (("buy", "buys"), ("sell", "sells"), ("same", "same_pairs")) for c in _SUMS]
+    return rows.groupBy(*_DAY, F.col("g.ticker").alias("leg_ticker")).agg(
+        *counts, *weighted, F.count_if(F.col("first") & ~F.coalesce("shared", F.lit(False))).alias("ids"), *same, *legs).select(*_DAY, "leg_ticker", *_ADDED)
+
+
+def _shared_ids(id_days: DataFrame) -> DataFrame:
+    """Days on which ids that several traders or tickers share start to count, with the tickers of their legs."""
+    return id_days.where("shared and first").select(*_DAY, "trade_id", F.coalesce(F.col("legs.ticker"), F.array().cast("array<string>")).alias("leg_tickers"))
+
+
+def desk_sums(trades: DataFrame, stock_prices: DataFrame, fx_rates: DataFrame, levels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Daily sums and shared ids of ``trades``, which must hold all trades of each id."""
+    days = stored(trades.sparkSession, _id_days(trades, stock_prices, fx_rates, levels), "desk_mart", "id_days")
+    return _daily_sums(days), _shared_ids(days)
+
+
+def merge_sums(*sums: DataFrame) -> DataFrame:
+    """Daily sums added up; days that no trade is left on go."""
+    return (union_all(*sums).groupBy(*_DAY, "leg_ticker").agg(*[F.sum(c).alias(c) for c in _ADDED])
+            .where((F.col("buys") != 0) | (F.col("sells") != 0)))
 
 
 def _day_rates(fx_rates: DataFrame) -> DataFrame:
@@ -74,81 +151,52 @@ def _converted(sales: DataFrame, day_rates: DataFrame) -> DataFrame:
             .where(F.col("rate_rows").isNotNull()))
 
 
-def _total(value: Column | str, name: str) -> Column:
-    return F.coalesce(F.sum(value), F.lit(0)).alias(name)
+def _so_far(columns: list[str], *keys: str) -> dict[str, Column]:
+    """Sums up to each date; currency trades count on their own day only."""
+    days = Window.partitionBy(*_GROUP, *keys).orderBy("trade_date")
+    return {c: F.when(F.col("desk") == T.FX_DESK, F.col(c)).otherwise(F.sum(c).over(days)) for c in columns}
 
 
-def _from_daily_sums(own: DataFrame, day_rates: DataFrame) -> DataFrame:
-    """Mart sums over all pairs whose buy has an id of its own, per leg group and sell date."""
-    leg = F.get("legs", F.lit(0))
-    quantity = F.when(F.col("price").isNotNull(), F.col("quantity").cast("double"))
-    cost = quantity * F.col("price")
-    bought = own.where((F.col("trade_type") == "BUY") & F.col("one_trade")).groupBy(*_DAY).agg(
-        F.count(F.lit(1)).alias("buys"), F.count(quantity).alias("priced"), _total(quantity, "quantity"), _total(cost, "cost"),
-        F.count("legs").alias("leg_buys"), _total(F.when(quantity.isNotNull(), leg["n"]), "leg_priced"),
-        _total(quantity * leg["n"], "leg_quantity"), _total(cost * leg["n"], "leg_cost"), *[_total(leg[c], c) for c in _SUMS])
-    sums = [c for c in bought.columns if c not in _DAY]
-    sells = own.where(F.col("trade_type") == "SELL")
-    sold = sells.groupBy(*_DAY).agg(F.count(F.lit(1)).alias("sells"), F.count("price").alias("sell_priced"), _total("price", "sell_price"))
-    # Equity buys pair with all later sells, currency buys with those of their day.
-    so_far = Window.partitionBy("desk", "trader_name", "ticker").orderBy("trade_date")
-    days = (bought.join(sold, _DAY, "full")
-            .withColumns({c: F.when(F.col("desk") == T.FX_DESK, F.col(c)).otherwise(F.sum(c).over(so_far)) for c in sums})
-            .where((F.col("sells") > 0) & (F.col("buys") > 0)))
-    days = _converted(days, day_rates)
+def _sell_days(sums: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Sell dates with pairs: all buys so far, and the day's sells."""
+    days = sums.select(*_DAY, *_BOUGHT, "ids", *_SOLD).withColumns(_so_far([*_BOUGHT, "ids"]))
+    return _converted(days.where((F.col("sells") > 0) & (F.col("buys") > 0)), _day_rates(fx_rates))
+
+
+def mart_from_sums(sums: DataFrame, shared: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """The desk mart from stored daily sums and shared ids."""
+    days = _sell_days(sums.where("leg_ticker is null"), fx_rates).withColumnsRenamed({c: f"all_{c}" for c in [*_BOUGHT, "ids", *_SOLD]})
+    legs = sums.where("leg_ticker is not null")
+    leg_bought = [*_BOUGHT, "ids", *[f"buy_{c}" for c in _SUMS]]
+    grid = days.join(legs.select(*_GROUP, "leg_ticker").distinct(), _GROUP)
+    rows = (grid.join(legs, [*_DAY, "leg_ticker"], "full").fillna(0, _ADDED)
+            .withColumns(_so_far(leg_bought, "leg_ticker")).where((F.col("all_sells") > 0) & ((F.col("buys") > 0) | (F.col("sells") > 0))))
+    no_shared = shared.isEmpty()
+    if not no_shared:  # read twice
+        rows = stored(sums.sparkSession, rows, "desk_mart", "rows")
     c = F.col
-    buy_legs = days.where(c("leg_buys") > 0).select(
-        *_DAY, c("ticker").alias("leg_ticker"), c("leg_buys").alias("total_trades"),
-        ((c("sell_price") * c("leg_quantity") - c("sell_priced") * c("leg_cost")) * c("rate")).alias("pnl_sum"),
-        (c("sell_priced") * c("leg_priced") * c("rates")).alias("pnl_cnt"),
-        *[(c(name) * c("sells") * c("rate_rows")).alias(name) for name in _SUMS])
-    legs = sells.select(*_DAY, "price", F.explode("legs").alias("g")).groupBy(
-        *_DAY, c("g.ticker").alias("leg_ticker")).agg(
-        _total(F.when(c("price").isNotNull(), c("g.n")), "legs_priced"), _total(c("price") * c("g.n"), "legs_price"),
-        *[_total(f"g.{name}", f"sell_{name}") for name in _SUMS])
-    sell_legs = days.join(legs, _DAY).select(
-        *_DAY, "leg_ticker", c("buys").alias("total_trades"),
-        ((c("legs_price") * c("quantity") - c("legs_priced") * c("cost")) * c("rate")).alias("pnl_sum"),
-        (c("legs_priced") * c("priced") * c("rates")).alias("pnl_cnt"),
-        *[(c(f"sell_{name}") * c("buys") * c("rate_rows")).alias(name) for name in _SUMS])
+    pnl = (c("all_sell_price") * c("quantity") - c("all_sell_priced") * c("cost")
+           + c("sell_price") * c("all_quantity") - c("sell_priced") * c("all_cost") - c("same_pnl"))
+    priced = c("all_sell_priced") * c("priced") + c("sell_priced") * c("all_priced") - c("same_priced")
+    leg_sum = lambda name: c(f"buy_{name}") * c("all_sells") + c(f"sell_{name}") * c("all_buys") - c(f"same_{name}")
     # A quoted sell brings all buys of its trader and ticker into the mart row, those with legs among them.
-    return buy_legs.unionByName(sell_legs).groupBy("trader_name", "ticker", *_GROUP).agg(
-        F.max("total_trades").alias("total_trades"), *[F.sum(name).alias(name) for name in ("pnl_sum", "pnl_cnt", *_SUMS)]
-    ).drop("trader_name", "ticker")
-
-
-def _from_pairs(own: DataFrame, day_rates: DataFrame) -> DataFrame:
-    """Mart sums over the pairs whose buy shares its id with another trade, per leg group and sell date."""
-    buys = own.where((F.col("trade_type") == "BUY") & ~F.col("one_trade")).select(
-        "desk", "trader_name", "ticker", F.col("trade_date").alias("buy_date"), F.col("trade_id").alias("buy_id"), "quantity",
-        F.col("price").alias("buy_price"), F.col("legs").alias("buy_legs"))
-    sells = own.where(F.col("trade_type") == "SELL").select(*_DAY, "trade_id", "price", "legs")
-    in_time = F.when(F.col("desk") == T.FX_DESK, F.col("buy_date") == F.col("trade_date")).otherwise(F.col("buy_date") <= F.col("trade_date"))
-    pairs = _converted(buys.join(sells, ["desk", "trader_name", "ticker"]).where(in_time), day_rates)
-    pnl = (F.col("price") - F.col("buy_price")) * F.col("quantity")
-    none = F.array().cast(own.schema["legs"].dataType)
-    legs = F.concat(F.coalesce("buy_legs", none),
-                    F.when(F.col("trade_id") != F.col("buy_id"), F.coalesce("legs", none)).otherwise(none))
-    rows = pairs.select("desk", "buy_id", "trade_date", pnl.alias("pnl"), "rate_rows", "rates", "rate", F.explode(legs).alias("g"))
-    return rows.groupBy("desk", F.col("g.ticker").alias("leg_ticker"), "trade_date").agg(
-        F.count_distinct("buy_id").alias("total_trades"), _total(F.col("pnl") * F.col("rate") * F.col("g.n"), "pnl_sum"),
-        _total(F.when(F.col("pnl").isNotNull(), F.col("rates") * F.col("g.n")), "pnl_cnt"),
-        *[_total(F.col(f"g.{name}") * F.col("rate_rows"), name) for name in _SUMS])
-
-
-def pnl_by_desk_direct(trades: DataFrame, stock_prices: DataFrame, fx_rates: DataFrame,
-                       leg_trades: DataFrame | None = None) -> DataFrame:
-    """The desk mart over all pairs of ``trades``, with legs drawn from ``leg_trades`` (default: the same trades)."""
-    leg_source = trades if leg_trades is None else leg_trades
-    legs = union_all(*[leg_groups(quality) for quality in (T.execution_quality(leg_source, stock_prices),
-                                                           T.fx_execution_quality(leg_source, fx_rates))])
-    own, day_rates = stored(trades.sparkSession, _desk_trades(trades, legs), "desk_mart", "trades"), _day_rates(fx_rates)
-    parts = [_from_daily_sums(own, day_rates), _from_pairs(own, day_rates)]
-    daily = union_all(*parts).groupBy(*_GROUP).agg(*[F.sum(c).alias(c) for c in ("total_trades", "pnl_sum", "pnl_cnt", *_SUMS)])
+    ids = F.when(c("sells") > 0, c("all_ids")).otherwise(c("ids"))
+    mart = rows.groupBy("desk", "leg_ticker", "trade_date").agg(
+        F.sum(ids).alias("total_trades"), F.sum(pnl * c("rate")).alias("pnl_sum"), F.sum(priced * c("rates")).alias("pnl_cnt"),
+        *[F.sum(leg_sum(name) * c("rate_rows")).alias(name) for name in _SUMS])
+
+    if no_shared:
+        mart = mart.withColumn("shared_trades", F.lit(0))
+    else:
+        in_time = F.when(c("desk") == T.FX_DESK, c("first_day") == c("trade_date")).otherwise(c("first_day") <= c("trade_date"))
+        counted = shared.withColumnRenamed("trade_date", "first_day").join(rows.select(*_DAY, "leg_ticker", "sells"), _GROUP).where(
+            in_time & ((c("sells") > 0) | F.array_contains("leg_tickers", c("leg_ticker"))))
+        counted = counted.groupBy("desk", "leg_ticker", "trade_date").agg(F.count_distinct("trade_id").alias("shared_trades"))
+        mart = mart.join(counted, ["desk", "leg_ticker", "trade_date"], "left")
     mean = lambda total, count: F.when(F.col(count) > 0, F.col(total) / F.col(count))
-    out = daily.select(
+    out = mart.select(
         "desk", F.col("leg_ticker").alias("ticker"), "trade_date",
-        T.region_of(F.col("leg_ticker")).alias("region"), F.coalesce("total_trades", F.lit(0)).alias("total_trades"),
+        T.region_of(F.col("leg_ticker")).alias("region"), (F.coalesce("total_trades", F.lit(0)) + F.coalesce("shared_trades", F.lit(0))).alias("total_trades"),
         F.when(F.col("q_cnt") > 0, F.col("q_sum")).alias("total_quantity"),
         F.when(F.col("pnl_cnt") > 0, F.col("pnl_sum")).alias("total_pnl_usd"),
         mean("q_sum", "q_cnt").alias("avg_trade_size"), mean("pnl_sum", "pnl_cnt").alias("avg_pnl_usd"),
@@ -157,21 +205,101 @@ def pnl_by_desk_direct(trades: DataFrame, stock_prices: DataFrame, fx_rates: Dat
                          "cumulative_pnl_usd").select(*T.DESK_MART_COLUMNS)
 
 
+def pnl_by_desk_direct(trades: DataFrame, stock_prices: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """The desk mart over all pairs of ``trades``."""
+    sums, shared = desk_sums(trades, stock_prices, fx_rates, price_levels(stock_prices, fx_rates))
+    return mart_from_sums(stored(trades.sparkSession, sums, "desk_mart", "sums"), shared, fx_rates)
+
+
+class PnlMarts:
+    """Stored desk and allocation marts that follow a growing trade book.
+
+    The folder holds the trades as they came, their daily sums, and both marts.  Each batch of
+    trades, late ones and amendments among them, adds its difference to the sums; the desk
+    mart's rows are computed again, from the sums, only for the tickers that it touches, and the
+    allocation mart's only for the dates whose desk rows differ.  Applying a batch again under
+    its number gives the same tables.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, stock_prices: DataFrame, fx_rates: DataFrame, weights: DataFrame):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.prices, self.rates, self.weights = stock_prices, fx_rates, weights
+        levels = VersionedTable(spark, f"{self.root}/price_levels")
+        if levels.latest() is None:  # sums that are added up later must be taken against the same levels
+            levels.write(price_levels(stock_prices, fx_rates), 0)
+        self.levels = levels.read()
+        self.trades = VersionedTable(spark, f"{self.root}/trades")
+        nothing = spark.createDataFrame([], T.TRADE_SCHEMA)
+        days = _id_days(nothing, stock_prices, fx_rates, self.levels)
+        desk = T.pnl_by_desk(T.trade_pnl(T.equity_trade_pnl(nothing, stock_prices), T.fx_trade_pnl(nothing, fx_rates)))
+        self.sums = BucketedTable(spark, f"{self.root}/daily_sums", ["desk", "ticker"], _daily_sums(days).schema)
+        self.shared = VersionedTable(spark, f"{self.root}/shared_ids")
+        self.shared_schema = _shared_ids(days).schema
+        self.desk = BucketedTable(spark, f"{self.root}/pnl_by_desk", ["desk", "ticker"], desk.schema)
+        self.target = VersionedTable(spark, f"{self.root}/pnl_vs_target")
+        self.target_schema = T.pnl_vs_target(desk, weights).schema
+
+    def apply(self, trade_book: DataFrame, version: int) -> None:
+        """Add trades as ``version``, a number above those of the batches before."""
+        self.trades.write(T.stage_trades(trade_book), version)
+        added = self.trades.read(version)
+        ids = added.select("trade_id").distinct()
+        # Ids mostly rise with time, so their range leaves most of the stored trades unread.
+        low, high = added.agg(F.min("trade_id"), F.max("trade_id")).first()
+        earlier = self.trades.read_upto(version - 1, T.TRADE_SCHEMA)
+        earlier = earlier.where(F.col("trade_id").between(low, high)).join(ids, "trade_id", "left_semi").select(*T.TRADE_SCHEMA.names)
+        change, shared_after = desk_sums(earlier.unionByName(added), self.prices, self.rates, self.levels)
+        regrouped = shared_after
+        if not earlier.isEmpty():  # ids seen before count anew
+            before, shared_before = desk_sums(earlier, self.prices, self.rates, self.levels)
+            change = union_all(change, before.withColumns({c: -F.col(c) for c in _ADDED}))
+            regrouped = shared_after.unionByName(shared_before)
+        change = stored(self.spark, change, "desk_mart", "change")
+
+        touched = self.sums.touched(change)
+        self.sums.write(merge_sums(self.sums.read(version - 1, touched), change), touched, version)
+        shared = self.shared.read_before(version, self.shared_schema).join(ids, "trade_id", "left_anti").select(*self.shared_schema.names)
+        self.shared.write(shared.unionByName(shared_after), version)
+        self._refresh_marts(change, regrouped, version)
+
+    def _refresh_marts(self, change: DataFrame, shared: DataFrame, version: int) -> None:
+        # A changed trade pairs with others of its trader and ticker, so it alters all mart rows that their legs are in.
+        sums = self.sums.read(version)
+        groups = change.select(*_GROUP).union(shared.select(*_GROUP)).distinct()
+        keys = stored(self.spark, union_all(change, sums.join(groups, _GROUP, "left_semi")).where("leg_ticker is not null")
+                      .select("desk", F.col("leg_ticker").alias("ticker")).distinct(), "desk_mart", "keys")
+        # Nearly all legs are of their trades' own ticker; the others are found by two narrow columns.
+        foreign = sums.where("leg_ticker != ticker").select("desk", "ticker", "leg_ticker").join(
+            keys.withColumnRenamed("ticker", "leg_ticker"), ["desk", "leg_ticker"], "left_semi")
+        mart_parts = self.desk.touched(keys)
+        parts = self.sums.read(version, sorted({*self.sums.touched(keys), *self.sums.touched(foreign)}))
+        wanted = parts.where("leg_ticker is null").unionByName(
+            parts.join(keys.withColumnRenamed("ticker", "leg_ticker"), ["desk", "leg_ticker"], "left_semi").select(*parts.columns))
+        rebuilt = mart_from_sums(wanted, self.shared.read(version), self.rates)
+        old = self.desk.read(version - 1, mart_parts)
+        self.desk.write(old.join(keys, ["desk", "ticker"], "left_anti").select(*old.columns).unionByName(rebuilt), mart_parts, version)
+
+        daily = [c for c in old.columns if c != "cumulative_pnl_usd"]
+        new = self.desk.read(version, mart_parts).select(*daily)
+        dates = stored(self.spark, new.exceptAll(old.select(*daily)).union(old.select(*daily).exceptAll(new)).select("trade_date").distinct(),
+                       "desk_mart", "dates")
+        rows = T.pnl_vs_target(self.desk.read(version).join(dates, "trade_date", "left_semi"), self.weights)
+        kept = self.target.read_before(version, self.target_schema).join(dates, "trade_date", "left_anti")
+        self.target.write(kept.select(*T.TARGET_MART_COLUMNS).unionByName(rows), version)
+
+    def desk_mart(self) -> DataFrame:
+        return self.desk.read()
+
+    def target_mart(self) -> DataFrame:
+        return self.target.read(schema=self.target_schema)
+
+
 def trader_pnl(trades: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """P&L per desk and trader over all matched pairs, each counted once, from the same daily sums."""
-    own = trades.where(F.col("desk").isin(T.EQUITY_DESK, T.FX_DESK))
-    means = own.groupBy("ticker").agg(F.avg(F.nanvl("price", F.lit(None).cast("double"))).alias("mean_price"))
-    own = own.join(means, "ticker").withColumn("price", F.col("price") - F.col("mean_price"))
-    buy, sell = F.col("trade_type") == "BUY", F.col("trade_type") == "SELL"
-    quantity = F.when(buy & F.col("price").isNotNull(), F.col("quantity").cast("double"))
-    daily = own.groupBy(*_DAY).agg(
-        F.count_if(buy).alias("buys"), F.count(quantity).alias("priced"), _total(quantity, "quantity"),
-        _total(quantity * F.col("price"), "cost"), F.count_if(sell).alias("sells"),
-        F.count(F.when(sell, F.col("price"))).alias("sell_priced"), _total(F.when(sell, F.col("price")), "sell_price"))
-    so_far = Window.partitionBy("desk", "trader_name", "ticker").orderBy("trade_date")
-    days = daily.withColumns({name: F.when(F.col("desk") == T.FX_DESK, F.col(name)).otherwise(F.sum(name).over(so_far))
-                              for name in ("buys", "priced", "quantity", "cost")})
-    days = _converted(days.where((F.col("sells") > 0) & (F.col("buys") > 0)), _day_rates(fx_rates))
+    own = _matched_trades(trades)
+    levels = own.groupBy("ticker").agg(F.avg(F.nanvl("price", F.lit(None).cast("double"))).alias("level"))
+    daily = _against_level(own, levels).groupBy(*_DAY).agg(*_side_sums())
+    days = _sell_days(daily.withColumn("ids", F.lit(0)), fx_rates)
     c = F.col
     pnl = (c("sell_price") * c("quantity") - c("sell_priced") * c("cost")) * c("rate")
     return days.groupBy("desk", "trader_name").agg(

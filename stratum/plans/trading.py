@@ -26,6 +26,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from ..operators.relational import join_any_key, union_all
 from ..operators.windows import running_total
@@ -40,8 +41,11 @@ BETTER_OPEN, WORSE_OPEN, EQUAL_OPEN = "Better than open", "Worse than open", "Eq
 BETTER_CLOSE, WORSE_CLOSE, EQUAL_CLOSE = "Better than close", "Worse than close", "Equal to close"
 BEST_PRICE, WORST_PRICE, MIDDLE_PRICE = "Best price of day", "Worst price of day", "Middle price of day"
 
-TRADE_COLUMNS = ["trade_id", "trade_date", "trader_name", "desk", "ticker", "quantity", "price",
-                 "trade_type", "notes"]
+TRADE_SCHEMA = StructType([
+    StructField("trade_id", LongType()), StructField("trade_date", DateType()), StructField("trader_name", StringType()),
+    StructField("desk", StringType()), StructField("ticker", StringType()), StructField("quantity", LongType()),
+    StructField("price", DoubleType()), StructField("trade_type", StringType()), StructField("notes", StringType())])
+TRADE_COLUMNS = TRADE_SCHEMA.names
 
 LEG_COLUMNS = ["trade_id", "trade_date", "trader_name", "desk", "ticker", "quantity", "trade_price",
                "trade_type", "notes", "day_open", "day_close", "vs_open_performance_pct",

@@ -3,10 +3,8 @@
 The full build writes every model to its own folder, each reading the stored output of
 the one before, in dependency order; a rerun replaces the folders instead of appending.
 
-The incremental refresh rebuilds only the (desk, ticker) groups that late or amended
-trades can touch.  The derived key sets are joined without a broadcast hint: adaptive
-execution measures them at run time and broadcasts them only when they are small.  A changed trade alters every later cumulative value of its desk and
-ticker, so the unit of rebuild is the whole (desk, ticker) history, not a day.
+The incremental refresh adds late and amended trades to stored daily sums and computes only
+the mart rows that they touch again (:class:`~stratum.plans.desk_mart.PnlMarts`).
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from ..operators.quality import check_not_null, check_unique, source_checks
 from ..session import read_table, work_dir
 from ..sources.tables import overwrite_table, read_stored
 from . import trading as T
-from .desk_mart import pnl_by_desk_direct
+from .desk_mart import PnlMarts
 
 # Declared source checks of the trading inputs.
 SOURCE_NOT_NULL = {
@@ -75,63 +73,6 @@ def build_trading_models(spark: SparkSession, trade_book: DataFrame, stock_quote
     return paths
 
 
-def affected_desk_tickers(all_trades: DataFrame, changed: DataFrame) -> DataFrame:
-    """(desk, ticker) groups of the desk mart that ``changed`` trade rows can alter.
-
-    A new row pairs with trades of its (ticker, trader); each pair is attached to every
-    row carrying either pair id.  So the affected groups are those of all rows whose id
-    is the id of a changed row or of a trade in a changed row's (ticker, trader).
-    """
-    groups = changed.select("ticker", "trader_name").distinct()
-    ids = (changed.select("trade_id")
-           .unionByName(all_trades.join(groups, ["ticker", "trader_name"], "left_semi").select("trade_id"))
-           .distinct())
-    return all_trades.join(ids, "trade_id", "left_semi").select("desk", "ticker").distinct()
-
-
-def rebuild_desk_groups(trades: DataFrame, stock_prices: DataFrame, fx_rates: DataFrame,
-                        keys: DataFrame) -> DataFrame:
-    """The desk mart rows of the given (desk, ticker) groups, computed from all trades.
-
-    Legs are limited to the groups; pairs are built only from the (ticker, trader) groups
-    that contain one of those legs' ids, which is every pair that can attach to them.
-    """
-    leg_trades = trades.join(keys, ["desk", "ticker"], "left_semi")
-    leg_ids = leg_trades.select("trade_id").distinct()
-    pair_groups = trades.join(leg_ids, "trade_id", "left_semi").select("ticker", "trader_name").distinct()
-    pair_trades = trades.join(pair_groups, ["ticker", "trader_name"], "left_semi")
-    return pnl_by_desk_direct(pair_trades, stock_prices, fx_rates, leg_trades=leg_trades)
-
-
-def refresh_desk_mart(stored_mart: DataFrame, trade_book: DataFrame, stock_prices: DataFrame,
-                      fx_rates: DataFrame, changed_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Refresh a stored desk mart after ``changed_rows`` were added to ``trade_book``.
-
-    Returns the refreshed mart and the affected (desk, ticker) keys.  Untouched groups
-    keep their stored rows.
-    """
-    trades = T.stage_trades(trade_book)
-    # The key set is small and read three times; store it once (reliable checkpoint).
-    keys = affected_desk_tickers(trades, T.stage_trades(changed_rows)).checkpoint(eager=True)
-    rebuilt = rebuild_desk_groups(trades, stock_prices, fx_rates, keys)
-    kept = stored_mart.join(keys, ["desk", "ticker"], "left_anti")
-    return kept.unionByName(rebuilt).select(*T.DESK_MART_COLUMNS), keys
-
-
-def refresh_target_mart(stored_target: DataFrame, old_mart: DataFrame, new_mart: DataFrame,
-                        keys: DataFrame, weights: DataFrame) -> DataFrame:
-    """Rebuild the allocation mart for the dates whose desk-mart rows changed.
-
-    Shares depend on every desk of a date, so the unit of rebuild is the whole date.
-    """
-    dates = (old_mart.join(keys, ["desk", "ticker"], "left_semi").select("trade_date")
-             .unionByName(new_mart.join(keys, ["desk", "ticker"], "left_semi").select("trade_date")).distinct())
-    dates = dates.checkpoint(eager=True)
-    rebuilt = T.pnl_vs_target(new_mart.join(dates, "trade_date", "left_semi"), weights)
-    kept = stored_target.join(dates, "trade_date", "left_anti")
-    return kept.unionByName(rebuilt).select(*T.TARGET_MART_COLUMNS)
-
-
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def trade_source_tests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,34 +101,23 @@ def trading_pnl_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stored(spark, paths["pnl_vs_target"])
 
 
-def refreshed_marts(spark: SparkSession, tables_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
+def refreshed_marts(spark: SparkSession, tables_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> PnlMarts:
     """Build the desk and allocation marts from trades booked before ``cutoff``, store them, then refresh both with the rest."""
-    out = work_dir(spark, "pnl_incremental")
     book = read_table(spark, tables_dir, "trade_book")
-    prices = T.stage_stock_prices(read_table(spark, tables_dir, "stock_quotes"))
-    rates = T.stage_fx_rates(read_table(spark, tables_dir, "fx_quotes"))
-    weights = T.stage_weights(read_table(spark, tables_dir, "desk_targets"))
+    marts = PnlMarts(spark, work_dir(spark, "pnl_incremental"), T.stage_stock_prices(read_table(spark, tables_dir, "stock_quotes")),
+                     T.stage_fx_rates(read_table(spark, tables_dir, "fx_quotes")), T.stage_weights(read_table(spark, tables_dir, "desk_targets")))
     is_early = F.coalesce(F.col("booked_at") < as_timestamp(cutoff), F.lit(False))
-    early, late = book.where(is_early), book.where(~is_early)
-    early_trades = T.stage_trades(early)
-    initial = pnl_by_desk_direct(early_trades, prices, rates)
-    overwrite_table(initial, f"{out}/pnl_by_desk")
-    stored = read_stored(spark, f"{out}/pnl_by_desk")
-    overwrite_table(T.pnl_vs_target(stored, weights), f"{out}/pnl_vs_target")
-    stored_target = read_stored(spark, f"{out}/pnl_vs_target")
-    refreshed, keys = refresh_desk_mart(stored, book, prices, rates, late)
-    overwrite_table(refreshed, f"{out}/pnl_by_desk")
-    new_mart = read_stored(spark, f"{out}/pnl_by_desk")
-    overwrite_table(refresh_target_mart(stored_target, stored, new_mart, keys, weights), f"{out}/pnl_vs_target")
-    return new_mart, read_stored(spark, f"{out}/pnl_vs_target")
+    marts.apply(book.where(is_early), 0)
+    marts.apply(book.where(~is_early), 1)
+    return marts
 
 
 def pnl_by_desk_incremental_job(spark: SparkSession, tables_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    return refreshed_marts(spark, tables_dir, cutoff)[0]
+    return refreshed_marts(spark, tables_dir, cutoff).desk_mart()
 
 
 def pnl_vs_target_incremental_job(spark: SparkSession, tables_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    return refreshed_marts(spark, tables_dir, cutoff)[1]
+    return refreshed_marts(spark, tables_dir, cutoff).target_mart()
 
 
 # ---------------------------------------------------------------- trade book quality reports

@@ -119,9 +119,12 @@ def queued_load(load: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
 
 
 def longest_tasks(tasks: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Successful scheduled tasks started in the last day, all columns, longest first (whole seconds)."""
+    """Successful scheduled tasks started in the last day, all columns, longest first (whole seconds).
+
+    The state counts in upper or lower case; runs without a completion time come last.
+    """
     since = to_datetime(as_of) - timedelta(days=1)
-    rows = tasks.where((F.col("state") == "SUCCEEDED") & (F.col("query_start_time") >= as_timestamp(since)))
+    rows = tasks.where((F.upper("state") == "SUCCEEDED") & (F.col("query_start_time") >= as_timestamp(since)))
     return (rows.withColumn("duration_seconds", seconds_between("query_start_time", "completed_time"))
             .orderBy(F.col("duration_seconds").desc_nulls_last(), F.col("query_start_time").asc()))
 
@@ -245,6 +248,15 @@ def point_lookup(table: DataFrame, column: str, values: list, select: list[str]
     return rows.select(*select) if select else rows
 
 
+def lines_of_senders(log: DataFrame, senders: list[str]) -> DataFrame:
+    """What the connections of a few senders ended with, each logged line once.
+
+    Addresses match exactly: one with a port or padding is another sender.
+    """
+    lines = point_lookup(log, "sender_ip", senders, ["log_id", "sender_ip", "error_message", "receiver_ip"])
+    return lines.dropDuplicates(["log_id"]).drop("log_id")
+
+
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def _history(spark, tables_dir):
@@ -352,3 +364,17 @@ def error_rate_by_warehouse_job(spark, tables_dir):
 
 def query_concurrency_job(spark, tables_dir):
     return query_concurrency(_history(spark, tables_dir))
+
+
+def longest_tasks_job(spark, tables_dir):
+    return longest_tasks(read_table(spark, tables_dir, "task_history"))
+
+
+def log_point_lookup_job(spark, tables_dir, senders: int = 3):
+    """Store the network log for lookups by sender, then look up the senders whose connections failed last."""
+    log = read_table(spark, tables_dir, "network_log")
+    path = f"{work_dir(spark, 'network_log')}/log"
+    write_for_lookup(log, path, "sender_ip")
+    failed = log.where("error_message is not null and sender_ip is not null").groupBy("sender_ip").agg(F.max("logged_at").alias("last"))
+    latest = [r.sender_ip for r in failed.orderBy(F.desc("last"), "sender_ip").limit(senders).collect()]
+    return lines_of_senders(read_stored(spark, path), latest)

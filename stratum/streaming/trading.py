@@ -3,60 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, StructField, StructType,
-                               TimestampNTZType)
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from ..plans import trading as T
-from ..plans.trading_runs import refresh_desk_mart, refresh_target_mart
-from ..sources.tables import VersionedTable
+from ..plans.desk_mart import PnlMarts
 from .batches import file_stream, run_batches, table_source
 
-TRADE_BOOK_SCHEMA = StructType([
-    StructField("trade_id", LongType()), StructField("trade_date", DateType()),
-    StructField("trader_name", StringType()), StructField("desk", StringType()), StructField("ticker", StringType()),
-    StructField("quantity", LongType()), StructField("price", DoubleType()), StructField("trade_type", StringType()),
-    StructField("notes", StringType()), StructField("booked_at", TimestampNTZType())])
+TRADE_BOOK_SCHEMA = StructType([*T.TRADE_SCHEMA, StructField("booked_at", TimestampNTZType())])
 
 
-class PnlMartStream:
-    """Each micro-batch stores its trades, then refreshes only the touched desk groups and dates."""
-
-    def __init__(self, spark: SparkSession, root: str, stock_prices: DataFrame, fx_rates: DataFrame,
-                 weights: DataFrame):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.prices, self.rates, self.weights = stock_prices, fx_rates, weights
-        self.trades = VersionedTable(spark, f"{self.root}/trades")
-        self.desk = VersionedTable(spark, f"{self.root}/pnl_by_desk")
-        self.target = VersionedTable(spark, f"{self.root}/pnl_vs_target")
-        empty = spark.createDataFrame([], TRADE_BOOK_SCHEMA)
-        self.desk_schema = T.pnl_by_desk(T.trade_pnl(T.equity_trade_pnl(T.stage_trades(empty), stock_prices),
-                                                     T.fx_trade_pnl(T.stage_trades(empty), fx_rates))).schema
-        self.target_schema = T.pnl_vs_target(spark.createDataFrame([], self.desk_schema), weights).schema
-
-    def apply(self, batch: DataFrame, epoch: int) -> None:
-        self.trades.write(batch.select(*TRADE_BOOK_SCHEMA.names), epoch)
-        stored = self.trades.read_upto(epoch, TRADE_BOOK_SCHEMA)
-        old_desk = self.desk.read_before(epoch, self.desk_schema)
-        new_batch = self.trades.read(epoch)
-        refreshed, keys = refresh_desk_mart(old_desk, stored, self.prices, self.rates, new_batch)
-        keys = keys.checkpoint(eager=True)
-        self.desk.write(refreshed, epoch)
-        new_desk = self.desk.read(epoch)
-        old_target = self.target.read_before(epoch, self.target_schema)
-        self.target.write(refresh_target_mart(old_target, old_desk, new_desk, keys, self.weights), epoch)
+class PnlMartStream(PnlMarts):
+    """Each micro-batch adds its trades to the stored sums and refreshes the mart rows that they touch."""
 
     def run(self, source_dir: str, glob: str | None = None, max_files_per_trigger: int | None = None,
             until_caught_up: bool = True):
         stream = file_stream(self.spark, source_dir, TRADE_BOOK_SCHEMA, glob, max_files_per_trigger)
         return run_batches(stream, self.apply, f"{self.root}/_checkpoint", until_caught_up)
 
-    def desk_mart(self) -> DataFrame:
-        return self.desk.read(schema=self.desk_schema)
-
-    def target_mart(self) -> DataFrame:
-        return self.target.read(schema=self.target_schema)
-
 
 def pnl_mart_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..session import read_table, work_dir

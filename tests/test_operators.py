@@ -14,7 +14,6 @@ from stratum.operators.relational import delete_where, filter_by_scalar, join_an
 from stratum.operators.windows import global_row_number, moving_average
 from stratum.plans import documents as D
 from stratum.plans import trading as T
-from stratum.plans import trading_runs as R
 
 from .compare import assert_same_rows
 
@@ -156,17 +155,6 @@ def test_masks_checks_and_ordering(spark):
     assert sorted(r.id for r in rows_at_max(ties, "cost").collect()) == [1, 2]
 
 
-def test_affected_groups_cover_amended_ids(spark):
-    rows = [(1, date(2024, 3, 1), "Casey", "Equity Desk", "IBM", 10, 100.0, "BUY", None),
-            (2, date(2024, 3, 2), "Casey", "Equity Desk", "IBM", 10, 110.0, "SELL", None),
-            (3, date(2024, 3, 2), "Drew", "Equity Desk", "ORCL", 10, 50.0, "BUY", None)]
-    trades = spark.createDataFrame(rows, TRADE_SCHEMA)
-    changed = spark.createDataFrame([(1, date(2024, 3, 1), "Casey", "Equity Desk", "IBM", 20, 100.0, "BUY", None)],
-                                    TRADE_SCHEMA)
-    keys = R.affected_desk_tickers(trades.unionByName(changed), changed).collect()
-    assert [(r.desk, r.ticker) for r in keys] == [("Equity Desk", "IBM")]
-
-
 def test_spread_only_when_partitions_are_few(spark):
     from stratum.operators.relational import spread
     few = spark.range(0, 100).coalesce(1)

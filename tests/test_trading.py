@@ -1,3 +1,6 @@
+import random
+from datetime import date, timedelta
+
 import pytest
 
 from stratum.plans import reference_sql
@@ -6,6 +9,9 @@ from stratum.plans import trading as T
 from .compare import assert_same_rows
 from .conftest import duck
 
+QUOTES = "run_date date, ticker string, open double, high double, low double, close double, volume long"
+RATES = "run_date date, currency_pair_name string, open double, high double, low double, close double"
+
 
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
 def test_pnl_by_desk_matches_sql(spark, request, which):
@@ -80,7 +86,6 @@ def test_direct_desk_mart_equals_row_based(spark, request, which):
 
 
 def test_direct_desk_mart_edge_cases(spark):
-    from datetime import date
     from stratum.plans.desk_mart import pnl_by_desk_direct
     schema = ("trade_id long, trade_date date, trader_name string, desk string, ticker string, quantity long, "
               "price double, trade_type string, notes string")
@@ -92,7 +97,15 @@ def test_direct_desk_mart_edge_cases(spark):
             (3, d2, "Eden", "Equity Desk", "AAA", 5, 9.5, "SELL", None),      # same id bought and sold
             (4, d2, "Eden", "Equity Desk", "AAA", 5, None, "SELL", None),     # NULL price
             (5, d2, "Fern", "FX Desk", "EUR/USD", 1000, 1.10, "BUY", None),
-            (6, d2, "Fern", "FX Desk", "EUR/USD", 1000, 1.12, "SELL", None)]
+            (6, d2, "Fern", "FX Desk", "EUR/USD", 1000, 1.12, "SELL", None),
+            (None, d1, "Eden", "Equity Desk", "AAA", 2, 10.0, "BUY", None),   # NULL ids name no trade
+            (None, d2, "Eden", "Equity Desk", "AAA", 2, 10.0, "SELL", None),
+            (7, d1, "Gale", "Equity Desk", "AAA", 4, 10.0, "BUY", None),      # id shared by two traders
+            (7, d1, "Hale", "Equity Desk", "AAA", 4, 10.0, "BUY", None),
+            (8, d2, "Gale", "Equity Desk", "AAA", 4, 12.0, "SELL", None),
+            (9, d2, "Hale", "Equity Desk", "AAA", 4, 12.5, "SELL", None),
+            (10, d1, None, "Equity Desk", "AAA", 4, 10.0, "BUY", None), (11, d2, None, "Equity Desk", "AAA", 4, 12.5, "SELL", None),
+            (12, None, "Hale", "Equity Desk", "AAA", 4, 10.0, "BUY", None)]
     trades = spark.createDataFrame(rows, schema)
     q = "run_date date, ticker string, open double, high double, low double, close double, volume long"
     prices = T.stage_stock_prices(spark.createDataFrame(
@@ -105,6 +118,52 @@ def test_direct_desk_mart_edge_cases(spark):
     assert_same_rows(got, [tuple(r) for r in exp.collect()], rel=1e-9)
 
 
+def test_pairs_without_a_buy_id_stay_in_the_mart(spark):
+    from stratum.plans.desk_mart import pnl_by_desk_direct, trader_pnl
+    day, later = date(2024, 3, 1), date(2024, 3, 4)
+    rows = [(None, day, "Eden", "Equity Desk", "AAA", 10, 10.0, "BUY", None), (2, later, "Eden", "Equity Desk", "AAA", 10, 12.0, "SELL", None),
+            (3, day, None, "Equity Desk", "AAA", 10, 1.0, "BUY", None), (4, later, None, "Equity Desk", "AAA", 10, 12.0, "SELL", None),
+            (5, None, "Eden", "Equity Desk", "AAA", 10, 1.0, "BUY", None)]
+    trades = spark.createDataFrame(rows, T.TRADE_SCHEMA)
+    prices = T.stage_stock_prices(spark.createDataFrame([(later, "AAA", 11.0, 0.0, 0.0, 12.0, 1)], QUOTES))
+    rates = T.stage_fx_rates(spark.createDataFrame([], RATES))
+    row = pnl_by_desk_direct(trades, prices, rates).first()
+    assert (row.total_pnl_usd, row.total_trades, row.ticker) == (20.0, 0, "AAA")
+    assert [tuple(r) for r in trader_pnl(trades, rates).collect()] == [("Equity Desk", "Eden", 1, 20.0)]
+
+
+def test_late_trades_add_to_stored_sums(spark, tmp_path):
+    """A late trade, a resent one, an amendment and an id reused elsewhere; untouched parts stay where they were."""
+    from stratum.plans.desk_mart import PnlMarts
+    draw, first = random.Random(4), date(2024, 3, 1)
+    days = [first + timedelta(days=i) for i in range(12)]
+    tickers = [f"T{chr(65 + i)}{chr(65 + i)}" for i in range(20)]
+    rows = [(i, draw.choice(days), draw.choice(["Eden", "Fern"]), "Equity Desk", draw.choice(tickers), draw.randint(1, 99),
+             float(draw.randint(90, 110)), draw.choice(["BUY", "SELL"]), None) for i in range(600)]
+    prices = T.stage_stock_prices(spark.createDataFrame([(d, t, 99.0 + i % 3, 0.0, 0.0, 101.0, 1) for i, d in enumerate(days[:-1]) for t in tickers], QUOTES))
+    rates = T.stage_fx_rates(spark.createDataFrame([], RATES))
+    weights = spark.createDataFrame([("North America", "Equity Desk", 0.5)], "region string, desk string, target_allocation double")
+    marts = PnlMarts(spark, str(tmp_path), prices, rates, weights)
+    book = spark.createDataFrame(rows, T.TRADE_SCHEMA)
+    marts.apply(book, 0)
+    before = marts.sums.parts(), marts.desk.parts()
+    own = next(r for r in rows if r[4] == "TAA" and r[7] == "BUY")
+    other = next(r for r in rows if r[4] == "TBB" and r[7] == "BUY")
+    batches = [[(1000, days[2], "Eden", "Equity Desk", "TAA", 5, 95.0, "BUY", None)], [own, (*own[:5], own[5] + 7, *own[6:])],
+               [(other[0], days[1], "Fern", "Equity Desk", "TAA", 3, 101.0, "BUY", None), (1001, days[0], "Eden", "Equity Desk", "TNEW", 3, 9.0, "BUY", None)]]
+    for version, batch in enumerate(batches, 1):
+        late = spark.createDataFrame(batch, T.TRADE_SCHEMA)
+        marts.apply(late, version)
+        if version == 1:
+            changed = [{b for b in old if new[b] != old[b]} for old, new in zip(before, (marts.sums.parts(), marts.desk.parts()))]
+            assert [len(c) for c in changed] == [1, 1]
+            marts.apply(late, version)
+        book = book.union(late)
+        by_pairs = T.pnl_by_desk(T.trade_pnl(T.equity_trade_pnl(book, prices), T.fx_trade_pnl(book, rates)))
+        assert_same_rows(marts.desk_mart(), [tuple(r) for r in by_pairs.collect()], rel=1e-9)
+        assert_same_rows(marts.target_mart(), [tuple(r) for r in T.pnl_vs_target(by_pairs, weights).collect()], rel=1e-9)
+
+
 @pytest.mark.parametrize("name", ["unquoted_trades", "desk_name_variants", "late_bookings", "trader_positions",
                                   "restated_quotes", "quote_gaps"])
 def test_trade_book_reports_match_sql(spark, odd_dir, name):

@@ -64,3 +64,22 @@ def test_quantiles_of_a_large_group(spark):
     r = W.query_time_quantiles(df).collect()[0]
     assert r.n_queries == 20000
     assert (r.p50_ms, r.p95_ms, r.p99_ms) == (10000, 19000, 19800)
+
+
+def test_longest_tasks_equal_a_sorted_filter(spark, odd_dir):
+    got = [(r.run_id, r.duration_seconds) for r in W.longest_tasks_job(spark, odd_dir).collect()]
+    rows = duck(odd_dir).execute(f"""select run_id, date_diff('second', query_start_time, completed_time) d from '{odd_dir}/task_history.parquet'
+        where upper(state) = 'SUCCEEDED' and query_start_time >= timestamp '2024-03-30 23:59:59' order by d desc nulls last""").fetchall()
+    assert len(got) > 5 and sorted(map(str, got)) == sorted(map(str, rows)) and [d for _, d in got] == [d for _, d in rows]
+
+
+def test_log_lookup_takes_exact_senders_and_each_line_once(spark, odd_dir):
+    schema = "log_id long, logged_at timestamp, sender_ip string, receiver_ip string, error_message string"
+    rows = [(1, None, "10.0.0.1", "10.0.0.9", "timeout"), (1, None, "10.0.0.1", "10.0.0.9", "timeout"), (2, None, "10.0.0.1", "10.0.0.8", None),
+            (3, None, "10.0.0.1:80", "10.0.0.9", "x"), (4, None, " 10.0.0.1", "10.0.0.9", "x"), (5, None, "10.0.0.11", "10.0.0.9", "x"), (6, None, None, "10.0.0.9", "x")]
+    found = W.lines_of_senders(spark.createDataFrame(rows, schema), ["10.0.0.1", "10.0.0.7"]).collect()
+    assert sorted(map(tuple, found), key=str) == [("10.0.0.1", "timeout", "10.0.0.9"), ("10.0.0.1", None, "10.0.0.8")]
+    by_job = W.log_point_lookup_job(spark, odd_dir)
+    senders = [r.sender_ip for r in by_job.select("sender_ip").distinct().collect()]
+    log = duck(odd_dir).execute(f"select distinct log_id, sender_ip, error_message, receiver_ip from '{odd_dir}/network_log.parquet'").fetchall()
+    assert len(senders) == 3 and sorted(map(str, map(tuple, by_job.collect()))) == sorted(str(r[1:]) for r in log if r[1] in senders)
