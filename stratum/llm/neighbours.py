@@ -101,15 +101,19 @@ def _score_leaf(top: int):
         if vectors.num_rows and queries.num_rows:
             points, ids = _matrix(vectors["vector"].combine_chunks()), vectors["ids"].to_pylist()
             asked, names = _matrix(queries["vector"].combine_chunks()), queries["query"].to_pylist()
+            smallest, few = np.array([i[0] for i in ids]), min(top, len(points))
+            # The matrix product rounds differently from the exact scores, by far less than this.
+            slack = 1e-12 * np.linalg.norm(asked, axis=1) * np.linalg.norm(points, axis=1).max()
             for begin in range(0, len(asked), 512):
                 close = asked[begin:begin + 512] @ points.T
-                few = min(top, len(points))
-                best = np.argpartition(-close, few - 1, axis=1)[:, :few]
-                for row, chosen in enumerate(best):
+                least = np.partition(close, -few, axis=1)[:, -few] - slack[begin:begin + 512]
+                for row, near in enumerate(close >= least[:, None]):
+                    chosen = np.flatnonzero(near)
                     # Summed row by row, a pair has the same score in whatever leaf it is met.
                     exact = (points[chosen] * asked[begin + row]).sum(axis=1)
+                    order = np.lexsort((smallest[chosen], -exact))[:few]
                     found["query"].append(names[begin + row])
-                    found["found"].append([{"far": -s, "ids": ids[i]} for s, i in zip(exact.tolist(), chosen.tolist())])
+                    found["found"].append([{"far": -s, "ids": ids[i]} for s, i in zip(exact[order].tolist(), chosen[order].tolist())])
         return pa.table(found, schema=pa.schema([("query", pa.int64()), ("found", pa.list_(
             pa.struct([("far", pa.float64()), ("ids", pa.list_(pa.int64()))])))]))
 

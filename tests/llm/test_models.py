@@ -83,3 +83,18 @@ def test_marginals_equal_enumeration():
             expected[begin:end] += weight * np.array(states)
         expected[begin:end] /= total
     assert np.allclose(toxicity.marginals(scores, first, steps), expected)
+
+
+def test_tied_neighbours_have_the_smallest_ids(spark):
+    draw = np.random.default_rng(8)
+    bits = draw.integers(0, 2, (1500, 12)).astype(float)
+    bits[:, 0] = 1
+    names = draw.permutation(1500)
+    vectors = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(names, bits)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest_neighbours(spark, vectors, vectors.where("vec_id % 20 = 0"), leaf=4000).collect():
+        found.setdefault(r.query_id, {})[r["rank"]] = (r.vec_id, r.score)
+    scores = bits @ bits.T
+    for row in np.flatnonzero(names % 20 == 0):
+        order = [i for i in np.lexsort((names, -scores[row])) if i != row][:20]
+        assert found[names[row]] == {k: (names[i], scores[row, i]) for k, i in enumerate(order, 1)}
