@@ -7,7 +7,7 @@ not convert, instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .scalar import col_of
@@ -17,29 +17,31 @@ from .scalar import col_of
 # commas and leaves string contents alone.
 TRAILING_COMMA_PATTERN = r'("(?:[^"\\]++|\\.)*+")|,(?=\s*[}\]])'
 
-_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER_LITERAL = r'-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?'
+_STRING_LITERAL = r'"(?:[^"\\\x00-\x1F]++|\\.)*+"'
 
 
-def _skeleton(text: Column) -> Column:
-    """Text with strings emptied, numbers collapsed to ``0`` and white space removed."""
-    emptied = F.regexp_replace(text, _STRING_LITERAL, '""')
-    numbers = F.regexp_replace(emptied, _NUMBER_LITERAL, "0")
-    return F.regexp_replace(numbers, r"\s+", "")
+def is_json(text: str | Column) -> Column:
+    """Whether a text is exactly one JSON value; repeated keys and numbers of any size are valid.
 
-
-def parse_strict(text: str | Column) -> Column:
-    """Parse text as exactly one JSON value, or NULL.
-
-    Spark's parser stops after the first value and ignores what follows, so the parse
-    is accepted only when re-serializing the value gives back the same skeleton of
-    brackets, separators, literals and keys: trailing values or junk make the source
-    skeleton longer.
+    Spark's parser stops after the first value.  So the text is put into an array before its own
+    hash, and the hash is only found in second place if the text is one whole value.  The parser
+    also takes single quotes and line breaks in strings, which leave a quote behind when all
+    valid strings are taken out.
     """
     t = col_of(text)
-    parsed = F.try_parse_json(t)
-    whole = F.length(_skeleton(t)) == F.length(_skeleton(F.to_json(parsed)))
-    return F.when(parsed.isNotNull() & whole, parsed)
+    mark = F.xxhash64(t).cast("string")
+    whole = F.get_json_object(F.concat(F.lit("["), t, F.lit(","), mark, F.lit("]")), "$[1]") == mark
+    return F.coalesce(whole & ~F.regexp_replace(t, _STRING_LITERAL, "0").rlike("[\"']"), F.lit(False))
+
+
+def keep_repeated_keys(spark: SparkSession) -> None:
+    """Let a session parse objects that repeat a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_strict(text: str | Column) -> Column:
+    """Parse text as exactly one JSON value, or NULL (see :func:`is_json`)."""
+    return F.when(is_json(text), F.try_parse_json(col_of(text)))
 
 
 def remove_trailing_commas(text: str | Column) -> Column:

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.documents import extract_path, is_object, parse_strict
+from ..functions.documents import extract_path, is_json, is_object, keep_repeated_keys
 from ..operators.relational import spread
 from ..operators.windows import latest_per_key
 from ..session import read_table, work_dir
@@ -38,15 +38,15 @@ COMPANY_COLUMNS = ["companies", "sales_period", "total_revenue", "total_units_so
 
 def quarantine(documents: DataFrame) -> DataFrame:
     """Landed documents whose text is not exactly one valid JSON value (every delivery)."""
-    return (documents.where(parse_strict("body").isNull())
+    return (documents.where(~is_json("body"))
             .select("doc_id", "kind", "received_at", F.length("body").alias("body_length")))
 
 
 def parsed_documents(documents: DataFrame, kind: str) -> DataFrame:
-    """Documents of one kind, one delivery per ``doc_id`` (the first received), parsed; invalid ones dropped."""
-    first = latest_per_key(documents.where(F.col("kind") == kind), ["doc_id"],
-                           [F.col("received_at").asc(), F.col("body").asc()])
-    return first.select("doc_id", parse_strict("body").alias("doc")).where(F.col("doc").isNotNull())
+    """Documents of one kind, parsed; of several deliveries of a ``doc_id``, the first received that is valid."""
+    valid = documents.where((F.col("kind") == kind) & is_json("body"))
+    first = latest_per_key(valid, ["doc_id"], [F.col("received_at").asc(), F.col("body").asc()])
+    return first.select("doc_id", F.try_parse_json("body").alias("doc"))
 
 
 def purchases_flatten(documents: DataFrame) -> DataFrame:
@@ -158,6 +158,7 @@ def weakest_markets_for_product(flat: DataFrame, product: str = "smartphone", k:
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    keep_repeated_keys(spark)
     return spread(read_table(spark, tables_dir, "json_documents"))
 
 

@@ -22,7 +22,7 @@ def build_session(app_name: str = "stratum", settings: dict[str, str] | None = N
     Master, memory and partition counts are the caller's, through ``settings`` or spark-submit.
     """
     assumed = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.skewJoin.enabled": "true",
-               "spark.sql.session.timeZone": "UTC"}
+               "spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
     spark = SparkSession.builder.appName(app_name).config(map=assumed | (settings or {})).getOrCreate()
     ensure_checkpoint_dir(spark)
     return spark

@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from stratum.plans import documents as D
 
@@ -24,7 +25,7 @@ def _docs(tables_dir):
 def _first_deliveries(rows, kind):
     best = {}
     for r in rows:
-        if r["kind"] != kind:
+        if r["kind"] != kind or not _strict(r["body"])[0]:
             continue
         cur = best.get(r["doc_id"])
         if cur is None or (r["received_at"], r["body"]) < (cur["received_at"], cur["body"]):
@@ -106,3 +107,22 @@ def test_company_flatten_and_rankings(spark, odd_dir):
         assert abs(got[c] - v) < 1e-6 * max(1.0, abs(v))
     top = D.top_companies(flat).collect()
     assert [r.companies for r in top] == [c for c, _ in sorted(got.items(), key=lambda kv: (-(kv[1] if kv[1] is not None else float("inf")), kv[0]))][:3]
+
+
+def test_every_valid_document_passes_and_nothing_else(spark):
+    from stratum.functions.documents import is_json, parse_strict
+    # Texts made up for this test; some are broken on purpose.
+    valid = ['{"a": 1, "a": 2}', "1e400", "-0.5E-3", ' [1, [2, {"b": []}]] \n', '"x\\"]"', "null", '{"a\'b": "\'"}', "{}", '"\\u00e9 é"', "[" * 50 + "]" * 50]
+    broken = ["", " ", "1, 2", "1] [2", '{"a": 1} x', '{"a": 1}}', '{"a": 1', "{'a': 1}", '"a\tb"', '["a\nb"]', "[1,]", "01", "NaN", "tru", '{"a" 1}', "[1 2]", '"a', "// x\n1", None]
+    df = spark.createDataFrame([(t,) for t in valid + broken], "t string")
+    found = [(r.t, r.ok) for r in df.select("t", is_json("t").alias("ok")).collect()]
+    assert found == [(t, True) for t in valid] + [(t, False) for t in broken]
+    assert df.limit(1).select(F.try_variant_get(parse_strict("t"), "$.a", "int").alias("a")).first().a == 2
+
+
+def test_first_valid_delivery_counts(spark):
+    from datetime import datetime
+    body = '{"companies": {"Acme": {"sales_period": "Q%d", "regions": {"EU": {"products": {"Pen": {"units_sold": 3, "revenue": 5}}}}}}}'
+    rows = [(1, "company_sales", (body % 1)[:40], datetime(2024, 1, 1)), (1, "company_sales", body % 2, datetime(2024, 1, 2)), (1, "company_sales", body % 3, datetime(2024, 1, 3))]
+    docs = spark.createDataFrame(rows, "doc_id long, kind string, body string, received_at timestamp")
+    assert [(r.companies, r.sales_period, r.products) for r in D.company_sales_flatten(docs).collect()] == [("Acme", "Q2", "Pen")]
