@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.scalar import as_timestamp, midnight, minus_months, seconds_between, to_datetime
 from ..operators.windows import global_row_number
 from ..session import read_table, work_dir
-from ..sources.tables import overwrite_table, read_stored, write_clustered, write_for_lookup
+from ..sources.tables import overwrite_table, read_stored, write_clustered, write_for_lookup, write_grid
 
 DEFAULT_AS_OF = datetime(2024, 3, 31, 23, 59, 59)
 DEFAULT_WAREHOUSE = "ANALYTICS_WH"
@@ -378,3 +378,12 @@ def log_point_lookup_job(spark, tables_dir, senders: int = 3):
     failed = log.where("error_message is not null and sender_ip is not null").groupBy("sender_ip").agg(F.max("logged_at").alias("last"))
     latest = [r.sender_ip for r in failed.orderBy(F.desc("last"), "sender_ip").limit(senders).collect()]
     return lines_of_senders(read_stored(spark, path), latest)
+
+
+def trade_book_layout_job(spark, tables_dir):
+    """Store the trade book so that reads of one ticker or of one day skip most files; returns each file's ranges."""
+    path = f"{work_dir(spark, 'trade_book_layout')}/trades"
+    write_grid(read_table(spark, tables_dir, "trade_book"), path, "ticker", "trade_date")
+    return read_stored(spark, path).groupBy(F.regexp_extract("_metadata.file_path", "[^/]+/[^/]+$", 0).alias("file")).agg(
+        F.count("*").alias("row_count"), F.min("trade_date").alias("min_trade_date"), F.max("trade_date").alias("max_trade_date"),
+        F.min("ticker").alias("min_ticker"), F.max("ticker").alias("max_ticker"))

@@ -76,6 +76,26 @@ def write_clustered(df: DataFrame, path: str, cluster_by: list[str], sort_by: li
     return VersionedTable(df.sparkSession, path).write(laid_out)
 
 
+def write_grid(df: DataFrame, path: str, text: str, day: str, text_parts: int = 24, day_parts: int = 12) -> str:
+    """Lay a table out so that a filter on ``text`` alone and one on ``day`` alone each skip most files.
+
+    Rows are cut into ranges of ``text`` with about equal numbers of rows, and each of those into
+    ranges of ``day``; every cell of the grid has its own files, in a folder that adds the column
+    ``_cell`` when the whole table is read.  A frequent text therefore
+    spreads over all of its days' cells.  Texts are compared by their first seven bytes; rows
+    without a text or a day lie in the first range.
+    """
+    place = F.coalesce(F.conv(F.rpad(F.hex(F.substring(F.col(text).cast("binary"), 1, 7)), 14, "0"), 16, 10).cast("long"), F.lit(0))
+    number = F.coalesce(F.unix_date(day), F.lit(0))
+    cuts = lambda value, parts: F.percentile_approx(value, F.array(*[F.lit(i / parts) for i in range(1, parts)]), F.lit(10_000))
+    below = lambda values, value: F.size(F.filter(values, lambda cut: cut < value))
+    text_cuts = df.agg(cuts(place, text_parts)).first()[0] or []
+    ranged = df.withColumn("_range", below(F.array(*[F.lit(c) for c in text_cuts]).cast("array<bigint>"), place))
+    day_cuts = ranged.groupBy("_range").agg(cuts(number, day_parts).alias("_days"))
+    cells = ranged.join(F.broadcast(day_cuts), "_range").withColumn("_cell", F.col("_range") * day_parts + below(F.col("_days"), number))
+    return VersionedTable(df.sparkSession, path).write(cells.select(*df.columns, "_cell").repartition("_cell"), partition_by=["_cell"])
+
+
 def write_for_lookup(df: DataFrame, path: str, column: str, expected_distinct: int | None = None,
                      fpp: float = 0.01, num_files: int | None = None) -> str:
     """Lay a table out for point lookups on a high-cardinality column.

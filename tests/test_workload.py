@@ -83,3 +83,15 @@ def test_log_lookup_takes_exact_senders_and_each_line_once(spark, odd_dir):
     senders = [r.sender_ip for r in by_job.select("sender_ip").distinct().collect()]
     log = duck(odd_dir).execute(f"select distinct log_id, sender_ip, error_message, receiver_ip from '{odd_dir}/network_log.parquet'").fetchall()
     assert len(senders) == 3 and sorted(map(str, map(tuple, by_job.collect()))) == sorted(str(r[1:]) for r in log if r[1] in senders)
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_trade_book_layout_skips_files_by_ticker_and_by_day(spark, request, which):
+    tables = request.getfixturevalue(which)
+    files = W.trade_book_layout_job(spark, tables).collect()
+    tickers, days, total = (duck(tables).execute(f"select {x} from trade_book").fetchone()[0] for x in (
+        "list(distinct ticker) filter (ticker is not null)", "list(distinct trade_date)", "count(*)"))
+    assert len({f.file for f in files}) == len(files) >= 64 and sum(f.row_count for f in files) == total
+    assert max(f.row_count for f in files) <= total / 20
+    read = lambda values, low, high: sum(f[low] is not None and f[low] <= v <= f[high] for v in values for f in files) / len(values) / len(files)
+    assert read(tickers, "min_ticker", "max_ticker") <= 1 / 3 and read(days, "min_trade_date", "max_trade_date") <= 1 / 3
