@@ -33,14 +33,11 @@ def word_features(word: str) -> list[int]:
     return [whole, *(zlib.crc32(word[:n].encode()) % BUCKETS if len(word) >= n else whole for n in BEGINNINGS)]
 
 
-def marginals(scores: np.ndarray, first: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Probability of state 1 for each word of concatenated texts; ``first`` marks the first word of each text.
+def _passes(scores: np.ndarray, first: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Odds of state 1 for each word from the words up to it, and from the words after it.
 
-    ``steps[a, b]`` is the factor for state b after state a.  Odds of the two states are passed
-    along in both directions, over overlapping parts that are handled side by side.
+    Both are passed along over overlapping parts that are handled side by side.
     """
-    if not len(scores):
-        return np.zeros(0)
     count = -(-len(scores) // _PART)
     pad = (_OVERLAP, count * _PART - len(scores) + _OVERLAP)
     part = lambda x, fill: np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(
@@ -54,8 +51,28 @@ def marginals(scores: np.ndarray, first: np.ndarray, steps: np.ndarray) -> np.nd
     for i in range(len(own) - 2, -1, -1):
         later = own[i + 1] * behind[i + 1]
         behind[i] = np.where(start[i + 1], 1.0, (steps[1, 0] + steps[1, 1] * later) / (steps[0, 0] + steps[0, 1] * later))
-    odds = ahead * behind
-    return (odds / (1 + odds))[_OVERLAP:_OVERLAP + _PART].T.ravel()[:len(scores)]
+    ahead, behind = (x[_OVERLAP:_OVERLAP + _PART].T.ravel()[:len(scores)] for x in (ahead, behind))
+    return ahead, behind
+
+
+def marginals(scores: np.ndarray, first: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Probability of state 1 for each word of concatenated texts; ``first`` marks the first word of each text.
+
+    ``steps[a, b]`` is the factor for state b after state a.
+    """
+    if not len(scores):
+        return np.zeros(0)
+    ahead, behind = _passes(scores, first, steps)
+    return ahead * behind / (1 + ahead * behind)
+
+
+def expected_steps(scores: np.ndarray, first: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Expected number of steps from each state to each state, over all neighbouring words of one text."""
+    ahead, behind = _passes(scores, first, steps)
+    inside = ~first[1:]
+    before, after = ahead[:-1][inside], (np.exp(np.clip(scores, -30, 30)) * behind)[1:][inside]
+    joint = np.array([[steps[0, 0] * np.ones_like(before), steps[0, 1] * after], [steps[1, 0] * before, steps[1, 1] * before * after]])
+    return (joint / joint.sum(axis=(0, 1))).sum(axis=2)
 
 
 @dataclass(frozen=True)
@@ -115,14 +132,13 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, rounds: int = 40, support
     pairs = np.array([[((truth[:-1] == a) & (truth[1:] == b) & follows).sum() for b in (0, 1)] for a in (0, 1)]) + 1.0
     squares = np.full(BUCKETS, 1e-8)
     for _ in range(rounds):
-        chance = marginals((weights[features].sum(axis=1) + bias)[flat], first, steps)
+        scores = (weights[features].sum(axis=1) + bias)[flat]
+        chance = marginals(scores, first, steps)
+        expected = expected_steps(scores, first, steps) + 1.0
         miss = np.bincount(flat, weights=truth - chance, minlength=len(features))
         gradient = np.bincount(features.ravel(), weights=np.repeat(miss, features.shape[1]), minlength=BUCKETS) - 0.01 * weights
         squares += gradient ** 2
         weights += 0.5 * gradient / np.sqrt(squares)
-        both = (chance[:-1] * chance[1:])[follows].sum()
-        one, two = chance[:-1][follows].sum(), chance[1:][follows].sum()
-        expected = np.array([[follows.sum() - one - two + both, two - both], [one - both, both]]) + 1.0
         steps = np.clip(steps * (pairs / expected) ** 0.2, 0.02, 50.0)
         steps = steps / steps[0, 0]
     chance = marginals((weights[features].sum(axis=1) + bias)[flat], first, steps)

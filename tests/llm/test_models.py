@@ -74,15 +74,34 @@ def test_toxic_words_are_found(spark):
 def test_marginals_equal_enumeration():
     scores, steps = RNG.standard_normal(9), np.array([[1.0, 0.3], [0.7, 2.5]])
     first = np.array([1, 0, 0, 0, 0, 1, 0, 0, 0], bool)
-    expected = np.zeros(9)
+    expected, moves = np.zeros(9), np.zeros((2, 2))
     for begin, end in ((0, 5), (5, 9)):
-        total = 0.0
+        total, together = 0.0, np.zeros((2, 2))
         for states in np.ndindex(*[2] * (end - begin)):
             weight = np.exp(np.dot(states, scores[begin:end])) * np.prod([steps[a, b] for a, b in zip(states, states[1:])])
             total += weight
             expected[begin:end] += weight * np.array(states)
+            for a, b in zip(states, states[1:]):
+                together[a, b] += weight
         expected[begin:end] /= total
+        moves += together / total
     assert np.allclose(toxicity.marginals(scores, first, steps), expected)
+    assert np.allclose(toxicity.expected_steps(scores, first, steps), moves)
+
+
+def test_marginals_of_a_long_text_equal_plain_passes():
+    count, steps = 3000, np.array([[1.0, 0.2], [0.3, 6.0]])
+    scores, first = RNG.standard_normal(count) - 1, np.arange(count) == 0
+    own = np.c_[np.ones(count), np.exp(scores)]
+    ahead, behind = own.copy(), np.ones((count, 2))
+    for i in range(1, count):
+        ahead[i] *= ahead[i - 1] @ steps
+        ahead[i] /= ahead[i].sum()
+    for i in range(count - 2, -1, -1):
+        behind[i] = steps @ (own[i + 1] * behind[i + 1])
+        behind[i] /= behind[i].sum()
+    both = ahead * behind
+    assert np.allclose(toxicity.marginals(scores, first, steps), both[:, 1] / both.sum(axis=1), atol=1e-4)
 
 
 def test_tied_neighbours_have_the_smallest_ids(spark):
