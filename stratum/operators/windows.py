@@ -6,6 +6,8 @@ produce the same numbers while keeping the work spread over many tasks:
 * :func:`global_row_number` range-partitions rows on the sort keys, counts the rows of
   each range (one small row per range), turns those counts into offsets with a window
   over that small table, and adds each offset to a row number inside its range.
+* :func:`split_running_total` does the same for sums per key, so a key that holds most of
+  the rows still runs in many tasks.
 * :func:`moving_average` cuts the numbered rows into blocks, copies the last ``n - 1``
   rows of each block into the next one, and evaluates the frame per block.
 """
@@ -93,6 +95,47 @@ def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, al
     return df.withColumn(alias, F.sum(value).over(w))
 
 
+def split_running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, alias: str,
+                        ranges: int | None = None) -> DataFrame:
+    """:func:`running_total` for keys of any size: the rows of one key may be spread over many tasks.
+
+    Rows are range-partitioned on the keys and the order, so at most one key runs on from one
+    range into the next.  Each range sums its own rows, and that one key adds what the earlier
+    ranges hold of it, from a table of at most one row per range.  The range bounds are sampled,
+    so the ranged rows are written once with a reliable checkpoint.  NULL is a key like any other.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    n_ranges = int(ranges or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n_ranges, *keys, *order).withColumn(_RANGE, F.spark_partition_id())
+              .checkpoint(eager=True))
+    earlier = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ranged.groupBy(*keys, _RANGE).agg(F.sum(value).alias("__sum"))
+               .select(F.col(_RANGE).alias("__r"), *[F.col(k).alias(f"__k_{i}") for i, k in enumerate(keys)],
+                       F.sum("__sum").over(earlier).alias("__carried"))
+               .where(F.col("__carried").isNotNull()))
+    same = F.col(_RANGE) == F.col("__r")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"__k_{i}"))
+    own = F.sum(value).over(Window.partitionBy(_RANGE, *keys).orderBy(*order)
+                            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return (ranged.withColumn("__own", own).join(F.broadcast(carried), same, "left")
+            .withColumn(alias, F.coalesce(F.col("__own") + F.col("__carried"), "__own", "__carried"))
+            .select(*df.columns, alias))
+
+
+def with_ranks(counts: DataFrame, keys: Sequence[str], value: str, n: str = "n") -> DataFrame:
+    """Add to rows counted per key and distinct ``value`` the last rank that the value has and the key's ``n_rows``.
+
+    The value at rank r of a key is its smallest one whose ``last_rank`` is at least r.
+    """
+    ranked = split_running_total(counts, keys, [value], n, "last_rank")
+    totals = ranked.groupBy(*[F.col(k).alias(f"__t_{i}") for i, k in enumerate(keys)]).agg(F.max("last_rank").alias("n_rows"))
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"__t_{i}"))
+    return ranked.join(totals, same).select(*ranked.columns, "n_rows")
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row per key under ``order`` (``QUALIFY ROW_NUMBER() = 1``).
 

@@ -23,7 +23,7 @@ import uuid
 from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampNTZType
 
@@ -137,6 +137,34 @@ def target_rows(history: DataFrame) -> DataFrame:
         "payload_number", "source_insert_dts")
 
 
+def headcount_by_month(versions: DataFrame) -> DataFrame:
+    """Employees per location at every month's end, with who joined, moved in and moved away.
+
+    ``versions`` are valid payloads.  Only an employee's last location of a month counts, and only
+    changes are summed per month and location; the headcount is their running sum.
+    """
+    newest = F.max(F.struct("record_timestamp", "payload_number", "source_insert_dts", F.lower(F.trim("location")).alias("location")))
+    placed = (versions.groupBy("empid", F.to_date(F.date_trunc("month", "record_timestamp")).alias("month"))
+              .agg(newest["location"].alias("location")))
+    placed = placed.withColumn("before", F.lag("location").over(Window.partitionBy("empid").orderBy("month")))
+    new, moved = F.col("before").isNull(), F.col("before") != F.col("location")
+    change = lambda place, joined, came, left: F.struct(
+        F.col(place).alias("location"), joined.cast("long").alias("joined"), came.cast("long").alias("moved_in"), left.cast("long").alias("moved_out"))
+    no, yes = F.lit(False), F.lit(True)
+    changes = (placed.where(new | moved)
+               .select("month", F.inline(F.when(new, F.array(change("location", yes, no, no)))
+                                         .otherwise(F.array(change("location", no, yes, no), change("before", no, no, yes)))))
+               .groupBy("location", "month").agg(*[F.sum(c).alias(c) for c in ("joined", "moved_in", "moved_out")]))
+    last = placed.agg(F.max("month")).scalar()
+    months = (changes.groupBy("location").agg(F.min("month").alias("first")).withColumn("last", last)
+              .select("location", F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month")))
+    gained = F.col("joined") + F.col("moved_in") - F.col("moved_out")
+    return (months.join(changes, ["location", "month"], "left").fillna(0, ["joined", "moved_in", "moved_out"])
+            .withColumn("employees", F.sum(gained).over(Window.partitionBy("location").orderBy("month")))
+            .where((F.col("employees") > 0) | (F.col("employees") - gained > 0))
+            .select("month", "location", "employees", "joined", "moved_in", "moved_out"))
+
+
 def late_payloads(payloads: DataFrame, low: datetime = DEFAULT_LATE_LOW) -> DataFrame:
     """Payloads landed after a run's watermark whose source time is at or before it."""
     s = shred(payloads).where(F.col("doc").isNotNull())
@@ -300,3 +328,7 @@ def recent_load_runs_job(spark, tables_dir, n: int = 5):
     load.run(payloads, DEFAULT_AS_OF)
     load.run(payloads, DEFAULT_AS_OF + timedelta(days=1))
     return recent_runs(load.ledger(), PROCESS, n)
+
+
+def headcount_by_month_job(spark, tables_dir):
+    return headcount_by_month(valid_versions(_payloads(spark, tables_dir)))

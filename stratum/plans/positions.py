@@ -27,6 +27,11 @@ def latest_bookings(trade_book: DataFrame) -> DataFrame:
     return latest_per_key(trade_book, ["trade_id"], [F.col("booked_at").desc()])
 
 
+def signed_quantity() -> Column:
+    """What a trade adds to a position; NULL for trades that are neither bought nor sold."""
+    return F.when(F.col("trade_type") == "BUY", F.col("quantity")).when(F.col("trade_type") == "SELL", -F.col("quantity"))
+
+
 # ---------------------------------------------------------------- corrections
 
 def apply_amendments(trades: DataFrame, amendments: DataFrame) -> DataFrame:
@@ -86,7 +91,7 @@ def daily_portfolio_value(trade_book: DataFrame, stock_quotes: DataFrame, fx_quo
     quotes = union_all(stock_quotes.select("ticker", "run_date", "close"),
                        fx_quotes.select(F.col("currency_pair_name").alias("ticker"), "run_date", "close"))
     days = quotes.where(F.col("run_date") >= F.lit(since)).select(F.col("run_date").alias("valuation_date")).distinct()
-    signed = F.when(F.col("trade_type") == "BUY", F.col("quantity")).when(F.col("trade_type") == "SELL", -F.col("quantity"))
+    signed = signed_quantity()
     by_day = Window.partitionBy("desk", "ticker").orderBy("trade_date")
     net = (latest_bookings(trade_book).where(F.col("ticker").isNotNull() & signed.isNotNull())
            .groupBy("desk", "ticker", "trade_date").agg(F.sum(signed).alias("moved"))

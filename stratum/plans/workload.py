@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalar import as_timestamp, midnight, minus_months, seconds_between, to_datetime
-from ..operators.windows import global_row_number
+from ..operators.windows import global_row_number, split_running_total, with_ranks
 from ..session import read_table, work_dir
 from ..sources.tables import overwrite_table, read_stored, write_clustered, write_for_lookup, write_grid
 
 DEFAULT_AS_OF = datetime(2024, 3, 31, 23, 59, 59)
+DEFAULT_CHANGE = datetime(2024, 3, 1)
 DEFAULT_WAREHOUSE = "ANALYTICS_WH"
+_DAY_MICROS = 86_400_000_000
 
 # Elapsed-time buckets of the duration report (upper bounds in milliseconds, inclusive).
 DURATION_BUCKETS = [(60_000, "Less than 60 seconds"), (300_000, "60 seconds to 5 minutes"),
@@ -188,14 +190,95 @@ def query_time_quantiles(history: DataFrame) -> DataFrame:
     name, time = "warehouse_name", "total_elapsed_time"
     counts = (history.where((F.col(time) > 0) & F.col("error_code").isNull())
               .groupBy(name, time).agg(F.count(F.lit(1)).alias("n")))
-    group = Window.partitionBy(name)
-    ranked = counts.withColumns({"last_rank": F.sum("n").over(group.orderBy(time)), "n_queries": F.sum("n").over(group)})
-    rank = lambda q: F.greatest(F.lit(1), F.round(F.col("n_queries") * F.lit(q)))
-    return ranked.groupBy(name, "n_queries").agg(*[
+    rank = lambda q: F.greatest(F.lit(1), F.round(F.col("n_rows") * F.lit(q)))
+    return with_ranks(counts, [name], time).groupBy(name, F.col("n_rows").alias("n_queries")).agg(*[
         F.min(F.when(F.col("last_rank") >= rank(q), F.col(time))).alias(alias)
         for alias, q in (("p50_ms", 0.5), ("p95_ms", 0.95), ("p99_ms", 0.99))])
 
 
+def query_times_before_after(history: DataFrame, changed_at: datetime = DEFAULT_CHANGE) -> DataFrame:
+    """Median time of each query shape before and after a change, for shapes that ran on both sides.
+
+    Successful queries are counted per distinct time first, so a dashboard's query that makes up
+    much of the history costs no more than its distinct times.
+    """
+    shape, time = "query_parameterized_hash", "total_elapsed_time"
+    counts = (history.where((F.col(time) > 0) & F.col("error_code").isNull())
+              .groupBy(shape, (F.col("start_time") >= as_timestamp(changed_at)).alias("after"), time)
+              .agg(F.count(F.lit(1)).alias("n"), F.min("query_id").alias("first_id")))
+    at_rank = lambda rank: F.min(F.when(F.col("last_rank") >= rank, F.col(time)))
+    rows = F.col("n_rows")
+    sides = (with_ranks(counts, [shape, "after"], time).groupBy(shape, "after", "n_rows")
+             .agg(((at_rank(F.floor((rows + 1) / 2)) + at_rank(F.floor(rows / 2) + 1)) / 2).alias("median"),
+                  F.min("first_id").alias("first_id")))
+    side = lambda column, after: F.max(F.when(F.col("after") == after, F.col(column)))
+    return (sides.groupBy(shape)
+            .agg(side("n_rows", False).alias("runs_before"), side("n_rows", True).alias("runs_after"),
+                 side("median", False).alias("median_before_ms"), side("median", True).alias("median_after_ms"),
+                 F.min("first_id").alias("sample_query_id"))
+            .where(F.col("runs_before").isNotNull() & F.col("runs_after").isNotNull())
+            .select(shape, "runs_before", "runs_after", "median_before_ms", "median_after_ms",
+                    ((F.col("median_after_ms") - F.col("median_before_ms")) / F.col("median_before_ms") * 100).alias("change_pct"),
+                    "sample_query_id"))
+
+
+def task_outages(tasks: DataFrame) -> DataFrame:
+    """Each unbroken series of failed runs of a task, with its length and when the task worked again.
+
+    Runs with the same number of successes before them are one series and the success that ends
+    it, so counting successes over time and grouping by that count finds all series at once.
+    """
+    ended = (tasks.where(F.col("state").isin("SUCCEEDED", "FAILED"))
+             .select("name", "run_id", "scheduled_time", "error_message", (F.col("state") == "SUCCEEDED").cast("long").alias("success")))
+    failed = F.col("success") == 0
+    counted = split_running_total(ended, ["name"], ["scheduled_time", "run_id"], "success", "successes")
+    run = F.when(failed, F.struct("scheduled_time", "run_id", "error_message"))
+    series = (counted.groupBy("name", (F.col("successes") - F.col("success")).alias("series"))
+              .agg(F.min(run).alias("first"), F.max(run).alias("last"), F.count_if(failed).alias("failed_runs"),
+                   F.max(F.when(~failed, F.col("scheduled_time"))).alias("recovered_at"))
+              .where(F.col("failed_runs") > 0))
+    return series.select("name", F.col("first.run_id").alias("first_run_id"), F.col("first.scheduled_time").alias("failed_from"),
+                         F.col("last.scheduled_time").alias("failed_until"), "failed_runs", F.col("last.error_message").alias("last_error"),
+                         "recovered_at", (F.timestamp_diff("MICROSECOND", "first.scheduled_time", "recovered_at") / 1e6).alias("outage_seconds"))
+
+
+def warehouse_chargeback(history: DataFrame) -> DataFrame:
+    """Busy time of each warehouse and month, divided among the users whose queries kept it running.
+
+    Each moment is split equally among the queries that run at it.  Queries are cut at midnight,
+    so every day of a warehouse is worked out by itself: the share that one query has earned since
+    midnight is summed up over the day's starts and ends, and a query is charged the difference
+    between its end and its start.
+    """
+    micros = lambda start, end: F.timestamp_diff("MICROSECOND", start, end)
+    start, length = F.col("start_time").cast("timestamp_ntz"), F.col("total_elapsed_time") * 1000
+    queries = (history.where(F.col("total_elapsed_time") > 0)
+               .select("warehouse_name", "user_name", F.to_date(start).alias("first_day"),
+                       micros(F.to_date(start).cast("timestamp_ntz"), start).alias("begins"), length.alias("length")))
+    last = F.floor((F.col("begins") + F.col("length") - 1) / _DAY_MICROS).cast("int")
+    days = queries.select("*", F.explode(F.sequence(F.lit(0), last)).alias("later"))
+    midnight_at = F.col("later") * F.lit(_DAY_MICROS)
+    parts = days.select("warehouse_name", "user_name", F.date_add("first_day", F.col("later")).alias("day"),
+                        F.greatest(F.col("begins") - midnight_at, F.lit(0)).alias("from"),
+                        F.least(F.col("begins") + F.col("length") - midnight_at, F.lit(_DAY_MICROS)).alias("to"), "later")
+    new_in_month = ((F.col("later") == 0) | (F.dayofmonth("day") == 1)).cast("long")
+    ends = (parts.select("warehouse_name", "user_name", "day", F.inline(F.array(
+                F.struct(F.col("from").alias("at"), F.lit(1).alias("change"), new_in_month.alias("queries")),
+                F.struct(F.col("to").alias("at"), F.lit(-1).alias("change"), F.lit(0).cast("long").alias("queries")))))
+            .groupBy("warehouse_name", "day", "at", "user_name").agg(F.sum("change").alias("change"), F.sum("queries").alias("queries")))
+    in_day = Window.partitionBy("warehouse_name", "day").orderBy("at")
+    moments = (ends.groupBy("warehouse_name", "day", "at").agg(F.sum("change").alias("change"))
+               .withColumns({"running": F.sum("change").over(in_day), "next": F.lead("at").over(in_day)})
+               .withColumn("share", F.when(F.col("running") > 0, (F.col("next") - F.col("at")) / F.col("running")).otherwise(0.0))
+               .select(F.col("warehouse_name").alias("m_name"), F.col("day").alias("m_day"), F.col("at").alias("m_at"),
+                       F.coalesce(F.sum("share").over(in_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)).alias("earned")))
+    same = F.col("warehouse_name").eqNullSafe(F.col("m_name")) & (F.col("day") == F.col("m_day")) & (F.col("at") == F.col("m_at"))
+    return (ends.join(moments, same)
+            .groupBy(F.trunc("day", "month").alias("month"), "warehouse_name", "user_name")
+            .agg(F.sum("queries").alias("queries"), (F.sum(-F.col("change") * F.col("at")) / 1e6).alias("run_seconds"),
+                 (F.sum(-F.col("change") * F.col("earned")) / 1e6).alias("charged_seconds")))
+
+
 def query_concurrency(history: DataFrame, limit: int = 4) -> DataFrame:
     """For how long each number of queries ran at the same time on a warehouse, and when first.
 
@@ -387,3 +470,15 @@ def trade_book_layout_job(spark, tables_dir):
     return read_stored(spark, path).groupBy(F.regexp_extract("_metadata.file_path", "[^/]+/[^/]+$", 0).alias("file")).agg(
         F.count("*").alias("row_count"), F.min("trade_date").alias("min_trade_date"), F.max("trade_date").alias("max_trade_date"),
         F.min("ticker").alias("min_ticker"), F.max("ticker").alias("max_ticker"))
+
+
+def query_times_before_after_job(spark, tables_dir):
+    return query_times_before_after(read_table(spark, tables_dir, "query_history"))
+
+
+def task_outages_job(spark, tables_dir):
+    return task_outages(read_table(spark, tables_dir, "task_history"))
+
+
+def warehouse_chargeback_job(spark, tables_dir):
+    return warehouse_chargeback(read_table(spark, tables_dir, "query_history"))

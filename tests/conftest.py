@@ -7,7 +7,7 @@ import pytest
 from stratum.session import build_session
 
 TABLES = ["trade_book", "stock_quotes", "fx_quotes", "desk_targets", "product_feed", "employee_payloads",
-          "phone_orders", "hotel_bookings", "hotel_guests", "query_history", "warehouse_load",
+          "phone_orders", "hotel_bookings", "hotel_guests", "query_history", "warehouse_load", "task_history", "network_log",
           "json_documents", "customer", "orders", "lineitem", "nation", "region", "part", "supplier"]
 
 

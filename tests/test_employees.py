@@ -199,3 +199,22 @@ def test_long_employee_ids(spark):
     from stratum.functions.scalar import integer_from_text
     texts = spark.createDataFrame([("0000000000000000000042",), ("9223372036854775807",), ("9223372036854775808",), ("n/a",)], "t string")
     assert [r[0] for r in texts.select(integer_from_text("t")).collect()] == [42, 9223372036854775807, None, None]
+
+
+def test_headcount_by_month_equals_a_plain_count(spark, odd_dir):
+    versions = E.valid_versions(spark.read.parquet(f"{odd_dir}/employee_payloads.parquet")).collect()
+    month = lambda r: r.record_timestamp.year * 12 + r.record_timestamp.month - 1
+    span = range(min(map(month, versions)), max(map(month, versions)) + 1)
+    at_end = {span[0] - 1: {}}
+    for m in span:
+        upto = sorted((r for r in versions if month(r) <= m), key=lambda r: (r.record_timestamp, r.payload_number, r.source_insert_dts))
+        at_end[m] = {r.empid: r.location.strip(" ").lower() for r in upto}
+    expected = {}
+    for m in span:
+        now, before = at_end[m], at_end[m - 1]
+        for place in {*now.values(), *before.values()}:
+            here, there = {e for e in now if now[e] == place}, {e for e in before if before[e] == place}
+            expected[m, place] = (len(here), len(here - before.keys()), len((here & before.keys()) - there), len(there - here))
+    got = {(r.month.year * 12 + r.month.month - 1, r.location): (r.employees, r.joined, r.moved_in, r.moved_out)
+           for r in E.headcount_by_month_job(spark, odd_dir).collect()}
+    assert got == expected and len(got) > 20

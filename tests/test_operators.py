@@ -1,5 +1,6 @@
 """Operators and recorded semantics, on small rows built here (with odd rows: NULLs, ties, repeats)."""
 
+from collections import Counter
 from datetime import date, datetime
 
 from pyspark.sql import Window
@@ -11,7 +12,7 @@ from stratum.operators.changes import diff_snapshots, restore_rows, scd1_merge,
 from stratum.operators.masking import mask_constant, mask_partial
 from stratum.operators.quality import check_not_null, check_unique
 from stratum.operators.relational import delete_where, filter_by_scalar, join_any_key, rows_at_max
-from stratum.operators.windows import global_row_number, moving_average
+from stratum.operators.windows import global_row_number, moving_average, running_total, split_running_total
 from stratum.plans import documents as D
 from stratum.plans import trading as T
 
@@ -175,3 +176,11 @@ def test_date_helpers(spark):
     y, q = year_quarter(F.lit(date(2024, 8, 21)))
     row = spark.range(1).select(y.alias("y"), q.alias("q")).first()
     assert (row.y, row.q) == (2024, "Q3")
+
+
+def test_split_running_total_equals_the_plain_window(spark):
+    rows = spark.range(5000).select(F.when(F.col("id") % 10 < 7, "hot").when(F.col("id") % 10 == 7, F.lit(None)).otherwise((F.col("id") % 50).cast("string")).alias("k"),
+                                    (F.col("id") * 7919 % 1000).alias("at"), F.when(F.col("id") % 3 > 0, F.col("id") % 11 - 5).alias("v"))
+    split = split_running_total(rows, ["k"], ["at"], "v", "total", ranges=16)
+    assert Counter(split.collect()) == Counter(running_total(rows, ["k"], "at", "v", "total").collect())
+    assert split_running_total(rows.limit(0), ["k"], ["at"], "v", "total").count() == 0

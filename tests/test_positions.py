@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from stratum.operators.relational import union_all
-from stratum.plans import desk_mart, positions, reference_sql, workload
+from stratum.plans import desk_mart, positions, reference_sql, risk, workload
 from stratum.session import work_dir
 from stratum.sources.tables import read_stored
 
@@ -14,7 +14,8 @@ from .conftest import duck
 
 JOBS = {"trade_book_corrected": positions.trade_book_corrected_job, "quotes_combined": positions.quotes_combined_job,
         "daily_portfolio_value": positions.daily_portfolio_value_job, "realized_pnl_fifo": positions.realized_pnl_fifo_job,
-        "trader_pnl": desk_mart.trader_pnl_job, "query_concurrency": workload.query_concurrency_job}
+        "trader_pnl": desk_mart.trader_pnl_job, "query_concurrency": workload.query_concurrency_job,
+        "off_market_trades": risk.off_market_trades_job, "desk_value_at_risk": risk.desk_value_at_risk_job}
 BOOK = ("trade_id long, trade_date date, trader_name string, desk string, ticker string, quantity long, price double, "
         "trade_type string, notes string, booked_at timestamp_ntz")
 

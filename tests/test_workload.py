@@ -1,3 +1,5 @@
+from datetime import datetime, timedelta
+
 import pytest
 
 from stratum.plans import reference_sql
@@ -15,7 +17,8 @@ ORDERED = {"longest_queries", "repeated_queries", "spilling_queries", "accelerat
                                   "acceleration_candidates", "acceleration_by_warehouse", "cache_hit_ratio",
                                   "last_delete_statement", "shipment_range_summary",
                                   "daily_totals_from_summary", "quotes_clustered_write",
-                                  "warehouse_load_by_hour", "error_rate_by_warehouse"])
+                                  "warehouse_load_by_hour", "error_rate_by_warehouse", "task_outages",
+                                  "query_times_before_after", "warehouse_chargeback"])
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
 def test_matches_sql(spark, request, which, name):
     tables = request.getfixturevalue(which)
@@ -95,3 +98,23 @@ def test_trade_book_layout_skips_files_by_ticker_and_by_day(spark, request, whic
     assert max(f.row_count for f in files) <= total / 20
     read = lambda values, low, high: sum(f[low] is not None and f[low] <= v <= f[high] for v in values for f in files) / len(values) / len(files)
     assert read(tickers, "min_ticker", "max_ticker") <= 1 / 3 and read(days, "min_trade_date", "max_trade_date") <= 1 / 3
+
+
+def test_chargeback_adds_up_to_busy_time(spark):
+    schema = "warehouse_name string, user_name string, start_time timestamp_ntz, total_elapsed_time long"
+    hour = 3_600_000
+    rows = [(None, "a", datetime(2024, 1, 31, 23), 2 * hour), (None, "b", datetime(2024, 1, 31, 23, 30), 30 * 60_000),
+            ("W", "a", datetime(2024, 1, 1), 72 * hour), ("W", "a", datetime(2024, 1, 2), 24 * hour), ("W", "b", datetime(2024, 1, 2), 0)]
+    got = {(r.month.month, r.warehouse_name, r.user_name): (r.queries, r.run_seconds, r.charged_seconds)
+           for r in W.warehouse_chargeback(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {(1, None, "a"): (1, 3600, 2700), (1, None, "b"): (1, 1800, 900), (2, None, "a"): (1, 3600, 3600),
+                   (1, "W", "a"): (2, 96 * 3600, 72 * 3600)}
+
+
+def test_one_task_with_many_runs(spark):
+    states = ["SUCCEEDED", "FAILED", "FAILED", "SKIPPED", "FAILED", "succeeded"]
+    rows = [(i, "T", states[i % 6], datetime(2024, 1, 1) + timedelta(minutes=i // 2), f"e{i}") for i in range(6000)]
+    runs = spark.createDataFrame(rows, "run_id long, name string, state string, scheduled_time timestamp_ntz, error_message string")
+    got = sorted(W.task_outages(runs).collect(), key=lambda r: r.first_run_id)
+    assert [(r.first_run_id, r.failed_runs, r.last_error) for r in got] == [(6 * i + 1, 3, f"e{6 * i + 4}") for i in range(1000)]
+    assert got[-1].recovered_at is None and {r.outage_seconds for r in got[:-1]} == {180.0}
