@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from .tables import overwrite_table, read_stored
+
 
 def load_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = True) -> DataFrame:
     """Bulk-load CSV by column position, skipping a header line.
@@ -24,8 +26,29 @@ def load_csv(spark: SparkSession, path: str, schema: StructType | str, header: b
 
 
 def load_seed(spark: SparkSession, path: str) -> DataFrame:
-    """Load a small CSV with header names and inferred column types (reference seeds)."""
-    return spark.read.options(header=True, inferSchema=True, escape='"').csv(path)
+    """Load a CSV with header names and no declared schema; types follow from all values of a column.
+
+    A column whose non-empty values are all whole numbers, decimal numbers or ISO dates gets that
+    type; any other stays text, exactly as written.  Fields without text are NULL.
+    """
+    text = spark.read.options(header=True, quote='"', escape='"', multiLine=True, mode="FAILFAST",
+                              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    text = text.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in text.columns])
+    kinds = {"bigint": r"^[+-]?[0-9]+$", "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$", "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"}
+    typed = lambda c, kind: F.when(F.col(f"`{c}`").rlike(kinds[kind]), F.col(f"`{c}`").try_cast(kind))
+    fits = text.agg(*[F.struct(*[(F.count(typed(c, kind)) == F.count(f"`{c}`")).alias(kind) for kind in kinds],
+                               (F.count(f"`{c}`") > 0).alias("filled")).alias(c) for c in text.columns]).first()
+    kind_of = lambda found: next((kind for kind in kinds if found["filled"] and found[kind]), None)
+    chosen = {c: kind_of(found) for c, found in zip(text.columns, fits)}
+    return text.select(*[typed(c, kind).alias(c) if kind else F.col(f"`{c}`") for c, kind in chosen.items()])
+
+
+def load_seed_tables(spark: SparkSession, files: dict[str, str], out_dir: str) -> dict[str, DataFrame]:
+    """Load each named seed file into a table of that name, with lower-case columns; loading again replaces the tables."""
+    for name, path in files.items():
+        seed = load_seed(spark, path)
+        overwrite_table(seed.toDF(*[c.lower() for c in seed.columns]), f"{out_dir}/{name}")
+    return {name: read_stored(spark, f"{out_dir}/{name}") for name in files}
 
 
 def load_json_documents(spark: SparkSession, path: str, column: str = "doc", multi_line: bool = True) -> DataFrame:

@@ -41,14 +41,17 @@ def table_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str,
 
 
 def run_batches(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint_dir: str,
-                until_caught_up: bool = True, interval: str = "1 minute") -> StreamingQuery:
+                until_caught_up: bool = True, interval: str = "1 minute", skip_empty: bool = True) -> StreamingQuery:
     """Apply ``apply_batch`` to every non-empty micro-batch.
 
+    Looking whether a batch is empty runs part of its plan; streams with state turn that off
+    by ``skip_empty`` and get empty batches too.
+
     With ``until_caught_up`` the query processes everything available and stops
     (``availableNow``); otherwise it keeps polling at ``interval``.
     """
     def body(batch: DataFrame, epoch: int) -> None:
-        if batch.isEmpty():
+        if skip_empty and batch.isEmpty():
             return
         apply_batch(batch, epoch)
 

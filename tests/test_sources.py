@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stratum.functions.documents import extract_quoted_key
 from stratum.operators.relational import union_distinct, union_relations
 from stratum.plans import workload as W
-from stratum.sources.files import list_files, load_csv, load_json_documents, load_parquet_documents, load_seed
+from stratum.sources.files import list_files, load_csv, load_json_documents, load_parquet_documents, load_seed, load_seed_tables
 from stratum.sources.tables import (VersionedTable, append_rows, copy_table, overwrite_table, read_stored,
                                    truncate_reload, write_for_lookup)
 
@@ -153,3 +153,18 @@ def test_employee_load_writes_only_the_parts_it_brings(spark, tmp_path):
     ages = {r.employee_id: (r.employee_age, r.insert_dts, r.update_dts) for r in load.target().collect()}
     assert len(ages) == 200 and ages[5] == (31, datetime(2024, 2, 1), datetime(2024, 3, 1))
     assert ages[6] == (30, datetime(2024, 2, 1), datetime(2024, 2, 1)) and load.history().count() == 201
+
+
+def test_seed_types_follow_from_all_values(spark):
+    d = _dir()
+    # Made-up seed rows: columns that start empty or with whole numbers, and texts that look like something else.
+    with open(f"{d}/seed.csv", "w", newline="") as f:
+        f.write('ID,PRICE,DAY,CODE,NOTE,NOTHING\n1,,2024-02-29,7,NA,\n2,3,,x1," a, ""b""\\\nc ",""\n-3,2.5E1,2024-03-01,2024-01-01,null,\n')
+    path = f"{d}/tables"
+    for _ in range(2):
+        loaded = load_seed_tables(spark, {"seed": f"{d}/seed.csv"}, path)["seed"]
+    assert [kind for _, kind in loaded.dtypes] == ["bigint", "double", "date", "string", "string", "string"]
+    assert sorted(map(tuple, loaded.collect())) == [
+        (-3, 25.0, date(2024, 3, 1), "2024-01-01", "null", None), (1, None, date(2024, 2, 29), "7", "NA", None),
+        (2, 3.0, None, "x1", ' a, "b"\\\nc ', None)]
+    assert loaded.columns == ["id", "price", "day", "code", "note", "nothing"]

@@ -13,10 +13,12 @@ from stratum.plans import trading as T
 from stratum.session import read_table
 from stratum.streaming.batches import table_source
 from stratum.streaming.employees import EmployeePayloadStream
+from stratum.streaming.network import ReceiverErrorStream, receiver_errors_stream_job
 from stratum.streaming.products import ProductDimensionStream
 from stratum.streaming.trading import PnlMartStream
 
 from .compare import assert_same_rows
+from .conftest import duck
 
 
 def _chunks(src, sort_col, n):
@@ -107,3 +109,14 @@ def test_product_stream_in_any_order(spark, odd_dir, landing, kind):
     first = job.log.read(0)
     job.apply(first, 0)
     assert_same_rows(job.table.read(0), [tuple(r) for r in replay(first).collect()])
+
+
+def test_receiver_errors_equal_a_plain_group_by(spark, odd_dir, landing):
+    from stratum.plans import reference_sql
+    from stratum.session import work_dir
+    expected = duck(odd_dir).execute(reference_sql("receiver_errors_stream")).fetchall()
+    assert_same_rows(receiver_errors_stream_job(spark, odd_dir), expected)
+    job = ReceiverErrorStream(spark, work_dir(spark, "test_receiver_errors"))
+    chunks = _chunks(f"{odd_dir}/network_log.parquet", "error_message", 3)
+    _feed_in_two_runs(job, [*chunks, chunks[0]], landing)  # lines shipped again in a later batch
+    assert_same_rows(job.current(), expected)
