@@ -66,13 +66,15 @@ def marginals(scores: np.ndarray, first: np.ndarray, steps: np.ndarray) -> np.nd
     return ahead * behind / (1 + ahead * behind)
 
 
-def expected_steps(scores: np.ndarray, first: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Expected number of steps from each state to each state, over all neighbouring words of one text."""
+def expectations(scores: np.ndarray, first: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`marginals`, and the expected number of steps from each state to each state within texts."""
     ahead, behind = _passes(scores, first, steps)
     inside = ~first[1:]
     before, after = ahead[:-1][inside], (np.exp(np.clip(scores, -30, 30)) * behind)[1:][inside]
-    joint = np.array([[steps[0, 0] * np.ones_like(before), steps[0, 1] * after], [steps[1, 0] * before, steps[1, 1] * before * after]])
-    return (joint / joint.sum(axis=(0, 1))).sum(axis=2)
+    share = 1 / (steps[0, 0] + steps[0, 1] * after + before * (steps[1, 0] + steps[1, 1] * after))
+    moves = steps * np.array([[share.sum(), after @ share], [before @ share, (before * after) @ share]])
+    ahead *= behind
+    return ahead / (1 + ahead), moves
 
 
 @dataclass(frozen=True)
@@ -132,14 +134,12 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, rounds: int = 40, support
     pairs = np.array([[((truth[:-1] == a) & (truth[1:] == b) & follows).sum() for b in (0, 1)] for a in (0, 1)]) + 1.0
     squares = np.full(BUCKETS, 1e-8)
     for _ in range(rounds):
-        scores = (weights[features].sum(axis=1) + bias)[flat]
-        chance = marginals(scores, first, steps)
-        expected = expected_steps(scores, first, steps) + 1.0
+        chance, moves = expectations((weights[features].sum(axis=1) + bias)[flat], first, steps)
         miss = np.bincount(flat, weights=truth - chance, minlength=len(features))
         gradient = np.bincount(features.ravel(), weights=np.repeat(miss, features.shape[1]), minlength=BUCKETS) - 0.01 * weights
         squares += gradient ** 2
         weights += 0.5 * gradient / np.sqrt(squares)
-        steps = np.clip(steps * (pairs / expected) ** 0.2, 0.02, 50.0)
+        steps = np.clip(steps * (pairs / (moves + 1.0)) ** 0.2, 0.02, 50.0)
         steps = steps / steps[0, 0]
     chance = marginals((weights[features].sum(axis=1) + bias)[flat], first, steps)
     return ToxicModel(weights.astype(np.float32), float(bias), steps, _logistic(_summary(chance, owner, len(texts)), labels))

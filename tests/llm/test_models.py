@@ -86,7 +86,8 @@ def test_marginals_equal_enumeration():
         expected[begin:end] /= total
         moves += together / total
     assert np.allclose(toxicity.marginals(scores, first, steps), expected)
-    assert np.allclose(toxicity.expected_steps(scores, first, steps), moves)
+    chances, steps_taken = toxicity.expectations(scores, first, steps)
+    assert np.allclose(chances, expected) and np.allclose(steps_taken, moves)
 
 
 def test_marginals_of_a_long_text_equal_plain_passes():
