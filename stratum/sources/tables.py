@@ -15,9 +15,9 @@ import json
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 _COMMITTED = "_COMMITTED"
 
@@ -251,3 +251,26 @@ class BucketedTable:
 
         split = conform_to(rows, self.schema).withColumn("_bucket", self.bucket_of())
         self.versions.write(split.hint("rebalance", "_bucket"), version, partition_by=["_bucket"], describe=describe)
+
+
+class LayeredTable:
+    """A table of which each version holds only the keys that it changes, with all of their rows.
+
+    Readers take a key's rows from the newest version that has it.  So what a small batch writes
+    depends on the batch alone, even if its keys are spread over the whole table.  Keys can
+    be added and changed, not removed.  Writing a version again (a replayed micro-batch) replaces it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: StructType):
+        self.keys, self.schema = keys, schema
+        self.versions = VersionedTable(spark, root)
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        self.versions.write(conform_to(rows, self.schema).withColumn("_layer", F.lit(version).cast("long")), version)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The whole table in its newest version or as of ``version``."""
+        upto = self.versions.latest() if version is None else version
+        layers = self.versions.read_upto(-1 if upto is None else upto, StructType([*self.schema, StructField("_layer", LongType())]))
+        newest = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.col("_layer").desc()))
+        return layers.withColumn("_rank", newest).where("_rank = 1").select(*self.schema.names)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
 from ..plans import products as P
-from ..sources.tables import BucketedTable
+from ..sources.tables import LayeredTable, VersionedTable
 from .batches import file_stream, run_batches, table_source
 
 FEED_SCHEMA = StructType([
@@ -29,6 +30,7 @@ class ProductDimensionStream:
 
     Changes count in the order of their ``batch_id``, whatever order their files arrive in, and
     a change batch may be split over files; a replayed micro-batch gives the same dimension.
+    A micro-batch writes its changes and the products that they touch, nothing else.
     """
 
     def __init__(self, spark: SparkSession, root: str, kind: str = "scd1"):
@@ -36,16 +38,16 @@ class ProductDimensionStream:
             raise ValueError(kind)
         self.spark, self.root, self.kind = spark, root.rstrip("/"), kind
         self.schema = SCD1_SCHEMA if kind == "scd1" else SCD2_SCHEMA
-        self.table = BucketedTable(spark, f"{self.root}/dimension", [P.KEY], self.schema)
-        self.log = BucketedTable(spark, f"{self.root}/changes", [P.KEY], FEED_SCHEMA)
+        self.table = LayeredTable(spark, f"{self.root}/dimension", [P.KEY], self.schema)
+        self.log = VersionedTable(spark, f"{self.root}/changes")
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        """Add the changes to the log, and rebuild the products in the buckets they touch from it."""
-        touched = self.log.touched(batch)
-        earlier = self.log.read(epoch - 1, touched)
-        self.log.write(earlier.unionByName(batch.select(*FEED_SCHEMA.names)), touched, epoch)
+        """Add the changes to the log, and rebuild the products that they touch from it."""
+        self.log.write(batch.select(*FEED_SCHEMA.names), epoch)
+        touched = self.log.read(epoch).select(F.col(P.KEY).alias("touched")).distinct()
+        changes = self.log.read_upto(epoch, FEED_SCHEMA).join(touched, F.col(P.KEY).eqNullSafe(F.col("touched")), "left_semi")
         replay = P.scd1_replay if self.kind == "scd1" else P.scd2_replay
-        self.table.write(replay(self.log.read(epoch, touched).distinct()), touched, epoch)
+        self.table.write(replay(changes.distinct()), epoch)
 
     def run(self, source_dir: str, glob: str | None = None, max_files_per_trigger: int | None = 1,
             until_caught_up: bool = True):

@@ -120,3 +120,18 @@ def test_receiver_errors_equal_a_plain_group_by(spark, odd_dir, landing):
     chunks = _chunks(f"{odd_dir}/network_log.parquet", "error_message", 3)
     _feed_in_two_runs(job, [*chunks, chunks[0]], landing)  # lines shipped again in a later batch
     assert_same_rows(job.current(), expected)
+
+
+@pytest.mark.parametrize("kind", ["scd1", "scd2"])
+def test_a_product_batch_writes_only_its_products(spark, tmp_path, kind):
+    from datetime import datetime
+    from stratum.streaming.products import FEED_SCHEMA
+    job = ProductDimensionStream(spark, str(tmp_path), kind)
+    row = lambda key, price, batch: (key, "Lamp", "Home", price, 1.0, "Norvel", 4.0, "U" if batch else "I", batch, datetime(2024, 1, 1 + batch))
+    first, second = [row(f"P{i}", 1.0, 0) for i in range(300)] + [row(None, 1.0, 0)], [row("P7", 2.0, 1), row(None, 2.0, 1)]
+    job.apply(spark.createDataFrame(first, FEED_SCHEMA), 0)
+    job.apply(spark.createDataFrame(second, FEED_SCHEMA), 1)
+    assert {r.productid for r in job.table.versions.read(1).collect()} == {"P7", None}
+    replay = P.scd1_replay if kind == "scd1" else P.scd2_replay
+    assert_same_rows(job.current(), [tuple(r) for r in replay(spark.createDataFrame(first + second, FEED_SCHEMA)).collect()])
+    assert job.table.read(0).count() == 301
