@@ -62,7 +62,8 @@ PAYLOAD_SCHEMA = StructType([StructField("json_payload", StringType()),
 
 def shred(payloads: DataFrame) -> DataFrame:
     """Parse payloads leniently and pull the employee fields out as text (untrimmed)."""
-    doc = parse_lenient("json_payload")
+    # As a generator's output the document is parsed once; a filter on a field would repeat a plain column's parse.
+    doc = F.explode(F.array(parse_lenient("json_payload")))
     parsed = payloads.select("payload_number", "insert_dts", doc.alias("doc"))
     fields = {"emp_id": "$.data.empId", "name": "$.data.name", "age": "$.data.age", "gender": "$.data.gender",
               "location": "$.data.location", "date_text": "$.data.date", "status": "$.metadata.status",
@@ -97,7 +98,7 @@ def contract_rules() -> dict[str, Column]:
 def checked(payloads: DataFrame) -> DataFrame:
     """Shredded payloads with the list of rules each breaks (the parse runs once per payload)."""
     flags = F.array(*[F.when(F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in contract_rules().items()])
-    return shred(payloads).withColumn("broken", F.filter(flags, lambda x: x.isNotNull())).drop("doc")
+    return shred(payloads).select("*", F.explode(F.array(F.filter(flags, lambda x: x.isNotNull()))).alias("broken")).drop("doc")
 
 
 def contract_violations(payloads: DataFrame, shredded: DataFrame | None = None) -> DataFrame:

@@ -218,3 +218,10 @@ def test_headcount_by_month_equals_a_plain_count(spark, odd_dir):
     got = {(r.month.year * 12 + r.month.month - 1, r.location): (r.employees, r.joined, r.moved_in, r.moved_out)
            for r in E.headcount_by_month_job(spark, odd_dir).collect()}
     assert got == expected and len(got) > 20
+
+
+def test_filters_do_not_parse_payloads_again(spark, odd_dir):
+    payloads = E._payloads(spark, odd_dir)
+    for rows in (E.contract_violations(payloads), E.valid_versions(payloads), E.late_payloads(payloads)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Filter" in line and "json_payload" in line]
