@@ -15,20 +15,22 @@ Semantics kept on purpose (the models are reproduced as the desk defines them):
 
 Scale notes: the pair join is an equi-join on (ticker, trader) with the date inequality
 as a residual condition, so its output is the semantic pair count and nothing more; a
-(ticker, trader) group with many buys is split, so its pairs are built by many tasks.  The leg attachment is one
-equi-join on trade id (the ``OR`` of two ids is rewritten as an explode).  Quotes and
-rates join by shuffle unless adaptive execution finds them small at run time.
+(ticker, trader) group with many buys is split, so its pairs are built by many tasks.  Legs join their
+trades by id before these are paired, so only trades are shuffled, never pairs, of which there
+are many more.  Quotes and rates join by shuffle unless adaptive execution finds them small at run time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
-from ..operators.relational import join_any_key, union_all
+from ..operators.relational import union_all
 from ..operators.windows import running_total
 from ..session import read_table, stored
 
@@ -100,10 +102,14 @@ def stage_weights(desk_targets: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- matching
 
-def _split_large_groups(buys: DataFrame, sells: DataFrame, group_buys: int) -> tuple[DataFrame, DataFrame]:
-    """Deal the buys of each (ticker, trader) over parts of about ``group_buys``; sells go to every part of their group."""
-    large = (buys.groupBy(F.col("ticker").alias("l_ticker"), F.col("trader_name").alias("l_trader"))
+def _split_large_groups(buys: DataFrame, sells: DataFrame, trades: DataFrame, group_buys: int) -> tuple[DataFrame, DataFrame]:
+    """Deal the buys of each (ticker, trader) over parts of about ``group_buys``; sells go to every part of their group.
+
+    Groups are counted in ``trades``, which the buys come from.
+    """
+    large = (trades.where(F.col("trade_type") == "BUY").groupBy(F.col("ticker").alias("l_ticker"), F.col("trader_name").alias("l_trader"))
              .agg(F.ceil(F.count(F.lit(1)) / group_buys).cast("int").alias("parts")).where(F.col("parts") > 1))
+    large = F.broadcast(large)  # at most one row per ``group_buys`` trades
     parts = F.coalesce("parts", F.lit(1))
     dealt = buys.join(large, (F.col("ticker") == F.col("l_ticker")) & (F.col("trader_name") == F.col("l_trader")), "left")
     copied = sells.join(large, (F.col("s_ticker") == F.col("l_ticker")) & (F.col("s_trader") == F.col("l_trader")), "left")
@@ -111,7 +117,9 @@ def _split_large_groups(buys: DataFrame, sells: DataFrame, group_buys: int) -> t
             copied.withColumn("s_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("l_ticker", "l_trader", "parts"))
 
 
-def _pairs(trades: DataFrame, desk: str, same_day: bool, group_buys: int | None = None) -> DataFrame:
+def _pairs(trades: DataFrame, desk: str, same_day: bool, group_buys: int | None = None,
+           legs: DataFrame | None = None, leg_of: str = "BUY") -> DataFrame:
+    """Pairs of a desk; with ``legs``, once for each scored trade row (``leg``) of their buy's or sell's id."""
     t = trades.where(F.col("desk") == desk)
     b = t.where(F.col("trade_type") == "BUY").select(
         F.col("trade_id").alias("buy_trade_id"), F.col("trade_date").alias("buy_date"),
@@ -122,33 +130,46 @@ def _pairs(trades: DataFrame, desk: str, same_day: bool, group_buys: int | None
         F.col("price").alias("sell_price"), F.col("notes").alias("sell_notes"))
     date_cond = (F.col("buy_date") == F.col("sell_date")) if same_day else (F.col("buy_date") <= F.col("sell_date"))
     cond = (F.col("ticker") == F.col("s_ticker")) & (F.col("trader_name") == F.col("s_trader")) & date_cond
+    if legs is not None:
+        scored = legs.select(F.struct(*LEG_COLUMNS).alias("leg"))
+        if leg_of == "BUY":
+            b = b.join(scored, F.col("buy_trade_id") == F.col("leg.trade_id"))
+        else:
+            s = s.join(scored, F.col("sell_trade_id") == F.col("leg.trade_id"))
     if group_buys:
-        b, s = _split_large_groups(b, s, group_buys)
+        b, s = _split_large_groups(b, s, t, group_buys)
         cond = cond & (F.col("part") == F.col("s_part"))
-    return (b.join(s, cond, "inner")
+    # A leg's rows stand together when its side leads; they then take little room in a file.
+    first, second = (s, b) if legs is not None and leg_of == "SELL" else (b, s)
+    return (first.join(second, cond, "inner")
             .withColumn("pnl", (F.col("sell_price") - F.col("buy_price")) * F.col("quantity")))
 
 
-def match_equity_trades(trades: DataFrame, group_buys: int = 50_000) -> DataFrame:
-    """Every equity buy paired with every sell of the same ticker and trader on or after its date."""
-    return (_pairs(trades, EQUITY_DESK, same_day=False, group_buys=group_buys)
+def match_equity_trades(trades: DataFrame, group_buys: int = 50_000, legs: DataFrame | None = None, leg_of: str = "BUY") -> DataFrame:
+    """Every equity buy paired with every sell of the same ticker and trader on or after its date.
+
+    With ``legs``, scored trades, a pair comes once for each of them that has the id of its buy
+    (``leg_of="BUY"``) or of its sell, in the column ``leg``.
+    """
+    return (_pairs(trades, EQUITY_DESK, same_day=False, group_buys=group_buys, legs=legs, leg_of=leg_of)
             .withColumn("pnl_usd", F.col("pnl"))
             .select("buy_trade_id", "buy_date", "trader_name", "desk", "ticker", "quantity", "buy_price",
-                    "sell_trade_id", "sell_date", "sell_price", "sell_notes", "pnl", "pnl_usd"))
+                    "sell_trade_id", "sell_date", "sell_price", "sell_notes", "pnl", "pnl_usd", *(["leg"] if legs is not None else [])))
 
 
-def match_fx_trades(trades: DataFrame, fx_rates: DataFrame) -> DataFrame:
+def match_fx_trades(trades: DataFrame, fx_rates: DataFrame, legs: DataFrame | None = None, leg_of: str = "BUY") -> DataFrame:
     """Every FX buy paired with every same-day sell of the pair and trader, converted at that day's close.
 
-    ``fx_rates`` is the staged rate table (already cut to the reporting period).
+    ``fx_rates`` is the staged rate table (already cut to the reporting period); ``legs`` work as
+    in :func:`match_equity_trades`.
     """
     rates = fx_rates.select(F.col("currency_pair_name").alias("r_pair"), F.col("run_date").alias("r_date"),
                             "close_rate")
-    pairs = _pairs(trades, FX_DESK, same_day=True)
+    pairs = _pairs(trades, FX_DESK, same_day=True, legs=legs, leg_of=leg_of)
     joined = pairs.join(rates, (F.col("ticker") == F.col("r_pair")) & (F.col("sell_date") == F.col("r_date")))
     return (joined.withColumn("pnl_usd", F.col("pnl") * F.col("close_rate"))
             .select("buy_trade_id", "buy_date", "trader_name", "desk", "ticker", "quantity", "buy_price",
-                    "sell_trade_id", "sell_date", "sell_price", "sell_notes", "close_rate", "pnl", "pnl_usd"))
+                    "sell_trade_id", "sell_date", "sell_price", "sell_notes", "close_rate", "pnl", "pnl_usd", *(["leg"] if legs is not None else [])))
 
 
 # ---------------------------------------------------------------- execution quality
@@ -212,19 +233,21 @@ def fx_execution_quality(trades: DataFrame, fx_rates: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- trade P&L
 
-def _attach_pairs(legs: DataFrame, pairs: DataFrame) -> DataFrame:
-    pair_side = pairs.select(*PAIR_COLUMNS)
-    return join_any_key(legs, pair_side, "trade_id", ["buy_trade_id", "sell_trade_id"]).select(*TRADE_PNL_COLUMNS)
+def _attach_pairs(match: Callable[..., DataFrame], legs: DataFrame) -> DataFrame:
+    """The pairs that ``match`` finds, attached to the legs of both ids; once where both are the same."""
+    bought = match(legs=legs, leg_of="BUY")
+    sold = match(legs=legs, leg_of="SELL").where(~F.col("buy_trade_id").eqNullSafe(F.col("sell_trade_id")))
+    return union_all(*[pairs.select("leg.*", *PAIR_COLUMNS) for pairs in (bought, sold)])
 
 
 def equity_trade_pnl(trades: DataFrame, stock_prices: DataFrame) -> DataFrame:
     """Each equity pair attached to each of its quoted trades: 27 columns."""
-    return _attach_pairs(execution_quality(trades, stock_prices), match_equity_trades(trades))
+    return _attach_pairs(partial(match_equity_trades, trades), execution_quality(trades, stock_prices))
 
 
 def fx_trade_pnl(trades: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Each same-day FX pair attached to each of its quoted trades."""
-    return _attach_pairs(fx_execution_quality(trades, fx_rates), match_fx_trades(trades, fx_rates))
+    return _attach_pairs(partial(match_fx_trades, trades, fx_rates), fx_execution_quality(trades, fx_rates))
 
 
 def trade_pnl(equity: DataFrame, fx: DataFrame) -> DataFrame:

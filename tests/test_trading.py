@@ -197,3 +197,21 @@ def test_preview_is_a_sub_multiset(spark, odd_dir):
     full = Counter(tuple(r) for r in T.trade_pnl_from_tables(spark, odd_dir).collect())
     assert len(preview) == min(10, sum(full.values()))
     assert not (Counter(preview) - full)
+
+
+def test_pairs_are_not_shuffled(spark):
+    """Legs join their trades, not the pairs, of which there are many more."""
+    day = date(2024, 3, 1)
+    trades = spark.createDataFrame([(1, day, "Eden", "Equity Desk", "AAA", 10, 10.0, "BUY", None)], T.TRADE_SCHEMA)
+    prices = T.stage_stock_prices(spark.createDataFrame([(day, "AAA", 11.0, 0.0, 0.0, 12.0, 1)], QUOTES))
+    plan = T.equity_trade_pnl(trades, prices)._jdf.queryExecution().sparkPlan()
+    steps = plan.toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    pairing = [i for i, line in enumerate(steps) if "Join" in line and "buy_date" in line and "sell_date" in line]
+    assert pairing
+    for i in pairing:
+        above, level = [], depth(steps[i])
+        for line in reversed(steps[:i]):
+            if depth(line) < level:
+                above, level = [*above, line], depth(line)
+        assert not [line for line in above if "Join" in line]
