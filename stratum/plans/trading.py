@@ -24,7 +24,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -264,11 +265,13 @@ def region_of(ticker: Column) -> Column:
 
 def pnl_by_desk(trade_pnl_rows: DataFrame) -> DataFrame:
     """Daily desk mart per desk, ticker and sell date, with a cumulative P&L per desk and ticker."""
+    key = ["desk", "ticker", F.col("sell_date").alias("trade_date")]
+    # Counted apart: beside the sums, every distinct id would carry all of them through the shuffle.
+    ids = (trade_pnl_rows.select(*key, "buy_trade_id").distinct()
+           .groupBy(*[F.col(c).alias(f"id_{c}") for c in ("desk", "ticker", "trade_date")]).agg(F.count("buy_trade_id").alias("total_trades")))
     daily = (trade_pnl_rows
-             .groupBy("desk", "ticker", F.col("sell_date").alias("trade_date"),
-                      region_of(F.col("ticker")).alias("region"))
-             .agg(F.count_distinct("buy_trade_id").alias("total_trades"),
-                  F.sum("quantity").alias("total_quantity"),
+             .groupBy(*key, region_of(F.col("ticker")).alias("region"))
+             .agg(F.sum("quantity").alias("total_quantity"),
                   F.sum("pnl_usd").alias("total_pnl_usd"),
                   F.avg("quantity").alias("avg_trade_size"),
                   F.avg("pnl_usd").alias("avg_pnl_usd"),
@@ -279,6 +282,7 @@ def pnl_by_desk(trade_pnl_rows: DataFrame) -> DataFrame:
                   F.count_if(F.col("price_performance") == BEST_PRICE).alias("best_price_trades"),
                   F.count_if(F.col("price_performance") == WORST_PRICE).alias("worst_price_trades"),
                   F.count_if(F.col("price_performance") == MIDDLE_PRICE).alias("middle_price_trades")))
+    daily = daily.join(ids, reduce(and_, [F.col(c).eqNullSafe(F.col(f"id_{c}")) for c in ("desk", "ticker", "trade_date")]))
     return running_total(daily, ["desk", "ticker"], "trade_date", "total_pnl_usd",
                          "cumulative_pnl_usd").select(*DESK_MART_COLUMNS)
 
