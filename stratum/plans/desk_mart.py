@@ -49,9 +49,14 @@ def _total(value: Column | str, name: str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0)).alias(name)
 
 
+def _by_id(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows dealt by trade id and desk.  Nearly all ids have one row, so summing first would only make the dealt rows wider."""
+    return rows.select("trade_id", "desk", *columns).repartition("trade_id", "desk")
+
+
 def leg_groups(legs: DataFrame) -> DataFrame:
     """Per trade id and desk: the array of its legs' aggregates, one entry per ticker."""
-    per_group = legs.groupBy("trade_id", "desk", "ticker").agg(
+    per_group = _by_id(legs, "ticker", "quantity", *[c for c, _ in _PCTS], "price_performance").groupBy("trade_id", "desk", "ticker").agg(
         F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q_sum"), F.count("quantity").alias("q_cnt"),
         *[F.sum(c).alias(f"{c}_sum") for c, _ in _PCTS], *[F.count(c).alias(f"{c}_cnt") for c, _ in _PCTS],
         *[F.count_if(F.col("price_performance") == label).alias(name) for label, name in _LABELS])
@@ -80,7 +85,8 @@ def _side_sums() -> list[Column]:
 
 
 def _against_level(trades: DataFrame, levels: DataFrame) -> DataFrame:
-    return trades.join(levels, "ticker", "left").withColumn("price", F.col("price") - F.coalesce("level", F.lit(0.0))).drop("level")
+    # One row per ticker: small beside the trades, which then stay where they are.
+    return trades.join(F.broadcast(levels), "ticker", "left").withColumn("price", F.col("price") - F.coalesce("level", F.lit(0.0))).drop("level")
 
 
 def _id_days(trades: DataFrame, stock_prices: DataFrame, fx_rates: DataFrame, levels: DataFrame) -> DataFrame:
@@ -89,9 +95,9 @@ def _id_days(trades: DataFrame, stock_prices: DataFrame, fx_rates: DataFrame, le
     ``first`` marks the day on which an id's buys start to count, ``shared`` ids with buys of
     several traders or tickers.  ``same_*`` are the sums over pairs of the id with itself.
     """
-    legs = union_all(*[leg_groups(quality) for quality in (T.execution_quality(trades, stock_prices),
-                                                           T.fx_execution_quality(trades, fx_rates))])
-    own = _against_level(_matched_trades(trades), levels).groupBy("trade_id", *_DAY).agg(*_side_sums())
+    legs = leg_groups(union_all(T.execution_quality(trades, stock_prices), T.fx_execution_quality(trades, fx_rates)))
+    own = _by_id(_against_level(_matched_trades(trades), levels), *_DAY[1:], "trade_type", "quantity", "price")
+    own = own.groupBy("trade_id", *_DAY).agg(*_side_sums())
     # Equity buys pair with all later sells, currency buys with those of their day.
     same_id = Window.partitionBy("trade_id", "desk")
     in_group = Window.partitionBy("trade_id", *_GROUP, F.when(F.col("desk") == T.FX_DESK, F.col("trade_date"))).orderBy("trade_date")
@@ -132,8 +138,8 @@ def desk_sums(trades: DataFrame, stock_prices: DataFrame, fx_rates: DataFrame, l
 
 def merge_sums(*sums: DataFrame) -> DataFrame:
     """Daily sums added up; days that no trade is left on go."""
-    return (union_all(*sums).groupBy(*_DAY, "leg_ticker").agg(*[F.sum(c).alias(c) for c in _ADDED])
-            .where((F.col("buys") != 0) | (F.col("sells") != 0)))
+    merged = sums[0] if len(sums) == 1 else union_all(*sums).groupBy(*_DAY, "leg_ticker").agg(*[F.sum(c).alias(c) for c in _ADDED])
+    return merged.where((F.col("buys") != 0) | (F.col("sells") != 0))
 
 
 def _day_rates(fx_rates: DataFrame) -> DataFrame:
@@ -257,7 +263,8 @@ class PnlMarts:
         change = stored(self.spark, change, "desk_mart", "change")
 
         touched = self.sums.touched(change)
-        self.sums.write(merge_sums(self.sums.read(version - 1, touched), change), touched, version)
+        stored_before = [self.sums.read(version - 1, touched)] if self.sums.parts(version - 1) else []
+        self.sums.write(merge_sums(*stored_before, change), touched, version)
         shared = self.shared.read_before(version, self.shared_schema).join(ids, "trade_id", "left_anti").select(*self.shared_schema.names)
         self.shared.write(shared.unionByName(shared_after), version)
         self._refresh_marts(change, regrouped, version)

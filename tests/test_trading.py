@@ -215,3 +215,19 @@ def test_pairs_are_not_shuffled(spark):
             if depth(line) < level:
                 above, level = [*above, line], depth(line)
         assert not [line for line in above if "Join" in line]
+
+
+def test_sums_of_a_first_batch_are_not_merged(spark, tmp_path, monkeypatch):
+    """With nothing stored there is nothing to add, and the wide sums need no second shuffle."""
+    from stratum.plans import desk_mart as M
+    merged = []
+    monkeypatch.setattr(M, "merge_sums", lambda *sums, merge=M.merge_sums: merged.append(len(sums)) or merge(*sums))
+    first, later = date(2024, 3, 1), date(2024, 3, 4)
+    prices = T.stage_stock_prices(spark.createDataFrame([(later, "AAA", 11.0, 0.0, 0.0, 12.0, 1)], QUOTES))
+    weights = spark.createDataFrame([("North America", "Equity Desk", 0.5)], "region string, desk string, target_allocation double")
+    marts = M.PnlMarts(spark, str(tmp_path), prices, T.stage_fx_rates(spark.createDataFrame([], RATES)), weights)
+    for version, rows in enumerate([[(1, first, "Eden", "Equity Desk", "AAA", 10, 10.0, "BUY", None)],
+                                    [(2, later, "Eden", "Equity Desk", "AAA", 10, 12.0, "SELL", None)]]):
+        marts.apply(spark.createDataFrame(rows, T.TRADE_SCHEMA), version)
+    assert merged == [1, 2]
+    assert [r.total_pnl_usd for r in marts.desk_mart().collect()] == [20.0]
