@@ -36,6 +36,7 @@ _PCTS = [("vs_open_performance_pct", "avg_vs_open_performance_pct"),
 _LABELS = [(T.BEST_PRICE, "best_price_trades"), (T.WORST_PRICE, "worst_price_trades"),
            (T.MIDDLE_PRICE, "middle_price_trades")]
 _SUMS = ["q_sum", "q_cnt", *[f"{c}_{kind}" for kind in ("sum", "cnt") for c, _ in _PCTS], *[name for _, name in _LABELS]]
+TASK_TRADES = 500_000
 _GROUP = ["desk", "trader_name", "ticker"]
 _DAY = [*_GROUP, "trade_date"]
 _BOUGHT = ["buys", "priced", "quantity", "cost"]
@@ -305,7 +306,10 @@ def trader_pnl(trades: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """P&L per desk and trader over all matched pairs, each counted once, from the same daily sums."""
     own = _matched_trades(trades)
     levels = own.groupBy("ticker").agg(F.avg(F.nanvl("price", F.lit(None).cast("double"))).alias("level"))
-    daily = _against_level(own, levels).groupBy(*_DAY).agg(*_side_sums())
+    # Files hold many trades in few bytes, and nearly every trade has a day of its own: dealt first, no task sums up a whole file's.
+    tasks = max(int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions")), own.count() // TASK_TRADES + 1)
+    dealt = _against_level(own, levels).select(*_DAY, "trade_type", "quantity", "price").repartition(tasks, *_GROUP)
+    daily = dealt.groupBy(*_DAY).agg(*_side_sums())
     days = _sell_days(daily.withColumn("ids", F.lit(0)), fx_rates)
     c = F.col
     pnl = (c("sell_price") * c("quantity") - c("sell_priced") * c("cost")) * c("rate")

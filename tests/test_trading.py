@@ -217,6 +217,16 @@ def test_pairs_are_not_shuffled(spark):
         assert not [line for line in above if "Join" in line]
 
 
+def test_trader_pnl_deals_trades_before_summing(spark, odd_dir, monkeypatch):
+    from stratum.plans import desk_mart as M
+    trades, _, rates = T._inputs(spark, odd_dir)
+    usual = [tuple(r) for r in M.trader_pnl(trades, rates).collect()]
+    monkeypatch.setattr(M, "TASK_TRADES", 10)
+    small = M.trader_pnl(trades, rates)
+    assert "REPARTITION_BY_NUM" in small._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(small, usual, rel=1e-9)
+
+
 def test_sums_of_a_first_batch_are_not_merged(spark, tmp_path, monkeypatch):
     """With nothing stored there is nothing to add, and the wide sums need no second shuffle."""
     from stratum.plans import desk_mart as M
