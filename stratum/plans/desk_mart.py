@@ -116,7 +116,8 @@ def _daily_sums(id_days: DataFrame) -> DataFrame:
     """Sums per trader, ticker, day and leg ticker."""
     entry = id_days.schema["legs"].dataType.elementType
     plain = F.array(F.struct(*[F.lit(1 if f.name == "n" else None).cast(f.dataType).alias(f.name) for f in entry]))
-    rows = id_days.withColumn("g", F.explode(F.concat(plain, F.coalesce("legs", F.array().cast(id_days.schema["legs"].dataType)))))
+    # Dealt before they widen into sums.
+    rows = id_days.repartition(*_DAY).withColumn("g", F.explode(F.concat(plain, F.coalesce("legs", F.array().cast(id_days.schema["legs"].dataType)))))
     n, is_leg = F.col("g.n"), F.col("g.ticker").isNotNull()
     counts = [_total(c, c) for c in ("buys", "sells")]
     weighted = [_total(F.col(c) * n, c) for c in (*_BOUGHT[1:], *_SOLD[1:])]
