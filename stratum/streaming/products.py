@@ -23,6 +23,7 @@ SCD1_SCHEMA = StructType([FEED_SCHEMA["productid"], *_ATTR_FIELDS, StructField("
 SCD2_SCHEMA = StructType([FEED_SCHEMA["productid"], *_ATTR_FIELDS, StructField("is_active", BooleanType()),
                           StructField("start_date", TimestampNTZType()), StructField("end_date", TimestampNTZType()),
                           StructField("last_updated_at", TimestampNTZType())])
+BROADCAST_CHANGES = 1_000_000
 
 
 class ProductDimensionStream:
@@ -44,10 +45,16 @@ class ProductDimensionStream:
     def apply(self, batch: DataFrame, epoch: int) -> None:
         """Add the changes to the log, and rebuild the products that they touch from it."""
         self.log.write(batch.select(*FEED_SCHEMA.names), epoch)
-        touched = self.log.read(epoch).select(F.col(P.KEY).alias("touched")).distinct()
-        changes = self.log.read_upto(epoch, FEED_SCHEMA).join(touched, F.col(P.KEY).eqNullSafe(F.col("touched")), "left_semi")
         replay = P.scd1_replay if self.kind == "scd1" else P.scd2_replay
-        self.table.write(replay(changes.distinct()), epoch)
+        self.table.write(replay(self._changes_so_far(epoch)), epoch)
+
+    def _changes_so_far(self, epoch: int) -> DataFrame:
+        """All changes up to a micro-batch of the products that it touches."""
+        added = self.log.read(epoch)
+        touched = added.select(F.col(P.KEY).alias("touched")).distinct()
+        if added.count() <= BROADCAST_CHANGES:  # else every micro-batch would shuffle the whole log, which only grows
+            touched = F.broadcast(touched)
+        return self.log.read_upto(epoch, FEED_SCHEMA).join(touched, F.col(P.KEY).eqNullSafe(F.col("touched")), "left_semi")
 
     def run(self, source_dir: str, glob: str | None = None, max_files_per_trigger: int | None = 1,
             until_caught_up: bool = True):

@@ -135,3 +135,24 @@ def test_a_product_batch_writes_only_its_products(spark, tmp_path, kind):
     replay = P.scd1_replay if kind == "scd1" else P.scd2_replay
     assert_same_rows(job.current(), [tuple(r) for r in replay(spark.createDataFrame(first + second, FEED_SCHEMA)).collect()])
     assert job.table.read(0).count() == 301
+
+
+def test_a_product_batch_does_not_shuffle_the_log(spark, tmp_path, monkeypatch):
+    from datetime import datetime
+    from stratum.streaming import products
+    row = lambda key, batch: (key, "Lamp", "Home", 1.0 + batch, 1.0, "Norvel", 4.0, "U", batch, datetime(2024, 1, 1 + batch))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        job = ProductDimensionStream(spark, str(tmp_path))
+        job.apply(spark.createDataFrame([row(f"P{i}", 0) for i in range(50)], products.FEED_SCHEMA), 0)
+        plans = []
+        write = job.table.write
+        monkeypatch.setattr(job.table, "write", lambda rows, epoch: (plans.append(rows._jdf.queryExecution().executedPlan().toString()), write(rows, epoch)))
+        for epoch, limit in ((1, 1_000_000), (2, 0)):  # a batch above the limit gives the same products
+            monkeypatch.setattr(products, "BROADCAST_CHANGES", limit, raising=False)
+            job.apply(spark.createDataFrame([row("P7", epoch), row("P7", epoch)], products.FEED_SCHEMA), epoch)
+        assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+        assert [(r.productid, r.price) for r in job.table.versions.read(2).collect()] == [("P7", 3.0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
