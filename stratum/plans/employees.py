@@ -147,6 +147,7 @@ def headcount_by_month(versions: DataFrame) -> DataFrame:
     newest = F.max(F.struct("record_timestamp", "payload_number", "source_insert_dts", F.lower(F.trim("location")).alias("location")))
     placed = (versions.groupBy("empid", F.to_date(F.date_trunc("month", "record_timestamp")).alias("month"))
               .agg(newest["location"].alias("location")))
+    placed = stored(versions.sparkSession, placed, "headcount_by_month", "placed")  # read twice, and parsing payloads is the bulk of the work
     placed = placed.withColumn("before", F.lag("location").over(Window.partitionBy("empid").orderBy("month")))
     new, moved = F.col("before").isNull(), F.col("before") != F.col("location")
     change = lambda place, joined, came, left: F.struct(

@@ -225,3 +225,8 @@ def test_filters_do_not_parse_payloads_again(spark, odd_dir):
     for rows in (E.contract_violations(payloads), E.valid_versions(payloads), E.late_payloads(payloads)):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
         assert not [line for line in plan.splitlines() if "Filter" in line and "json_payload" in line]
+
+
+def test_headcount_parses_payloads_once(spark, odd_dir):
+    plan = E.headcount_by_month(E.valid_versions(E._payloads(spark, odd_dir)))._jdf.queryExecution().optimizedPlan().toString()
+    assert "json_payload" not in plan
