@@ -1,32 +1,34 @@
-"""The daily desk mart from daily sums that later trades are added to.
+"""The daily desk mart from sums kept per trade, to which later trades are added.
 
 The mart sums over the trade P&L rows, one row per (pair, leg) where a leg is a quoted
 trade row carrying one of the pair's ids.  Those rows grow with buys times sells per
-ticker and trader.  Their sums follow from far fewer rows:
-
-* legs are aggregated per trade id and desk and attached to the trades;
-* trades are summed per trader, ticker and day, once as they are and once weighted by each
-  ticker's legs.  The P&L of all pairs of a sell date is (sum of sell prices) x (sum of
-  quantities so far) - (number of sells) x (sum of quantity x buy price so far); every other
-  sum is that of one side times the row count of the other;
+ticker and trader.  Their sums follow from one row per trade:
+
+* every trade carries the sums of its id's legs (:func:`trade_sums`).  Nearly all ids have one
+  trade and one quote, so these are the trade's own scores; only the others are looked up by id;
+* in date order, a sell adds the legs of all buys so far, and its own legs once per buy.  Its
+  P&L is its price times the quantity bought so far, less what that cost.  So running sums over
+  each trader's and ticker's trades replace the pairs;
+* legs on another ticker than their trade's, as amendments leave them, form groups of their own
+  beside copies of the trades that they pair with;
 * a pair of trades with one id has that id's legs once, not twice, so they are taken off again;
-* an id counts once per mart row, so it enters a trader's and ticker's sums on its first day.
-  The few ids that several traders or tickers share are kept apart and counted at the end.
+* an id counts once per mart row, from its first buy on.  The few ids that several traders or
+  tickers share are counted apart.
 
-All of this depends on trades only through sums over trade ids.  So when trades arrive, late
-or not, only the trades that carry their ids are read, and the difference that they make is
-added to the stored sums (:class:`DeskMart`).
+When trades arrive, late or not, only the trades that carry their ids are read again, and the
+mart's rows are computed anew for the tickers that they touch (:class:`PnlMarts`).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from ..operators.relational import union_all
 from ..operators.windows import running_total
 from ..session import read_table, stored
-from ..sources.tables import BucketedTable, VersionedTable
+from ..sources.tables import BucketedTable, VersionedTable, conform_to
 from . import trading as T
 
 _PCTS = [("vs_open_performance_pct", "avg_vs_open_performance_pct"),
@@ -35,35 +37,26 @@ _PCTS = [("vs_open_performance_pct", "avg_vs_open_performance_pct"),
          ("relative_performance_pct", "avg_relative_performance_pct")]
 _LABELS = [(T.BEST_PRICE, "best_price_trades"), (T.WORST_PRICE, "worst_price_trades"),
            (T.MIDDLE_PRICE, "middle_price_trades")]
-_SUMS = ["q_sum", "q_cnt", *[f"{c}_{kind}" for kind in ("sum", "cnt") for c, _ in _PCTS], *[name for _, name in _LABELS]]
+_SUMS = ["n", "q_sum", "q_cnt", *[f"{c}_{kind}" for kind in ("sum", "cnt") for c, _ in _PCTS], *[name for _, name in _LABELS]]
 TASK_TRADES = 500_000
 _GROUP = ["desk", "trader_name", "ticker"]
 _DAY = [*_GROUP, "trade_date"]
 _BOUGHT = ["buys", "priced", "quantity", "cost"]
 _SOLD = ["sells", "sell_priced", "sell_price"]
-_SAME = ["same_pnl", "same_priced"]
-# Additive columns of the daily sums.  Rows without a leg ticker sum trades; the others sum them weighted by that ticker's legs.
-_ADDED = [*_BOUGHT, *_SOLD, "ids", *_SAME, *[f"{side}_{c}" for side in ("buy", "sell", "same") for c in _SUMS]]
+# What buys of a sell's own id add up to, the sell's date included.
+_SAME = {"same_buys": LongType(), "same_priced": LongType(), "same_quantity": DoubleType(), "same_cost": DoubleType()}
+_LEG_GROUP = [*_GROUP, "leg_ticker"]
+_TRADE = ["trade_id", *_DAY, "trade_type", "quantity", "price"]
+SUM_SCHEMA = StructType([
+    *[f for f in T.TRADE_SCHEMA if f.name != "notes"], StructField("first", BooleanType()), StructField("shared", BooleanType()),
+    *[StructField(c, kind) for c, kind in _SAME.items()], StructField("leg_ticker", StringType()), StructField("own", LongType()),
+    *[StructField(c, DoubleType() if c.endswith("pct_sum") else LongType()) for c in _SUMS]])
 
 
 def _total(value: Column | str, name: str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0)).alias(name)
 
 
-def _by_id(rows: DataFrame, *columns: str) -> DataFrame:
-    """Rows dealt by trade id and desk.  Nearly all ids have one row, so summing first would only make the dealt rows wider."""
-    return rows.select("trade_id", "desk", *columns).repartition("trade_id", "desk")
-
-
-def leg_groups(legs: DataFrame) -> DataFrame:
-    """Per trade id and desk: the array of its legs' aggregates, one entry per ticker."""
-    per_group = _by_id(legs, "ticker", "quantity", *[c for c, _ in _PCTS], "price_performance").groupBy("trade_id", "desk", "ticker").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q_sum"), F.count("quantity").alias("q_cnt"),
-        *[F.sum(c).alias(f"{c}_sum") for c, _ in _PCTS], *[F.count(c).alias(f"{c}_cnt") for c, _ in _PCTS],
-        *[F.count_if(F.col("price_performance") == label).alias(name) for label, name in _LABELS])
-    return per_group.groupBy("trade_id", "desk").agg(F.collect_list(F.struct("ticker", "n", *_SUMS)).alias("legs"))
-
-
 def price_levels(stock_prices: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """A typical price per ticker.  Sums take prices against it, so that no large numbers cancel; any level is right."""
     return union_all(stock_prices.select("ticker", F.col("close_price").alias("price")),
@@ -90,58 +83,73 @@ def _against_level(trades: DataFrame, levels: DataFrame) -> DataFrame:
     return trades.join(F.broadcast(levels), "ticker", "left").withColumn("price", F.col("price") - F.coalesce("level", F.lit(0.0))).drop("level")
 
 
-def _id_days(trades: DataFrame, stock_prices: DataFrame, fx_rates: DataFrame, levels: DataFrame) -> DataFrame:
-    """Sums per trade id, trader, ticker and day, with the id's legs.
+def _pairing_days() -> Column:
+    """Equity buys pair with all later sells, currency buys with those of their day."""
+    return F.when(F.col("desk") == T.FX_DESK, F.col("trade_date"))
 
-    ``first`` marks the day on which an id's buys start to count, ``shared`` ids with buys of
-    several traders or tickers.  ``same_*`` are the sums over pairs of the id with itself.
-    """
-    legs = leg_groups(union_all(T.execution_quality(trades, stock_prices), T.fx_execution_quality(trades, fx_rates)))
-    own = _by_id(_against_level(_matched_trades(trades), levels), *_DAY[1:], "trade_type", "quantity", "price")
-    own = own.groupBy("trade_id", *_DAY).agg(*_side_sums())
-    # Equity buys pair with all later sells, currency buys with those of their day.
+
+def _with_bars(trades: DataFrame, stock_prices: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Trades of both desks with their day's bar; ``plain`` ones are alone with their id and have one bar at most."""
+    bar = lambda desk, ticker, kind: [F.lit(desk).alias("desk"), F.col(ticker).alias("ticker"), F.col("run_date").alias("trade_date"),
+                                      F.col(f"open_{kind}").alias("day_open"), F.col(f"close_{kind}").alias("day_close")]
+    bars = union_all(stock_prices.select(*bar(T.EQUITY_DESK, "ticker", "price")), fx_rates.select(*bar(T.FX_DESK, "currency_pair_name", "rate")))
+    bars = bars.groupBy("desk", "ticker", "trade_date").agg(F.count(F.lit(1)).alias("bars"), *[F.first(c).alias(c) for c in ("day_open", "day_close")])
+    known = trades.where(F.col("desk").isin(T.EQUITY_DESK, T.FX_DESK)).select(*_TRADE).join(bars, ["desk", "ticker", "trade_date"], "left")
+    alone = F.count(F.lit(1)).over(Window.partitionBy("trade_id", "desk")) == 1
+    return known.withColumn("plain", alone & F.col("trade_id").isNotNull() & (F.coalesce("bars", F.lit(0)) <= 1))
+
+
+def _plain_sums(rows: DataFrame, levels: DataFrame) -> DataFrame:
+    """Trades whose only leg is their own row."""
+    scored = _matched_trades(rows).select(*_TRADE, F.col("bars").isNotNull().alias("own_leg"), *T.execution_scores("price"))
+    if_leg = lambda condition: (F.col("own_leg") & F.coalesce(condition, F.lit(False))).cast("long")
+    return _against_level(scored, levels).select(
+        *_TRADE, (F.col("trade_type") == "BUY").alias("first"), F.lit(False).alias("shared"), *[F.lit(0).alias(c) for c in _SAME],
+        F.col("ticker").alias("leg_ticker"), F.lit(1).alias("own"), if_leg(F.lit(True)).alias("n"),
+        F.when(F.col("own_leg"), F.col("quantity")).alias("q_sum"), if_leg(F.col("quantity").isNotNull()).alias("q_cnt"),
+        *[F.col(c).alias(f"{c}_sum") for c, _ in _PCTS], *[if_leg(F.col(c).isNotNull()).alias(f"{c}_cnt") for c, _ in _PCTS],
+        *[if_leg(F.col("price_performance") == label).alias(name) for label, name in _LABELS])
+
+
+def _looked_up_sums(rows: DataFrame, stock_prices: DataFrame, fx_rates: DataFrame, levels: DataFrame) -> DataFrame:
+    """Trades whose legs are found by their id: those that share it, or that have several bars."""
+    trades = rows.withColumn("notes", F.lit(None).cast("string"))
+    legs = union_all(T.execution_quality(trades, stock_prices), T.fx_execution_quality(trades, fx_rates))
+    legs = legs.groupBy("trade_id", "desk", F.col("ticker").alias("leg_ticker")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q_sum"), F.count("quantity").alias("q_cnt"),
+        *[F.sum(c).alias(f"{c}_sum") for c, _ in _PCTS], *[F.count(c).alias(f"{c}_cnt") for c, _ in _PCTS],
+        *[F.count_if(F.col("price_performance") == label).alias(name) for label, name in _LABELS])
+    buy, named = F.col("trade_type") == "BUY", F.col("trade_id").isNotNull()
     same_id = Window.partitionBy("trade_id", "desk")
-    in_group = Window.partitionBy("trade_id", *_GROUP, F.when(F.col("desk") == T.FX_DESK, F.col("trade_date"))).orderBy("trade_date")
-    named, buyer = F.col("trade_id").isNotNull(), F.when(F.col("buys") > 0, F.struct("trader_name", "ticker"))
-    so_far = {c: F.sum(c).over(in_group) for c in _BOUGHT}
-    return own.join(legs, ["trade_id", "desk"], "left").withColumns({
-        "first": named & (F.col("buys") > 0) & (so_far["buys"] == F.col("buys")),
-        "shared": named & (F.min(buyer).over(same_id) != F.max(buyer).over(same_id)),
-        "same_pairs": F.when(named, F.col("sells") * so_far["buys"]).otherwise(0),
-        "same_pnl": F.when(named, F.col("sell_price") * so_far["quantity"] - F.col("sell_priced") * so_far["cost"]).otherwise(0.0),
-        "same_priced": F.when(named, F.col("sell_priced") * so_far["priced"]).otherwise(0)})
-
-
-def _daily_sums(id_days: DataFrame) -> DataFrame:
-    """Sums per trader, ticker, day and leg ticker."""
-    entry = id_days.schema["legs"].dataType.elementType
-    plain = F.array(F.struct(*[F.lit(1 if f.name == "n" else None).cast(f.dataType).alias(f.name) for f in entry]))
-    # Dealt before they widen into sums.
-    rows = id_days.repartition(*_DAY).withColumn("g", F.explode(F.concat(plain, F.coalesce("legs", F.array().cast(id_days.schema["legs"].dataType)))))
-    n, is_leg = F.col("g.n"), F.col("g.ticker").isNotNull()
-    counts = [_total(c, c) for c in ("buys", "sells")]
-    weighted = [_total(F.col(c) * n, c) for c in (*_BOUGHT[1:], *_SOLD[1:])]
-    same = [_total(F.when(is_leg, F.col(c) * n), c) for c in _SAME]
-    legs = [_total(F.col(rows_) * F.col(f"g.{c}"), f"{side}_{c}") for side, rows_ in (("buy", "buys"), ("sell", "sells"), ("same", "same_pairs")) for c in _SUMS]
-    return rows.groupBy(*_DAY, F.col("g.ticker").alias("leg_ticker")).agg(
-        *counts, *weighted, F.count_if(F.col("first") & ~F.coalesce("shared", F.lit(False))).alias("ids"), *same, *legs).select(*_DAY, "leg_ticker", *_ADDED)
-
-
-def _shared_ids(id_days: DataFrame) -> DataFrame:
-    """Days on which ids that several traders or tickers share start to count, with the tickers of their legs."""
-    return id_days.where("shared and first").select(*_DAY, "trade_id", F.coalesce(F.col("legs.ticker"), F.array().cast("array<string>")).alias("leg_tickers"))
-
-
-def desk_sums(trades: DataFrame, stock_prices: DataFrame, fx_rates: DataFrame, levels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Daily sums and shared ids of ``trades``, which must hold all trades of each id."""
-    days = stored(trades.sparkSession, _id_days(trades, stock_prices, fx_rates, levels), "desk_mart", "id_days")
-    return _daily_sums(days), _shared_ids(days)
+    so_far = (Window.partitionBy("trade_id", *_GROUP, _pairing_days()).orderBy("trade_date", "trade_type")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    quantity = F.when(buy & F.col("price").isNotNull(), F.col("quantity").cast("double"))
+    buyer = F.when(buy, F.struct("trader_name", "ticker"))
+    bought = zip(_SAME, [F.count(F.when(buy, 1)), F.count(quantity), F.sum(quantity), F.sum(quantity * F.col("price"))])
+    own = _against_level(_matched_trades(rows), levels).select(*_TRADE).withColumns({
+        "shared": named & F.coalesce(F.min(buyer).over(same_id) != F.max(buyer).over(same_id), F.lit(False)),
+        **{c: F.when(named, F.coalesce(total.over(so_far), F.lit(0))).otherwise(0) for c, total in bought}})
+    own = own.withColumn("first", named & buy & (F.col("same_buys") == 1))
+    on_own = own.withColumn("leg_ticker", F.col("ticker")).join(legs, ["trade_id", "desk", "leg_ticker"], "left").withColumn("own", F.lit(1))
+    return union_all(on_own, own.join(legs, ["trade_id", "desk"]).where("leg_ticker != ticker").withColumn("own", F.lit(0)))
+
+
+def trade_sums(trades: DataFrame, stock_prices: DataFrame, fx_rates: DataFrame, levels: DataFrame) -> DataFrame:
+    """One row per matched trade of ``trades``, which must hold all trades of each id, with the sums of its id's legs.
+
+    Legs on other tickers than the trade's have rows of their own, with ``own`` 0.  ``first``
+    marks the buy from which on an id counts, ``shared`` ids with buys of several traders or tickers.
+    """
+    rows = stored(trades.sparkSession, _with_bars(trades, stock_prices, fx_rates), "desk_mart", "trades")
+    sums = union_all(*[conform_to(part, SUM_SCHEMA) for part in (
+        _plain_sums(rows.where("plain"), levels),
+        _looked_up_sums(rows.where("not plain").select(*_TRADE), stock_prices, fx_rates, levels))])
+    return sums.fillna(0, _SUMS)
 
 
 def merge_sums(*sums: DataFrame) -> DataFrame:
-    """Daily sums added up; days that no trade is left on go."""
-    merged = sums[0] if len(sums) == 1 else union_all(*sums).groupBy(*_DAY, "leg_ticker").agg(*[F.sum(c).alias(c) for c in _ADDED])
-    return merged.where((F.col("buys") != 0) | (F.col("sells") != 0))
+    """Sums of different trades together; each trade keeps its own row, so nothing has to be added up."""
+    return union_all(*sums)
 
 
 def _day_rates(fx_rates: DataFrame) -> DataFrame:
@@ -171,36 +179,70 @@ def _sell_days(sums: DataFrame, fx_rates: DataFrame) -> DataFrame:
     return _converted(days.where((F.col("sells") > 0) & (F.col("buys") > 0)), _day_rates(fx_rates))
 
 
-def mart_from_sums(sums: DataFrame, shared: DataFrame, fx_rates: DataFrame) -> DataFrame:
-    """The desk mart from stored daily sums and shared ids."""
-    days = _sell_days(sums.where("leg_ticker is null"), fx_rates).withColumnsRenamed({c: f"all_{c}" for c in [*_BOUGHT, "ids", *_SOLD]})
-    legs = sums.where("leg_ticker is not null")
-    leg_bought = [*_BOUGHT, "ids", *[f"buy_{c}" for c in _SUMS]]
-    grid = days.join(legs.select(*_GROUP, "leg_ticker").distinct(), _GROUP)
-    rows = (grid.join(legs, [*_DAY, "leg_ticker"], "full").fillna(0, _ADDED)
-            .withColumns(_so_far(leg_bought, "leg_ticker")).where((F.col("all_sells") > 0) & ((F.col("buys") > 0) | (F.col("sells") > 0))))
-    no_shared = shared.isEmpty()
-    if not no_shared:  # read twice
-        rows = stored(sums.sparkSession, rows, "desk_mart", "rows")
+def _leg_groups(sums: DataFrame) -> DataFrame:
+    """The sums, and for legs on another ticker than their trade's the trades that they pair with, without legs."""
+    elsewhere = stored(sums.sparkSession, sums.where("own = 0").select(*_LEG_GROUP).distinct(), "desk_mart", "elsewhere")
+    copies = sums.where("own = 1").drop("leg_ticker", *_SUMS).join(elsewhere, _GROUP)
+    return sums.unionByName(copies.withColumns({c: F.lit(0).cast(SUM_SCHEMA[c].dataType) for c in _SUMS}))
+
+
+def _sells_with_buys(rows: DataFrame) -> DataFrame:
+    """Each sell with the sums over its P&L rows."""
     c = F.col
-    pnl = (c("all_sell_price") * c("quantity") - c("all_sell_priced") * c("cost")
-           + c("sell_price") * c("all_quantity") - c("sell_priced") * c("all_cost") - c("same_pnl"))
-    priced = c("all_sell_priced") * c("priced") + c("sell_priced") * c("all_priced") - c("same_priced")
-    leg_sum = lambda name: c(f"buy_{name}") * c("all_sells") + c(f"sell_{name}") * c("all_buys") - c(f"same_{name}")
+    buy = c("trade_type") == "BUY"
+    # In a group and date, buys come first, then sells with legs.  Dealt and sorted before the rows widen.
+    sorted_ = (rows.withColumns({"span": _pairing_days(), "place": F.when(buy, 0).when(c("n") > 0, 1).otherwise(2)})
+               .repartition(*_LEG_GROUP).sortWithinPartitions(*_LEG_GROUP, "span", "trade_date", "place"))
+    priced = c("price").isNotNull() & (~buy | c("quantity").isNotNull())
+    valued = sorted_.withColumns({"priced": priced.cast("long"), "price": F.when(priced, c("price")).otherwise(0.0),
+                                  "quantity": F.when(buy & priced, c("quantity").cast("double")).otherwise(0.0)})
+    counts = buy & c("first") & ~c("shared")
+    bought = {"buys": c("own"), "buys_priced": c("own") * c("priced"), "bought": c("own") * c("quantity"), "cost": c("own") * c("quantity") * c("price"),
+              "legs_priced": c("n") * c("priced"), "legs_bought": c("n") * c("quantity"), "legs_cost": c("n") * c("quantity") * c("price"),
+              **{f"buy_{name}": c(name) for name in _SUMS}}
+    wide = valued.withColumns({**{name: F.when(buy, value).otherwise(0) for name, value in bought.items()},
+                               "ids": F.when(counts, c("own")).otherwise(0), "leg_ids": F.when(counts & (c("n") > 0), 1).otherwise(0)})
+    order = Window.partitionBy(*_LEG_GROUP, "span").orderBy("trade_date", "place")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sells = wide.select(*_LEG_GROUP, "trade_date", "place", "own", "priced", "price", *_SAME, *_SUMS,
+                        F.lag("trade_date").over(order).alias("last_date"), F.lag("place").over(order).alias("last_place"),
+                        *[F.sum(name).over(so_far).alias(name) for name in (*bought, "ids", "leg_ids")]).where("place > 0")
+    own, n = c("own") == 1, c("n")
+    pnl = (F.when(own, c("price") * c("legs_bought") - c("priced") * c("legs_cost")).otherwise(0.0)
+           + F.when(n > 0, n * (c("price") * (c("bought") - c("same_quantity")) - c("priced") * (c("cost") - c("same_cost")))).otherwise(0.0))
     # A quoted sell brings all buys of its trader and ticker into the mart row, those with legs among them.
-    ids = F.when(c("sells") > 0, c("all_ids")).otherwise(c("ids"))
-    mart = rows.groupBy("desk", "leg_ticker", "trade_date").agg(
-        F.sum(ids).alias("total_trades"), F.sum(pnl * c("rate")).alias("pnl_sum"), F.sum(priced * c("rates")).alias("pnl_cnt"),
-        *[F.sum(leg_sum(name) * c("rate_rows")).alias(name) for name in _SUMS])
+    same_day = (c("last_place") > 0) & (c("last_date") == c("trade_date"))
+    return sells.select(
+        *_LEG_GROUP, "trade_date", pnl.alias("pnl_sum"), (c("priced") * (c("own") * c("legs_priced") + n * (c("buys_priced") - c("same_priced")))).alias("pnl_cnt"),
+        F.when(same_day, 0).when(c("place") == 1, c("ids")).otherwise(c("leg_ids")).alias("total_trades"),
+        *[(F.when(own, c(f"buy_{name}")).otherwise(0) + F.when(n > 0, (c("buys") - c("same_buys")) * c(name)).otherwise(0)).alias(name) for name in _SUMS])
 
-    if no_shared:
+
+def _shared_trades(rows: DataFrame, day_rates: DataFrame) -> DataFrame:
+    """Per mart row, the bought ids that several traders or tickers share."""
+    c = F.col
+    buys = rows.where("shared and first").select(*_LEG_GROUP, c("trade_date").alias("first_day"), "trade_id", "own", "n")
+    sells = rows.where("trade_type = 'SELL'").join(buys.select(*_GROUP).distinct(), _GROUP, "left_semi")
+    sells = sells.groupBy(*_LEG_GROUP, "trade_date").agg(F.max(c("n") > 0).alias("quoted"))
+    in_time = F.when(c("desk") == T.FX_DESK, c("first_day") == c("trade_date")).otherwise(c("first_day") <= c("trade_date"))
+    counted = buys.join(sells, _LEG_GROUP).where(in_time & ((c("n") > 0) | (c("quoted") & (c("own") == 1))))
+    return _converted(counted, day_rates).groupBy("desk", "leg_ticker", "trade_date").agg(F.count_distinct("trade_id").alias("shared_trades"))
+
+
+def mart_from_sums(sums: DataFrame, fx_rates: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """The desk mart from stored sums of trades, whole or for the desks and tickers in ``keys``."""
+    rows, day_rates = _leg_groups(sums), _day_rates(fx_rates)
+    if keys is not None:
+        rows = rows.join(keys.withColumnRenamed("ticker", "leg_ticker"), ["desk", "leg_ticker"], "left_semi")
+    totals = ["total_trades", "pnl_sum", "pnl_cnt", *_SUMS]
+    days = _sells_with_buys(rows).groupBy("desk", "ticker", "leg_ticker", "trade_date").agg(*[F.sum(name).alias(name) for name in totals])
+    times = {"total_trades": F.lit(1), "pnl_sum": F.col("rate"), "pnl_cnt": F.col("rates")}
+    mart = _converted(days, day_rates).groupBy("desk", "leg_ticker", "trade_date").agg(
+        *[F.sum(F.col(name) * times.get(name, F.col("rate_rows"))).alias(name) for name in totals]).where("n > 0")
+    if sums.where("shared").isEmpty():
         mart = mart.withColumn("shared_trades", F.lit(0))
     else:
-        in_time = F.when(c("desk") == T.FX_DESK, c("first_day") == c("trade_date")).otherwise(c("first_day") <= c("trade_date"))
-        counted = shared.withColumnRenamed("trade_date", "first_day").join(rows.select(*_DAY, "leg_ticker", "sells"), _GROUP).where(
-            in_time & ((c("sells") > 0) | F.array_contains("leg_tickers", c("leg_ticker"))))
-        counted = counted.groupBy("desk", "leg_ticker", "trade_date").agg(F.count_distinct("trade_id").alias("shared_trades"))
-        mart = mart.join(counted, ["desk", "leg_ticker", "trade_date"], "left")
+        mart = mart.join(_shared_trades(rows, day_rates), ["desk", "leg_ticker", "trade_date"], "left")
     mean = lambda total, count: F.when(F.col(count) > 0, F.col(total) / F.col(count))
     out = mart.select(
         "desk", F.col("leg_ticker").alias("ticker"), "trade_date",
@@ -215,18 +257,18 @@ def mart_from_sums(sums: DataFrame, shared: DataFrame, fx_rates: DataFrame) -> D
 
 def pnl_by_desk_direct(trades: DataFrame, stock_prices: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """The desk mart over all pairs of ``trades``."""
-    sums, shared = desk_sums(trades, stock_prices, fx_rates, price_levels(stock_prices, fx_rates))
-    return mart_from_sums(stored(trades.sparkSession, sums, "desk_mart", "sums"), shared, fx_rates)
+    sums = trade_sums(trades, stock_prices, fx_rates, price_levels(stock_prices, fx_rates))
+    return mart_from_sums(stored(trades.sparkSession, sums, "desk_mart", "sums"), fx_rates)
 
 
 class PnlMarts:
     """Stored desk and allocation marts that follow a growing trade book.
 
-    The folder holds the trades as they came, their daily sums, and both marts.  Each batch of
-    trades, late ones and amendments among them, adds its difference to the sums; the desk
-    mart's rows are computed again, from the sums, only for the tickers that it touches, and the
-    allocation mart's only for the dates whose desk rows differ.  Applying a batch again under
-    its number gives the same tables.
+    The folder holds the trades as they came, the sums kept for each of them, and both marts.
+    Each batch of trades, late ones and amendments among them, adds its sums and replaces those
+    of ids seen before; the desk mart's rows are computed again, from the sums, only for the
+    tickers that it touches, and the allocation mart's only for the dates whose desk rows differ.
+    Applying a batch again under its number gives the same tables.
     """
 
     def __init__(self, spark: SparkSession, root: str, stock_prices: DataFrame, fx_rates: DataFrame, weights: DataFrame):
@@ -238,11 +280,8 @@ class PnlMarts:
         self.levels = levels.read()
         self.trades = VersionedTable(spark, f"{self.root}/trades")
         nothing = spark.createDataFrame([], T.TRADE_SCHEMA)
-        days = _id_days(nothing, stock_prices, fx_rates, self.levels)
         desk = T.pnl_by_desk(T.trade_pnl(T.equity_trade_pnl(nothing, stock_prices), T.fx_trade_pnl(nothing, fx_rates)))
-        self.sums = BucketedTable(spark, f"{self.root}/daily_sums", ["desk", "ticker"], _daily_sums(days).schema)
-        self.shared = VersionedTable(spark, f"{self.root}/shared_ids")
-        self.shared_schema = _shared_ids(days).schema
+        self.sums = BucketedTable(spark, f"{self.root}/trade_sums", ["desk", "ticker"], SUM_SCHEMA)
         self.desk = BucketedTable(spark, f"{self.root}/pnl_by_desk", ["desk", "ticker"], desk.schema)
         self.target = VersionedTable(spark, f"{self.root}/pnl_vs_target")
         self.target_schema = T.pnl_vs_target(desk, weights).schema
@@ -255,36 +294,26 @@ class PnlMarts:
         # Ids mostly rise with time, so their range leaves most of the stored trades unread.
         low, high = added.agg(F.min("trade_id"), F.max("trade_id")).first()
         earlier = self.trades.read_upto(version - 1, T.TRADE_SCHEMA)
-        earlier = earlier.where(F.col("trade_id").between(low, high)).join(ids, "trade_id", "left_semi").select(*T.TRADE_SCHEMA.names)
-        change, shared_after = desk_sums(earlier.unionByName(added), self.prices, self.rates, self.levels)
-        regrouped = shared_after
-        if not earlier.isEmpty():  # ids seen before count anew
-            before, shared_before = desk_sums(earlier, self.prices, self.rates, self.levels)
-            change = union_all(change, before.withColumns({c: -F.col(c) for c in _ADDED}))
-            regrouped = shared_after.unionByName(shared_before)
-        change = stored(self.spark, change, "desk_mart", "change")
-
+        earlier = stored(self.spark, earlier.where(F.col("trade_id").between(low, high)).join(ids, "trade_id", "left_semi").select(*T.TRADE_SCHEMA.names),
+                         "desk_mart", "earlier")
+        change = stored(self.spark, trade_sums(earlier.unionByName(added), self.prices, self.rates, self.levels), "desk_mart", "change")
         touched = self.sums.touched(change)
-        stored_before = [self.sums.read(version - 1, touched)] if self.sums.parts(version - 1) else []
-        self.sums.write(merge_sums(*stored_before, change), touched, version)
-        shared = self.shared.read_before(version, self.shared_schema).join(ids, "trade_id", "left_anti").select(*self.shared_schema.names)
-        self.shared.write(shared.unionByName(shared_after), version)
-        self._refresh_marts(change, regrouped, version)
+        before = []
+        if self.sums.parts(version - 1):  # ids seen before have their sums in the change
+            before = [self.sums.read(version - 1, touched).join(earlier.select("trade_id").distinct(), "trade_id", "left_anti").select(*SUM_SCHEMA.names)]
+        self.sums.write(merge_sums(*before, change), touched, version)
+        self._refresh_marts(change, version)
 
-    def _refresh_marts(self, change: DataFrame, shared: DataFrame, version: int) -> None:
+    def _refresh_marts(self, change: DataFrame, version: int) -> None:
         # A changed trade pairs with others of its trader and ticker, so it alters all mart rows that their legs are in.
-        sums = self.sums.read(version)
-        groups = change.select(*_GROUP).union(shared.select(*_GROUP)).distinct()
-        keys = stored(self.spark, union_all(change, sums.join(groups, _GROUP, "left_semi")).where("leg_ticker is not null")
-                      .select("desk", F.col("leg_ticker").alias("ticker")).distinct(), "desk_mart", "keys")
-        # Nearly all legs are of their trades' own ticker; the others are found by two narrow columns.
-        foreign = sums.where("leg_ticker != ticker").select("desk", "ticker", "leg_ticker").join(
-            keys.withColumnRenamed("ticker", "leg_ticker"), ["desk", "leg_ticker"], "left_semi")
+        elsewhere = stored(self.spark, self.sums.read(version).where("own = 0").select(*_LEG_GROUP).distinct(), "desk_mart", "elsewhere")
+        paired = elsewhere.join(change.select(*_GROUP).distinct(), _GROUP, "left_semi")
+        keys = stored(self.spark, union_all(change.select("desk", "ticker"), paired.select("desk", F.col("leg_ticker").alias("ticker"))).distinct(),
+                      "desk_mart", "keys")
+        foreign = elsewhere.join(keys.withColumnRenamed("ticker", "leg_ticker"), ["desk", "leg_ticker"], "left_semi")
         mart_parts = self.desk.touched(keys)
         parts = self.sums.read(version, sorted({*self.sums.touched(keys), *self.sums.touched(foreign)}))
-        wanted = parts.where("leg_ticker is null").unionByName(
-            parts.join(keys.withColumnRenamed("ticker", "leg_ticker"), ["desk", "leg_ticker"], "left_semi").select(*parts.columns))
-        rebuilt = mart_from_sums(wanted, self.shared.read(version), self.rates)
+        rebuilt = mart_from_sums(parts, self.rates, keys)
         old = self.desk.read(version - 1, mart_parts)
         self.desk.write(old.join(keys, ["desk", "ticker"], "left_anti").select(*old.columns).unionByName(rebuilt), mart_parts, version)
 
@@ -304,7 +333,7 @@ class PnlMarts:
 
 
 def trader_pnl(trades: DataFrame, fx_rates: DataFrame) -> DataFrame:
-    """P&L per desk and trader over all matched pairs, each counted once, from the same daily sums."""
+    """P&L per desk and trader over all matched pairs, each counted once, from daily sums."""
     own = _matched_trades(trades)
     levels = own.groupBy("ticker").agg(F.avg(F.nanvl("price", F.lit(None).cast("double"))).alias("level"))
     # Files hold many trades in few bytes, and nearly every trade has a day of its own: dealt first, no task sums up a whole file's.

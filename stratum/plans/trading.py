@@ -179,13 +179,13 @@ def _pct(x: Column) -> Column:
     return F.round(x * F.lit(100.0), 2)
 
 
-def score_executions(legs: DataFrame) -> DataFrame:
-    """Score trades with ``trade_price``, ``day_open`` and ``day_close`` against the day's bar.
+def execution_scores(price: str = "trade_price") -> list[Column]:
+    """Scores of a trade at ``price`` against its day's bar, ``day_open`` and ``day_close``.
 
     BUY trades gain when below the reference price, SELL trades when above; other trade
     types get NULL in the side-dependent columns.
     """
-    p, o, c = F.col("trade_price"), F.col("day_open"), F.col("day_close")
+    p, o, c = F.col(price), F.col("day_open"), F.col("day_close")
     buy = F.col("trade_type") == "BUY"
     sell = F.col("trade_type") == "SELL"
 
@@ -195,9 +195,7 @@ def score_executions(legs: DataFrame) -> DataFrame:
     def side(buy_value: Column, sell_value: Column) -> Column:
         return F.when(buy, buy_value).when(sell, sell_value)
 
-    return legs.select(
-        "trade_id", "trade_date", "trader_name", "desk", "ticker", "quantity", "trade_price", "trade_type",
-        "notes", "day_open", "day_close",
+    return [
         side(_pct((o - p) / o), _pct((p - o) / o)).alias("vs_open_performance_pct"),
         side(_pct((c - p) / c), _pct((p - c) / c)).alias("vs_close_performance_pct"),
         _pct((c - o) / o).alias("market_daily_performance_pct"),
@@ -209,7 +207,13 @@ def score_executions(legs: DataFrame) -> DataFrame:
              label((p > o) & (p > c), (p < o) & (p < c), BEST_PRICE, WORST_PRICE, MIDDLE_PRICE)
              ).alias("price_performance"),
         side(_pct((c - p) / p), _pct((p - o) / o)).alias("relative_performance_pct"),
-    )
+    ]
+
+
+def score_executions(legs: DataFrame) -> DataFrame:
+    """Trades with ``trade_price``, ``day_open`` and ``day_close``, scored against the day's bar."""
+    return legs.select("trade_id", "trade_date", "trader_name", "desk", "ticker", "quantity", "trade_price", "trade_type",
+                       "notes", "day_open", "day_close", *execution_scores())
 
 
 def execution_quality(trades: DataFrame, stock_prices: DataFrame) -> DataFrame:

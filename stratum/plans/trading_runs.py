@@ -3,8 +3,8 @@
 The full build writes every model to its own folder, each reading the stored output of
 the one before, in dependency order; a rerun replaces the folders instead of appending.
 
-The incremental refresh adds late and amended trades to stored daily sums and computes only
-the mart rows that they touch again (:class:`~stratum.plans.desk_mart.PnlMarts`).
+The incremental refresh adds late and amended trades to sums stored per trade and computes
+only the mart rows that they touch again (:class:`~stratum.plans.desk_mart.PnlMarts`).
 """
 
 from __future__ import annotations

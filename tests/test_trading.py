@@ -241,3 +241,17 @@ def test_sums_of_a_first_batch_are_not_merged(spark, tmp_path, monkeypatch):
         marts.apply(spark.createDataFrame(rows, T.TRADE_SCHEMA), version)
     assert merged == [1, 2]
     assert [r.total_pnl_usd for r in marts.desk_mart().collect()] == [20.0]
+
+
+def test_marts_keep_one_narrow_row_per_trade(spark, tmp_path):
+    """Trades alone with their id need no rows for their legs, and later ones leave their sums as they are."""
+    from stratum.plans.desk_mart import PnlMarts
+    first, later = date(2024, 3, 1), date(2024, 3, 4)
+    prices = T.stage_stock_prices(spark.createDataFrame([(d, "AAA", 11.0, 0.0, 0.0, 12.0, 1) for d in (first, later)], QUOTES))
+    weights = spark.createDataFrame([("North America", "Equity Desk", 0.5)], "region string, desk string, target_allocation double")
+    marts = PnlMarts(spark, str(tmp_path), prices, T.stage_fx_rates(spark.createDataFrame([], RATES)), weights)
+    marts.apply(spark.createDataFrame([(i, first, "Eden", "Equity Desk", "AAA", 10, 10.0 + i, "BUY", None) for i in range(3)]
+                                      + [(9, later, "Eden", "Equity Desk", "AAA", 10, 12.0, "SELL", None)], T.TRADE_SCHEMA), 0)
+    assert marts.sums.read().count() == 4
+    assert len(marts.sums.schema) < 35
+    assert [r.total_trades for r in marts.desk_mart().collect()] == [3]
