@@ -101,7 +101,7 @@ def _with_bars(trades: DataFrame, stock_prices: DataFrame, fx_rates: DataFrame)
 
 def _plain_sums(rows: DataFrame, levels: DataFrame) -> DataFrame:
     """Trades whose only leg is their own row."""
-    scored = _matched_trades(rows).select(*_TRADE, F.col("bars").isNotNull().alias("own_leg"), *T.execution_scores("price"))
+    scored = _matched_trades(rows).select(*_TRADE, F.col("bars").isNotNull().alias("own_leg"), *[score.alias(name) for name, score in T.execution_scores("price").items()])
     if_leg = lambda condition: (F.col("own_leg") & F.coalesce(condition, F.lit(False))).cast("long")
     return _against_level(scored, levels).select(
         *_TRADE, (F.col("trade_type") == "BUY").alias("first"), F.lit(False).alias("shared"), *[F.lit(0).alias(c) for c in _SAME],

@@ -15,9 +15,9 @@ Semantics kept on purpose (the models are reproduced as the desk defines them):
 
 Scale notes: the pair join is an equi-join on (ticker, trader) with the date inequality
 as a residual condition, so its output is the semantic pair count and nothing more; a
-(ticker, trader) group with many buys is split, so its pairs are built by many tasks.  Legs join their
-trades by id before these are paired, so only trades are shuffled, never pairs, of which there
-are many more.  Quotes and rates join by shuffle unless adaptive execution finds them small at run time.
+(ticker, trader) group with many buys is split, so its pairs are built by many tasks.  Legs are
+found before trades are paired, so only trades are shuffled, never pairs, of which there are many
+more; and only for the few ids with several trades are legs looked up by id.  Quotes and rates join by shuffle unless adaptive execution finds them small at run time.
 """
 
 from __future__ import annotations
@@ -59,6 +59,8 @@ PAIR_COLUMNS = ["pnl", "pnl_usd", "buy_trade_id", "sell_trade_id", "buy_date", "
                 "buy_price", "sell_price", "sell_notes"]
 
 TRADE_PNL_COLUMNS = LEG_COLUMNS + PAIR_COLUMNS
+# What a pair carries of the trade row that it is attached to.
+_FOUND = ["leg", "day_open", "day_close", *[c for c in LEG_COLUMNS if c.endswith("_pct")]]
 
 DESK_MART_COLUMNS = ["desk", "ticker", "trade_date", "region", "total_trades", "total_quantity",
                      "total_pnl_usd", "avg_trade_size", "avg_pnl_usd", "avg_vs_open_performance_pct",
@@ -118,47 +120,83 @@ def _split_large_groups(buys: DataFrame, sells: DataFrame, trades: DataFrame, gr
             copied.withColumn("s_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("l_ticker", "l_trader", "parts"))
 
 
+def _repeated_ids(trades: DataFrame) -> DataFrame:
+    """Ids with several rows; stored, so that the few that there are join without a shuffle of the trades."""
+    ids = trades.groupBy(F.col("trade_id").alias("r_id")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("r_id")
+    return stored(trades.sparkSession, ids, "trading", "repeated_ids")
+
+
+def _with_legs(side: DataFrame, trades: DataFrame, bars: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The buys or sells of ``trades``, once for each quoted trade row of their id, with its bar and scores.
+
+    That row is in ``other``, or is the trade itself where this is NULL, as for all ids that are not ``repeated``.
+    """
+    again = F.col("trade_id") == F.col("r_id")
+    percentages = {name: score for name, score in execution_scores("price").items() if name.endswith("_pct")}
+    quoted = lambda rows: (rows.join(bars, (F.col("ticker") == F.col("q_ticker")) & (F.col("trade_date") == F.col("q_date")))
+                           .drop("q_ticker", "q_date").withColumns(percentages))
+    row = F.struct(*TRADE_COLUMNS)
+    others = quoted(trades.join(repeated, again, "left_semi")).select(
+        F.col("trade_id").alias("r_id"), row.alias("other"), "day_open", "day_close", *percentages)
+    looked_up = side.join(repeated, again, "left_semi").join(others, again).drop("r_id")
+    alone = quoted(side.where(F.col("trade_id").isNotNull()).join(repeated, again, "left_anti"))
+    return union_all(alone.withColumn("other", F.lit(None).cast(others.schema["other"].dataType)), looked_up)
+
+
+def _leg(own: dict[str, Column | str]) -> Column:
+    """The scored trade row that a pair is attached to: ``other``, or the trade with the columns ``own``."""
+    return F.struct(*[F.when(F.col("other").isNull(), F.col(c) if isinstance(c, str) else c).otherwise(F.col(f"other.{name}")).alias(name)
+                      for name, c in own.items()])
+
+
 def _pairs(trades: DataFrame, desk: str, same_day: bool, group_buys: int | None = None,
-           legs: DataFrame | None = None, leg_of: str = "BUY") -> DataFrame:
+           legs: Callable[[DataFrame, DataFrame], DataFrame] | None = None, leg_of: str = "BUY") -> DataFrame:
     """Pairs of a desk; with ``legs``, once for each scored trade row (``leg``) of their buy's or sell's id."""
     t = trades.where(F.col("desk") == desk)
-    b = t.where(F.col("trade_type") == "BUY").select(
+    sides = {side: t.where(F.col("trade_type") == side) for side in ("BUY", "SELL")}
+    carried = {"BUY": [], "SELL": []}
+    if legs is not None:
+        sides[leg_of] = legs(sides[leg_of], t)
+        carried[leg_of] = ["other", *_FOUND[1:], F.col("notes").alias("leg_notes") if leg_of == "BUY" else F.col("quantity").alias("leg_quantity")]
+    b = sides["BUY"].select(
         F.col("trade_id").alias("buy_trade_id"), F.col("trade_date").alias("buy_date"),
-        "trader_name", "desk", "ticker", "quantity", F.col("price").alias("buy_price"))
-    s = t.where(F.col("trade_type") == "SELL").select(
+        "trader_name", "desk", "ticker", "quantity", F.col("price").alias("buy_price"), *carried["BUY"])
+    s = sides["SELL"].select(
         F.col("trade_id").alias("sell_trade_id"), F.col("trade_date").alias("sell_date"),
         F.col("trader_name").alias("s_trader"), F.col("ticker").alias("s_ticker"),
-        F.col("price").alias("sell_price"), F.col("notes").alias("sell_notes"))
+        F.col("price").alias("sell_price"), F.col("notes").alias("sell_notes"), *carried["SELL"])
     date_cond = (F.col("buy_date") == F.col("sell_date")) if same_day else (F.col("buy_date") <= F.col("sell_date"))
     cond = (F.col("ticker") == F.col("s_ticker")) & (F.col("trader_name") == F.col("s_trader")) & date_cond
-    if legs is not None:
-        scored = legs.select(F.struct(*LEG_COLUMNS).alias("leg"))
-        if leg_of == "BUY":
-            b = b.join(scored, F.col("buy_trade_id") == F.col("leg.trade_id"))
-        else:
-            s = s.join(scored, F.col("sell_trade_id") == F.col("leg.trade_id"))
     if group_buys:
         b, s = _split_large_groups(b, s, t, group_buys)
         cond = cond & (F.col("part") == F.col("s_part"))
     # A leg's rows stand together when its side leads; they then take little room in a file.
     first, second = (s, b) if legs is not None and leg_of == "SELL" else (b, s)
-    return (first.join(second, cond, "inner")
-            .withColumn("pnl", (F.col("sell_price") - F.col("buy_price")) * F.col("quantity")))
-
-
-def match_equity_trades(trades: DataFrame, group_buys: int = 50_000, legs: DataFrame | None = None, leg_of: str = "BUY") -> DataFrame:
+    pairs = first.join(second, cond, "inner").withColumn("pnl", (F.col("sell_price") - F.col("buy_price")) * F.col("quantity"))
+    if legs is None:
+        return pairs
+    of = leg_of.lower()
+    own = {"trade_id": f"{of}_trade_id", "trade_date": f"{of}_date", "trader_name": "trader_name", "desk": "desk", "ticker": "ticker",
+           "quantity": "quantity" if leg_of == "BUY" else "leg_quantity", "price": f"{of}_price", "trade_type": F.lit(leg_of),
+           "notes": "leg_notes" if leg_of == "BUY" else "sell_notes"}
+    return pairs.withColumn("leg", _leg(own))
+
+
+def match_equity_trades(trades: DataFrame, group_buys: int = 50_000, legs: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+                        leg_of: str = "BUY") -> DataFrame:
     """Every equity buy paired with every sell of the same ticker and trader on or after its date.
 
-    With ``legs``, scored trades, a pair comes once for each of them that has the id of its buy
-    (``leg_of="BUY"``) or of its sell, in the column ``leg``.
+    With ``legs``, which finds the scored trade rows of one side's ids, a pair comes once for each
+    row that has the id of its buy (``leg_of="BUY"``) or of its sell: in ``leg``, with its bar and scores.
     """
     return (_pairs(trades, EQUITY_DESK, same_day=False, group_buys=group_buys, legs=legs, leg_of=leg_of)
             .withColumn("pnl_usd", F.col("pnl"))
             .select("buy_trade_id", "buy_date", "trader_name", "desk", "ticker", "quantity", "buy_price",
-                    "sell_trade_id", "sell_date", "sell_price", "sell_notes", "pnl", "pnl_usd", *(["leg"] if legs is not None else [])))
+                    "sell_trade_id", "sell_date", "sell_price", "sell_notes", "pnl", "pnl_usd", *(_FOUND if legs is not None else [])))
 
 
-def match_fx_trades(trades: DataFrame, fx_rates: DataFrame, legs: DataFrame | None = None, leg_of: str = "BUY") -> DataFrame:
+def match_fx_trades(trades: DataFrame, fx_rates: DataFrame, legs: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+                    leg_of: str = "BUY") -> DataFrame:
     """Every FX buy paired with every same-day sell of the pair and trader, converted at that day's close.
 
     ``fx_rates`` is the staged rate table (already cut to the reporting period); ``legs`` work as
@@ -170,7 +208,7 @@ def match_fx_trades(trades: DataFrame, fx_rates: DataFrame, legs: DataFrame | No
     joined = pairs.join(rates, (F.col("ticker") == F.col("r_pair")) & (F.col("sell_date") == F.col("r_date")))
     return (joined.withColumn("pnl_usd", F.col("pnl") * F.col("close_rate"))
             .select("buy_trade_id", "buy_date", "trader_name", "desk", "ticker", "quantity", "buy_price",
-                    "sell_trade_id", "sell_date", "sell_price", "sell_notes", "close_rate", "pnl", "pnl_usd", *(["leg"] if legs is not None else [])))
+                    "sell_trade_id", "sell_date", "sell_price", "sell_notes", "close_rate", "pnl", "pnl_usd", *(_FOUND if legs is not None else [])))
 
 
 # ---------------------------------------------------------------- execution quality
@@ -179,7 +217,7 @@ def _pct(x: Column) -> Column:
     return F.round(x * F.lit(100.0), 2)
 
 
-def execution_scores(price: str = "trade_price") -> list[Column]:
+def execution_scores(price: str = "trade_price") -> dict[str, Column]:
     """Scores of a trade at ``price`` against its day's bar, ``day_open`` and ``day_close``.
 
     BUY trades gain when below the reference price, SELL trades when above; other trade
@@ -195,64 +233,74 @@ def execution_scores(price: str = "trade_price") -> list[Column]:
     def side(buy_value: Column, sell_value: Column) -> Column:
         return F.when(buy, buy_value).when(sell, sell_value)
 
-    return [
-        side(_pct((o - p) / o), _pct((p - o) / o)).alias("vs_open_performance_pct"),
-        side(_pct((c - p) / c), _pct((p - c) / c)).alias("vs_close_performance_pct"),
-        _pct((c - o) / o).alias("market_daily_performance_pct"),
-        side(label(p < o, p > o, BETTER_OPEN, WORSE_OPEN, EQUAL_OPEN),
-             label(p > o, p < o, BETTER_OPEN, WORSE_OPEN, EQUAL_OPEN)).alias("vs_open_price"),
-        side(label(p < c, p > c, BETTER_CLOSE, WORSE_CLOSE, EQUAL_CLOSE),
-             label(p > c, p < c, BETTER_CLOSE, WORSE_CLOSE, EQUAL_CLOSE)).alias("vs_close_price"),
-        side(label((p < o) & (p < c), (p > o) & (p > c), BEST_PRICE, WORST_PRICE, MIDDLE_PRICE),
+    return {
+        "vs_open_performance_pct": side(_pct((o - p) / o), _pct((p - o) / o)),
+        "vs_close_performance_pct": side(_pct((c - p) / c), _pct((p - c) / c)),
+        "market_daily_performance_pct": _pct((c - o) / o),
+        "vs_open_price": side(label(p < o, p > o, BETTER_OPEN, WORSE_OPEN, EQUAL_OPEN),
+             label(p > o, p < o, BETTER_OPEN, WORSE_OPEN, EQUAL_OPEN)),
+        "vs_close_price": side(label(p < c, p > c, BETTER_CLOSE, WORSE_CLOSE, EQUAL_CLOSE),
+             label(p > c, p < c, BETTER_CLOSE, WORSE_CLOSE, EQUAL_CLOSE)),
+        "price_performance": side(label((p < o) & (p < c), (p > o) & (p > c), BEST_PRICE, WORST_PRICE, MIDDLE_PRICE),
              label((p > o) & (p > c), (p < o) & (p < c), BEST_PRICE, WORST_PRICE, MIDDLE_PRICE)
-             ).alias("price_performance"),
-        side(_pct((c - p) / p), _pct((p - o) / o)).alias("relative_performance_pct"),
-    ]
+             ),
+        "relative_performance_pct": side(_pct((c - p) / p), _pct((p - o) / o)),
+    }
 
 
 def score_executions(legs: DataFrame) -> DataFrame:
     """Trades with ``trade_price``, ``day_open`` and ``day_close``, scored against the day's bar."""
     return legs.select("trade_id", "trade_date", "trader_name", "desk", "ticker", "quantity", "trade_price", "trade_type",
-                       "notes", "day_open", "day_close", *execution_scores())
+                       "notes", "day_open", "day_close", *[score.alias(name) for name, score in execution_scores().items()])
+
+
+def _stock_bars(stock_prices: DataFrame) -> DataFrame:
+    return stock_prices.select(F.col("ticker").alias("q_ticker"), F.col("run_date").alias("q_date"),
+                               F.col("open_price").alias("day_open"), F.col("close_price").alias("day_close"))
+
+
+def _fx_bars(fx_rates: DataFrame) -> DataFrame:
+    return fx_rates.select(F.col("currency_pair_name").alias("q_ticker"), F.col("run_date").alias("q_date"),
+                           F.col("open_rate").alias("day_open"), F.col("close_rate").alias("day_close"))
+
+
+def _quality(trades: DataFrame, bars: DataFrame) -> DataFrame:
+    return score_executions(trades.join(bars, (F.col("ticker") == F.col("q_ticker")) & (F.col("trade_date") == F.col("q_date")))
+                            .withColumnRenamed("price", "trade_price"))
 
 
 def execution_quality(trades: DataFrame, stock_prices: DataFrame) -> DataFrame:
     """Each equity trade scored against every staged quote row of its ticker and date."""
-    quotes = stock_prices.select(F.col("ticker").alias("q_ticker"), F.col("run_date").alias("q_date"),
-                                 F.col("open_price").alias("day_open"), F.col("close_price").alias("day_close"))
-    legs = (trades.where(F.col("desk") == EQUITY_DESK)
-            .join(quotes, (F.col("ticker") == F.col("q_ticker")) & (F.col("trade_date") == F.col("q_date")))
-            .withColumnRenamed("price", "trade_price"))
-    return score_executions(legs)
+    return _quality(trades.where(F.col("desk") == EQUITY_DESK), _stock_bars(stock_prices))
 
 
 def fx_execution_quality(trades: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Each FX trade scored against every staged rate row of its pair and date."""
-    rates = fx_rates.select(F.col("currency_pair_name").alias("q_pair"), F.col("run_date").alias("q_date"),
-                            F.col("open_rate").alias("day_open"), F.col("close_rate").alias("day_close"))
-    legs = (trades.where(F.col("desk") == FX_DESK)
-            .join(rates, (F.col("ticker") == F.col("q_pair")) & (F.col("trade_date") == F.col("q_date")))
-            .withColumnRenamed("price", "trade_price"))
-    return score_executions(legs)
+    return _quality(trades.where(F.col("desk") == FX_DESK), _fx_bars(fx_rates))
 
 
 # ---------------------------------------------------------------- trade P&L
 
-def _attach_pairs(match: Callable[..., DataFrame], legs: DataFrame) -> DataFrame:
-    """The pairs that ``match`` finds, attached to the legs of both ids; once where both are the same."""
+def _attach_pairs(match: Callable[..., DataFrame], trades: DataFrame, bars: DataFrame) -> DataFrame:
+    """The pairs that ``match`` finds in a desk's trades, attached to the quoted rows of both ids; once where both are the same."""
+    legs = partial(_with_legs, bars=bars, repeated=_repeated_ids(trades))
     bought = match(legs=legs, leg_of="BUY")
     sold = match(legs=legs, leg_of="SELL").where(~F.col("buy_trade_id").eqNullSafe(F.col("sell_trade_id")))
-    return union_all(*[pairs.select("leg.*", *PAIR_COLUMNS) for pairs in (bought, sold)])
+    # Labels are long and follow from the prices, so they are not shuffled.
+    labels = {name: score for name, score in execution_scores().items() if not name.endswith("_pct")}
+    rows = [pairs.select(*[F.col(f"leg.{c}").alias({"price": "trade_price"}.get(c, c)) for c in TRADE_COLUMNS], *_FOUND[1:], *PAIR_COLUMNS)
+            .withColumns(labels) for pairs in (bought, sold)]
+    return union_all(*rows).select(*TRADE_PNL_COLUMNS)
 
 
 def equity_trade_pnl(trades: DataFrame, stock_prices: DataFrame) -> DataFrame:
     """Each equity pair attached to each of its quoted trades: 27 columns."""
-    return _attach_pairs(partial(match_equity_trades, trades), execution_quality(trades, stock_prices))
+    return _attach_pairs(partial(match_equity_trades, trades), trades.where(F.col("desk") == EQUITY_DESK), _stock_bars(stock_prices))
 
 
 def fx_trade_pnl(trades: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Each same-day FX pair attached to each of its quoted trades."""
-    return _attach_pairs(partial(match_fx_trades, trades, fx_rates), fx_execution_quality(trades, fx_rates))
+    return _attach_pairs(partial(match_fx_trades, trades, fx_rates), trades.where(F.col("desk") == FX_DESK), _fx_bars(fx_rates))
 
 
 def trade_pnl(equity: DataFrame, fx: DataFrame) -> DataFrame:

@@ -255,3 +255,17 @@ def test_marts_keep_one_narrow_row_per_trade(spark, tmp_path):
     assert marts.sums.read().count() == 4
     assert len(marts.sums.schema) < 35
     assert [r.total_trades for r in marts.desk_mart().collect()] == [3]
+
+
+def test_execution_labels_are_not_shuffled(spark):
+    """They are long and follow from the prices, so pairs get them after their trades have met."""
+    day = date(2024, 3, 1)
+    trades = spark.createDataFrame([(1, day, "Eden", "Equity Desk", "AAA", 10, 10.0, "BUY", None)], T.TRADE_SCHEMA)
+    prices = T.stage_stock_prices(spark.createDataFrame([(day, "AAA", 11.0, 0.0, 0.0, 12.0, 1)], QUOTES))
+    steps = T.equity_trade_pnl(trades, prices)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    pairing = [i for i, line in enumerate(steps) if "Join" in line and "buy_date" in line and "sell_date" in line]
+    assert len(pairing) == 2
+    for i in pairing:
+        end = next((j for j in range(i + 1, len(steps)) if depth(steps[j]) <= depth(steps[i])), len(steps))
+        assert not [line for line in steps[i + 1:end] if "vs_open_price" in line]
