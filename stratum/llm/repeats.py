@@ -23,13 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.bounded import broadcast_if_few
-from stratum.session import read_table, stored
+from stratum.session import stored
 
 SPREAD, GRAM = 200, 24
 WIDTHS = (SPREAD, 16, 1)  # offsets from an anchor that are judged together, level by level
 _CHUNK = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _KEY = ("lead", "core", "region")
+_RUNS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
 
 
 class _Hashes:
@@ -130,11 +131,11 @@ def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def _suffix_rows(width: int, length: int):
+def _suffix_rows(width: int, length: int, encode=None):
     """Suffix rows of texts: for all strings in them, or for those in the column ``ranges`` if there is one."""
 
     def run(batches):
-        for whole in batches:
+        for whole in encode(batches) if encode else batches:
             for begin in range(0, whole.num_rows, 1000):
                 batch = whole.slice(begin, 1000)
                 data, offsets = _bytes_of(batch.column(2))
@@ -214,84 +215,81 @@ def _judge(spark: SparkSession, suffixes: DataFrame, task_rows: int) -> DataFram
     return judged.where("not border").select(*columns).union(border.select(*columns))
 
 
-def merged_spans(spans: pa.Scalar, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of the stretches that strings of ``length`` units at these starts cover together, in order."""
-    first, last = (spans.values.field(i).to_numpy() for i in range(2))
-    order = np.argsort(first, kind="stable")
-    first, end = first[order], np.maximum.accumulate(last[order] + length)
-    new = np.r_[True, first[1:] > end[:-1]]
-    return first[new], end[np.r_[new[1:], True]]
-
-
-def _cut(length: int):
-    """Remove the covered bytes of each text."""
+def _merged_runs(length: int):
+    """The stretches that strings of ``length`` bytes cover together, in order, from the first and last starts of the strings."""
 
     def run(batches):
-        for whole in batches:
-            for begin in range(0, whole.num_rows, 1000):
-                batch = whole.slice(begin, 1000)
-                rows = []
-                for text, spans in zip(batch.column(1).to_pylist(), batch.column(2)):
-                    text = text or b""
-                    merged = list(zip(*(x.tolist() for x in merged_spans(spans, length)))) if spans.is_valid else []
-                    edges = [0, *(edge for span in merged for edge in span), len(text)]
-                    rows.append((b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), len(text),
-                                 [{"start": a, "length": b - a} for a, b in merged]))
-                kept, size, spans = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(kept, pa.binary()), pa.array(size, pa.int64()),
-                     pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])))],
-                    ["doc_id", "kept", "n_bytes", "removed"])
+        for batch in batches:
+            rows = []
+            for spans in batch.column(2):
+                first, last = (spans.values.field(i).to_numpy() for i in range(2))
+                order = np.argsort(first, kind="stable")
+                first, end = first[order], np.maximum.accumulate(last[order] + length)
+                new = np.r_[True, first[1:] > end[:-1]]
+                start, end = first[new].tolist(), end[np.r_[new[1:], True]].tolist()
+                rows.append([{"start": a, "length": b - a} for a, b in zip(start, end)])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(rows, _RUNS)], ["doc_id", "_text", "runs"])
 
     return run
 
 
-def repeated_strings(spark: SparkSession, texts: DataFrame, length: int, task_rows: int = 250_000) -> DataFrame:
-    """Where strings of ``length`` bytes that occur more than once start: ``doc_id``, ``_text`` and ``spans`` (first and last start).
+def _cut(batches):
+    """Remove the runs of each text."""
+    for whole in batches:
+        for begin in range(0, whole.num_rows, 1000):
+            batch = whole.slice(begin, 1000)
+            kept, size, removed = [], [], []
+            for text, runs in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                text, runs = text or b"", runs or []
+                edges = [0, *(edge for r in runs for edge in (r["start"], r["start"] + r["length"])), len(text)]
+                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+                size.append(len(text))
+                removed.append(runs)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(kept, pa.binary()), pa.array(size, pa.int64()), pa.array(removed, _RUNS), batch.column(1)],
+                ["doc_id", "kept", "n_bytes", "removed", "text_hash"])
+
+
+def repeated_strings(spark: SparkSession, texts: DataFrame, length: int, task_rows: int = 250_000, encode=None) -> DataFrame:
+    """The stretches that strings of ``length`` bytes cover which occur more than once: ``doc_id``, ``_text`` and ``runs``.
 
     ``texts`` has ``doc_id``, ``_text`` (any hash that tells texts of one id apart) and ``text``
-    (bytes).  Only texts with repeated strings are returned; spans are in no order.
+    (bytes).  Only texts with repeated strings are returned, each with the start and length of
+    its runs, in order.  To search another form of the texts, give ``encode``, which replaces the
+    third column of Arrow batches: texts are encoded where they are read, and that form is never
+    stored.
     """
     if length < SPREAD + GRAM:
         raise ValueError(f"length must be at least {SPREAD + GRAM} bytes")
     key = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {key}, _text long, anchor int, first int, last int, lead long, core long, region long"
-    found, source, suffixes = [], texts, texts.where(F.length("text") >= length).mapInArrow(_suffix_rows(WIDTHS[0], length), schema)
+    found, suffixes = [], texts.mapInArrow(_suffix_rows(WIDTHS[0], length, encode), schema)
     for width in [*WIDTHS[1:], None]:
         judged = _judge(spark, suffixes, task_rows)
         found.append(judged.where("whole").select("doc_id", "_text", "first", "last"))
         if width is None:
             break
-        ranges = stored(spark, judged.where("undecided").groupBy("doc_id", "_text").agg(
-            F.collect_list(F.struct("anchor", "first", "last")).alias("ranges")), "repeats", "undecided")
-        few = broadcast_if_few(ranges.select("doc_id", "_text"))
-        source = stored(spark, source.join(few, source["doc_id"].eqNullSafe(few["doc_id"]) & (source["_text"] == few["_text"]), "left_semi"),
-                        "repeats", "texts")
-        joined = source.join(ranges, source["doc_id"].eqNullSafe(ranges["doc_id"]) & (source["_text"] == ranges["_text"]))
-        suffixes = joined.select(source["doc_id"], source["_text"], "text", "ranges").mapInArrow(_suffix_rows(width, length), schema)
-    return found[0].union(found[1]).union(found[2]).groupBy("doc_id", "_text").agg(
-        F.collect_set(F.struct("first", "last")).alias("spans"))
+        ranges = broadcast_if_few(stored(spark, judged.where("undecided").groupBy("doc_id", "_text").agg(
+            F.collect_list(F.struct("anchor", "first", "last")).alias("ranges")), "repeats", "undecided"), weight="size(ranges)")
+        joined = texts.join(ranges, texts["doc_id"].eqNullSafe(ranges["doc_id"]) & (texts["_text"] == ranges["_text"]))
+        suffixes = joined.select(texts["doc_id"], texts["_text"], "text", "ranges").mapInArrow(_suffix_rows(width, length, encode), schema)
+    spans = found[0].union(found[1]).union(found[2]).groupBy("doc_id", "_text").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    runs = spans.mapInArrow(_merged_runs(length), f"doc_id {key}, _text long, runs array<struct<start: bigint, length: bigint>>")
+    return stored(spark, runs, "repeats", "runs")
 
 
 def remove_repeats(spark: SparkSession, documents: DataFrame, length: int = 400, task_rows: int = 250_000) -> DataFrame:
     """Texts without the bytes that any repeated string of ``length`` bytes covers.
 
-    Returns ``doc_id``, ``kept`` (bytes), ``n_bytes`` and ``removed`` (start and length of each
-    run, in order).  All copies go, the first one too; overlapping copies inside one text
-    count; matches never cross texts.  Null texts are empty; every row is returned, and
-    repeated rows are copies of each other.  Other columns are not read.
+    Returns ``doc_id``, ``kept`` (bytes), ``n_bytes``, ``removed`` (start and length of each
+    run, in order) and ``text_hash`` (``xxhash64`` of the text).  All copies go, the first one
+    too; overlapping copies inside one text count; matches never cross texts.  Null texts are
+    empty; every row is returned, and repeated rows are copies of each other.  Other columns
+    are not read.
     """
     whole = documents.select("doc_id", F.xxhash64("text").alias("_text"), F.col("text").cast("binary").alias("text"))
-    spans = repeated_strings(spark, whole, length, task_rows)
-    cut = whole.join(spans, whole["doc_id"].eqNullSafe(spans["doc_id"]) & (whole["_text"] == spans["_text"]), "left").select(
-        whole["doc_id"], "text", "spans")
+    runs = broadcast_if_few(repeated_strings(spark, whole.where(F.length("text") >= length), length, task_rows), weight="size(runs)")
+    cut = whole.join(runs, whole["doc_id"].eqNullSafe(runs["doc_id"]) & (whole["_text"] == runs["_text"]), "left").select(
+        whole["doc_id"], whole["_text"], "text", "runs")
     key = documents.schema["doc_id"].dataType.simpleString()
-    return cut.mapInArrow(_cut(length), f"doc_id {key}, kept binary, n_bytes long, removed array<struct<start: bigint, length: bigint>>")
-
-
-def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with how much of it occurs elsewhere, and a digest of what is left."""
-    cut = remove_repeats(spark, read_table(spark, tables_dir, "documents"))
-    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["length"])
-    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-                      F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.mapInArrow(_cut, f"doc_id {key}, kept binary, n_bytes long, removed array<struct<start: bigint, length: bigint>>, text_hash long")

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from stratum.llm import chat, decontamination, licenses, packing, repeats, sharding, simhash
+from stratum.llm import chat, decontamination, licenses, packing, passages, repeats, sharding, simhash
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 ASCII_LOWER = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
@@ -104,6 +104,18 @@ def test_repeats_equal_brute_force(spark, documents, empty):
         repeats.remove_repeats(spark, documents, 100)
 
 
+def test_shared_words_are_counted_where_no_long_string_repeats(spark, tmp_path):
+    shared, short, long = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 51), ("b", 50), ("c", 200)))
+    assert len(shared) < 400 < len(long)
+    texts = [(1, f"{prose(20)} {shared}\n{prose(20)}"), (2, f"{shared} {prose(9)}"), (3, f"{short} {prose(9)}"), (4, f"{prose(9)} {short}"),
+             (5, long), (5, prose(70)), (None, long), (None, None), (6, None), (7, ""), (8, prose(300)), (9, shared), (9, shared)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = passages.documents_without_repeats(spark, str(tmp_path)).collect()
+    expected = [(i, len((t or "").encode()), len(long) if t == long else 0, 200 if t == long else 51 if shared in (t or "") else 0) for i, t in texts]
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_shared_words) for r in found) == Counter(expected)
+    assert all(r.kept_sha256 == hashlib.sha256(b"").hexdigest() for r in found if r.n_removed)
+
+
 def test_packing_round_trip(spark, documents, empty):
     from tokenizers import Tokenizer
     file = packing.tokenizer_path()
